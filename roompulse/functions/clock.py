@@ -6,6 +6,8 @@ hour that daylight saving skips. These expressions give the same answer in every
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,12 @@ HOUR = 60 * MINUTE
 BATCH_SECONDS = MINUTE
 CRAWL_SLOT = 10 * MINUTE
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH = datetime(1970, 1, 1)
+
+
+def wall_clock(time: datetime | str | None) -> Column:
+    """A `timestamp_ntz` literal. A plain literal would be an instant in the local zone."""
+    return F.lit(None if time is None else str(time)).cast("timestamp_ntz")
 
 
 def period_start(time: str, seconds: int) -> Column:
@@ -34,12 +41,12 @@ def duration(seconds: int) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds on the wall clock since 1970."""
-    return (time - F.expr(_EPOCH)).cast("bigint")
+    return (time - wall_clock(EPOCH)).cast("bigint")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The inverse of `epoch_seconds`."""
-    return F.expr(_EPOCH) + seconds.cast("interval second")
+    return wall_clock(EPOCH) + seconds.cast("interval second")
 
 
 def minute_label(time: str) -> Column:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roompulse import schemas
-from roompulse.functions.clock import BATCH_SECONDS
+from roompulse.functions.clock import BATCH_SECONDS, EPOCH, wall_clock
 from roompulse.operators.leaderboards import BOARD_SIZE, category_heat, top_categories, top_hosts
 from roompulse.operators.observations import assign_batches
 from roompulse.sinks.boards import CATEGORY_TABLE, HOST_TABLE, CategoryBoards, HostBoards
@@ -41,6 +43,17 @@ class Backfill:
         self._batch_seconds = batch_seconds
         self._board_size = board_size
 
+    def between(self, history: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
+        """The rows of the batches that ran from `first` to `last`. The filter reaches the scan."""
+        interval = timedelta(seconds=self._batch_seconds)
+        if first:
+            opened = first + (EPOCH - first) % interval - interval
+            history = history.where(F.col("arrived_at") >= wall_clock(opened))
+        if last:
+            closed = last - (last - EPOCH) % interval
+            history = history.where(F.col("arrived_at") < wall_clock(closed))
+        return history
+
     def categories(self, history: DataFrame) -> None:
         """Store one category snapshot per batch of `history`."""
         batches, observations = self._screen(history)

@@ -11,7 +11,7 @@ from roompulse.operators.observations import (
     valid_lines,
 )
 from roompulse.scratch import cached
-from roompulse.sinks.tables import PartitionedTable, by_hour
+from roompulse.sinks.tables import Layout, PartitionedTable, by_hour
 from roompulse.storage import Location
 
 _ORIGIN = "file_id bigint, line_no bigint, arrived_at timestamp_ntz"
@@ -23,8 +23,8 @@ class LineIngest:
     def __init__(self, spark: SparkSession, output: Location):
         def table(name: str, columns: str) -> PartitionedTable:
             # Files come in order of arrival, so the lines need no shuffle to fill partitions.
-            schema = f"{_ORIGIN}, {columns}"
-            return PartitionedTable(spark, output / name, schema, by_hour("arrived_at"), compact=False)
+            schema, hours = f"{_ORIGIN}, {columns}", by_hour("arrived_at")
+            return PartitionedTable(spark, output / name, schema, hours, layout=Layout.AS_GIVEN)
 
         self.observations = table("observations", "cate string, name string, hot bigint")
         self.quarantine = table("quarantine", "line string, reason string")

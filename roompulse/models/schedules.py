@@ -37,9 +37,8 @@ def segment_rooms(history: DataFrame, segments: int = SEGMENTS, starts: int = 2)
     if not figures["rooms"]:
         return profiles.select("rid", "peak_hour", F.lit(0).alias("segment"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    fits = (
-        KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-        for seed in range(starts)
-    )
+    # The block solver fails when there are fewer distinct profiles than segments.
+    kmeans = KMeans(k=segments, maxIter=100, tol=1e-3, solver="row", predictionCol="segment")
+    fits = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("rid", "peak_hour", "segment")

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roompulse.functions.clock import CRAWL_SLOT, HOUR, duration, minute_label, period_start
+from roompulse.functions.clock import (
+    CRAWL_SLOT,
+    HOUR,
+    duration,
+    minute_label,
+    period_start,
+    wall_clock,
+)
 from roompulse.operators.ordering import running_totals, value_band
 from roompulse.scratch import measure
 
@@ -55,9 +62,8 @@ def hourly_heat(history: DataFrame) -> DataFrame:
 
 def fill_hours(hourly: DataFrame, first: str | None, last: str | None) -> DataFrame:
     """Give each category of `hourly` every hour between two timestamps, 0 where it had none."""
-    bounds = (F.lit(time).cast("timestamp_ntz") for time in (first, last))
-    hours = F.explode(F.sequence(*bounds, duration(HOUR))).alias("hour_start")
-    grid = hourly.select("cate").distinct().select("cate", hours)
+    hours = F.sequence(wall_clock(first), wall_clock(last), duration(HOUR))
+    grid = hourly.select("cate").distinct().withColumn("hour_start", F.explode(hours))
     return grid.join(hourly, ["cate", "hour_start"], "left").fillna({"hot": 0})
 
 

@@ -68,16 +68,23 @@ def _first_runs(entries: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     return top_k(heads, keys, _hottest_host_first(), k)
 
 
+def rank_contenders(contenders: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
+    """The host boards that `host_contenders` make.
+
+    Bands are consecutive stretches of a board's order. Each is cut to `k` entries on its own, and
+    only those meet in the category's task.
+    """
+    board = _first_runs(_first_runs(contenders, [*_BOARD, "band"], k), _BOARD, k)
+    return board.select(*_BOARD, "pos", F.col("name").alias("host"), "hot")
+
+
 def top_hosts(observations: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """Each category's `k` hottest host entries per batch, as `(batch_ts, cate, pos, host, hot)`.
 
     An entry that repeats the host just above it is dropped, so `a 9, a 8, b 7, a 6` becomes
-    `a 9, b 7, a 6`. Bands are consecutive stretches of that order: each is cut to `k` entries on
-    its own, and only those meet in the category's task.
+    `a 9, b 7, a 6`.
     """
-    per_band = _first_runs(host_contenders(observations, k), [*_BOARD, "band"], k)
-    board = _first_runs(per_band, _BOARD, k)
-    return board.select(*_BOARD, "pos", F.col("name").alias("host"), "hot")
+    return rank_contenders(host_contenders(observations, k), k)
 
 
 def host_lists(observations: DataFrame, identity: Sequence[str] = ()) -> DataFrame:

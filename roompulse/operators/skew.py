@@ -108,11 +108,11 @@ def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         return left.join(right, key)
     right_salt = Salt(loads, key, f"rights / {cell}", "right_salt")
     salts = left_salt.columns + right_salt.columns
-    # A fixed count stops adaptive execution from merging cells that are small only as input.
-    cells = right_salt.replicate(left_salt.scatter(left)).repartition(
-        shuffle_partitions(spark), key, *salts
-    )
-    return cells.join(left_salt.replicate(right_salt.scatter(right)), [key, *salts]).drop(*salts)
+    grid_rows = right_salt.replicate(left_salt.scatter(left))
+    grid_columns = left_salt.replicate(right_salt.scatter(right))
+    # Cells are small only as input, so Spark must neither merge them nor broadcast a side.
+    spread = grid_rows.repartition(shuffle_partitions(spark), key, *salts).hint("merge")
+    return spread.join(grid_columns, [key, *salts]).drop(*salts)
 
 
 def with_group_summary(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:

@@ -36,8 +36,9 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     root = shared_folder(spark)
     application = (spark.sparkContext.applicationId, root)
     if application not in _application_folders:
-        _application_folders[application] = OwnFolder(spark, root, "roompulse")
-        _application_folders[application].remove_on_exit()
+        folder = OwnFolder(spark, root, "roompulse")
+        folder.remove_on_exit()
+        _application_folders[application] = folder
     return OwnFolder(spark, _application_folders[application].path, label)
 
 

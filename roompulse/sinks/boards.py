@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.ids import folder_name
 from roompulse.operators import snapshots
-from roompulse.sinks.tables import PartitionedTable, Staging, by_day
+from roompulse.sinks.tables import Layout, PartitionedTable, Staging, by_day
 from roompulse.storage import Location
 
 CATEGORY_TABLE = "cate_hot"
@@ -20,7 +20,9 @@ class CategoryBoards(PartitionedTable):
     SCHEMA = "batch_ts timestamp_ntz, timeStamp string, list array<struct<name string, hot bigint>>"
 
     def __init__(self, spark: SparkSession, location: Location):
-        super().__init__(spark, location, self.SCHEMA, by_day("batch_ts"))
+        super().__init__(
+            spark, location, self.SCHEMA, by_day("batch_ts"), layout=Layout.FILE_PER_PARTITION
+        )
 
     def store(self, batches: DataFrame, board: DataFrame, staging: Staging | None = None) -> None:
         """Make `board`, from `top_categories`, the content of `batches`. Other batches stay."""
@@ -45,7 +47,7 @@ class HostBoards(PartitionedTable):
 
     def __init__(self, spark: SparkSession, location: Location):
         partitions = {"category": folder_name("cate"), **by_day("batch_ts")}
-        super().__init__(spark, location, self.SCHEMA, partitions, locator="day")
+        super().__init__(spark, location, self.SCHEMA, partitions, "day", Layout.FILE_PER_PARTITION)
 
     def store(self, batches: DataFrame, board: DataFrame, staging: Staging | None = None) -> None:
         """Make `board`, from `top_hosts`, the content of `batches`. Other batches stay."""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roompulse.scratch import materialize
+from roompulse.session import shuffle_partitions
 from roompulse.storage import Location, OwnFolder, first_match
 
 Partitions = Mapping[str, Column]
@@ -22,7 +24,8 @@ def by_day(time: str) -> Partitions:
 
 def by_hour(time: str) -> Partitions:
     """Partition by the clock hour of `time`."""
-    return {"hour": F.expr(f"concat(date({time}), 'T', lpad(hour({time}), 2, '0'))")}
+    hour = f"concat(date({time}), 'T', lpad(hour({time}), 2, '0'))"
+    return {"hour": F.expr(f"coalesce({hour}, 'unknown')")}
 
 
 def by_id_range(room_id: str) -> Partitions:
@@ -30,6 +33,17 @@ def by_id_range(room_id: str) -> Partitions:
     return {"id_range": F.expr(f"string(pmod(shiftright({room_id}, 22), 1024))")}
 
 
+class Layout(Enum):
+    """How rows reach the tasks that write them."""
+
+    # For partitions of any size: small ones share a task and large ones are split.
+    BALANCED = auto()
+    # For many partitions of bounded size: one file each, created by all tasks side by side.
+    FILE_PER_PARTITION = auto()
+    # For rows that come clustered by partition already: no shuffle.
+    AS_GIVEN = auto()
+
+
 def export(rows: DataFrame, target: Location, mode: str = "errorifexists") -> DataFrame:
     """Write `rows` as a whole table and return what was stored."""
     target.writer(rows).mode(mode).save(target.path)
@@ -73,7 +87,7 @@ class PartitionedTable:
 
     `partitions` maps each folder level to a string computed from the row. The level `locator`,
     by default the first, can be computed from a key alone, so that a lookup reads only folders
-    that may hold the key. `compact` shuffles before a write to get few files per partition.
+    that may hold the key.
 
     Use one writer at a time. The first column of `schema` must never be null: Spark overwrites
     only partitions that receive a row, so one that loses all rows is given an all-null row,
@@ -87,14 +101,14 @@ class PartitionedTable:
         schema: str,
         partitions: Partitions,
         locator: str | None = None,
-        compact: bool = True,
+        layout: Layout = Layout.BALANCED,
     ):
         self.location = location
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._partitions = dict(partitions)
         self._locator = locator or next(iter(partitions))
-        self._compact = compact
+        self._layout = layout
         self._is_row = F.col(self._schema.names[0]).isNotNull()
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
@@ -136,10 +150,12 @@ class PartitionedTable:
         """A glob for the partitions wanted, or None if there are none."""
         levels = dict.fromkeys(self._partitions, "*")
         if near is not None:
-            wanted = near.select(self._partitions[self._locator].alias("level")).dropna().distinct().collect()
+            values = near.select(self._partitions[self._locator])
+            found = (values if near.isLocal() else values.distinct()).collect()
+            wanted = sorted({value for (value,) in found if value is not None})
             if not wanted:
                 return None
-            levels[self._locator] = "{" + ",".join(sorted(value for (value,) in wanted)) + "}"
+            levels[self._locator] = "{" + ",".join(wanted) + "}"
         pattern = self.location / "/".join(f"{name}={value}" for name, value in levels.items())
         return pattern.path if first_match(self._spark, pattern.path) else None
 
@@ -169,8 +185,10 @@ class PartitionedTable:
         self._overwrite(rows.unionByName(fillers))
 
     def _overwrite(self, placed: DataFrame) -> None:
-        if self._compact:
+        if self._layout is Layout.BALANCED:
             placed = placed.hint("rebalance", *self._partitions)
+        elif self._layout is Layout.FILE_PER_PARTITION:
+            placed = placed.repartition(shuffle_partitions(self._spark), *self._partitions)
         writer = self.location.writer(placed).partitionBy(*self._partitions)
         writer.option("partitionOverwriteMode", "dynamic").save(self.location.path, mode="overwrite")
 
@@ -184,10 +202,10 @@ class EpochLog(PartitionedTable):
         location: Location,
         schema: str,
         partitions: Partitions,
-        compact: bool = True,
+        layout: Layout = Layout.BALANCED,
     ):
         levels = {**partitions, "micro_batch": F.expr("string(epoch)")}
-        super().__init__(spark, location, f"{schema}, epoch bigint", levels, compact=compact)
+        super().__init__(spark, location, f"{schema}, epoch bigint", levels, layout=layout)
 
     def append(self, rows: DataFrame, epoch: int) -> None:
         """Store `rows` as the contribution of the micro-batch `epoch`."""

@@ -8,7 +8,7 @@ log. Results thus depend on arrival times alone, not on triggers, stops or retri
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ from roompulse.operators.leaderboards import (
     category_heat,
     host_contenders,
     merge_totals,
+    rank_contenders,
     top_categories,
-    top_hosts,
 )
 from roompulse.scratch import cached
 from roompulse.sinks.boards import CategoryBoards, HostBoards
@@ -32,7 +32,7 @@ from roompulse.storage import Location
 from roompulse.streaming.runner import MicroBatch, StreamOptions, start_stream
 
 _TOTALS = "batch_ts timestamp_ntz, cate string, hot bigint"
-_CONTENDERS = "batch_ts timestamp_ntz, cate string, name string, hot bigint"
+_CONTENDERS = "batch_ts timestamp_ntz, cate string, band bigint, name string, hot bigint"
 
 
 class FeedUpdate:
@@ -46,7 +46,9 @@ class FeedUpdate:
         self.observations = observations.assign_batches(
             observations.valid_lines(batch.rows), options.interval_seconds
         )
-        self.batches = self.observations.select("batch_ts").distinct()
+        # One row per interval since the last trigger. Every output looks at it, so it is held here.
+        touched = self.observations.select("batch_ts").distinct()
+        self.batches = spark.createDataFrame(touched.toArrow(), touched.schema)
 
     def _logged(self, name: str, schema: str, summary: DataFrame) -> EpochLog:
         log = EpochLog(self._spark, self._options.state(name), schema, by_hour("batch_ts"))
@@ -71,7 +73,7 @@ class FeedUpdate:
         """Host boards of the batches touched."""
         contenders = host_contenders(self.observations, self.board_size)
         pooled = self._logged("contenders", _CONTENDERS, contenders).lookup(self.batches)
-        return top_hosts(pooled, self.board_size)
+        return rank_contenders(pooled, self.board_size)
 
 
 Output = Callable[[FeedUpdate], None]
@@ -185,11 +187,15 @@ def start_service(
     options: StreamOptions,
     board_size: int = BOARD_SIZE,
     emit: Callable[[str], None] = print,
+    extra_outputs: Sequence[Output] = (),
+    source_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """The live application: watch the folder `feed`, preview it and store both leaderboards."""
     outputs = [
         preview_output(emit),
         category_output(CategoryBoards(spark, categories)),
         host_output(HostBoards(spark, hosts)),
+        *extra_outputs,
     ]
-    return start_outputs(watch_feed(spark, feed), outputs, quarantine, options, board_size)
+    lines = watch_feed(spark, feed, **(source_options or {}))
+    return start_outputs(lines, outputs, quarantine, options, board_size)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roompulse.functions.clock import BATCH_SECONDS, epoch_seconds, period_start
+from roompulse.functions.clock import BATCH_SECONDS, epoch_seconds, period_start, wall_clock
 from roompulse.sources.feed import ARRIVAL_STAMP
 
 DELIVERIES = 2
@@ -38,8 +38,8 @@ def portions(rows: DataFrame, count: int) -> Iterator[DataFrame]:
         quantiles = F.percentile_approx("arrived_at", [i / count for i in range(1, count)], 1000)
         cuts = sorted(set(rows.agg(quantiles.cast("array<string>")).first()[0] or []))
     for after, until in pairwise([None, *cuts, None]):
-        portion = rows.where(f"arrived_at > TIMESTAMP_NTZ '{after}'") if after else rows
-        yield portion.where(f"arrived_at <= TIMESTAMP_NTZ '{until}'") if until else portion
+        portion = rows.where(F.col("arrived_at") > wall_clock(after)) if after else rows
+        yield portion.where(F.col("arrived_at") <= wall_clock(until)) if until else portion
 
 
 def replay(

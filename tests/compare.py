@@ -49,9 +49,9 @@ def assert_same_rows(found: DataFrame | list, wanted: DataFrame | list) -> None:
     assert len(found) == len(wanted), (len(found), len(wanted))
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """`result` has the columns, types and rows that `sql` gives on the archive in `folder`."""
+def assert_matches_sql(columns: list[tuple[str, str]], rows: list, folder: str, sql: str) -> None:
+    """A result has the names, types and rows that `sql` gives on the archive in `folder`."""
     stated = run_sql(folder, sql)
-    columns = [(name, str(kind)) for name, kind, *_ in stated.description]
-    assert [(name, SQL_TYPES[kind]) for name, kind in result.dtypes] == columns, columns
-    assert_same_rows(result, stated.fetchall())
+    wanted = [(name, str(kind)) for name, kind, *_ in stated.description]
+    assert [(name, SQL_TYPES[kind]) for name, kind in columns] == wanted, (columns, wanted)
+    assert_same_rows(rows, stated.fetchall())
