@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A variant keeps every digit of a number; a string field would pass fractions through a double.
-_OBSERVATION = "struct<cate: string, name: string, hot: variant>"
-_ENVELOPE = f"__values array<{_OBSERVATION}>, __error string"
+_ENVELOPE = "line_values array<struct<cate: string, name: string, hot: string>>, line_error string"
 _END_MARK = "__end_of_line"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "__error",
+    "columnNameOfCorruptRecord": "line_error",
 }
 
-_PLAIN_NUMBER = r"^[+-]?\d+(\.\d*)?\z"
-_ANY_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
+_INTEGER = r"^[+-]?\d+\z"
+_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
 
 
 def is_blank(line: str) -> Column:
@@ -24,28 +22,36 @@ def is_blank(line: str) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
-def parse_envelope(line: str) -> Column:
-    """Parse `line` as the first item of an array whose second item is an end mark.
+def _heat(text: Column, line: str) -> Column:
+    """The `text` of the line's `hot` as a bigint: commas dropped, fraction cut, else null."""
+    digits = F.replace(text, F.lit(","))
+    # The text of a JSON fraction has passed through a double. Those few lines are read again as
+    # a variant, which keeps every digit.
+    exact = F.from_json(line, "hot variant")["hot"].try_cast("string")
+    whole = F.regexp_replace(exact, r",|(?<=\d)\.[\d,]*\z", "").try_cast("decimal(38,18)")
+    integer = F.when(digits.rlike(_INTEGER), digits.try_cast("bigint"))
+    return integer.when(digits.rlike(_DECIMAL), whole.try_cast("bigint"))
 
-    `from_json` ignores whatever follows the first value. Inside the envelope, anything but one
-    complete value breaks the array or displaces the mark, which `sole_object` then notices.
-    """
-    text = F.concat(F.lit('{"__values":['), F.col(line), F.lit(f',{{"name":"{_END_MARK}"}}]}}'))
-    return F.from_json(text, _ENVELOPE, _STRICT_JSON)
 
+def line_fields(line: str) -> Column:
+    """Four columns from `line`: whether it `is_object`, and its top-level `cate`, `name`, `hot`.
 
-def sole_object(envelope: str) -> Column:
-    """The top-level `cate`, `name` and `hot`, or null unless the line is exactly one object."""
-    values = f"{envelope}.__values"
-    return F.expr(
-        f"CASE WHEN {envelope}.__error IS NULL AND get({values}, 1).name = '{_END_MARK}' "
-        f"THEN get({values}, 0) END"
-    )
+    `from_json` ignores whatever follows the first value, so the line is parsed as the first item
+    of an array whose second is an end mark. Anything but one complete value breaks the array or
+    displaces the mark. A `cate` or `name` that is not a string becomes its JSON text.
 
+    The result is a generator of one row. Filters on a plain column would each parse the line again.
+    """
 
-def heat_value(hot: Column) -> Column:
-    """A number or numeric string as a bigint: commas dropped, fraction cut, null if unusable."""
-    text = F.replace(hot.try_cast("string"), F.lit(","))
-    return F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint")).when(
-        text.rlike(_ANY_NUMBER), text.try_cast("decimal(38,18)").try_cast("bigint")
-    )
+    def unpack(envelope: Column) -> Column:
+        fields, mark = (F.get(envelope["line_values"], index) for index in (0, 1))
+        is_complete = envelope["line_error"].isNull() & mark["name"].eqNullSafe(_END_MARK)
+        return F.struct(
+            (is_complete & fields.isNotNull()).alias("is_object"),
+            fields["cate"].alias("cate"),
+            fields["name"].alias("name"),
+            _heat(fields["hot"], line).alias("hot"),
+        )
+
+    text = F.concat(F.lit('{"line_values":['), F.col(line), F.lit(f',{{"name":"{_END_MARK}"}}]}}'))
+    return F.inline(F.transform(F.array(F.from_json(text, _ENVELOPE, _STRICT_JSON)), unpack))

@@ -31,7 +31,7 @@ class Adjacency:
         self.edges, figures = measure(edges, size="count(*)")
         self.size = figures["size"]
         may_be_skewed = self.size > shard_rows(spark)
-        self._salt = Salt.of(self.edges if may_be_skewed else self.edges.limit(0), "src")
+        self._salt = Salt.of(self.edges, "src") if may_be_skewed else Salt("src", None)
         self._keys = ["src", *self._salt.columns]
         partitions = max(
             min(shuffle_partitions(spark), self.size // _MIN_PARTITION_EDGES + 1),

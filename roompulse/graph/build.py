@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.ids import unsigned_id
 from roompulse.operators.rooms import accepted, friend_entries
-from roompulse.operators.skew import lookup_join
+from roompulse.operators.skew import Salt, heavy_keys
 
 
 @dataclass(frozen=True)
@@ -62,10 +62,11 @@ def with_end_columns(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
     Edges with an end outside `vertices` are dropped. Both joins spread heavily linked vertices.
     """
+    heavy = heavy_keys(edges.selectExpr("explode(array(src, dst)) AS id").groupBy("id").count())
     columns, joined = vertices.drop("id").columns, edges
     for end in ("src", "dst"):
         renamed = vertices.selectExpr(f"id AS {end}", *(f"{c} AS {end}_{c}" for c in columns))
-        joined = lookup_join(joined, renamed, end, loads=edges.groupBy(end).count())
+        joined = Salt(end, heavy).join(joined, renamed)
     return joined
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roompulse.graph.adjacency import STEPS_PER_SAVE, Adjacency
 from roompulse.graph.build import Graph, both_ways, with_end_columns
-from roompulse.operators.skew import lookup_join, with_group_summary
+from roompulse.operators.skew import Salt, lookup_join, with_group_summary
 from roompulse.scratch import LoopState, materialize, measure
 
 # Friend graphs are shallow. Labels that still move after this many steps are on long chains.
@@ -62,7 +62,7 @@ def _shortcut(state: DataFrame) -> DataFrame:
     jumped = state
     for side in ("upstream", "downstream"):
         known = state.selectExpr(f"xxhash64(id) AS {side}", f"{side} AS further")
-        joined = lookup_join(jumped, known, side, loads=state.groupBy(side).count())
+        joined = Salt.of(state, side).join(jumped, known)
         jumped = joined.withColumn(side, F.col("further")).drop("further")
     return jumped
 

@@ -10,7 +10,7 @@ from roompulse.graph.build import with_end_columns
 from roompulse.operators.room_heat import main_categories
 from roompulse.operators.room_timelines import sightings
 from roompulse.operators.rooms import accepted, friend_entries, friend_links
-from roompulse.operators.skew import lookup_join
+from roompulse.operators.skew import Salt, lookup_join
 from roompulse.scratch import materialize, measure
 
 
@@ -101,13 +101,8 @@ def shared_airtime(docs: DataFrame, history: DataFrame) -> DataFrame:
     )
     own = live.join(airtime, "rid")
     theirs = own.selectExpr("block", *(f"{c} AS friend_{c}" for c in ("rid", "cate", "bits", "slots")))
-    both = lookup_join(
-        lookup_join(links, own, "rid"),
-        theirs,
-        "friend_rid",
-        also_on=["block"],
-        loads=links.groupBy("friend_rid").count(),
-    )
+    outgoing = lookup_join(links, own, "rid")
+    both = Salt.of(links, "friend_rid").join(outgoing, theirs, also_on=["block"])
     blocks = (
         both.where("(bits & friend_bits) <> 0")
         .groupBy("rid", "friend_rid", "block")

@@ -23,7 +23,7 @@ from roompulse.graph.pagerank import (
 )
 from roompulse.operators.ordering import (
     BAND_WIDTH,
-    middle_values,
+    medians,
     number_rows,
     running_totals,
     top_k,
@@ -31,7 +31,7 @@ from roompulse.operators.ordering import (
 from roompulse.operators.recrawls import current_documents
 from roompulse.operators.room_heat import main_categories
 from roompulse.operators.rooms import friend_entries, ids_only
-from roompulse.operators.skew import lookup_join, with_group_summary
+from roompulse.operators.skew import Salt, with_group_summary
 from roompulse.scratch import materialize
 
 RANK_DECIMALS = 6
@@ -68,7 +68,7 @@ def influence_by_name(docs: DataFrame) -> DataFrame:
 
 def _median_heat(history: DataFrame) -> DataFrame:
     readings = history.dropna(subset=["rid", "hot"]).select(unsigned_id("rid").alias("id"), "hot")
-    return middle_values(readings, "id", "hot")
+    return medians(readings, "id", "hot")
 
 
 def heat_weighted_ranks(docs: DataFrame, history: DataFrame, iterations: int = 20) -> DataFrame:
@@ -110,7 +110,7 @@ def ranks_against_heat(docs: DataFrame, history: DataFrame) -> DataFrame:
     below = running_totals(histogram, ["scale"], ["value"], "count").selectExpr(
         "scale", "value", "(count_upto - count) / count_total AS fraction"
     )
-    placed = lookup_join(scores, below, "value", also_on=["scale"])
+    placed = Salt.of(scores, "value").join(scores, below, also_on=["scale"])
     return placed.groupBy(rooms.columns).pivot("scale", ["influence_pct", "heat_pct"]).max("fraction")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.ids import set_fingerprint
 from roompulse.operators.ordering import running_totals
-from roompulse.operators.skew import grid_join, lookup_join, shard_rows, with_group_summary
+from roompulse.operators.skew import Salt, grid_join, heavy_keys, shard_rows, with_group_summary
 from roompulse.scratch import materialize
 
 
@@ -78,10 +78,8 @@ def similar_rooms(links: DataFrame, threshold: float = 0.6, min_friends: int = 5
         with_group_summary(sets.where(F.col("size") >= min_friends), "content", set_id="min(rid)").drop("content")
     )
     distinct_sets = rooms.where("rid = set_id")
-    members = materialize(
-        lookup_join(links, distinct_sets, "rid", loads=sets.selectExpr("rid", "size AS count"))
-        .selectExpr("set_id", "size", "friend_rid AS member")
-    )
+    chosen = Salt("rid", heavy_keys(sets.selectExpr("rid", "size count"))).join(links, distinct_sets)
+    members = materialize(chosen.selectExpr("set_id", "size", "friend_rid AS member"))
     equal = distinct_sets.selectExpr("set_id", "set_id", "size", "1D")
     set_pairs = materialize(_similar_sets(members, Fraction(str(threshold))).union(equal))
 

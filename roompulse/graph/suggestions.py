@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roompulse.graph.build import Graph
 from roompulse.operators.ordering import range_slices, running_totals, top_k
-from roompulse.operators.skew import grid_join, lookup_join, shard_rows
+from roompulse.operators.skew import Salt, grid_join, lookup_join, shard_rows
 from roompulse.scratch import materialize
 
 # Sets of hubs are bit masks in a bigint. Paths through any further hub are simply all followed.
@@ -60,13 +60,9 @@ def _best_through_hubs(arcs: DataFrame, follows: DataFrame, listed: DataFrame, k
     scored = materialize(reachable.groupBy("follows", "needed", "dst").count())
     sliced = range_slices(scored, ["follows", F.desc("count"), "dst"]).withColumn("place", F.lit(1))
     ranking = running_totals(sliced, ["follows"], ["slice_pos"], "place").where("place_upto <= needed")
-    return lookup_join(
-        needs.selectExpr("src", "follows", "explode(sequence(1, needed)) AS place_upto"),
-        ranking.select("follows", "place_upto", "dst"),
-        "follows",
-        also_on=["place_upto"],
-        loads=needs.groupBy("follows").count(),
-    ).select("src", "dst")
+    places = needs.selectExpr("src", "follows", "explode(sequence(1, needed)) AS place_upto")
+    taken = Salt.of(needs, "follows").join(places, ranking, also_on=["place_upto"])
+    return taken.select("src", "dst")
 
 
 def _count_paths(arcs: DataFrame, k: int) -> DataFrame:
@@ -82,13 +78,7 @@ def _count_paths(arcs: DataFrame, k: int) -> DataFrame:
     listed = _hub_masks(arcs, hubs, "dst", "src", "listed_by")
     shortlist = _best_through_hubs(arcs, follows, listed, k).withColumn("paths", F.lit(0))
     pairs = materialize(paths.union(shortlist).where("src <> dst").groupBy("src", "dst").agg(total))
-    masked = lookup_join(
-        lookup_join(pairs, follows, "src", "left"),
-        listed,
-        "dst",
-        "left",
-        loads=pairs.groupBy("dst").count(),
-    )
+    masked = Salt.of(pairs, "dst").join(lookup_join(pairs, follows, "src", "left"), listed, "left")
     return masked.selectExpr(
         "src", "dst", "paths + coalesce(bit_count(follows & listed_by), 0) AS paths"
     )

@@ -16,6 +16,9 @@ from roompulse.scratch import materialize
 
 BOARD_SIZE = 10
 
+# Bounds a broadcast. Only so many of the busiest boards are thinned early; all come out the same.
+MAX_CUTOFFS = 200_000
+
 _BOARD = ("batch_ts", "cate")
 
 
@@ -46,16 +49,37 @@ def preview_totals(totals: DataFrame, n: int = 1) -> DataFrame:
     return top_k(totals, ["batch_ts"], ["cate"], n).select("batch_ts", "cate", "hot")
 
 
+def _above_cutoffs(named: DataFrame, k: int) -> DataFrame:
+    """Drop, without a shuffle of `named`, rows that are colder than `k` different hosts.
+
+    Hosts are hashed into a few buckets, whose maxima combine on the map side. The `k` hottest
+    buckets stand for `k` different hosts, so no row below the last of them makes the board.
+    """
+    bucket = F.pmod(F.xxhash64("name"), 4 * k).alias("bucket")
+    cutoffs = (
+        named.groupBy(*_BOARD, bucket)
+        .agg(F.max("hot").alias("peak"), F.count("*").alias("size"))
+        .groupBy(*_BOARD)
+        .agg(
+            F.get(F.sort_array(F.collect_list("peak"), asc=False), k - 1).alias("cutoff"),
+            F.sum("size").alias("size"),
+        )
+        .where("cutoff IS NOT NULL")
+    )
+    busiest = cutoffs.orderBy(F.desc("size"), *_BOARD).limit(MAX_CUTOFFS).drop("size")
+    return named.join(F.broadcast(busiest), list(_BOARD), "left").where("(hot < cutoff) IS NOT TRUE")
+
+
 def host_contenders(observations: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """The distinct named observations that can still matter to a host board of size `k`.
 
-    Within a band of heat values, a row that ranks behind rows of `k` other hosts lies beyond the
-    board whatever else is observed, so only each band's `k` leading hosts stay. The contenders of
-    parts of a batch can be pooled and give the board of the whole batch.
+    A row that ranks behind rows of `k` different hosts lies beyond the board, whatever else is
+    observed. The contenders of parts of a batch can therefore be pooled. After a rough cut, only
+    the `k` leading hosts of each band of heat values stay. `observations` is read twice.
     """
-    named = observations.where("name IS NOT NULL").withColumn("band", value_band("hot"))
+    named = _above_cutoffs(observations.where("name IS NOT NULL"), k)
     # A set holds values of one band only, which bounds it however often a host is observed.
-    hosts = named.groupBy(*_BOARD, "band", "name").agg(
+    hosts = named.groupBy(*_BOARD, value_band("hot").alias("band"), "name").agg(
         F.max("hot").alias("hot"), F.collect_set("hot").alias("readings")
     )
     leading = top_k(hosts, [*_BOARD, "band"], _hottest_host_first(), k)

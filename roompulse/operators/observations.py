@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.functions.clock import BATCH_SECONDS, batch_time
-from roompulse.functions.parsing import heat_value, is_blank, parse_envelope, sole_object
+from roompulse.functions.parsing import is_blank, line_fields
 
 FIELDS = ("cate", "name", "hot")
 REJECT_REASONS = ("malformed", "no_cate", "bad_hot")
@@ -24,25 +24,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies: `blank`; `malformed`, not exactly one JSON object;
     `no_cate`; `bad_hot`, no usable number; `valid`. A line needs no name to be valid.
     """
-    # Filters are not pushed through a generator, so each line is parsed only once.
-    parsed = lines.withColumn("envelope", F.explode(F.array(parse_envelope("line"))))
-    typed = parsed.withColumn("fields", sole_object("envelope")).withColumn(
-        "heat", heat_value(F.col("fields.hot"))
-    )
+    typed = lines.select("*", line_fields("line"))
     status = (
-        F.when(is_blank("line"), "blank")
-        .when(F.isnull("fields"), "malformed")
-        .when(F.isnull("fields.cate"), "no_cate")
-        .when(F.isnull("heat"), "bad_hot")
+        F.when(~F.col("is_object"), F.when(is_blank("line"), "blank").otherwise("malformed"))
+        .when(F.isnull("cate"), "no_cate")
+        .when(F.isnull("hot"), "bad_hot")
         .otherwise("valid")
     )
-    return typed.withColumn("status", status).select(
-        *lines.columns,
-        "status",
-        F.expr("IF(status = 'valid', fields.cate, NULL) AS cate"),
-        F.expr("IF(status = 'valid', fields.name, NULL) AS name"),
-        F.expr("IF(status = 'valid', heat, NULL) AS hot"),
-    )
+    values = (f"IF(status = 'valid', {field}, NULL) AS {field}" for field in FIELDS)
+    return typed.withColumn("status", status).selectExpr(*lines.columns, "status", *values)
 
 
 def drop_valid_text(classified: DataFrame) -> DataFrame:

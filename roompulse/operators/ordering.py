@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roompulse.operators.skew import by_group_size
 from roompulse.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -138,3 +139,13 @@ def middle_values(rows: DataFrame, key: str, value: str) -> DataFrame:
         )
         .withColumn("median", F.expr("low / 2 + high / 2"))
     )
+
+
+def medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """`(key, median)` of the non-null integer `value`; only heavy keys go through a histogram."""
+    return by_group_size(
+        rows.select(key, value),
+        key,
+        small=lambda groups: groups.groupBy(key).agg(F.median(value).alias("median")),
+        large=lambda groups: middle_values(groups, key, value),
+    )

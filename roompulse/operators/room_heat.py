@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.clock import HOUR, duration, period_start
 from roompulse.operators.ordering import middle_values, top_k
-from roompulse.operators.skew import lookup_join
+from roompulse.operators.skew import Salt, by_group_size, heavy_keys
 from roompulse.scratch import materialize
 
 
@@ -52,23 +52,40 @@ def hourly_risers(history: DataFrame, k: int = 10) -> DataFrame:
     return top.select("hour_start", "cate", "pos", "rid", "hot", "prev_hot", "gain")
 
 
-def outliers(history: DataFrame, min_readings: int = 10, threshold: float = 10.0) -> DataFrame:
-    """Readings more than `threshold` median absolute deviations above their room's median."""
-    readings = materialize(
-        history.dropna(subset=["rid", "hot", "crawled_at"])
-        .groupBy("rid", "crawled_at")
-        .agg(F.max("hot").alias("hot"))
+def _readings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("rid", "crawled_at").agg(F.max("hot").alias("hot"))
+
+
+def _with_usual_heat(rows: DataFrame) -> DataFrame:
+    """Each reading with its room's number of readings, their median and their deviation."""
+    room = Window.partitionBy("rid")
+    return (
+        _readings(rows)
+        .withColumns({"size": F.count("*").over(room), "median_hot": F.median("hot").over(room)})
+        .withColumn("mad", F.expr("median(abs(hot - median_hot))").over(room))
     )
-    centres = materialize(middle_values(readings, "rid", "hot").where(F.col("size") >= min_readings))
-    centred = lookup_join(readings, centres, "rid", loads=centres.selectExpr("rid", "size AS count"))
+
+
+def _with_usual_heat_of_large_rooms(rows: DataFrame) -> DataFrame:
+    readings = materialize(_readings(rows))
+    centres = materialize(middle_values(readings, "rid", "hot"))
+    salt = Salt("rid", heavy_keys(centres.selectExpr("rid", "size AS count")))
     # No reading lies between the two middle values. Its distance from the median is therefore
     # its whole-numbered distance from the nearer of them, plus half the way between the two.
-    gaps = centred.selectExpr("rid", "greatest(hot - high, low - hot) AS gap")
+    gaps = salt.join(readings, centres).selectExpr("rid", "greatest(hot - high, low - hot) AS gap")
     spreads = middle_values(gaps, "rid", "gap").selectExpr("rid", "median AS median_gap")
     usual = centres.join(spreads, "rid").selectExpr(
-        "rid", "median AS median_hot", "median_gap + (high - low) / 2 AS mad"
+        "rid", "size", "median AS median_hot", "median_gap + (high - low) / 2 AS mad"
     )
-    judged = lookup_join(
-        readings, usual.where("mad > 0"), "rid", loads=centres.selectExpr("rid", "size AS count")
-    )
-    return judged.where(F.col("hot") > F.col("median_hot") + threshold * F.col("mad"))
+    return salt.join(readings, materialize(usual))
+
+
+def outliers(history: DataFrame, min_readings: int = 10, threshold: float = 10.0) -> DataFrame:
+    """Readings more than `threshold` median absolute deviations above their room's median.
+
+    A reading is the highest heat of a room at one time. Both medians are exact.
+    """
+    rows = history.select("rid", "crawled_at", "hot").dropna()
+    judged = by_group_size(rows, "rid", _with_usual_heat, _with_usual_heat_of_large_rooms)
+    limit = F.col("median_hot") + threshold * F.col("mad")
+    return judged.where(f"size >= {min_readings} AND mad > 0").where(F.col("hot") > limit).drop("size")

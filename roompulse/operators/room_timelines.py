@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.clock import HOUR, MINUTE, duration, period_start
 from roompulse.operators.ordering import number_runs
-from roompulse.scratch import measure
+from roompulse.operators.skew import by_group_size
+from roompulse.scratch import materialize, measure
 
 SESSION_GAP = 30 * MINUTE
 
@@ -22,28 +23,19 @@ def live_dates(history: DataFrame) -> DataFrame:
     return sightings(history).selectExpr("rid", "date(crawled_at) AS live_date").distinct()
 
 
-def live_sessions(history: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Broadcasts: runs of a room's sightings that lie at most `gap` seconds apart.
-
-    Sightings within one period of length `gap` always share a session. They are merged first, so
-    a room's task sees a row per period and category instead of every observation.
-    """
-    rows = sightings(history).withColumn("period", period_start("crawled_at", gap))
-    span = [F.min("crawled_at").alias("first"), F.max("crawled_at").alias("last")]
-    times = rows.groupBy("rid", "period").agg(*span, F.count_distinct("crawled_at").alias("times"))
-    shown = rows.groupBy("rid", "period", "cate").agg(F.max("hot").alias("hot"))
-    pieces = times.unionByName(shown, allowMissingColumns=True)
-
-    timeline = Window.partitionBy("rid").orderBy("period")
+def _sessions(spans: DataFrame, gap: int) -> DataFrame:
+    """Chain a room's spans from `first` to `last`, each of some distinct `times`, into sessions."""
+    timeline = Window.partitionBy("rid").orderBy("first", F.desc("times"))
     seen_until = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        pieces.withColumn("is_break", F.col("first") - seen_until > duration(gap))
-        .withColumn("session", F.count_if("is_break").over(timeline))
+        spans.withColumn("seen_until", seen_until)
+        .withColumn("session", F.count_if(F.expr("first - seen_until") > duration(gap)).over(so_far))
         .groupBy("rid", "session")
         .agg(
             F.min("first").alias("started_at"),
             F.max("last").alias("ended_at"),
-            F.sum("times").alias("sightings"),
+            F.expr("sum(IF(first <= seen_until, 0, times)) AS sightings"),
             F.max("hot").alias("peak_hot"),
             F.count_distinct("cate").alias("categories"),
         )
@@ -51,16 +43,50 @@ def live_sessions(history: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def live_sessions(history: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Broadcasts: runs of a room's sightings that lie at most `gap` seconds apart.
+
+    Sightings within one period of length `gap` always share a session. For a heavily observed
+    room they are merged first, so that its task sees only a row per period and category.
+    """
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        spans = rows.selectExpr("*", "crawled_at AS first", "crawled_at AS last", "1 AS times")
+        return _sessions(spans, gap)
+
+    def by_period(rows: DataFrame) -> DataFrame:
+        period = period_start("crawled_at", gap).alias("period")
+        span = [F.min("crawled_at").alias("first"), F.max("crawled_at").alias("last")]
+        times = rows.groupBy("rid", period).agg(*span, F.count_distinct("crawled_at").alias("times"))
+        shown = rows.groupBy("rid", period, "cate").agg(*span, F.max("hot").alias("hot"))
+        return _sessions(times.unionByName(shown, allowMissingColumns=True), gap)
+
+    rows = sightings(history).select("rid", "crawled_at", "cate", "hot")
+    return by_group_size(rows, "rid", one_by_one, by_period)
+
+
 def _changes(history: DataFrame, column: str) -> DataFrame:
-    """The sightings at which a room's `column` takes a new value; at one time, the smallest."""
-    shown = (
-        sightings(history)
-        .dropna(subset=[column])
-        .groupBy("rid", "crawled_at")
-        .agg(F.min(column).alias(column))
-        .withColumn("slice", period_start("crawled_at", HOUR))
-    )
-    return number_runs(shown, ["rid"], ["crawled_at"], column).where("starts_run")
+    """The times at which a room's `column` changes, with the `previous` value and a `run` number.
+
+    Of several values at one time, the smallest counts.
+    """
+
+    def shown(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("rid", "crawled_at").agg(F.min(column).alias(column))
+
+    def first_of_runs(values: DataFrame, *keys: str) -> DataFrame:
+        timeline = Window.partitionBy(*keys).orderBy("crawled_at")
+        compared = values.withColumn("previous", F.lag(column).over(timeline))
+        changed = compared.where(f"NOT previous <=> {column}")
+        return changed.withColumn("run", F.row_number().over(timeline))
+
+    def by_hour(rows: DataFrame) -> DataFrame:
+        hours = shown(rows).withColumn("slice", period_start("crawled_at", HOUR))
+        thinned = materialize(first_of_runs(hours, "rid", "slice").drop("previous", "run"))
+        return number_runs(thinned, ["rid"], ["crawled_at"], column).where("starts_run")
+
+    rows = history.select("rid", "crawled_at", column).dropna()
+    return by_group_size(rows, "rid", lambda rooms: first_of_runs(shown(rooms), "rid"), by_hour)
 
 
 def name_history(history: DataFrame) -> DataFrame:

@@ -1,27 +1,28 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and groups that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it
-looks at input bytes, not at how many rows a key produces. These joins count the keys first and
-salt the heavy ones; without heavy keys they are plain joins. They read their inputs twice, so pass
-tables that are materialized or cheap, with exact copies already merged.
+looks at input bytes, not at how many rows a key produces. The helpers here count the keys first and
+treat the heavy ones apart; without heavy keys they leave the plain plan. They read their input
+twice, so pass tables that are materialized or cheap.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roompulse.scratch import materialize
 from roompulse.session import shuffle_partitions
 
 SHARD_ROWS_SETTING = "spark.roompulse.shardRows"
 DEFAULT_SHARD_ROWS = 250_000
 
-# Bounds what is collected and broadcast. Any further key holds under 0.1% of the work.
-MAX_HEAVY_KEYS = 1_000
+# Bounds what is collected and broadcast. Any further key holds under 0.01% of the work.
+MAX_HEAVY_KEYS = 10_000
+
+Transformation = Callable[[DataFrame], DataFrame]
 
 
 def shard_rows(spark: SparkSession) -> int:
@@ -29,84 +30,83 @@ def shard_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
 
 
+def heavy_keys(loads: DataFrame) -> DataFrame | None:
+    """The rows of `loads` whose `count` is too much for one task, as a local table, or None."""
+    spark = loads.sparkSession
+    heavy = loads.where(F.col("count") > shard_rows(spark))
+    found = heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).toArrow()
+    return spark.createDataFrame(found, loads.schema) if found.num_rows else None
+
+
 class Salt:
-    """The heavy values of a join key, and the number of shards that each is split into.
+    """Splits the values of a join key that are in the first column of `heavy` into shards.
 
-    `columns` is what a join must match on besides the key. It is empty when no key is heavy, and
-    then `scatter` and `replicate` change nothing.
+    `columns` is what a join must match on besides the key. Without heavy keys it is empty, and
+    `scatter` and `replicate` change nothing.
     """
 
-    def __init__(self, loads: DataFrame, key: str, shards: str | None = None, name: str = "salt"):
-        """`loads` has a `count` per key. The SQL expression `shards` overrides an even split."""
-        spark = loads.sparkSession
-        limit = shard_rows(spark)
-        wanted = F.ceil(F.expr(shards or f"count / {limit}"))
-        heavy = (
-            loads.where(F.col("count") > limit)
-            .orderBy(F.desc("count"), key)
-            .limit(MAX_HEAVY_KEYS)
-            .select(key, F.least(wanted, F.lit(4 * shuffle_partitions(spark))).alias("shards"))
-        )
-        found = heavy.collect()
+    def __init__(
+        self, key: str, heavy: DataFrame | None, shards: str | None = None, name: str = "salt"
+    ):
+        """The SQL expression `shards` on `heavy` overrides the split into `shard_rows` each."""
         self._key = key
-        self._heavy = spark.createDataFrame(found, heavy.schema) if found else None
-        self.columns = [name] if found else []
+        self.columns = [] if heavy is None else [name]
+        if heavy is not None:
+            spark = heavy.sparkSession
+            wanted = F.ceil(F.expr(shards or f"count / {shard_rows(spark)}"))
+            useful = F.least(wanted, F.lit(4 * shuffle_partitions(spark)))
+            self._shards = F.broadcast(heavy.select(heavy.columns[0], useful).toDF(key, "shards"))
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Salt:
         """Find the heavy keys of `rows` by counting them."""
-        return cls(rows.groupBy(key).count(), key)
+        return cls(key, heavy_keys(rows.groupBy(key).count()))
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        if self._heavy is None:
+        if not self.columns:
             return rows
-        marked = rows.join(F.broadcast(self._heavy), self._key, "left").fillna({"shards": 1})
+        marked = rows.join(self._shards, self._key, "left").fillna({"shards": 1})
         return marked.select(*rows.columns, F.expr(salt).alias(*self.columns))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row in one shard, chosen by its content so that a retried task agrees."""
+        """Put each of the distinct `rows` in one shard, by content, so that a retried task agrees."""
         return self._salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), shards)")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every shard of its key."""
         return self._salted(rows, "explode(sequence(0, shards - 1))")
 
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Inner or left join of the skewed `rows` to a `table` with few rows per key."""
+        keys = [self._key, *also_on, *self.columns]
+        return self.scatter(rows).join(self.replicate(table), keys, how).drop(*self.columns)
 
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    also_on: Sequence[str] = (),
-    loads: DataFrame | None = None,
-) -> DataFrame:
-    """Inner or left join of `rows`, which may be skewed, to a `table` with few rows per key.
 
-    Pass `loads`, a `count` of rows per key, when it is at hand; `rows` is then read only once.
-    """
-    salt = Salt.of(rows, key) if loads is None else Salt(loads, key)
-    joined = salt.scatter(rows).join(salt.replicate(table), [key, *also_on, *salt.columns], how)
-    return joined.drop(*salt.columns)
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join distinct `rows` to a `table` with few rows per key, salting the heavy keys."""
+    return Salt.of(rows, key).join(rows, table, how)
 
 
 def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join in which both sides may have many rows per key.
+    """Inner join in which both sides may have many distinct rows per key.
 
     A key that yields many rows is split on both sides, so each task produces one cell of a grid.
     """
     spark = left.sparkSession
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    loads = materialize(
+    heavy = heavy_keys(
         sides.groupBy(key)
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
         .withColumn("count", F.expr("double(lefts) * rights"))
-        .where(F.col("count") > shard_rows(spark))
     )
-    cell = math.isqrt(shard_rows(spark))
-    left_salt = Salt(loads, key, f"lefts / {cell}", "left_salt")
-    if not left_salt.columns:
+    if heavy is None:
         return left.join(right, key)
-    right_salt = Salt(loads, key, f"rights / {cell}", "right_salt")
+
+    cell = math.isqrt(shard_rows(spark))
+    left_salt = Salt(key, heavy, f"lefts / {cell}", "left_salt")
+    right_salt = Salt(key, heavy, f"rights / {cell}", "right_salt")
     salts = left_salt.columns + right_salt.columns
     grid_rows = right_salt.replicate(left_salt.scatter(left))
     grid_columns = left_salt.replicate(right_salt.scatter(right))
@@ -118,5 +118,20 @@ def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 def with_group_summary(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
     """Add SQL `aggregates` of each row's group, as a window would, without gathering the group."""
     columns = (F.expr(sql).alias(name) for name, sql in aggregates.items())
-    groups = rows.groupBy(key).agg(*columns)
-    return lookup_join(rows, groups, key)
+    return lookup_join(rows, rows.groupBy(key).agg(*columns), key)
+
+
+def by_group_size(
+    rows: DataFrame, key: str, small: Transformation, large: Transformation
+) -> DataFrame:
+    """Apply `small` to the groups of a non-null `key` that fit a task, and `large` to the rest.
+
+    Both compute the same thing. `small` gets its rows partitioned by `key`, so whatever it does
+    per group needs no further shuffle. Only the few heavy groups pay for being split.
+    """
+    heavy = heavy_keys(rows.groupBy(key).count())
+    if heavy is None:
+        return small(rows.repartition(key))
+    keys = F.broadcast(heavy.select(key))
+    ordinary = small(rows.join(keys, key, "left_anti").repartition(key))
+    return ordinary.unionByName(large(rows.join(keys, key, "left_semi")).select(ordinary.columns))

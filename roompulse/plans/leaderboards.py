@@ -10,6 +10,7 @@ from roompulse.operators import board_history, leaderboards, snapshots
 from roompulse.operators.observations import parse_observations
 from roompulse.plans.clauses import ARCHIVED_OBSERVATIONS, CATEGORY_BOARD, HOST_BOARD, OBSERVATIONS
 from roompulse.plans.workspace import workspace
+from roompulse.scratch import materialize
 from roompulse.sinks.boards import CATEGORY_TABLE, HOST_TABLE, CategoryBoards, HostBoards
 from roompulse.sources.archive import heat_history, heat_lines
 
@@ -90,7 +91,8 @@ STORED_CATEGORY_BOARDS_SQL = f"WITH {OBSERVATIONS}, {CATEGORY_BOARD} {CATEGORY_E
 
 def top_hosts_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's ten hottest host entries per minute, without adjacent repeats."""
-    return leaderboards.top_hosts(_observations(spark, folder))
+    parsed = materialize(_observations(spark, folder).select("batch_ts", "cate", "name", "hot"))
+    return leaderboards.top_hosts(parsed)
 
 
 TOP_HOSTS_PER_CATEGORY_SQL = f"WITH {OBSERVATIONS}, {HOST_BOARD} SELECT * FROM host_board"
