@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roompulse.functions.ids import unsigned_id
 from roompulse.operators.rooms import accepted, friend_entries
 from roompulse.operators.skew import Salt, heavy_keys
+from roompulse.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -26,8 +27,7 @@ class Graph:
 
     def vertices(self) -> DataFrame:
         """The distinct `id` of every room and edge end."""
-        ends = self.edges.selectExpr("explode(array(src, dst)) AS id")
-        return self.rooms.select("id").union(ends).distinct()
+        return self.rooms.select("id").union(edge_ends(self.edges)).distinct()
 
     def counted_edges(self) -> DataFrame:
         """Parallel edges merged into `(src, dst, copies)`, unless `edges` has that form already."""
@@ -40,15 +40,19 @@ class Graph:
         return self.edges.where("src <> dst").select("src", "dst").distinct()
 
     def pairs(self) -> DataFrame:
-        """The undirected simple graph: each joined pair once, with `src` below `dst`."""
-        joined = self.edges.where("src <> dst")
-        return joined.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+        """The edges of the undirected simple graph."""
+        return undirected(self.edges)
 
 
-def reverse(edges: DataFrame) -> DataFrame:
-    """`edges` with their direction turned."""
-    others = edges.drop("src", "dst").columns
-    return edges.selectExpr("dst AS src", "src AS dst", *others)
+def undirected(edges: DataFrame) -> DataFrame:
+    """Each pair of different vertices that `edges` join, once, with `src` below `dst`."""
+    joined = edges.where("src <> dst")
+    return joined.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+
+
+def edge_ends(edges: DataFrame) -> DataFrame:
+    """Both ends of every edge, as `id`."""
+    return edges.selectExpr("explode(array(src, dst)) AS id")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def with_end_columns(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
     Edges with an end outside `vertices` are dropped. Both joins spread heavily linked vertices.
     """
-    heavy = heavy_keys(edges.selectExpr("explode(array(src, dst)) AS id").groupBy("id").count())
+    heavy = heavy_keys(edge_ends(edges).groupBy("id").count())
     columns, joined = vertices.drop("id").columns, edges
     for end in ("src", "dst"):
         renamed = vertices.selectExpr(f"id AS {end}", *(f"{c} AS {end}_{c}" for c in columns))
@@ -82,7 +86,7 @@ def friend_graph(docs: DataFrame, unsigned_friends: bool = False) -> Graph:
 
 
 def labelled_edges(docs: DataFrame, unsigned_friends: bool = False) -> DataFrame:
-    """Every edge as `(doc_seq, pos, src, dst, name)`: its entry's place and the name shown there."""
+    """Every edge as `(doc_seq, pos, src, dst, name)`: where its entry is and the name shown."""
     entries = friend_entries(docs, "name", carry=("doc_seq",))
     return _with_ends(entries, unsigned_friends).select("doc_seq", "pos", "src", "dst", "name")
 
@@ -112,7 +116,9 @@ def labelled_rooms(docs: DataFrame, unsigned_friends: bool = False) -> DataFrame
     return vertex_table(docs, unsigned_friends=unsigned_friends).where("documents > 0")
 
 
-def vertex_table(docs: DataFrame, default_name: str = "", unsigned_friends: bool = False) -> DataFrame:
+def vertex_table(
+    docs: DataFrame, default_name: str = "", unsigned_friends: bool = False
+) -> DataFrame:
     """Every vertex as `(id, name, documents)`. One known only from edges gets `default_name`."""
     rooms = friend_graph(docs).rooms.groupBy("id").agg(F.count("*").alias("documents"))
     names = name_dictionary(labelled_edges(docs, unsigned_friends))
@@ -140,6 +146,13 @@ def graph_size(graph: Graph) -> DataFrame:
     )
 
 
+def neighbour_counts(graph: Graph, pairs: DataFrame) -> DataFrame:
+    """The materialized `(id, neighbours)` of every vertex, given the graph's `pairs`."""
+    ends = edge_ends(pairs).withColumn("neighbours", F.lit(1))
+    everyone = ends.union(graph.vertices().selectExpr("id", "0"))
+    return materialize(everyone.groupBy("id").agg(F.sum("neighbours").alias("neighbours")))
+
+
 def degrees(graph: Graph) -> DataFrame:
     """Per vertex: edges in and out, and the distinct other rooms on either or both sides."""
     partners = (

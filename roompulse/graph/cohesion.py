@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.graph.adjacency import STEPS_PER_SAVE, Adjacency
-from roompulse.graph.build import Graph, both_ways, with_end_columns
+from roompulse.graph.build import Graph, both_ways, neighbour_counts, with_end_columns
 from roompulse.operators.skew import with_group_summary
 from roompulse.scratch import LoopState, materialize
 
 COMMUNITY_ITERATIONS = 10
 
 
-def _neighbour_counts(graph: Graph, pairs: DataFrame) -> DataFrame:
-    """`(id, neighbours)` for every vertex, isolated ones included."""
-    ends = pairs.selectExpr("explode(array(src, dst)) AS id", "1 AS neighbours")
-    everyone = ends.union(graph.vertices().selectExpr("id", "0"))
-    return materialize(everyone.groupBy("id").agg(F.sum("neighbours").alias("neighbours")))
-
-
-def _shared_neighbours(pairs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each pair with the array of `thirds` that close a triangle; a triangle appears only once.
+def _triangles(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every triangle once, as `(src, dst, third)`.
 
     Pairs are turned to point at their better-connected end. A vertex then points at no more than
     sqrt(2 * pairs) others, which bounds the arrays; a star room points at almost none.
@@ -32,17 +25,15 @@ def _shared_neighbours(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     upward = materialize(ends.selectExpr("IF(keep, src, dst) AS src", "IF(keep, dst, src) AS dst"))
     targets = upward.union(counts.selectExpr("id", "NULL"))
     above = targets.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above"))
-    return with_end_columns(upward, materialize(above)).selectExpr(
-        "src", "dst", "array_intersect(src_above, dst_above) AS thirds"
-    )
+    thirds = F.explode(F.array_intersect("src_above", "dst_above")).alias("third")
+    return with_end_columns(upward, materialize(above)).select("src", "dst", thirds)
 
 
 def triangle_counts(graph: Graph) -> DataFrame:
     """`(id, neighbours, triangles, clustering)` for every vertex."""
     pairs = materialize(graph.pairs())
-    counts = _neighbour_counts(graph, pairs)
-    triangles = _shared_neighbours(pairs, counts).selectExpr("src", "dst", "explode(thirds) third")
-    corners = triangles.selectExpr("explode(array(src, dst, third)) AS id")
+    counts = neighbour_counts(graph, pairs)
+    corners = _triangles(pairs, counts).selectExpr("explode(array(src, dst, third)) AS id")
     per_vertex = corners.groupBy("id").agg(F.count("*").alias("triangles"))
     clustering = "IF(neighbours < 2, 0, 2 * triangles / neighbours / (neighbours - 1))"
     filled = counts.join(per_vertex, "id", "left").fillna({"triangles": 0})
@@ -55,8 +46,8 @@ def circle_overlaps(graph: Graph) -> DataFrame:
     A vertex's circle is itself and its neighbours, so two neighbours share at least each other.
     """
     pairs = materialize(graph.pairs())
-    counts = _neighbour_counts(graph, pairs)
-    triangles = _shared_neighbours(pairs, counts).selectExpr("src", "dst", "explode(thirds) third")
+    counts = neighbour_counts(graph, pairs)
+    triangles = _triangles(pairs, counts)
     sides = triangles.selectExpr("stack(3, src, dst, src, third, dst, third) AS (a, b)")
     shared = materialize(
         sides.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst", "1 AS shared")
@@ -76,38 +67,16 @@ def communities(graph: Graph, iterations: int = COMMUNITY_ITERATIONS) -> DataFra
     casts 1 for its own label, and ties go to the smallest.
     """
     own_votes = graph.vertices().selectExpr("id", "id", "1")
-    with Adjacency(both_ways(circle_overlaps(graph).where("weight > 0")).union(own_votes)) as voters:
+    votes = both_ways(circle_overlaps(graph).where("weight > 0")).union(own_votes)
+    with Adjacency(votes) as voters:
         labels = voters.edges.where("src = dst").selectExpr("src AS id", "src AS community")
         tally = F.sum("weight").alias("votes")
         winner = F.expr("min(struct(-votes, community)).community AS community")
         loop = LoopState()
         for step in range(1, iterations + 1):
-            labels = voters.send(labels).groupBy("id", "community").agg(tally).groupBy("id").agg(winner)
+            tallies = voters.send(labels).groupBy("id", "community").agg(tally)
+            labels = tallies.groupBy("id").agg(winner)
             if step % STEPS_PER_SAVE == 0 or step == iterations:
                 labels, _ = loop.save(labels)
     sized = with_group_summary(labels, "community", members="count(*)")
     return sized.select("id", "community", "members")
-
-
-def core_numbers(graph: Graph) -> DataFrame:
-    """`(id, neighbours, core)`: the largest k for which the vertex lies in the graph's k-core.
-
-    Starting from its degree, each vertex repeatedly takes the h-index of its neighbours' values.
-    They fall to the exact core numbers (Lü et al., 2016), for all k at once. Values are counted
-    before the window, so even a star room has only a row per distinct value there.
-    """
-    pairs = materialize(graph.pairs())
-    counts = _neighbour_counts(graph, pairs)
-    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    supported, h_index = F.least("core", at_least).alias("core"), F.max("core").alias("core")
-    with Adjacency(both_ways(pairs)) as adjacency:
-        cores, total, loop = counts.toDF("id", "core"), adjacency.size, LoopState()
-        while True:
-            for _ in range(STEPS_PER_SAVE):
-                heard = adjacency.send(cores).groupBy("id", "core").count()
-                cores = heard.select("id", supported).groupBy("id").agg(h_index)
-            cores, figures = loop.save(cores, total="coalesce(sum(core), 0)")
-            if figures["total"] == total:
-                break
-            total = figures["total"]
-    return counts.join(cores, "id", "left").withColumn("core", F.expr("int(coalesce(core, 0))"))

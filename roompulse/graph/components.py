@@ -7,14 +7,15 @@ one-to-one, and its random order keeps chains of ascending ids from being a wors
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.graph.adjacency import STEPS_PER_SAVE, Adjacency
-from roompulse.graph.build import Graph, both_ways, with_end_columns
+from roompulse.graph.build import Graph, both_ways, edge_ends, undirected, with_end_columns
 from roompulse.operators.skew import Salt, lookup_join, with_group_summary
-from roompulse.scratch import LoopState, materialize, measure
+from roompulse.scratch import LoopState, materialize
 
 # Friend graphs are shallow. Labels that still move after this many steps are on long chains.
 _STEPS_BEFORE_SHORTCUTS = 16
@@ -22,7 +23,7 @@ _STEPS_BEFORE_SHORTCUTS = 16
 
 def _nearby_minima(pairs: DataFrame) -> DataFrame:
     """For each end `id` of `pairs`, the smallest id within a few links, as `label`."""
-    ends = pairs.selectExpr("explode(array(src, dst)) AS id").distinct()
+    ends = edge_ends(pairs).distinct()
     with Adjacency(both_ways(pairs).union(ends.select("id", "id"))) as adjacency:
         smallest = F.min("label").alias("label")
         labels = adjacency.edges.toDF("label", "id").groupBy("id").agg(smallest)
@@ -31,9 +32,9 @@ def _nearby_minima(pairs: DataFrame) -> DataFrame:
         return materialize(labels)
 
 
-def _name_components(labels: DataFrame, **aggregates: str) -> DataFrame:
-    named = with_group_summary(labels, "label", component="min(id)", members="count(*)", **aggregates)
-    return named.select("id", "component", "members", *aggregates)
+def _name_components(labels: DataFrame, **extra: str) -> DataFrame:
+    aggregates = {"component": "min(id)", "members": "count(*)", **extra}
+    return with_group_summary(labels, "label", **aggregates).select("id", *aggregates)
 
 
 def connected_components(graph: Graph) -> DataFrame:
@@ -47,7 +48,7 @@ def connected_components(graph: Graph) -> DataFrame:
     edges = graph.edges
     while True:
         hashed = edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst")
-        pairs, figures = pair_loop.save(Graph(graph.rooms, hashed).pairs(), size="count(*)")
+        pairs, figures = pair_loop.save(undirected(hashed), size="count(*)")
         if not figures["size"]:
             return _name_components(labels)
         minima = _nearby_minima(pairs)
@@ -63,42 +64,42 @@ def _shortcut(state: DataFrame) -> DataFrame:
     for side in ("upstream", "downstream"):
         known = state.selectExpr(f"xxhash64(id) AS {side}", f"{side} AS further")
         joined = Salt.of(state, side).join(jumped, known)
-        jumped = joined.withColumn(side, F.col("further")).drop("further")
+        updates = {side: F.col("further"), "moved": F.expr(f"moved OR further < {side}")}
+        jumped = joined.withColumns(updates).drop("further")
     return jumped
 
 
 def _reach_labels(arcs: DataFrame) -> DataFrame:
     """Per end of `arcs`, the smallest label that reaches it and the smallest that it reaches."""
-    ends = arcs.selectExpr("explode(array(src, dst)) AS id").distinct()
+    ends = edge_ends(arcs).distinct()
     # `way` is 1 along an edge, -1 against it, and 0 on the loop by which a vertex keeps its labels.
     ways = arcs.selectExpr("stack(2, src, dst, 1, dst, src, -1) AS (src, dst, way)")
+    upstream, downstream = "min(IF(way < 0, NULL, upstream))", "min(IF(way > 0, NULL, downstream))"
+    own = "FILTER (WHERE way = 0)"
     smallest = [
-        F.expr("min(IF(way >= 0, upstream, NULL)) AS upstream"),
-        F.expr("min(IF(way <= 0, downstream, NULL)) AS downstream"),
-        F.expr("min(IF(way = 0, upstream, NULL)) AS old_upstream"),
-        F.expr("min(IF(way = 0, downstream, NULL)) AS old_downstream"),
+        F.expr(f"{upstream} AS upstream"),
+        F.expr(f"{downstream} AS downstream"),
+        F.expr(f"{upstream} < min(upstream) {own} OR {downstream} < min(downstream) {own} moved"),
     ]
     with Adjacency(ways.union(ends.selectExpr("id", "id", "0"))) as adjacency:
         state = adjacency.edges.where("way = 0").selectExpr(
-            "src AS id", "xxhash64(src) AS upstream", "xxhash64(src) AS downstream"
+            "src AS id", "xxhash64(src) AS upstream", "xxhash64(src) AS downstream", "true AS moved"
         )
-        loop, steps = LoopState(), 0
-        while True:
+        loop = LoopState()
+        for steps in count(step=STEPS_PER_SAVE):
             if steps >= _STEPS_BEFORE_SHORTCUTS:
                 state = _shortcut(state)
             for _ in range(STEPS_PER_SAVE):
-                state = adjacency.send(state).groupBy("id").agg(*smallest)
-            steps += STEPS_PER_SAVE
-            state, figures = loop.save(
-                state, moved="count_if(upstream < old_upstream OR downstream < old_downstream)"
-            )
+                state = adjacency.send(state).where("moved OR way = 0").groupBy("id").agg(*smallest)
+            state, figures = loop.save(state, moved="count_if(moved)")
             if not figures["moved"]:
-                return state.select("id", "upstream", "downstream")
+                return state.drop("moved")
 
 
 def _on_possible_cycles(arcs: DataFrame) -> DataFrame:
     """Drop the edges of vertices that lack a way in or a way out."""
-    passable = arcs.selectExpr("src AS id").distinct().join(arcs.selectExpr("dst AS id").distinct(), "id")
+    sources, targets = (arcs.selectExpr(f"{end} AS id").distinct() for end in ("src", "dst"))
+    passable = sources.join(targets, "id")
     return with_end_columns(arcs, passable).select("src", "dst")
 
 

@@ -34,7 +34,8 @@ def audit_mutual_flags(docs: DataFrame) -> DataFrame:
     pairs = (
         friend_entries(docs, "is_mutual")
         .where("rid <> friend_rid")
-        .groupBy(F.expr("least(rid, friend_rid) AS low"), F.expr("greatest(rid, friend_rid) AS high"))
+        .selectExpr("*", "least(rid, friend_rid) AS low", "greatest(rid, friend_rid) AS high")
+        .groupBy("low", "high")
         .agg(
             F.expr("bool_or(is_mutual IS TRUE) FILTER (WHERE rid < friend_rid) AS upward"),
             F.expr("bool_or(is_mutual IS TRUE) FILTER (WHERE rid > friend_rid) AS downward"),
@@ -100,7 +101,7 @@ def shared_airtime(docs: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.sum("slots").alias("slots"))
     )
     own = live.join(airtime, "rid")
-    theirs = own.selectExpr("block", *(f"{c} AS friend_{c}" for c in ("rid", "cate", "bits", "slots")))
+    theirs = own.withColumnsRenamed({c: f"friend_{c}" for c in ("rid", "cate", "bits", "slots")})
     outgoing = lookup_join(links, own, "rid")
     both = Salt.of(links, "friend_rid").join(outgoing, theirs, also_on=["block"])
     blocks = (

@@ -21,17 +21,11 @@ from roompulse.graph.pagerank import (
     pagerank,
     personalized_pagerank,
 )
-from roompulse.operators.ordering import (
-    BAND_WIDTH,
-    medians,
-    number_rows,
-    running_totals,
-    top_k,
-)
+from roompulse.operators.ordering import medians, number_rows, percent_ranks, top_k
 from roompulse.operators.recrawls import current_documents
 from roompulse.operators.room_heat import main_categories
 from roompulse.operators.rooms import friend_entries, ids_only
-from roompulse.operators.skew import Salt, with_group_summary
+from roompulse.operators.skew import with_group_summary
 from roompulse.scratch import materialize
 
 RANK_DECIMALS = 6
@@ -100,18 +94,12 @@ def ranks_against_heat(docs: DataFrame, history: DataFrame) -> DataFrame:
     """Each observed vertex's rank and median heat, and the fraction of rooms below it in each."""
     heat = _median_heat(history).selectExpr("id", "median AS median_hot")
     rooms = pagerank(friend_graph(docs)).join(heat, "id")
-    scores = materialize(
-        rooms.withColumns({"influence_pct": _comparable_rank(), "heat_pct": F.col("median_hot")})
-        .unpivot(rooms.columns, ["influence_pct", "heat_pct"], "scale", "value")
-    )
-    # Distinct values lie at least one step apart, so a band of steps bounds a slice.
-    steps = F.expr(f"value * IF(scale = 'heat_pct', 2, 1e{RANK_DECIMALS})")
-    histogram = scores.groupBy("scale", "value").count().withColumn("slice", F.floor(steps / BAND_WIDTH))
-    below = running_totals(histogram, ["scale"], ["value"], "count").selectExpr(
-        "scale", "value", "(count_upto - count) / count_total AS fraction"
+    # Both become whole numbers: millionths of a rank, and halves of a unit of heat.
+    return percent_ranks(
+        rooms,
+        influence_pct=F.rint(_comparable_rank() * 10**RANK_DECIMALS),
+        heat_pct=F.col("median_hot") * 2,
     )
-    placed = Salt.of(scores, "value").join(scores, below, also_on=["scale"])
-    return placed.groupBy(rooms.columns).pivot("scale", ["influence_pct", "heat_pct"]).max("fraction")
 
 
 def ranks_before_and_after(docs: DataFrame, recrawls: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.ids import set_fingerprint
 from roompulse.operators.ordering import running_totals
-from roompulse.operators.skew import Salt, grid_join, heavy_keys, shard_rows, with_group_summary
+from roompulse.operators.skew import grid_join, lookup_join, shard_rows, with_group_summary
 from roompulse.scratch import materialize
 
 
@@ -66,25 +66,34 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def similar_rooms(links: DataFrame, threshold: float = 0.6, min_friends: int = 5) -> DataFrame:
-    """All `(rid_a, rid_b, shared, jaccard)` at or above `threshold`, from distinct friend links."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    links = materialize(links)
-    sets = materialize(
-        links.groupBy("rid").agg(F.count("*").alias("size"), set_fingerprint("friend_rid").alias("content"))
+def _group_equal_sets(links: DataFrame, min_friends: int) -> DataFrame:
+    """`(rid, size, set_id)` of rooms with enough friends. A set's id is its smallest room's."""
+    sets = links.groupBy("rid").agg(
+        F.count("*").alias("size"), set_fingerprint("friend_rid").alias("content")
     )
-    rooms = materialize(
-        with_group_summary(sets.where(F.col("size") >= min_friends), "content", set_id="min(rid)").drop("content")
-    )
-    distinct_sets = rooms.where("rid = set_id")
-    chosen = Salt("rid", heavy_keys(sets.selectExpr("rid", "size count"))).join(links, distinct_sets)
-    members = materialize(chosen.selectExpr("set_id", "size", "friend_rid AS member"))
-    equal = distinct_sets.selectExpr("set_id", "set_id", "size", "1D")
-    set_pairs = materialize(_similar_sets(members, Fraction(str(threshold))).union(equal))
+    large_enough = materialize(sets.where(F.col("size") >= min_friends))
+    return with_group_summary(large_enough, "content", set_id="min(rid)").drop("content")
 
+
+def _room_pairs(set_pairs: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Report each pair of sets for all the rooms that have them."""
     first = materialize(grid_join(set_pairs, rooms.selectExpr("set_id AS a", "rid AS one"), "a"))
     both = grid_join(first, rooms.selectExpr("set_id AS b", "rid AS other"), "b")
     return both.where("a <> b OR one < other").selectExpr(
         "least(one, other) AS rid_a", "greatest(one, other) AS rid_b", "shared", "jaccard"
     )
+
+
+def similar_rooms(links: DataFrame, threshold: float = 0.6, min_friends: int = 5) -> DataFrame:
+    """All `(rid_a, rid_b, shared, jaccard)` at or above `threshold`, from distinct friend links."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    links = materialize(links)
+    rooms = materialize(_group_equal_sets(links, min_friends))
+    distinct_sets = rooms.where("rid = set_id")
+    their_links = lookup_join(links, distinct_sets, "rid")
+    members = materialize(their_links.selectExpr("set_id", "size", "friend_rid AS member"))
+
+    similar = _similar_sets(members, Fraction(threshold).limit_denominator(10_000))
+    equal = distinct_sets.selectExpr("set_id AS a", "set_id AS b", "size", "1D")
+    return _room_pairs(materialize(similar.union(equal)), rooms)

@@ -15,7 +15,7 @@ MAX_HUBS = 63
 
 
 def two_hop_paths(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Every `(src, via, dst)` made of an edge in `first` and one in `second`, with their columns."""
+    """Every `(src, via, dst)` from an edge in `first` and one in `second` that leads elsewhere."""
     paths = grid_join(
         first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via"), "via"
     )
@@ -39,30 +39,41 @@ def _hub_masks(arcs: DataFrame, hubs: list[int], owner: str, hub: str, name: str
     return materialize(touching.groupBy(owner).agg(F.expr(f"bit_or(shiftleft(1L, index)) {name}")))
 
 
+def _hubs_in(mask: str) -> str:
+    return f"explode(filter(sequence(0, {MAX_HUBS - 1}), i -> getbit({mask}, i) = 1)) AS hub"
+
+
+def _rank_through_hubs(circles: DataFrame, listed: DataFrame) -> DataFrame:
+    """For each set of hubs that some room `follows`, the `needed` best rooms that they list."""
+    reachable = grid_join(
+        circles.selectExpr("*", _hubs_in("follows")),
+        listed.selectExpr("dst", _hubs_in("listed_by")),
+        "hub",
+    )
+    scored = materialize(reachable.groupBy("follows", "needed", "dst").count())
+    sliced = range_slices(scored, ["follows", F.desc("count"), "dst"]).withColumn("rooms", F.lit(1))
+    placed = running_totals(sliced, ["follows"], ["slice_pos"], "rooms")
+    return placed.where("rooms_upto <= needed").selectExpr("follows", "rooms_upto AS place", "dst")
+
+
 def _best_through_hubs(arcs: DataFrame, follows: DataFrame, listed: DataFrame, k: int) -> DataFrame:
     """Per room, enough of its best candidates through hubs alone to fill `k` places.
 
     Rooms that follow the same hubs share one ranking. A room takes `k` of it, plus one for itself
     and each of its friends, since those may be among them and cannot be suggested.
     """
-    needs = materialize(
-        follows.join(arcs.groupBy("src").count(), "src").selectExpr(
-            "src", "follows", f"count + {k + 1} AS needed"
-        )
-    )
-    hubs_of = f"explode(filter(sequence(0, {MAX_HUBS - 1}), i -> getbit({{}}, i) = 1)) AS hub"
-    circles = materialize(needs.groupBy("follows").agg(F.max("needed").alias("needed")))
-    reachable = grid_join(
-        circles.selectExpr("*", hubs_of.format("follows")),
-        listed.selectExpr("dst", hubs_of.format("listed_by")),
-        "hub",
+    friends = follows.join(arcs.groupBy("src").count(), "src")
+    needs = materialize(friends.selectExpr("src", "follows", f"count + {k + 1} AS needed"))
+    ranking = _rank_through_hubs(needs.groupBy("follows").agg(F.expr("max(needed) needed")), listed)
+
+    # Places are matched in blocks of doubling size, so a room meets less than twice what it takes.
+    block = F.concat_ws("/", "follows", "digits").alias("block")
+    wanted = needs.withColumn("digits", F.expr("explode(sequence(1, length(bin(needed))))"))
+    offered = materialize(ranking).withColumn("digits", F.expr("length(bin(place))"))
+    met = grid_join(
+        wanted.select(block, "src", "needed"), offered.select(block, "place", "dst"), "block"
     )
-    scored = materialize(reachable.groupBy("follows", "needed", "dst").count())
-    sliced = range_slices(scored, ["follows", F.desc("count"), "dst"]).withColumn("place", F.lit(1))
-    ranking = running_totals(sliced, ["follows"], ["slice_pos"], "place").where("place_upto <= needed")
-    places = needs.selectExpr("src", "follows", "explode(sequence(1, needed)) AS place_upto")
-    taken = Salt.of(needs, "follows").join(places, ranking, also_on=["place_upto"])
-    return taken.select("src", "dst")
+    return met.where("place <= needed").select("src", "dst")
 
 
 def _count_paths(arcs: DataFrame, k: int) -> DataFrame:

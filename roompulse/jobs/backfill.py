@@ -43,7 +43,9 @@ class Backfill:
         self._batch_seconds = batch_seconds
         self._board_size = board_size
 
-    def between(self, history: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
+    def between(
+        self, history: DataFrame, first: datetime | None, last: datetime | None
+    ) -> DataFrame:
         """The rows of the batches that ran from `first` to `last`. The filter reaches the scan."""
         interval = timedelta(seconds=self._batch_seconds)
         if first:

@@ -38,7 +38,7 @@ class RoomCollection:
         self.store.seed(docs)
 
     def merge(self, recrawls: DataFrame) -> None:
-        """Insert, replace and close rooms. Fetches may come in any order and any number of times."""
+        """Insert, replace and close rooms. Fetches may come in any order, and repeatedly."""
         rejected = recrawls.where("rid IS NULL").dropDuplicates(["fetch_id"])
         self.rejected_fetches.replace(rejected.select("crawled_at", "fetch_id"), rejected)
         self.store.upsert(materialize(self.store.winners(recrawls)))

@@ -44,7 +44,8 @@ def infer_categories(docs: DataFrame, history: DataFrame) -> DataFrame:
     known = materialize(main_categories(history).withColumnRenamed("rid", "id"))
     seeds = known.where(~is_held_out("id"))
 
-    with Adjacency(both_ways(circle_overlaps(graph).withColumn("weight", F.expr("weight + 1")))) as voters:
+    ties = circle_overlaps(graph).withColumn("weight", F.expr("weight + 1"))
+    with Adjacency(both_ways(ties)) as voters:
         likeliest = top_k(_spread(voters, seeds), ["id"], [F.desc("belief"), "cate"], 1)
         inferred = materialize(likeliest.selectExpr("id", "cate AS inferred"))
     commonest = seeds.agg(F.mode("cate", deterministic=True)).first()[0]

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.operators.ordering import Order, number_runs, range_slices, top_k, value_band
+from roompulse.operators.skew import shard_rows
 from roompulse.scratch import materialize
+from roompulse.session import estimated_bytes
 
 BOARD_SIZE = 10
 
 # Bounds a broadcast. Only so many of the busiest boards are thinned early; all come out the same.
 MAX_CUTOFFS = 200_000
 
+_STORED_ROW_BYTES = 64
 _BOARD = ("batch_ts", "cate")
 
 
@@ -67,17 +70,20 @@ def _above_cutoffs(named: DataFrame, k: int) -> DataFrame:
         .where("cutoff IS NOT NULL")
     )
     busiest = cutoffs.orderBy(F.desc("size"), *_BOARD).limit(MAX_CUTOFFS).drop("size")
-    return named.join(F.broadcast(busiest), list(_BOARD), "left").where("(hot < cutoff) IS NOT TRUE")
+    marked = named.join(F.broadcast(busiest), list(_BOARD), "left")
+    return marked.where("cutoff IS NULL OR hot >= cutoff")
 
 
 def host_contenders(observations: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """The distinct named observations that can still matter to a host board of size `k`.
 
     A row that ranks behind rows of `k` different hosts lies beyond the board, whatever else is
-    observed. The contenders of parts of a batch can therefore be pooled. After a rough cut, only
-    the `k` leading hosts of each band of heat values stay. `observations` is read twice.
+    observed. The contenders of parts of a batch can therefore be pooled. Only the `k` leading
+    hosts of each band of heat values stay. A large input is read twice, for a rough cut first.
     """
-    named = _above_cutoffs(observations.where("name IS NOT NULL"), k)
+    named = observations.where("name IS NOT NULL")
+    if estimated_bytes(named) > _STORED_ROW_BYTES * shard_rows(named.sparkSession):
+        named = _above_cutoffs(named, k)
     # A set holds values of one band only, which bounds it however often a host is observed.
     hosts = named.groupBy(*_BOARD, value_band("hot").alias("band"), "name").agg(
         F.max("hot").alias("hot"), F.collect_set("hot").alias("readings")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.clock import BATCH_SECONDS, batch_time
 from roompulse.functions.parsing import is_blank, line_fields
+from roompulse.session import on_all_cores
 
 FIELDS = ("cate", "name", "hot")
 REJECT_REASONS = ("malformed", "no_cate", "bad_hot")
@@ -24,7 +25,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies: `blank`; `malformed`, not exactly one JSON object;
     `no_cate`; `bad_hot`, no usable number; `valid`. A line needs no name to be valid.
     """
-    typed = lines.select("*", line_fields("line"))
+    typed = on_all_cores(lines).select("*", line_fields("line"))
     status = (
         F.when(~F.col("is_object"), F.when(is_blank("line"), "blank").otherwise("malformed"))
         .when(F.isnull("cate"), "no_cate")

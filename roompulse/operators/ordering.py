@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roompulse.operators.skew import by_group_size
+from roompulse.operators.skew import Salt, by_group_size
 from roompulse.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -81,6 +81,23 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, *amounts:
     )
 
 
+def percent_ranks(rows: DataFrame, **values: Column) -> DataFrame:
+    """Under each name in `values`, the fraction of the distinct `rows` with a smaller value.
+
+    The values are whole numbers. They are ranked in a histogram, so many ties do no harm.
+    """
+    scales = list(values)
+    measured = materialize(rows.withColumns(values).unpivot(rows.columns, scales, "scale", "value"))
+    histogram = measured.groupBy("scale", "value").count()
+    sliced = histogram.withColumn("slice", F.floor(F.col("value") / BAND_WIDTH))
+    below = running_totals(sliced, ["scale"], ["value"], "count").selectExpr(
+        "scale", "value", "(count_upto - count) / count_total AS fraction"
+    )
+    placed = Salt.of(measured, "value").join(measured, below, also_on=["scale"])
+    fractions = (F.expr(f"max(IF(scale = '{name}', fraction, NULL)) AS {name}") for name in scales)
+    return placed.groupBy(rows.columns).agg(*fractions)
+
+
 def number_runs(rows: DataFrame, keys: Sequence[str], order: Order, value: str) -> DataFrame:
     """Find the runs of consecutive rows of a group that share the non-null `value`.
 

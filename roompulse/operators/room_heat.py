@@ -88,4 +88,5 @@ def outliers(history: DataFrame, min_readings: int = 10, threshold: float = 10.0
     rows = history.select("rid", "crawled_at", "hot").dropna()
     judged = by_group_size(rows, "rid", _with_usual_heat, _with_usual_heat_of_large_rooms)
     limit = F.col("median_hot") + threshold * F.col("mad")
-    return judged.where(f"size >= {min_readings} AND mad > 0").where(F.col("hot") > limit).drop("size")
+    is_outlier = (F.col("size") >= min_readings) & (F.col("mad") > 0) & (F.col("hot") > limit)
+    return judged.where(is_outlier).drop("size")

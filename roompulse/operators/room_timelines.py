@@ -30,7 +30,8 @@ def _sessions(spans: DataFrame, gap: int) -> DataFrame:
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         spans.withColumn("seen_until", seen_until)
-        .withColumn("session", F.count_if(F.expr("first - seen_until") > duration(gap)).over(so_far))
+        .withColumn("is_break", F.expr("first - seen_until") > duration(gap))
+        .withColumn("session", F.count_if("is_break").over(so_far))
         .groupBy("rid", "session")
         .agg(
             F.min("first").alias("started_at"),
@@ -57,7 +58,7 @@ def live_sessions(history: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     def by_period(rows: DataFrame) -> DataFrame:
         period = period_start("crawled_at", gap).alias("period")
         span = [F.min("crawled_at").alias("first"), F.max("crawled_at").alias("last")]
-        times = rows.groupBy("rid", period).agg(*span, F.count_distinct("crawled_at").alias("times"))
+        times = rows.groupBy("rid", period).agg(*span, F.expr("count(DISTINCT crawled_at) times"))
         shown = rows.groupBy("rid", period, "cate").agg(*span, F.max("hot").alias("hot"))
         return _sessions(times.unionByName(shown, allowMissingColumns=True), gap)
 

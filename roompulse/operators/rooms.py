@@ -91,7 +91,7 @@ def friend_entries(docs: DataFrame, *fields: str, carry: tuple[str, ...] = ()) -
 
 
 def friend_links(docs: DataFrame) -> DataFrame:
-    """Distinct `(rid, friend_rid)` of two different rooms. Documents of one room pool their lists."""
+    """Distinct `(rid, friend_rid)` of two different rooms, over all documents of a room."""
     return friend_entries(docs).where("rid <> friend_rid").select("rid", "friend_rid").distinct()
 
 

@@ -22,7 +22,8 @@ def nearby_batches(batches: DataFrame, before: int, after: int, seconds: int) ->
 
 
 def _first_per_day(batches: DataFrame) -> DataFrame:
-    return batches.groupBy(F.expr("date(batch_ts) AS date")).agg(F.min("batch_ts").alias("batch_ts"))
+    days = batches.groupBy(F.expr("date(batch_ts) AS date"))
+    return days.agg(F.min("batch_ts").alias("batch_ts"))
 
 
 def same_day_batches(batches: DataFrame, seconds: int) -> DataFrame:

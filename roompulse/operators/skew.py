@@ -69,7 +69,7 @@ class Salt:
         return marked.select(*rows.columns, F.expr(salt).alias(*self.columns))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each of the distinct `rows` in one shard, by content, so that a retried task agrees."""
+        """Put each of the distinct `rows` in one shard; by content, so a retried task agrees."""
         return self._salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), shards)")
 
     def replicate(self, rows: DataFrame) -> DataFrame:

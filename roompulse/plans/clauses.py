@@ -66,7 +66,7 @@ UNSIGNED_RID = "IF(rid < 0, rid + 4294967296, rid)"
 
 
 def graph(docs: str = "room_docs") -> str:
-    """The friend graph of `docs`: `edges`, `vertices`, `names`, and simple `arcs` and `adjacent`."""
+    """The friend graph: `edges`, `vertices` and `names`, and the simple `arcs` and `adjacent`."""
     return f"""{entries(docs)},
 rooms AS (SELECT {UNSIGNED_RID} AS id FROM {docs} WHERE rid IS NOT NULL),
 edges AS (SELECT doc_seq, pos, {UNSIGNED_RID} AS src, friend_rid AS dst, name FROM entries),

@@ -1,4 +1,4 @@
-"""Queries on the raw crawl feed."""
+"""Queries on the raw crawl feed and on the health of the crawl."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roompulse.functions import clock
 from roompulse.jobs.ingest import LineIngest
-from roompulse.operators import feed_quality, observations
+from roompulse.operators import crawl_health, feed_quality, observations
 from roompulse.plans.clauses import OBSERVATIONS
 from roompulse.plans.workspace import workspace
-from roompulse.sources.archive import heat_lines
+from roompulse.sources.archive import heat_history, heat_lines
 
 
 def split_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +94,42 @@ SELECT file_id, first(file_id) OVER copies AS original_id, len(content) AS total
        arrived_at, first(arrived_at) OVER copies AS original_arrived_at
 FROM files WINDOW copies AS (PARTITION BY content ORDER BY arrived_at, file_id)
 QUALIFY file_id <> original_id"""
+
+
+def crawl_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When the crawler saw nothing at all, and for how many ten-minute slots."""
+    return crawl_health.outages(heat_history(spark, folder))
+
+
+CRAWL_OUTAGES_SQL = """
+WITH slots AS (SELECT DISTINCT time_bucket(INTERVAL 10 MINUTE, crawled_at) slot FROM heat_history)
+SELECT lag(slot) OVER (ORDER BY slot) + INTERVAL 10 MINUTE AS started_at, slot AS resumed_at,
+       date_diff('minute', started_at, resumed_at) // 10 AS missed_slots
+FROM slots QUALIFY missed_slots > 0"""
+
+
+def arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each day's observations that had arrived after each of several waits."""
+    return crawl_health.delay_profile(heat_history(spark, folder))
+
+
+ARRIVAL_DELAY_PROFILE_SQL = f"""
+SELECT crawled_at::DATE AS crawl_date, wait_minutes,
+       count(*) FILTER (arrived_at <= crawled_at + to_minutes(wait_minutes)) AS arrived,
+       count(*) AS observations, arrived / observations AS share
+FROM (SELECT *, unnest({list(crawl_health.WAITS_IN_MINUTES)}) AS wait_minutes FROM heat_history)
+WHERE crawled_at IS NOT NULL GROUP BY crawl_date, wait_minutes"""
+
+
+def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt categories, and the heat that they take from the usual spelling."""
+    return crawl_health.spelling_variants(heat_history(spark, folder))
+
+
+CATEGORY_SPELLING_VARIANTS_SQL = """
+SELECT cate,
+       first(cate) OVER (PARTITION BY lower(trim(cate, ' ')) ORDER BY count(*) DESC, cate)
+           AS usual_cate,
+       count(*) AS observations, sum(hot)::BIGINT AS hot
+FROM heat_history WHERE cate IS NOT NULL AND hot IS NOT NULL
+GROUP BY cate QUALIFY cate <> usual_cate"""

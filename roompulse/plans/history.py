@@ -114,7 +114,8 @@ TRENDING_ROOMS_SQL = """
 WITH peaks AS (
     SELECT date_trunc('hour', crawled_at) AS hour_start, cate, rid, max(hot) AS hot
     FROM heat_history GROUP BY ALL),
-earlier AS (SELECT hour_start + INTERVAL 1 HOUR AS hour_start, cate, rid, hot AS prev_hot FROM peaks)
+earlier AS (
+    SELECT hour_start + INTERVAL 1 HOUR AS hour_start, cate, rid, hot AS prev_hot FROM peaks)
 SELECT hour_start, cate,
        row_number() OVER (PARTITION BY hour_start, cate ORDER BY hot - prev_hot DESC, rid)::INT pos,
        rid, hot, prev_hot, hot - prev_hot AS gain

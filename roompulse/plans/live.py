@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roompulse.graph.influence import influence_by_name
 from roompulse.operators.observations import assign_batches
@@ -21,7 +22,7 @@ from roompulse.streaming import leaderboards
 from roompulse.streaming.followers import FollowerCounts
 from roompulse.streaming.observations import CrawlTimeHeat, DistinctObservations, RoomStatus
 from roompulse.streaming.replay import deliver_lines, replay
-from roompulse.streaming.runner import MicroBatch, start_stream
+from roompulse.streaming.runner import MicroBatch, StreamOptions, start_stream
 from roompulse.streaming.surges import SurgeAlerts
 
 
@@ -36,13 +37,12 @@ def _feed_output(spark: SparkSession, folder: str, output: leaderboards.Output)
 def streamed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that a watcher of the feed folder receives, with its batch."""
     target = workspace(spark).path
-    stream_lines(
-        heat_lines(spark, folder),
-        lambda lines, options: assign_batches(lines)
-        .select("batch_ts", "line")
-        .writeStream.trigger(availableNow=True)
-        .start(target, format="parquet", checkpointLocation=options.progress),
-    )
+
+    def copy(lines: DataFrame, options: StreamOptions) -> StreamingQuery:
+        writer = assign_batches(lines).select("batch_ts", "line").writeStream.format("parquet")
+        return writer.trigger(availableNow=True).start(target, checkpointLocation=options.progress)
+
+    stream_lines(heat_lines(spark, folder), copy)
     return spark.read.schema("batch_ts timestamp_ntz, line string").parquet(target)
 
 
@@ -51,15 +51,16 @@ STREAMED_LINES_SQL = f"WITH {OBSERVATIONS} SELECT batch_ts, line FROM lines"
 
 def streamed_batch_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines the stream hands over for each 60-second batch."""
-    log = EpochLog(spark, workspace(spark), "batch_ts timestamp_ntz, count bigint", by_day("batch_ts"))
+    schema = "batch_ts timestamp_ntz, count bigint"
+    log = EpochLog(spark, workspace(spark), schema, by_day("batch_ts"))
 
-    def count(batch: MicroBatch) -> None:
+    def record(batch: MicroBatch) -> None:
         log.append(batch.rows.groupBy("batch_ts").count(), batch.epoch)
 
-    stream_lines(
-        heat_lines(spark, folder),
-        lambda lines, options: start_stream(assign_batches(lines).select("batch_ts"), count, options),
-    )
+    def count(lines: DataFrame, options: StreamOptions) -> StreamingQuery:
+        return start_stream(assign_batches(lines).select("batch_ts"), record, options)
+
+    stream_lines(heat_lines(spark, folder), count)
     return log.read().groupBy("batch_ts").agg(F.sum("count").alias("total_lines"))
 
 
@@ -90,20 +91,20 @@ HOST_LEADERBOARD_STREAM_SQL = f"WITH {OBSERVATIONS}, {HOST_BOARD} {HOST_ENTRIES}
 def live_leaderboards_service(spark: SparkSession, folder: str) -> DataFrame:
     """The whole live application: one feed for the preview and both leaderboards."""
     output = workspace(spark)
-    categories, hosts = output / CATEGORY_TABLE, output / HOST_TABLE
+    categories, hosts, quarantine = (output / n for n in (CATEGORY_TABLE, HOST_TABLE, "quarantine"))
     feed, options = feed_and_options(spark)
     replay(
         heat_lines(spark, folder),
         partial(deliver_lines, folder=feed),
-        partial(
-            leaderboards.start_service, spark, feed, categories, hosts, output / "quarantine", options
-        ),
+        partial(leaderboards.start_service, spark, feed, categories, hosts, quarantine, options),
     )
-    category_rows = CategoryBoards(spark, categories).entries().selectExpr(
-        "batch_ts", "'category' AS board", "name AS cate", "pos", "string(NULL) AS host", "hot"
+    category_rows = CategoryBoards(spark, categories).entries().withColumnRenamed("name", "cate")
+    host_rows = HostBoards(spark, hosts).entries().withColumn("board", F.lit("host"))
+    return (
+        category_rows.withColumn("board", F.lit("category"))
+        .unionByName(host_rows, allowMissingColumns=True)
+        .select("batch_ts", "board", "cate", "pos", "host", "hot")
     )
-    host_rows = HostBoards(spark, hosts).entries()
-    return category_rows.union(host_rows.selectExpr("batch_ts", "'host'", "cate", "pos", "host", "hot"))
 
 
 LIVE_LEADERBOARDS_SERVICE_SQL = f"""
@@ -145,7 +146,7 @@ standings AS (
     SELECT now.batch_ts, cate, sum(hot)::BIGINT AS day_hot,
            sum(IF(past.batch_ts = now.batch_ts, hot, 0))::BIGINT AS batch_hot
     FROM (SELECT DISTINCT batch_ts FROM totals) AS now
-    JOIN totals AS past ON past.batch_ts::DATE = now.batch_ts::DATE AND past.batch_ts <= now.batch_ts
+    JOIN totals AS past ON past.batch_ts BETWEEN now.batch_ts::DATE AND now.batch_ts
     GROUP BY ALL)
 SELECT batch_ts, row_number() OVER (PARTITION BY batch_ts ORDER BY day_hot DESC, cate)::INT AS pos,
        cate, day_hot, batch_hot

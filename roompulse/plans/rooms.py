@@ -202,7 +202,8 @@ CATEGORY_FRIEND_FLOWS_SQL = f"""
 WITH {ENTRIES}, {MAIN_CATEGORIES},
 flows AS (
     SELECT own.cate AS from_cate, theirs.cate AS to_cate, count(*) AS links
-    FROM links JOIN categories AS own USING (rid) JOIN categories AS theirs ON theirs.rid = friend_rid
+    FROM links JOIN categories AS own USING (rid)
+    JOIN categories AS theirs ON theirs.rid = friend_rid
     GROUP BY ALL)
 SELECT *, links / sum(links) OVER (PARTITION BY from_cate) AS share,
        share / (sum(links) OVER (PARTITION BY to_cate) / sum(links) OVER ()) AS lift

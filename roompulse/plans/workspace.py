@@ -30,7 +30,11 @@ def stream_lines(lines: DataFrame, job: Job) -> None:
     """Replay archived `lines` through `job` as text files."""
     spark = lines.sparkSession
     feed, options = feed_and_options(spark)
-    replay(lines, lambda part: deliver_lines(part, feed), lambda: job(watch_feed(spark, feed), options))
+    replay(
+        lines,
+        lambda part: deliver_lines(part, feed),
+        lambda: job(watch_feed(spark, feed), options),
+    )
 
 
 def stream_records(rows: DataFrame, job: Job) -> None:

@@ -1,10 +1,10 @@
-"""The Spark session that the command line runs in."""
+"""Starting a Spark session, and asking it about sizes."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -12,15 +12,36 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SMALLEST_SCAN_SPLIT = 4 * 2**20
+
 
 def build_session(
     name: str = "roompulse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. The library works in any other session too."""
     builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Streaming state has a row per room or host, which Spark would otherwise keep on the heap.
+    if not spark.sparkContext.getConf().contains(_STATE_STORE_SETTING):
+        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate. It costs no job, and may decide speed but never a result."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table that is too small to be scanned by every core, ahead of costly row work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) >= cores * _SMALLEST_SCAN_SPLIT:
+        return rows
+    return rows.repartition(cores)

@@ -146,23 +146,27 @@ class PartitionedTable:
             stored = self.read(near)
             self._rewrite(stored, change(stored), staging)
 
+    def _pattern(self, locator_values: str) -> str:
+        levels = dict.fromkeys(self._partitions, "*") | {self._locator: locator_values}
+        return (self.location / "/".join(f"{name}={value}" for name, value in levels.items())).path
+
     def _folders(self, near: DataFrame | None) -> str | None:
-        """A glob for the partitions wanted, or None if there are none."""
-        levels = dict.fromkeys(self._partitions, "*")
-        if near is not None:
-            values = near.select(self._partitions[self._locator])
-            found = (values if near.isLocal() else values.distinct()).collect()
-            wanted = sorted({value for (value,) in found if value is not None})
-            if not wanted:
-                return None
-            levels[self._locator] = "{" + ",".join(wanted) + "}"
-        pattern = self.location / "/".join(f"{name}={value}" for name, value in levels.items())
-        return pattern.path if first_match(self._spark, pattern.path) else None
+        """A path or glob that covers the partitions wanted, or None if there are none."""
+        if not first_match(self._spark, (self.location / "*=*").path):
+            return None
+        if near is None:
+            return self.location.path
+        values = near.select(self._partitions[self._locator])
+        found = (values if near.isLocal() else values.distinct()).collect()
+        wanted = sorted({value for (value,) in found if value is not None})
+        pattern = self._pattern("{" + ",".join(wanted) + "}")
+        return pattern if wanted and first_match(self._spark, pattern) else None
 
     def _load(self, folders: str | None) -> DataFrame:
         if folders is None:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self.location.reader(self._spark, self._schema).load(folders).where(self._is_row)
+        reader = self.location.reader(self._spark, self._schema)
+        return reader.load(folders, recursiveFileLookup=True).where(self._is_row)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._schema.names).withColumns(self._partitions)
@@ -190,11 +194,11 @@ class PartitionedTable:
         elif self._layout is Layout.FILE_PER_PARTITION:
             placed = placed.repartition(shuffle_partitions(self._spark), *self._partitions)
         writer = self.location.writer(placed).partitionBy(*self._partitions)
-        writer.option("partitionOverwriteMode", "dynamic").save(self.location.path, mode="overwrite")
+        writer.save(self.location.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
 class EpochLog(PartitionedTable):
-    """A table that a stream appends to. Each micro-batch owns its partitions, so a retry is safe."""
+    """A table that a stream appends to. A micro-batch owns its partitions, so a retry is safe."""
 
     def __init__(
         self,

@@ -17,7 +17,7 @@ from roompulse.streaming.runner import MicroBatch, StreamOptions, start_stream
 
 def _links_only(docs: DataFrame) -> DataFrame:
     """Blank the names and avatars of friend entries, which counting does not need."""
-    entries = F.expr("transform(anchor_friends, friend -> (friend.rid, NULL, NULL, friend.is_mutual))")
+    entries = F.expr("transform(anchor_friends, entry -> (entry.rid, NULL, NULL, entry.is_mutual))")
     return docs.withColumn("anchor_friends", entries.cast(schemas.FRIEND_LIST))
 
 
@@ -35,7 +35,9 @@ class FollowerCounts(PartitionedTable):
     def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location, self.SCHEMA, by_id_range("rid"))
 
-    def follow(self, docs: DataFrame, recrawls: DataFrame, options: StreamOptions) -> StreamingQuery:
+    def follow(
+        self, docs: DataFrame, recrawls: DataFrame, options: StreamOptions
+    ) -> StreamingQuery:
         """Count `docs` on the first start, then apply the stream `recrawls` as it arrives.
 
         A micro-batch adds the links of its winning documents and withdraws those of the documents
@@ -54,7 +56,8 @@ class FollowerCounts(PartitionedTable):
             signed = follower_counts(winners).union(
                 withdrawn.selectExpr("rid", "-followers", "-mutual_followers")
             )
-            with cached(_summed(signed).where("followers <> 0 OR mutual_followers <> 0")) as changes:
+            net = _summed(signed).where("followers <> 0 OR mutual_followers <> 0")
+            with cached(net) as changes:
                 # The counts go first: once the lists are replaced, the changes cannot be derived.
                 self.update(
                     changes,

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roompulse.operators import observations, running_boards
+from roompulse.operators import observations
 from roompulse.operators.leaderboards import (
     BOARD_SIZE,
     category_heat,
@@ -23,6 +23,12 @@ from roompulse.operators.leaderboards import (
     rank_contenders,
     top_categories,
 )
+from roompulse.operators.running_boards import (
+    day_boards,
+    nearby_batches,
+    same_day_batches,
+    sliding_boards,
+)
 from roompulse.scratch import cached
 from roompulse.sinks.boards import CategoryBoards, HostBoards
 from roompulse.sinks.reports import print_preview
@@ -107,9 +113,9 @@ class SlidingBoards(PartitionedTable):
 
     def __call__(self, update: FeedUpdate) -> None:
         seconds, reach = update.batch_seconds, self._length - 1
-        ends = running_boards.nearby_batches(update.batches, 0, reach, seconds).toDF("window_end")
-        totals = update.totals_of(running_boards.nearby_batches(update.batches, reach, reach, seconds))
-        boards = running_boards.sliding_boards(totals, self._length, seconds, update.board_size)
+        ends = nearby_batches(update.batches, 0, reach, seconds).toDF("window_end")
+        totals = update.totals_of(nearby_batches(update.batches, reach, reach, seconds))
+        boards = sliding_boards(totals, self._length, seconds, update.board_size)
         self.replace(ends, boards.join(ends, "window_end", "left_semi"), update.staging)
 
 
@@ -123,8 +129,8 @@ class DayBoards(PartitionedTable):
 
     def __call__(self, update: FeedUpdate) -> None:
         seconds = update.batch_seconds
-        totals = update.totals_of(running_boards.same_day_batches(update.batches, seconds))
-        ranked = running_boards.day_boards(totals, update.batches, seconds, update.board_size)
+        totals = update.totals_of(same_day_batches(update.batches, seconds))
+        ranked = day_boards(totals, update.batches, seconds, update.board_size)
         with cached(ranked) as boards:
             self.replace(boards.select("batch_ts"), boards, update.staging)
 

@@ -29,9 +29,10 @@ class CrawlTimeHeat:
 
     def __init__(self, spark: SparkSession, output: Location, allowed_delay: int = ALLOWED_DELAY):
         sums = ", ".join(f"{name} bigint" for name in self._SUMS)
-        window, days = "window_start timestamp_ntz", by_day("window_start")
-        self.totals = PartitionedTable(spark, output / "totals", f"{window}, cate string, {sums}", days)
-        self.late_rows = EpochLog(spark, output / "late_rows", f"{window}, {schemas.HEAT_HISTORY}", days)
+        totals = f"window_start timestamp_ntz, cate string, {sums}"
+        late_rows = f"window_start timestamp_ntz, {schemas.HEAT_HISTORY}"
+        self.totals = PartitionedTable(spark, output / "totals", totals, by_day("window_start"))
+        self.late_rows = EpochLog(spark, output / "late_rows", late_rows, by_day("window_start"))
         self._deadline = CRAWL_SLOT + allowed_delay
 
     def follow(self, observations: DataFrame, options: StreamOptions) -> StreamingQuery:

@@ -2,11 +2,12 @@
 
 The archive is delivered unchanged to the job's input folder, in order of arrival and in portions
 of about equal size. After each delivery the job resumes from its checkpoint, drains the folder
-and stops. More deliveries make for smaller micro-batches.
+and stops. A larger archive takes more deliveries, which bounds the size of a micro-batch.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roompulse.functions.clock import BATCH_SECONDS, epoch_seconds, period_start, wall_clock
+from roompulse.session import estimated_bytes
 from roompulse.sources.feed import ARRIVAL_STAMP
 
-DELIVERIES = 2
+MIN_DELIVERIES = 2
+DELIVERY_BYTES = 32 * 2**30
 
 
 def deliver_lines(lines: DataFrame, folder: str, seconds: int = BATCH_SECONDS) -> None:
@@ -35,7 +38,8 @@ def portions(rows: DataFrame, count: int) -> Iterator[DataFrame]:
     """Split `rows` by `arrived_at` into at most `count` consecutive portions."""
     cuts = []
     if count > 1:
-        quantiles = F.percentile_approx("arrived_at", [i / count for i in range(1, count)], 1000)
+        fractions = [index / count for index in range(1, count)]
+        quantiles = F.percentile_approx("arrived_at", fractions, accuracy=100 * count)
         cuts = sorted(set(rows.agg(quantiles.cast("array<string>")).first()[0] or []))
     for after, until in pairwise([None, *cuts, None]):
         portion = rows.where(F.col("arrived_at") > wall_clock(after)) if after else rows
@@ -46,9 +50,10 @@ def replay(
     rows: DataFrame,
     deliver: Callable[[DataFrame], None],
     resume: Callable[[], StreamingQuery],
-    deliveries: int = DELIVERIES,
+    deliveries: int | None = None,
 ) -> None:
-    """Deliver `rows` portion by portion. `resume` starts the job with `until_drained` set."""
-    for portion in portions(rows, deliveries):
+    """Deliver the stored table `rows` in portions. `resume` starts the job `until_drained`."""
+    by_size = max(MIN_DELIVERIES, math.ceil(estimated_bytes(rows) / DELIVERY_BYTES))
+    for portion in portions(rows, deliveries or by_size):
         deliver(portion)
         resume().awaitTermination()

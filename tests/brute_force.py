@@ -120,9 +120,9 @@ class PlainGraph:
         rows = []
         for vertex in self.vertices:
             known = self.friends[vertex] | {vertex}
-            via = Counter(c for friend in self.friends[vertex] for c in self.friends[friend] - known)
+            via = Counter(c for one in self.friends[vertex] for c in self.friends[one] - known)
             best = sorted(via, key=lambda candidate: (-via[candidate], candidate))[:k]
-            rows += [(vertex, pos, candidate, via[candidate]) for pos, candidate in enumerate(best, 1)]
+            rows += [(vertex, pos, other, via[other]) for pos, other in enumerate(best, 1)]
         return rows
 
     def similar_pairs(self, threshold: float, min_friends: int) -> list[tuple]:

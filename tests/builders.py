@@ -71,7 +71,7 @@ def room_docs(spark: SparkSession, docs: Iterable[tuple]) -> DataFrame:
 
 
 def recrawls(spark: SparkSession, fetches: Iterable[tuple]) -> DataFrame:
-    """Fetches given as `(fetch_id, rid, friend list, closed, minute of crawl, minute of arrival)`."""
+    """Fetches given as `(fetch_id, rid, friend list, closed, crawl minute, arrival minute)`."""
     rows = [
         (fetch_id, rid, f"fetched-{fetch_id}", friends, closed, at(crawled), at(arrived))
         for fetch_id, rid, friends, closed, crawled, arrived in fetches
@@ -79,7 +79,7 @@ def recrawls(spark: SparkSession, fetches: Iterable[tuple]) -> DataFrame:
     return frame(spark, rows, schemas.ROOM_RECRAWLS)
 
 
-def graph(spark: SparkSession, edges: Iterable[tuple[int, int]], rooms: Iterable[int] = ()) -> Graph:
+def graph(spark: SparkSession, edges: Iterable[tuple], rooms: Iterable[int] = ()) -> Graph:
     return Graph(
         frame(spark, [(room,) for room in rooms], "id bigint"),
         frame(spark, edges, "src bigint, dst bigint"),

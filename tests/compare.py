@@ -1,8 +1,9 @@
-"""Compare a query with its SQL statement."""
+"""Assertions on results and plans."""
 
 from __future__ import annotations
 
 import math
+import re
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ def _close(found: object, wanted: object) -> bool:
 
 
 def assert_same_rows(found: DataFrame | list, wanted: DataFrame | list) -> None:
-    """Both hold the same rows equally often, in any order; doubles may differ in the last digits."""
+    """Both hold the same rows equally often, in any order. Doubles may differ very slightly."""
     found, wanted = (
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
         for rows in (found, wanted)
@@ -55,3 +56,14 @@ def assert_matches_sql(columns: list[tuple[str, str]], rows: list, folder: str,
     wanted = [(name, str(kind)) for name, kind, *_ in stated.description]
     assert [(name, SQL_TYPES[kind]) for name, kind in columns] == wanted, (columns, wanted)
     assert_same_rows(rows, stated.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_distributed(rows: DataFrame) -> None:
+    """The plan has no cross join, no Python step and no window over a whole table."""
+    plan = physical_plan(rows)
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan), plan
+    assert not re.search(r"windowspecdefinition\((specified|\S+ (ASC|DESC) NULLS)", plan), plan

@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 from roompulse import schemas
 from tests.builders import arrow_table, at, friend
 
-CATEGORIES = ["", " ", "042", "42", "a/b", "Game", "game ", "音乐", "100%", 'q"=:', "长" * 300, "😀", "￮"]
+CATEGORIES = ["", " ", "042", "42", "a/b", "Game", "game ", "100%", 'q"=:']
+CATEGORIES += ["音乐", "长" * 300, "😀", "￮"]
 NAMES = ["", "ann", "Ann", "ann ", "7", "é", "é", "😀", "￮", *(f"host{i}" for i in range(12))]
 HEATS = [-70_000, -1, 0, 0, 1, 5, 5, 65_535, 65_536, 131_072, 2**31, 3 * 10**12]
 ROOMS = [-(2**31), -5, -1, 0, *range(2, 40), 2**31 - 1]
@@ -35,13 +36,13 @@ class _Dice(random.Random):
     def heat(self) -> int:
         return self.choice(HEATS) if self.random() < 0.4 else self.randrange(1, 400)
 
+    def entry(self) -> dict | None:
+        rid, name = self.skewed(1, [*ROOMS, 77, 78]), self.skewed("star", NAMES)
+        return friend(rid, name, self.skewed(True, [False])) if self.random() > 0.04 else None
+
     def friends(self) -> list | None:
         size = self.choice([None, 0, 1, 2, 3, 6, 7, 8, 25])
-        entries = [
-            friend(self.skewed(1, [*ROOMS, 77, 78]), self.skewed("star", NAMES), self.skewed(True, [False]))
-            for _ in range(size or 0)
-        ]
-        return None if size is None else [entry if self.random() > 0.04 else None for entry in entries]
+        return None if size is None else [self.entry() for _ in range(size)]
 
 
 def _heat_lines(dice: _Dice) -> list[tuple]:
@@ -55,7 +56,8 @@ def _heat_lines(dice: _Dice) -> list[tuple]:
         return json.dumps(fields, ensure_ascii=dice.random() < 0.5)
 
     midnight = 22 * 60
-    minutes = [0, 0.5, 1, 2.99, 3, 4, 5, 9, *(midnight + m for m in (-4, -3, -2, -1, -0.5, 0, 1, 2))]
+    minutes = [0, 0.5, 1, 2.99, 3, 4, 5, 9]
+    minutes += [midnight + offset for offset in (-4, -3, -2, -1, -0.5, 0, 1, 2)]
     files = [(minute, [text() for _ in range(45)]) for minute in minutes]
     files += [(2, [text() for _ in range(350)]), (7, BROKEN_LINES), (24 * 60, files[0][1])]
     files += [(5.5, files[0][1][::-1]), (0, files[0][1]), (6, files[3][1])]
@@ -74,7 +76,8 @@ def _heat_history(dice: _Dice) -> list[tuple]:
         crawled = slot + dice.choice([0, 0, 0, 0.01, 9.99])
         arrived = at(slot + dice.choice([10, 10, 10, 40, 40.01, 3000]))
         hot = dice.heat() if dice.random() > 0.05 else None
-        values = (dice.skewed("game", CATEGORIES), dice.skewed("star", NAMES), hot, dice.skewed(1, ROOMS))
+        cate, name = dice.skewed("game", CATEGORIES), dice.skewed("star", NAMES)
+        values = (cate, name, hot, dice.skewed(1, ROOMS))
         rows.append((*values, at(crawled) if dice.random() > 0.03 else None, arrived))
     return rows + rows[:60] + [(*row[:-1], at(5000)) for row in rows[30:130]]
 
@@ -83,7 +86,7 @@ def _room_docs(dice: _Dice) -> list[tuple]:
     docs = [(dice.skewed(1, ROOMS), dice.friends()) for _ in range(90)]
     farm = [friend(rid) for rid in range(2, 10)]
     docs += [(50, farm), (51, farm[::-1]), (52, farm + farm), (53, farm[:5]), (54, farm[2:])]
-    return [(3 * i, rid, dice.skewed("star", NAMES), friends) for i, (rid, friends) in enumerate(docs)]
+    return [(3 * i, rid, dice.skewed("star", NAMES), own) for i, (rid, own) in enumerate(docs)]
 
 
 def _room_recrawls(dice: _Dice) -> list[tuple]:

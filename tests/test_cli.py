@@ -38,12 +38,13 @@ def test_the_backfill_command_rebuilds_a_range_of_batches(spark, data, tmp_path)
     main(["backfill", f"{archive}/heat_history.parquet", "--output", str(tmp_path), *flags.split()])
 
     sql = leaderboards.CATEGORY_LEADERBOARD_BACKFILL_SQL
-    wanted = run_sql(archive, f"{sql} WHERE batch_ts BETWEEN '2024-03-10 02:00' AND '2024-03-10 21:01'")
+    in_range = "batch_ts BETWEEN '2024-03-10 02:00' AND '2024-03-10 21:01'"
+    wanted = run_sql(archive, f"{sql} WHERE {in_range}")
     stored = CategoryBoards(spark, Location(f"{tmp_path}/cate_hot")).entries()
     assert_same_rows(stored, wanted.fetchall())
 
 
-def test_the_influence_command_takes_iterations_and_reset_probability(spark, data, tmp_path, capsys):
+def test_the_influence_command_passes_on_its_parameters(spark, data, tmp_path, capsys):
     source, flags = f"{data}/sf0.001/room_docs.parquet", "--iterations 1 --reset-probability 1"
     main(["influence", source, "--output", str(tmp_path), *flags.split()])
 

@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from roompulse.graph import cohesion, components, distances
+from roompulse.graph import components, cores, distances
 from roompulse.graph.embeddings import room_vectors
 from roompulse.graph.pagerank import converged_pagerank, pagerank
 from roompulse.graph.similarity import similar_rooms
@@ -38,9 +38,8 @@ def mixed_edges():
 def circles(count, size, friends, seed):
     """Groups in which each vertex lists some of its own group and, at times, a stranger."""
     dice = random.Random(seed)
-    inside = [
-        (v, v - v % size + dice.randrange(size)) for v in range(count * size) for _ in range(friends)
-    ]
+    listers = [v for v in range(count * size) for _ in range(friends)]
+    inside = [(v, v - v % size + dice.randrange(size)) for v in listers]
     return inside + [(v, dice.randrange(count * size)) for v in range(0, count * size, 3)]
 
 
@@ -84,7 +83,7 @@ def test_components_do_not_need_a_step_per_link_of_a_long_chain(spark):
 
 
 def test_core_numbers(mixed):
-    assert_same_rows(cohesion.core_numbers(mixed), PLAIN.cores())
+    assert_same_rows(cores.core_numbers(mixed), PLAIN.cores())
 
 
 def test_hops_to_the_most_listed_rooms(mixed):
@@ -136,7 +135,7 @@ def test_no_similar_pair_is_missed(request, session, threshold):
 
 def test_embeddings_predict_held_out_links_despite_a_star(spark):
     dice = random.Random(6)
-    pairs = sorted({tuple(sorted(edge)) for edge in circles(20, 25, 5, seed=7) if edge[0] != edge[1]})
+    pairs = sorted({(min(a, b), max(a, b)) for a, b in circles(20, 25, 5, seed=7) if a != b})
     dice.shuffle(pairs)
     held_out, known = pairs[:200], pairs[200:] + [(v, 999) for v in range(0, 500, 2)]
     vectors = dict(room_vectors(graph(spark, known, [*range(500), -4])).collect())

@@ -21,10 +21,10 @@ from tests.odd_archive import CATEGORIES
 
 def test_ingest_keeps_rejects_unchanged_and_a_rerun_adds_nothing(spark, tmp_path):
     # The broken lines are made up for the test.
-    lines = heat_lines(spark, [(0, [line("a", "x", "1,200"), "", " {oops"]), (1, [line("b", None, 2)])])
+    files = [(0, [line("a", "x", "1,200"), "", " {oops"]), (1, [line("b", None, 2)])]
     ingest = LineIngest(spark, Location(str(tmp_path)))
-    for part in (lines.where("file_id = 1"), lines.where("file_id = 2"), lines.where("file_id = 1")):
-        ingest.run(part)
+    for file_id in (1, 2, 1):
+        ingest.run(heat_lines(spark, files).where(f"file_id = {file_id}"))
 
     stored = [(1, 1, at(0), "a", "x", 1200), (2, 1, at(1), "b", None, 2)]
     assert_same_rows(ingest.observations.read(), stored)
@@ -47,14 +47,16 @@ def test_a_backfill_replaces_the_batches_it_covers_and_no_others(spark, tmp_path
         backfill.host_boards.entries(),
         [(at(1), "kept", "02:01", 1, "a", 1), (at(2), "new", "02:02", 1, "d", 4)],
     )
-    assert_same_rows(backfill.quarantine.read().select("batch_ts", "reason"), [(at(1501), "no_cate")])
+    rejected = backfill.quarantine.read().select("batch_ts", "reason")
+    assert_same_rows(rejected, [(at(1501), "no_cate")])
 
 
 def test_a_backfill_range_takes_whole_batches(spark, tmp_path):
     rows = history(spark, [("a", "a", hot, 1, 0, hot / 2) for hot in range(8)])
     backfill = Backfill(spark, Location(str(tmp_path)))
     for first, last in [(2, 3), (1.2, 3.9)]:
-        assert [row.hot for row in backfill.between(rows, at(first), at(last)).collect()] == [2, 3, 4, 5]
+        chosen = backfill.between(rows, at(first), at(last)).collect()
+        assert [row.hot for row in chosen] == [2, 3, 4, 5]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "orc"])

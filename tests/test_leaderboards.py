@@ -78,7 +78,7 @@ def test_snapshots_have_the_stored_document_shapes(two_batches):
 
 
 def test_long_host_lists_are_paged_in_order(two_batches):
-    pages = snapshots.host_pages(leaderboards.host_lists(two_batches.where("hot > 60")), page_size=3)
+    pages = snapshots.host_pages(leaderboards.host_lists(two_batches.where("hot > 60")), 3)
     assert_same_rows(
         pages.where("cate = 'game'").select("page", "list.hot"), [(1, [100, 90, 80]), (2, [70])]
     )
@@ -101,15 +101,20 @@ def test_batches_and_labels_ignore_daylight_saving(spark):
 
 
 # Heat crowds around the edges of bands, and one host holds a large share of the entries.
-HEAT = st.builds(lambda band, step: band * BAND_WIDTH + step, st.integers(-1, 2), st.integers(-3, 3))
+HEAT = st.sampled_from([band * BAND_WIDTH + step for band in range(-1, 3) for step in range(-3, 4)])
 CATEGORIES = st.lists(
     st.lists(st.tuples(st.sampled_from("aaaabcde"), HEAT), max_size=40), min_size=20, max_size=30
 )
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@pytest.fixture(scope="module", params=["spark", "salting_spark"])
+def session(request):
+    return request.getfixturevalue(request.param)
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(categories=CATEGORIES, k=st.integers(1, 5))
-def test_host_boards_equal_a_full_sort_however_the_batch_is_split(spark, categories, k):
+def test_host_boards_equal_a_full_sort_however_the_batch_is_split(session, categories, k):
     rows = [(1, str(cate), *entry) for cate, entries in enumerate(categories) for entry in entries]
 
     def boards(size):
@@ -119,7 +124,8 @@ def test_host_boards_equal_a_full_sort_however_the_batch_is_split(spark, categor
             for pos, entry in enumerate(brute_force.host_board(entries, size), 1)
         ]
 
-    odd, even = (leaderboards.host_contenders(observations(spark, rows[i::2]), k) for i in (0, 1))
-    assert_same_rows(leaderboards.top_hosts(observations(spark, rows), k), boards(k))
+    odd, even = (leaderboards.host_contenders(observations(session, rows[i::2]), k) for i in (0, 1))
+    assert_same_rows(leaderboards.top_hosts(observations(session, rows), k), boards(k))
     assert_same_rows(leaderboards.rank_contenders(odd.union(even), k), boards(k))
-    assert_same_rows(leaderboards.collapse_adjacent_hosts(observations(spark, rows)), boards(None))
+    unlimited = leaderboards.collapse_adjacent_hosts(observations(session, rows))
+    assert_same_rows(unlimited, boards(None))

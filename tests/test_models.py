@@ -63,7 +63,8 @@ def test_the_forecast_covers_known_categories_and_never_sees_the_last_day(spark)
     )
 
     assert_same_scores(quiet, loud, "cate", "hour_start", "forecast_hot")
-    per_category = loud.groupBy("cate").agg(F.count("*"), F.sum("actual_hot"), F.min("forecast_hot"))
+    figures = F.count("*"), F.sum("actual_hot"), F.min("forecast_hot")
+    per_category = loud.groupBy("cate").agg(*figures)
     assert_same_rows(per_category, [("a", 24, 7, 0.0), ("", 24, 0, 0.0)])
 
 
@@ -75,11 +76,12 @@ def test_return_probabilities_are_discerning_and_calibrated(spark, large):
 
 def test_return_probabilities_never_see_the_last_day(spark):
     dice = random.Random(1)
-    live = {(rid, day) for rid in range(-5, 60) for day in range(5) if dice.random() < rid / 60 + 0.2}
+    chances = {(rid, day): rid / 60 + 0.2 for rid in range(-5, 60) for day in range(5)}
+    live = {room_day for room_day, chance in chances.items() if dice.random() < chance}
     past = [(None, None, None, rid, day * DAY, 0) for rid, day in live] * 2
     evens, odds = (
-        predict_returns(history(spark, past + [("a", "x", 1, rid, 5 * DAY, 0) for rid in returning]))
-        for returning in (range(0, 70, 2), range(1, 70, 2))
+        predict_returns(history(spark, past + [("a", "x", 1, rid, 5 * DAY, 0) for rid in back]))
+        for back in (range(0, 70, 2), range(1, 70, 2))
     )
 
     assert_same_scores(evens, odds, "rid", "probability")
@@ -89,7 +91,8 @@ def test_return_probabilities_never_see_the_last_day(spark):
 
 
 def test_without_anything_to_learn_from_returns_are_even_odds(spark):
-    rows = history(spark, [("a", "x", 1, 1, 0, 0), ("a", "x", 1, 2, DAY, 0), ("a", "x", 1, 3, None, 0)])
+    seen = {1: 0, 2: DAY, 3: None}
+    rows = history(spark, [("a", "x", 1, rid, minute, 0) for rid, minute in seen.items()])
     assert_same_rows(predict_returns(rows), [(1, 1, False, 0.5)])
 
 
@@ -107,7 +110,7 @@ def test_segments_are_tight_and_rooms_lie_nearest_their_own(spark, large):
 
 def test_equal_profiles_share_a_segment_and_ties_go_to_the_earlier_hour(spark):
     seen = {1: [0, 60, 60, 60], -2: [1, 61], 3: [600, 601, 0], None: [0], 4: [None]}
-    rows = history(spark, [(None, None, None, rid, m, 0) for rid, times in seen.items() for m in times])
+    rows = history(spark, [("a", "x", 1, rid, minute, 0) for rid in seen for minute in seen[rid]])
     found = {row.rid: row for row in segment_rooms(rows).collect()}
 
     assert {rid: row.peak_hour for rid, row in found.items()} == {1: 2, -2: 2, 3: 12}
@@ -148,7 +151,8 @@ def test_every_friend_of_a_friend_is_scored_without_held_out_recrawls(salting_sp
     candidates = f"""
         WITH {clauses.ENTRIES},
         pairs(own, other) AS (
-            SELECT one.rid, two.friend_rid FROM links AS one JOIN links AS two ON two.rid = one.friend_rid
+            SELECT one.rid, two.friend_rid
+            FROM links AS one JOIN links AS two ON two.rid = one.friend_rid
             WHERE one.rid <> two.friend_rid EXCEPT FROM links)
         SELECT own, other,
                (SELECT bool_or(list_contains([f.rid FOR f IN anchor_friends], other) IS TRUE)

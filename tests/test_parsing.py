@@ -132,7 +132,8 @@ def test_randomly_damaged_lines_are_judged_like_a_strict_parser_would(spark):
         text = dice.choice(originals)
         for _ in range(dice.randint(1, 2)):
             cut = dice.randrange(len(text) + 1)
-            text = text[:cut] + dice.choice(["", *'{}[]",:\\ 0.-x\t']) + text[cut + dice.randint(0, 2) :]
+            junk = dice.choice(["", *'{}[]",:\\ 0.-x\t'])
+            text = text[:cut] + junk + text[cut + dice.randint(0, 2) :]
         return text
 
     found = classify(spark, {damaged() for _ in range(20_000)})

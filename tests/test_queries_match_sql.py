@@ -6,8 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from roompulse import scratch
 from roompulse.plans.catalog import QUERIES, sql_of
-from tests.compare import assert_matches_sql
+from tests.compare import assert_distributed, assert_matches_sql
 from tests.odd_archive import odd_tables, write_archive
 
 CASES = [
@@ -28,16 +29,30 @@ def archives(spark, salting_spark, data, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, archives):
+def checked_intermediate_plans():
+    write = scratch._write
+
+    def checked(rows, *arguments):
+        assert_distributed(rows)
+        return write(rows, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "_write", checked)
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, archives, checked_intermediate_plans):
     """Runs the selected cases side by side, since one small query leaves most cores idle."""
 
     def run(archive, name):
         result = QUERIES[name](*archives[archive])
+        assert_distributed(result)
         return result.dtypes, result.collect()
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["archive"], case["name"]): pool.submit(run, **case) for case in selected}
+    yield {(case["archive"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

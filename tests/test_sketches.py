@@ -14,11 +14,12 @@ DAY = 24 * 60
 def test_a_new_day_extends_the_stored_sketches(spark, tmp_path):
     table = HostSketches(spark, Location(str(tmp_path)))
     monday = [("a", name, 1, 1, 0, 0) for name in ("", "x", "x", "X", "x ", None)]
-    tuesday = [("a", name, None, None, DAY, DAY) for name in ("x", "y")] + [("a", "z", 1, 1, None, 0)]
+    tuesday = [("a", name, None, None, DAY, DAY) for name in "xy"] + [("a", "z", 1, 1, None, 0)]
     for rows in (monday, tuesday, tuesday):
         table.add_days(history(spark, rows))
 
-    assert_same_rows(table.estimates(), [("a", at(0).date(), 5, 4, 4), ("a", at(DAY).date(), 2, 2, 5)])
+    wanted = [("a", at(0).date(), 5, 4, 4), ("a", at(DAY).date(), 2, 2, 5)]
+    assert_same_rows(table.estimates(), wanted)
 
 
 def test_many_hosts_are_counted_closely_from_a_small_summary(spark, tmp_path):

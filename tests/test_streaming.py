@@ -135,7 +135,8 @@ def test_a_crash_inside_an_overwrite_loses_no_earlier_snapshot(site, crash):
     crash(CategoryBoards, partial(site.run_outputs, output))
     site.run_outputs(output)
 
-    assert_same_rows(site.categories(), [(at(1), 1, "a", 1), (at(2), 1, "b", 2), (at(3), 1, "c", 3)])
+    wanted = [(at(1), 1, "a", 1), (at(2), 1, "b", 2), (at(3), 1, "c", 3)]
+    assert_same_rows(site.categories(), wanted)
 
 
 def test_a_plain_file_arrives_at_its_modification_time(site):
@@ -173,7 +174,8 @@ def test_a_running_service_picks_up_files_as_they_appear(site):
 def test_running_boards_are_corrected_when_an_earlier_minute_turns_up(site):
     sliding = leaderboards.SlidingBoards(site.spark, site.out / "sliding", length=2)
     day = leaderboards.DayBoards(site.spark, site.out / "day")
-    for files in ([(1, [line("a", None, 1)]), (4, [line("a", None, 2)])], [(0, [line("b", None, 5)])]):
+    punctual = [(1, [line("a", None, 1)]), (4, [line("a", None, 2)])]
+    for files in (punctual, [(0, [line("b", None, 5)])]):
         site.drop_lines(*files)
         site.run_outputs(sliding, day)
 
@@ -201,7 +203,8 @@ def test_window_totals_count_each_row_once_through_a_crash(site, crash):
     job = CrawlTimeHeat(site.spark, site.out)
     site.follow(job.follow, history(site.spark, [("a", "x", 1, 1, 0, 1), ("b", "x", 2, 1, 0, 1)]))
     on_the_dot, late = ("a", "x", 10, 1, 9, 40), ("a", "x", 100, 1, 9, 40.01)
-    crash(PartitionedTable, lambda: site.follow(job.follow, history(site.spark, [on_the_dot, late])))
+    second = history(site.spark, [on_the_dot, late])
+    crash(PartitionedTable, lambda: site.follow(job.follow, second))
     site.follow(job.follow, None)
 
     assert_same_rows(job.totals.read(), [(at(0), "a", 2, 11, 1, 100), (at(0), "b", 1, 2, 0, 0)])
@@ -224,7 +227,8 @@ def test_copies_are_recognized_after_a_restart_and_a_crash(site, crash):
 
 def test_a_late_row_sets_records_but_not_the_status(site):
     table = RoomStatus(site.spark, site.out)
-    site.follow(table.follow, history(site.spark, [("a", "x", 5, 1, 10, 10), ("a", "y", 1, 2, 10, 10)]))
+    punctual = [("a", "x", 5, 1, 10, 10), ("a", "y", 1, 2, 10, 10)]
+    site.follow(table.follow, history(site.spark, punctual))
     site.follow(table.follow, history(site.spark, [("b", "z", 50, 1, 0, 20)]))
 
     assert_same_rows(
