@@ -23,9 +23,11 @@ def set_fingerprint(*columns: str) -> Column:
 
 
 def folder_name(text: str) -> Column:
-    """A readable folder name that is unique to `text`, be it empty, very long or full of slashes.
+    """An ASCII folder name that is unique to `text`, be it empty, very long or full of slashes.
 
+    Other letters are URL-encoded, with `~` for `%`, since not every file system can store them.
     The digest also keeps names apart that differ only in case, spacing or Unicode form.
     """
-    readable = F.substring(F.regexp_replace(text, r"[^\p{L}\p{N}]+", "_"), 1, 40)
-    return F.concat_ws("-", readable, F.substring(F.sha2(text, 256), 1, 16))
+    encoded = F.url_encode(F.regexp_replace(text, r"[^\p{L}\p{N}]+", "_"))
+    label = F.substring(F.translate(encoded, "%", "~"), 1, 108)
+    return F.concat_ws("-", label, F.substring(F.sha2(text, 256), 1, 16))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roompulse.scratch import scratch_folder
+from roompulse.session import session_sized_for
 from roompulse.sources.feed import watch_feed, watch_records
 from roompulse.storage import Location
 from roompulse.streaming.replay import deliver_lines, deliver_records, replay
@@ -28,7 +29,7 @@ def feed_and_options(spark: SparkSession) -> tuple[str, StreamOptions]:
 
 def stream_lines(lines: DataFrame, job: Job) -> None:
     """Replay archived `lines` through `job` as text files."""
-    spark = lines.sparkSession
+    spark = session_sized_for(lines)
     feed, options = feed_and_options(spark)
     replay(
         lines,
@@ -39,7 +40,7 @@ def stream_lines(lines: DataFrame, job: Job) -> None:
 
 def stream_records(rows: DataFrame, job: Job) -> None:
     """Replay archived typed `rows` through `job`."""
-    spark = rows.sparkSession
+    spark = session_sized_for(rows)
     feed, options = feed_and_options(spark)
     replay(
         rows,

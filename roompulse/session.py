@@ -45,3 +45,22 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or estimated_bytes(rows) >= cores * _SMALLEST_SCAN_SPLIT:
         return rows
     return rows.repartition(cores)
+
+
+def session_sized_for(rows: DataFrame) -> SparkSession:
+    """The session of `rows`, or a copy with fewer shuffle partitions if `rows` cannot fill them.
+
+    Adaptive execution does this for batch queries, but not for streaming state or cached rows.
+    """
+    spark = rows.sparkSession
+    filled = estimated_bytes(rows) // _SMALLEST_SCAN_SPLIT
+    partitions = max(filled, spark.sparkContext.defaultParallelism)
+    if partitions >= shuffle_partitions(spark):
+        return spark
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    copy.conf.set("spark.sql.shuffle.partitions", partitions)
+    return copy

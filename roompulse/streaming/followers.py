@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,7 +50,8 @@ class FollowerCounts(PartitionedTable):
         if first_match(spark, options.progress) is None:
             rooms.seed(_links_only(docs))
             self.overwrite_partitions(follower_counts(rooms.read()))
-        return start_stream(_links_only(recrawls), lambda batch: self._apply(rooms, batch), options)
+        apply = partial(self._apply, rooms)
+        return start_stream(_links_only(recrawls), apply, options, cache=False)
 
     def _apply(self, rooms: RoomStore, batch: MicroBatch) -> None:
         with cached(rooms.winners(batch.rows)) as winners:

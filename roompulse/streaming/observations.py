@@ -42,7 +42,7 @@ class CrawlTimeHeat:
             .withColumn("window_start", period_start("crawled_at", CRAWL_SLOT))
             .withColumn("late", F.expr("arrived_at - window_start") > duration(self._deadline))
         )
-        return start_stream(windowed, self._add, options)
+        return start_stream(windowed, self._add, options, cache=False)
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self._SUMS)
@@ -81,7 +81,7 @@ class DistinctObservations(EpochLog):
 
     def follow(self, observations: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Append what is new in `observations`, a stream in order of arrival."""
-        return start_stream(observations, self._add, options)
+        return start_stream(observations, self._add, options, cache=False)
 
     def _add(self, batch: MicroBatch) -> None:
         first = batch.rows.groupBy(*self.IDENTITY).agg(F.min("arrived_at").alias("arrived_at"))

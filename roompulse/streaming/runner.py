@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ class StreamOptions:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The cached `rows` of one trigger. A retry has the same rows, `epoch` and `staging`."""
+    """The `rows` of one trigger. A retry has the same rows, `epoch` and `staging`."""
 
     rows: DataFrame
     epoch: int
@@ -50,15 +51,19 @@ def start_stream(
     handle: Callable[[MicroBatch], None],
     options: StreamOptions,
     output_mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Call `handle` with every micro-batch of `stream`, resuming from the checkpoint."""
+    """Call `handle` with every micro-batch of `stream`, resuming from the checkpoint.
+
+    Turn `cache` off for a stream that only reads Parquet, which is cheaper to read again.
+    """
     committed: list[Staging] = []
 
     def process(rows: DataFrame, epoch: int) -> None:
         while committed:
             committed.pop().discard()
         staging = Staging(stream.sparkSession, options.state("staging").path, epoch)
-        with cached(rows):
+        with cached(rows) if cache else nullcontext():
             handle(MicroBatch(rows, epoch, staging))
         committed.append(staging)
 

@@ -17,35 +17,44 @@ MIN_BASELINE_BATCHES = 3
 SURGE_FACTOR = 3
 
 
-def recent_heat(lines: DataFrame, seconds: int, lateness: str) -> DataFrame:
-    """Per `batch_ts` and `host`: its highest `hot`, and its highest in each `earlier` batch.
+def _peak_windows(observations: DataFrame, seconds: int, lateness: str) -> DataFrame:
+    """Per `host` and sliding window, its highest heat in each of the window's batches.
 
-    One sliding window covers a batch and those before it. Consecutive batches have different
-    remainders, so a window keeps one maximum per remainder and its state has a fixed size.
+    Windows are two baselines long and overlap by half. Every batch thus lies in the later half of
+    one window, together with its whole baseline, and a line touches only two rows of state.
     """
-    span = BASELINE_BATCHES + 1
+    span = 2 * BASELINE_BATCHES
     start = epoch_seconds(F.col("batch_ts")) - seconds
-    # Watermarks need an instant. The wall clock is read as one here and turned back below.
-    named = parse_observations(lines, seconds).where("name IS NOT NULL").select(
+    # Watermarks need an instant. The wall clock is read as one here and turned back later.
+    named = observations.where("name IS NOT NULL").select(
         F.col("name").alias("host"),
         "hot",
         F.timestamp_seconds(start).alias("instant"),
-        F.pmod(start, span * seconds).alias("remainder"),
+        F.pmod(start, span * seconds).alias("phase"),
     )
-    maxima = (F.expr(f"max(IF(remainder = {i * seconds}, hot, NULL))") for i in range(span))
-    windows = (
+    window = F.window("instant", f"{span * seconds} seconds", f"{span // 2 * seconds} seconds")
+    maxima = (F.expr(f"max(IF(phase = {index * seconds}, hot, NULL))") for index in range(span))
+    in_time_order = f"transform(peaks, (_, i) -> peaks[int(pmod(start DIV {seconds} + i, {span}))])"
+    return (
         named.withWatermark("instant", lateness)
-        .groupBy(F.window("instant", f"{span * seconds} seconds", f"{seconds} seconds"), "host")
+        .groupBy(window, "host")
         .agg(F.array(*maxima).alias("peaks"))
-        .selectExpr("host", "peaks", "unix_seconds(window.end) AS end")
-        .withColumn("own", F.expr(f"int(pmod(end DIV {seconds} - 1, {span}))"))
+        .selectExpr("host", "peaks", "unix_seconds(window.start) AS start")
+        .withColumn("peaks", F.expr(in_time_order))
     )
-    return windows.select(
-        from_epoch_seconds(F.col("end")).alias("batch_ts"),
+
+
+def recent_heat(observations: DataFrame, seconds: int, lateness: str) -> DataFrame:
+    """Per `batch_ts` and `host`: its highest `hot`, and that of its `earlier` baseline batches."""
+    later_half = F.expr(f"explode(sequence({BASELINE_BATCHES}, {2 * BASELINE_BATCHES - 1}))")
+    baseline = f"slice(peaks, index - {BASELINE_BATCHES} + 1, {BASELINE_BATCHES})"
+    batches = _peak_windows(observations, seconds, lateness).withColumn("index", later_half)
+    return batches.where("peaks[index] IS NOT NULL").select(
+        from_epoch_seconds(F.expr(f"start + (index + 1) * {seconds}")).alias("batch_ts"),
         "host",
-        F.expr("peaks[own] AS hot"),
-        F.expr("filter(peaks, (peak, i) -> i <> own AND peak IS NOT NULL) AS earlier"),
-    ).where("hot IS NOT NULL")
+        F.expr("peaks[index] AS hot"),
+        F.expr(f"array_compact({baseline}) AS earlier"),
+    )
 
 
 def surges(recent: DataFrame) -> DataFrame:
@@ -79,5 +88,6 @@ class SurgeAlerts(PartitionedTable):
         def handle(batch: MicroBatch) -> None:
             self.replace(batch.rows.select("batch_ts", "host"), surges(batch.rows), batch.staging)
 
-        recent = recent_heat(lines, options.interval_seconds, lateness)
+        seconds = options.interval_seconds
+        recent = recent_heat(parse_observations(lines, seconds), seconds, lateness)
         return start_stream(recent, handle, options, output_mode="update")
