@@ -16,20 +16,21 @@ from roompulse.graph.build import Graph, both_ways
 from roompulse.scratch import LoopState
 
 
-def room_vectors(graph: Graph, dimensions: int = 64, hops: int = 4, seed: int = 0) -> DataFrame:
+def room_vectors(graph: Graph, dimensions: int = 64, hops: int = 6, seed: int = 0) -> DataFrame:
     """`(id, embedding)` for every vertex. Vectors have length 1, so a dot product is a cosine."""
     axes = [f"x{index}" for index in range(dimensions)]
     signature = [f"IF(xxhash64({seed}, '{x}', id) < 0, -1D, 1D) AS {x}" for x in axes]
-    # A sender counts for less the more it is linked, or star rooms would make all vectors alike.
     sums = [F.expr(f"sum({x} * strength) AS {x}") for x in axes]
     length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1e-300D)"
+    # A sender counts for less the more it is linked, or star rooms would make all vectors alike.
+    strength = f"pow(count, -0.25) / {length} AS strength"
     loops = graph.vertices().select("id", "id")
 
     with Adjacency(both_ways(graph.pairs()).union(loops)) as adjacency:
         circles = adjacency.edges.groupBy(F.col("src").alias("id")).count()
         vectors, loop = circles.selectExpr("id", "count", *signature), LoopState()
         for _ in range(hops):
-            senders = vectors.selectExpr("id", f"1 / {length} / sqrt(count) AS strength", *axes)
+            senders = vectors.selectExpr("id", strength, *axes)
             vectors, _ = loop.save(
                 adjacency.send(senders).groupBy("id").agg(F.count("*").alias("count"), *sums)
             )

@@ -12,13 +12,11 @@ from roompulse.sinks.tables import PartitionedTable, by_day, export
 from roompulse.storage import Location
 
 
-def load_rooms(
-    docs: DataFrame, output: Location, mode: str = "errorifexists"
-) -> tuple[DataFrame, DataFrame]:
+def load_rooms(docs: DataFrame, output: Location) -> tuple[DataFrame, DataFrame]:
     """Write the tables `rooms` and `quarantine` under `output`, and return them as stored."""
     return (
-        export(normalize_rooms(docs), output / "rooms", mode),
-        export(rejected_records(docs), output / "quarantine", mode),
+        export(normalize_rooms(docs), output / "rooms"),
+        export(rejected_records(docs), output / "quarantine"),
     )
 
 

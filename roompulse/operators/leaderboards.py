@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roompulse.functions.heat import heat_total
 from roompulse.operators.ordering import Order, number_runs, range_slices, top_k, value_band
 from roompulse.operators.skew import shard_rows
 from roompulse.scratch import materialize
@@ -32,13 +33,13 @@ def _hottest_host_first() -> Order:
 def category_heat(observations: DataFrame) -> DataFrame:
     """The number of `observations` and their summed `hot` per batch and category."""
     return observations.groupBy(*_BOARD).agg(
-        F.count("*").alias("observations"), F.sum("hot").alias("hot")
+        F.count("*").alias("observations"), heat_total("hot").alias("hot")
     )
 
 
 def merge_totals(parts: DataFrame) -> DataFrame:
     """Add up category totals that were computed from parts of a batch."""
-    return parts.groupBy(*_BOARD).agg(F.sum("hot").alias("hot"))
+    return parts.groupBy(*_BOARD).agg(heat_total("hot").alias("hot"))
 
 
 def top_categories(totals: DataFrame, k: int = BOARD_SIZE) -> DataFrame:

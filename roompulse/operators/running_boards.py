@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.functions.clock import BATCH_SECONDS, HOUR, duration
+from roompulse.functions.heat import heat_total
 from roompulse.operators.leaderboards import BOARD_SIZE, merge_totals, top_categories
 from roompulse.operators.ordering import top_k
 
@@ -58,7 +59,7 @@ def day_boards(
             "cate",
             "hot",
             F.col("batch_ts").alias("reached_at"),
-            F.sum("hot").over(timeline).alias("day_hot"),
+            heat_total("hot", over=timeline).alias("day_hot"),
             F.greatest("batch_ts", "changed_at").alias("since"),
             F.coalesce(F.lead("batch_ts").over(timeline) - step, day_end).alias("until"),
         )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roompulse.session import shuffle_partitions
@@ -62,19 +62,19 @@ class Salt:
         """Find the heavy keys of `rows` by counting them."""
         return cls(key, heavy_keys(rows.groupBy(key).count()))
 
-    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if not self.columns:
             return rows
         marked = rows.join(self._shards, self._key, "left").fillna({"shards": 1})
-        return marked.select(*rows.columns, F.expr(salt).alias(*self.columns))
+        return marked.select(*rows.columns, salt.alias(*self.columns))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each of the distinct `rows` in one shard; by content, so a retried task agrees."""
-        return self._salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), shards)")
+        return self._salted(rows, F.pmod(F.xxhash64(*rows.columns), "shards"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every shard of its key."""
-        return self._salted(rows, "explode(sequence(0, shards - 1))")
+        return self._salted(rows, F.expr("explode(sequence(0, shards - 1))"))
 
     def join(
         self, rows: DataFrame, table: DataFrame, how: str = "inner", also_on: Sequence[str] = ()

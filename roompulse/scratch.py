@@ -31,17 +31,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application(spark: SparkSession) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, shared_folder(spark)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A fresh place in the shared folder, removed when the application ends."""
-    root = shared_folder(spark)
-    application = (spark.sparkContext.applicationId, root)
+    application = _application(spark)
     if application not in _application_folders:
-        folder = OwnFolder(spark, root, "roompulse")
+        folder = OwnFolder(spark, shared_folder(spark), "roompulse")
         folder.remove_on_exit()
         _application_folders[application] = folder
     return OwnFolder(spark, _application_folders[application].path, label)
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Free this application's scratch space early. Results computed so far become unreadable."""
+    folder = _application_folders.pop(_application(spark), None)
+    if folder:
+        folder.remove()
+
+
 def _write(rows: DataFrame, path: str, figures: dict[str, str]) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     if figures:

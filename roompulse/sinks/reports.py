@@ -16,7 +16,7 @@ def print_preview(totals: DataFrame, emit: Callable[[str], None] = print, n: int
         emit(f"{row.batch_ts:%Y-%m-%d %H:%M:%S} ({row.cate},{row.hot})")
 
 
-def write_rank_report(report: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_rank_report(report: DataFrame, folder: str) -> None:
     """Write one line per vertex: `(id,rank)`, then the name if it is known.
 
     The part files, taken in the order of their names, list the vertices in `pos` order. Line
@@ -24,7 +24,7 @@ def write_rank_report(report: DataFrame, folder: str, mode: str = "errorifexists
     """
     name = F.translate(F.coalesce("name", F.lit("")), "\r\n", "  ")
     line = F.concat(F.expr("concat('(', id, ',', rank, ')')"), name)
-    report.orderBy("pos").select(line).write.mode(mode).text(folder)
+    report.orderBy("pos").select(line).write.text(folder)
 
 
 def read_rank_report(spark: SparkSession, folder: str) -> DataFrame:

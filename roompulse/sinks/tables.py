@@ -44,9 +44,9 @@ class Layout(Enum):
     AS_GIVEN = auto()
 
 
-def export(rows: DataFrame, target: Location, mode: str = "errorifexists") -> DataFrame:
-    """Write `rows` as a whole table and return what was stored."""
-    target.writer(rows).mode(mode).save(target.path)
+def export(rows: DataFrame, target: Location) -> DataFrame:
+    """Write `rows` as a new table and return what was stored. An existing table is an error."""
+    target.writer(rows).save(target.path)
     return target.reader(rows.sparkSession, rows.schema).load(target.path)
 
 

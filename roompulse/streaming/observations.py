@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roompulse import schemas
 from roompulse.functions.clock import CRAWL_SLOT, MINUTE, duration, period_start
+from roompulse.functions.heat import heat_total
 from roompulse.scratch import cached
 from roompulse.session import shuffle_partitions
 from roompulse.sinks.tables import EpochLog, PartitionedTable, by_day, by_hour, by_id_range
@@ -45,7 +46,7 @@ class CrawlTimeHeat:
         return start_stream(windowed, self._add, options, cache=False)
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self._SUMS)
+        sums = (heat_total(name).alias(name) for name in self._SUMS)
         return rows.groupBy("window_start", "cate").agg(*sums)
 
     def _add(self, batch: MicroBatch) -> None:

@@ -35,15 +35,16 @@ def deliver_records(rows: DataFrame, folder: str) -> None:
 
 
 def portions(rows: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Split `rows` by `arrived_at` into at most `count` consecutive portions."""
+    """Split `rows` into at most `count` consecutive portions, each of whole arrival minutes."""
     cuts = []
     if count > 1:
+        minutes = rows.select(period_start("arrived_at", BATCH_SECONDS).alias("minute"))
         fractions = [index / count for index in range(1, count)]
-        quantiles = F.percentile_approx("arrived_at", fractions, accuracy=100 * count)
-        cuts = sorted(set(rows.agg(quantiles.cast("array<string>")).first()[0] or []))
-    for after, until in pairwise([None, *cuts, None]):
-        portion = rows.where(F.col("arrived_at") > wall_clock(after)) if after else rows
-        yield portion.where(F.col("arrived_at") <= wall_clock(until)) if until else portion
+        quantiles = F.percentile_approx("minute", fractions, accuracy=100 * count)
+        cuts = sorted(set(minutes.agg(quantiles.cast("array<string>")).first()[0] or []))
+    for start, end in pairwise([None, *cuts, None]):
+        portion = rows.where(F.col("arrived_at") >= wall_clock(start)) if start else rows
+        yield portion.where(F.col("arrived_at") < wall_clock(end)) if end else portion
 
 
 def replay(

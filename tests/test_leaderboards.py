@@ -44,6 +44,16 @@ def test_totals_start_afresh_in_each_batch_and_ties_go_by_category(two_batches):
     )
 
 
+def test_totals_are_exact_up_to_the_limits_of_a_bigint_and_never_fail(spark):
+    top = 2**63 - 1
+    heats = {"fits": [top, top, -top, -3], "above": [top, 1], "below": [-top, -top]}
+    rows = observations(spark, [(1, cate, None, hot) for cate in heats for hot in heats[cate]])
+    assert_same_rows(
+        leaderboards.category_heat(rows).select("cate", "hot"),
+        [("fits", top - 3), ("above", top), ("below", -top - 1)],
+    )
+
+
 def test_a_host_can_return_to_a_board_but_not_follow_itself(two_batches):
     assert_same_rows(
         leaderboards.top_hosts(two_batches),

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from roompulse.scratch import LoopState, materialize, shared_folder
+from roompulse.scratch import LoopState, materialize, release_scratch, shared_folder
 from roompulse.storage import first_match
 
 
@@ -29,3 +29,13 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert figures == {"total": 12}
     assert second.count() == 4
     assert not any(first_match(spark, file) for file in superseded)
+
+
+def test_releasing_scratch_space_spares_other_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roompulse.scratch.shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "foreign").mkdir()
+    materialize(spark.range(5))
+    assert len(list(tmp_path.iterdir())) == 2
+
+    release_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["foreign"]
