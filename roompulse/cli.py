@@ -105,8 +105,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both leaderboards from the observation history."""
     job = Backfill(spark, _output(args), args.interval, args.board_size)
     history = job.between(_read(spark, args.history, schemas.HEAT_HISTORY), args.first, args.last)
-    job.categories(history)
-    job.hosts(history)
+    job.run(history)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:

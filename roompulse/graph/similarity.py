@@ -10,28 +10,35 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.functions.ids import set_fingerprint
 from roompulse.operators.ordering import running_totals
-from roompulse.operators.skew import grid_join, lookup_join, shard_rows, with_group_summary
+from roompulse.operators.skew import by_group_size, grid_join, lookup_join, with_group_summary
 from roompulse.scratch import materialize
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:
-    """Add to `(set_id, size, member)` how many members are `remaining` from this one on."""
-    counted = with_group_summary(members, "member", holders="count(*)").selectExpr(
-        "*", "holders * 1024 + pmod(xxhash64(member), 1024) AS rarity", "1 AS place"
-    )
-    # Only a set too large for one task is sliced.
-    sliced = counted.withColumn(
-        "slice", F.expr(f"IF(size > {shard_rows(members.sparkSession)}, rarity, 0)")
-    )
-    placed = running_totals(sliced, ["set_id"], ["rarity", "member"], "place")
-    return placed.where("holders > 1").selectExpr(
-        "set_id", "size", "member", "size - place_upto + 1 AS remaining"
-    )
+    """Add to `(set_id, size, member)` how many members are `remaining` from this one on.
+
+    That is its place counted from the commonest. Members that only one set has are left out.
+    """
+    order = [F.desc("holders"), "bucket", "member"]
+
+    def in_one_task(sets: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("set_id").orderBy(*order))
+        return sets.withColumn("members_upto", place)
+
+    def in_slices(sets: DataFrame) -> DataFrame:
+        sliced = sets.selectExpr("*", "(-holders, bucket) AS slice", "1 AS members")
+        return running_totals(sliced, ["set_id"], order, "members")
+
+    # The bucket only serves to cut a huge set's many equally rare members into slices.
+    counted = with_group_summary(members, "member", holders="count(*)")
+    shared = counted.where("holders > 1").withColumn("bucket", F.pmod(F.xxhash64("member"), 1024))
+    placed = by_group_size(materialize(shared), "set_id", in_one_task, in_slices)
+    return placed.selectExpr("set_id", "size", "member", "members_upto AS remaining")
 
 
 def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:

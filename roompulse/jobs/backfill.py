@@ -15,8 +15,6 @@ from roompulse.sinks.boards import CATEGORY_TABLE, HOST_TABLE, CategoryBoards, H
 from roompulse.sinks.tables import PartitionedTable, by_day
 from roompulse.storage import Location
 
-_REJECT_REASON = "CASE WHEN cate IS NULL THEN 'no_cate' WHEN hot IS NULL THEN 'bad_hot' END"
-
 
 class Backfill:
     """Writes the snapshots that the live service would have stored under `output`.
@@ -56,21 +54,16 @@ class Backfill:
             history = history.where(F.col("arrived_at") < wall_clock(closed))
         return history
 
-    def categories(self, history: DataFrame) -> None:
-        """Store one category snapshot per batch of `history`."""
-        batches, observations = self._screen(history)
-        board = top_categories(category_heat(observations), self._board_size)
-        self.category_boards.store(batches, board)
-
-    def hosts(self, history: DataFrame) -> None:
-        """Store one host snapshot per batch and category of `history`."""
-        batches, observations = self._screen(history)
-        self.host_boards.store(batches, top_hosts(observations, self._board_size))
-
-    def _screen(self, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Quarantine the unusable rows; return the batches covered and the usable rows."""
+    def run(self, history: DataFrame, categories: bool = True, hosts: bool = True) -> None:
+        """Quarantine the rows without category or heat, and store the boards of the others."""
         rows = assign_batches(history, self._batch_seconds)
         batches = rows.select("batch_ts").distinct()
-        judged = rows.withColumn("reason", F.expr(_REJECT_REASON))
-        self.quarantine.replace(batches, judged.where("cate IS NULL OR hot IS NULL"))
-        return batches, rows.dropna(subset=["cate", "hot"])
+        is_usable = F.expr("cate IS NOT NULL AND hot IS NOT NULL")
+        reason = F.expr("IF(cate IS NULL, 'no_cate', 'bad_hot')")
+        self.quarantine.replace(batches, rows.where(~is_usable).withColumn("reason", reason))
+
+        usable, k = rows.where(is_usable), self._board_size
+        if categories:
+            self.category_boards.store(batches, top_categories(category_heat(usable), k))
+        if hosts:
+            self.host_boards.store(batches, top_hosts(usable, k))

@@ -227,7 +227,7 @@ FROM islands GROUP BY cate, host, island"""
 def category_leaderboard_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and store the category snapshots of the whole history."""
     backfill = Backfill(spark, workspace(spark))
-    backfill.categories(heat_history(spark, folder))
+    backfill.run(heat_history(spark, folder), hosts=False)
     return backfill.category_boards.entries()
 
 
@@ -238,7 +238,7 @@ WITH {ARCHIVED_OBSERVATIONS}, {CATEGORY_BOARD} {CATEGORY_ENTRIES}"""
 def host_leaderboard_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and store every category's host snapshots of the whole history."""
     backfill = Backfill(spark, workspace(spark))
-    backfill.hosts(heat_history(spark, folder))
+    backfill.run(heat_history(spark, folder), categories=False)
     return backfill.host_boards.entries()
 
 

@@ -58,6 +58,21 @@ def test_a_named_query_can_be_written_out(spark, data, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/counts").first().edge_num > 0
 
 
+@pytest.mark.parametrize(
+    ("arguments", "table"),
+    [
+        ("ingest {archive}/heat_lines.parquet", "observations"),
+        ("sketch-hosts {archive}/heat_history.parquet", ""),
+        ("merge-rooms {archive}/room_recrawls.* --create-from {archive}/room_docs.*", "rooms"),
+        ("follow {archive}/heat_history.* --table room-status --until-drained", ""),
+        ("followers {archive}/room_recrawls.* {archive}/room_docs.parquet --until-drained", ""),
+    ],
+)
+def test_the_other_commands_fill_their_tables(spark, data, tmp_path, arguments, table):
+    main([*arguments.format(archive=data / "sf0.001").split(), "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / table)).count() > 0
+
+
 @pytest.mark.parametrize("arguments", ["query nothing here", "live feed --output out --interval 0"])
 def test_bad_arguments_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):

@@ -36,8 +36,7 @@ def test_a_backfill_replaces_the_batches_it_covers_and_no_others(spark, tmp_path
     first = [("kept", "a", 1, 1, 0, 0), ("gone", "b", 2, 1, 0, 1), ("gone", "c", 3, 1, 0, 1500)]
     corrected = [("new", "d", 4, 1, 0, 1.5), (None, "c", 3, 1, 0, 1500)]
     for rows in (first + [("kept", "a", None, 1, 0, 1)], corrected):
-        backfill.categories(history(spark, rows))
-        backfill.hosts(history(spark, rows))
+        backfill.run(history(spark, rows))
 
     assert_same_rows(
         backfill.category_boards.entries(),
@@ -63,7 +62,7 @@ def test_a_backfill_range_takes_whole_batches(spark, tmp_path):
 def test_every_category_has_its_own_destination_and_reads_back(spark, tmp_path, file_format):
     categories = [*CATEGORIES, "..", "GAME", "__HIVE_DEFAULT_PARTITION__", "{a,b}*"]
     backfill = Backfill(spark, Location(str(tmp_path), file_format))
-    backfill.hosts(history(spark, [(cate, "a", 1, 1, 0, 0) for cate in categories]))
+    backfill.run(history(spark, [(cate, "a", 1, 1, 0, 0) for cate in categories]))
 
     boards = backfill.host_boards
     assert_same_rows(boards.entries(), [(at(1), cate, "02:01", 1, "a", 1) for cate in categories])

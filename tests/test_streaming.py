@@ -236,15 +236,21 @@ def test_a_late_row_sets_records_but_not_the_status(site):
     )
 
 
-@pytest.mark.parametrize("table_type", [FollowerCounts, RoomStore])
-def test_followers_are_withdrawn_exactly_once_through_a_crash(site, crash, table_type):
+@pytest.mark.parametrize(("table_type", "fold_every"), [(FollowerCounts, 2), (RoomStore, 1)])
+def test_followers_are_withdrawn_exactly_once_through_a_crash(site, crash, table_type, fold_every):
     far = 2**30
-    docs = room_docs(site.spark, [(1, [friend(far), friend(3)]), (2, [friend(3, mutual=True)])])
-    counts = FollowerCounts(site.spark, site.out)
-    run = partial(site.follow, partial(counts.follow, docs), schema=schemas.ROOM_RECRAWLS)
-    run(None)
-    crash(table_type, lambda: run(recrawls(site.spark, [(1, 1, [friend(2)], False, 5, 5)])))
-    run(recrawls(site.spark, [(2, 1, [friend(far)], False, 4, 6)]))
+    lists = {1: [friend(far), friend(3)], 2: [friend(3)], 4: [friend(2)]}
+    docs = room_docs(site.spark, lists.items())
+    counts = FollowerCounts(site.spark, site.out, fold_every)
+
+    def run(*fetches):
+        job = partial(counts.follow, docs)
+        site.follow(job, recrawls(site.spark, fetches), schemas.ROOM_RECRAWLS)
+
+    run((1, 2, [friend(3, mutual=True)], None, 5, 5))
+    crash(table_type, lambda: run((2, 1, [friend(2)], False, 5, 6)))
+    outdated = [(3, 1, [friend(far)], False, 4, 7), (4, 2, [], True, 4, 7)]
+    run(*outdated, (5, 4, [friend(2)], True, 5, 7))
 
     assert_same_rows(counts.read(), [(2, 1, 0), (3, 1, 1)])
 
