@@ -19,11 +19,13 @@ _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 def _with_arrival(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
-    stamp = F.regexp_substr(path, F.lit(rf"(?<=/{ARRIVAL_STAMP}=)-?\d{{1,11}}(?=/)"))
+    marker = f"/{ARRIVAL_STAMP}="
+    seconds = F.substring_index(F.substring_index(path, marker, -1), "/", 1).try_cast("bigint")
+    stamped = F.when(path.contains(marker), from_epoch_seconds(seconds))
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return text.select(
         path.alias("file"),
-        F.coalesce(from_epoch_seconds(stamp.cast("bigint")), modified).alias("arrived_at"),
+        F.coalesce(stamped, modified).alias("arrived_at"),
         F.rtrim("value", F.lit("\r")).alias("line"),
     )
 

@@ -64,6 +64,9 @@ def start_stream(
             committed.pop().discard()
         staging = Staging(stream.sparkSession, options.state("staging").path, epoch)
         with cached(rows) if cache else nullcontext():
+            if cache:
+                # State is committed only as rows are read, and a retry may have no use for them.
+                rows.count()
             handle(MicroBatch(rows, epoch, staging))
         committed.append(staging)
 

@@ -225,11 +225,13 @@ def test_copies_are_recognized_after_a_restart_and_a_crash(site, crash):
     )
 
 
-def test_a_late_row_sets_records_but_not_the_status(site):
+def test_a_late_row_sets_records_but_not_the_status_even_through_a_crash(site, crash):
     table = RoomStatus(site.spark, site.out)
     punctual = [("a", "x", 5, 1, 10, 10), ("a", "y", 1, 2, 10, 10)]
     site.follow(table.follow, history(site.spark, punctual))
-    site.follow(table.follow, history(site.spark, [("b", "z", 50, 1, 0, 20)]))
+    late = history(site.spark, [("b", "z", 50, 1, 0, 20)])
+    crash(RoomStatus, lambda: site.follow(table.follow, late))
+    site.follow(table.follow, history(site.spark, [("c", "z", 2, 1, 5, 30)]))
 
     assert_same_rows(
         table.read(), [(1, "a", "x", 5, at(0), at(10), 50), (2, "a", "y", 1, at(10), at(10), 1)]
