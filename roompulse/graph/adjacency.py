@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from roompulse.operators.skew import Salt, shard_rows
+from roompulse.operators.skew import Salt
 from roompulse.scratch import measure
 from roompulse.session import shuffle_partitions
 
@@ -18,6 +18,12 @@ _MIN_PARTITION_EDGES = 25_000
 _MAX_PARTITION_EDGES = 20_000_000
 
 
+def _partitions_for(edges: int, configured: int) -> int:
+    """The session's shuffle partitions, unless they would be nearly empty or overfull."""
+    useful = min(configured, edges // _MIN_PARTITION_EDGES + 1)
+    return max(useful, math.ceil(edges / _MAX_PARTITION_EDGES))
+
+
 class Adjacency:
     """Distinct `edges(src, dst, ...)`, partitioned and sorted by source once and then cached.
 
@@ -27,16 +33,10 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame):
-        spark = edges.sparkSession
         self.edges, figures = measure(edges, size="count(*)")
-        self.size = figures["size"]
-        may_be_skewed = self.size > shard_rows(spark)
-        self._salt = Salt.of(self.edges, "src") if may_be_skewed else Salt("src", None)
+        self._salt = Salt.of(self.edges, "src")
         self._keys = ["src", *self._salt.columns]
-        partitions = max(
-            min(shuffle_partitions(spark), self.size // _MIN_PARTITION_EDGES + 1),
-            math.ceil(self.size / _MAX_PARTITION_EDGES),
-        )
+        partitions = _partitions_for(figures["size"], shuffle_partitions(edges.sparkSession))
         laid_out = self._salt.scatter(self.edges).repartition(partitions, *self._keys)
         self._by_source = laid_out.sortWithinPartitions(*self._keys)
 

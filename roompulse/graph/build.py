@@ -25,9 +25,13 @@ class Graph:
     rooms: DataFrame
     edges: DataFrame
 
+    def mentions(self) -> DataFrame:
+        """The `id` of every room and edge end, with repeats."""
+        return self.rooms.select("id").union(edge_ends(self.edges))
+
     def vertices(self) -> DataFrame:
         """The distinct `id` of every room and edge end."""
-        return self.rooms.select("id").union(edge_ends(self.edges)).distinct()
+        return self.mentions().distinct()
 
     def counted_edges(self) -> DataFrame:
         """Parallel edges merged into `(src, dst, copies)`, unless `edges` has that form already."""
@@ -66,7 +70,7 @@ def with_end_columns(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
     Edges with an end outside `vertices` are dropped. Both joins spread heavily linked vertices.
     """
-    heavy = heavy_keys(edge_ends(edges).groupBy("id").count())
+    heavy = heavy_keys(edge_ends(edges), "id")
     columns, joined = vertices.drop("id").columns, edges
     for end in ("src", "dst"):
         renamed = vertices.selectExpr(f"id AS {end}", *(f"{c} AS {end}_{c}" for c in columns))
@@ -149,7 +153,7 @@ def graph_size(graph: Graph) -> DataFrame:
 def neighbour_counts(graph: Graph, pairs: DataFrame) -> DataFrame:
     """The materialized `(id, neighbours)` of every vertex, given the graph's `pairs`."""
     ends = edge_ends(pairs).withColumn("neighbours", F.lit(1))
-    everyone = ends.union(graph.vertices().selectExpr("id", "0"))
+    everyone = ends.union(graph.mentions().selectExpr("id", "0"))
     return materialize(everyone.groupBy("id").agg(F.sum("neighbours").alias("neighbours")))
 
 

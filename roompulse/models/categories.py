@@ -19,33 +19,35 @@ SPREADING_STEPS = 3
 # Beliefs are whole parts of this, so their sums, and any ties, are the same in every run.
 _CERTAIN = 1_000_000
 
+# A room passes on only what it believes to at least this degree. The rest is noise.
+_CONVINCED = _CERTAIN // 20
+
 
 def _spread(voters: Adjacency, seeds: DataFrame) -> DataFrame:
     """Each room's `belief` in each category after the seeds' categories have spread."""
     share = F.col("votes") / F.sum("votes").over(Window.partitionBy("id"))
-    clamped = seeds.withColumn("belief", F.lit(_CERTAIN // 2).cast("bigint"))
-    beliefs = clamped
+    own = seeds.withColumn("belief", F.lit(_CERTAIN // 2).cast("bigint"))
+    beliefs = own
     for _ in range(SPREADING_STEPS):
-        heard = voters.send(beliefs).groupBy("id", "cate").agg(F.expr("sum(belief * weight) votes"))
-        adopted = heard.select("id", "cate", F.floor(share * _CERTAIN).alias("belief"))
-        beliefs = adopted.where("belief > 0").union(clamped)
+        heard = voters.send(beliefs.where(F.col("belief") >= _CONVINCED))
+        votes = heard.groupBy("id", "cate").agg(F.expr("sum(belief * weight) AS votes"))
+        beliefs = votes.select("id", "cate", F.floor(share * _CERTAIN).alias("belief")).union(own)
     return beliefs.groupBy("id", "cate").agg(F.sum("belief").alias("belief"))
 
 
 def infer_categories(docs: DataFrame, history: DataFrame) -> DataFrame:
     """`(rid, known_cate, held_out, predicted_cate)` for every room with a friend link.
 
-    Known categories spread over a few links in both directions, most strongly between rooms
-    whose circles overlap. A room that none reaches gets the commonest category. The categories
-    of `held_out` rooms are not used.
+    Known categories spread over a few links in both directions, as strongly as the two rooms'
+    circles overlap, so a star room says nothing about its followers. A room that none reaches gets
+    the commonest category. The categories of `held_out` rooms are not used.
     """
     links = materialize(friend_links(docs).toDF("src", "dst"))
     graph = Graph(links.selectExpr("src AS id"), links)
     known = materialize(main_categories(history).withColumnRenamed("rid", "id"))
     seeds = known.where(~is_held_out("id"))
 
-    ties = circle_overlaps(graph).withColumn("weight", F.expr("weight + 1"))
-    with Adjacency(both_ways(ties)) as voters:
+    with Adjacency(both_ways(circle_overlaps(graph).where("weight > 0"))) as voters:
         likeliest = top_k(_spread(voters, seeds), ["id"], [F.desc("belief"), "cate"], 1)
         inferred = materialize(likeliest.selectExpr("id", "cate AS inferred"))
     commonest = seeds.agg(F.mode("cate", deterministic=True)).first()[0]

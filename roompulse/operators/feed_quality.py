@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roompulse.functions.ids import set_fingerprint
 from roompulse.operators.observations import STATUSES, assign_batches, classify_lines
 from roompulse.operators.ordering import running_totals, value_band
-from roompulse.operators.skew import Salt, heavy_keys, with_group_summary
+from roompulse.operators.skew import lookup_join, with_group_summary
 from roompulse.scratch import materialize, measure
 
 
@@ -47,8 +47,7 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     """
     files, figures = measure(_summarize_files(lines, "line_no"), gaps="count_if(has_gaps)")
     if figures["gaps"]:
-        irregular = files.where("has_gaps").selectExpr("file_id", "total_lines AS count")
-        their_lines = Salt("file_id", heavy_keys(irregular)).join(lines, irregular)
+        their_lines = lookup_join(lines, files.where("has_gaps").select("file_id"), "file_id")
         sliced = their_lines.withColumns({"slice": value_band("line_no"), "lines": F.lit(1)})
         renumbered = running_totals(sliced, ["file_id"], ["line_no"], "lines")
         redone = _summarize_files(renumbered, "lines_upto")

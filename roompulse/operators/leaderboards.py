@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.heat import heat_total
 from roompulse.operators.ordering import Order, number_runs, range_slices, top_k, value_band
-from roompulse.operators.skew import shard_rows
+from roompulse.operators.skew import estimated_shards
 from roompulse.scratch import materialize
-from roompulse.session import estimated_bytes
 
 BOARD_SIZE = 10
 
 # Bounds a broadcast. Only so many of the busiest boards are thinned early; all come out the same.
 MAX_CUTOFFS = 200_000
 
-_STORED_ROW_BYTES = 64
+_SHARDS_WORTH_THINNING = 16
 _BOARD = ("batch_ts", "cate")
 
 
@@ -83,7 +82,7 @@ def host_contenders(observations: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     hosts of each band of heat values stay. A large input is read twice, for a rough cut first.
     """
     named = observations.where("name IS NOT NULL")
-    if estimated_bytes(named) > _STORED_ROW_BYTES * shard_rows(named.sparkSession):
+    if estimated_shards(named) >= _SHARDS_WORTH_THINNING:
         named = _above_cutoffs(named, k)
     # A set holds values of one band only, which bounds it however often a host is observed.
     hosts = named.groupBy(*_BOARD, value_band("hot").alias("band"), "name").agg(

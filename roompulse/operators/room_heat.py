@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.clock import HOUR, duration, period_start
 from roompulse.operators.ordering import middle_values, top_k
-from roompulse.operators.skew import Salt, by_group_size, heavy_keys
+from roompulse.operators.skew import Salt, by_group_size
 from roompulse.scratch import materialize
 
 
@@ -69,7 +69,7 @@ def _with_usual_heat(rows: DataFrame) -> DataFrame:
 def _with_usual_heat_of_large_rooms(rows: DataFrame) -> DataFrame:
     readings = materialize(_readings(rows))
     centres = materialize(middle_values(readings, "rid", "hot"))
-    salt = Salt("rid", heavy_keys(centres.selectExpr("rid", "size AS count")))
+    salt = Salt.of(readings, "rid")
     # No reading lies between the two middle values. Its distance from the median is therefore
     # its whole-numbered distance from the nearer of them, plus half the way between the two.
     gaps = salt.join(readings, centres).selectExpr("rid", "greatest(hot - high, low - hot) AS gap")

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roompulse.session import shuffle_partitions
+from roompulse.session import estimated_bytes, shuffle_partitions
 
 SHARD_ROWS_SETTING = "spark.roompulse.shardRows"
 DEFAULT_SHARD_ROWS = 250_000
@@ -22,6 +22,8 @@ DEFAULT_SHARD_ROWS = 250_000
 # Bounds what is collected and broadcast. Any further key holds under 0.01% of the work.
 MAX_HEAVY_KEYS = 10_000
 
+_SMALLEST_ROW_BYTES = 4
+
 Transformation = Callable[[DataFrame], DataFrame]
 
 
@@ -30,7 +32,12 @@ def shard_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
 
 
-def heavy_keys(loads: DataFrame) -> DataFrame | None:
+def estimated_shards(rows: DataFrame) -> int:
+    """A generous guess, at no cost, of how many times `shard_rows` a stored table holds."""
+    return estimated_bytes(rows) // (_SMALLEST_ROW_BYTES * shard_rows(rows.sparkSession))
+
+
+def _heaviest(loads: DataFrame) -> DataFrame | None:
     """The rows of `loads` whose `count` is too much for one task, as a local table, or None."""
     spark = loads.sparkSession
     heavy = loads.where(F.col("count") > shard_rows(spark))
@@ -38,6 +45,11 @@ def heavy_keys(loads: DataFrame) -> DataFrame | None:
     return spark.createDataFrame(found, loads.schema) if found.num_rows else None
 
 
+def heavy_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The values of `key` with more than `shard_rows` rows, and their `count`, or None."""
+    return _heaviest(rows.groupBy(key).count()) if estimated_shards(rows) else None
+
+
 class Salt:
     """Splits the values of a join key that are in the first column of `heavy` into shards.
 
@@ -60,7 +72,7 @@ class Salt:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Salt:
         """Find the heavy keys of `rows` by counting them."""
-        return cls(key, heavy_keys(rows.groupBy(key).count()))
+        return cls(key, heavy_keys(rows, key))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
         if not self.columns:
@@ -96,7 +108,7 @@ def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     spark = left.sparkSession
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    heavy = heavy_keys(
+    heavy = _heaviest(
         sides.groupBy(key)
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
         .withColumn("count", F.expr("double(lefts) * rights"))
@@ -129,7 +141,7 @@ def by_group_size(
     Both compute the same thing. `small` gets its rows partitioned by `key`, so whatever it does
     per group needs no further shuffle. Only the few heavy groups pay for being split.
     """
-    heavy = heavy_keys(rows.groupBy(key).count())
+    heavy = heavy_keys(rows, key)
     if heavy is None:
         return small(rows.repartition(key))
     keys = F.broadcast(heavy.select(key))
