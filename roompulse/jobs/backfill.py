@@ -11,6 +11,7 @@ from roompulse import schemas
 from roompulse.functions.clock import BATCH_SECONDS, EPOCH, wall_clock
 from roompulse.operators.leaderboards import BOARD_SIZE, category_heat, top_categories, top_hosts
 from roompulse.operators.observations import assign_batches
+from roompulse.scratch import cached
 from roompulse.sinks.boards import CATEGORY_TABLE, HOST_TABLE, CategoryBoards, HostBoards
 from roompulse.sinks.tables import PartitionedTable, by_day
 from roompulse.storage import Location
@@ -57,13 +58,12 @@ class Backfill:
     def run(self, history: DataFrame, categories: bool = True, hosts: bool = True) -> None:
         """Quarantine the rows without category or heat, and store the boards of the others."""
         rows = assign_batches(history, self._batch_seconds)
-        batches = rows.select("batch_ts").distinct()
         is_usable = F.expr("cate IS NOT NULL AND hot IS NOT NULL")
         reason = F.expr("IF(cate IS NULL, 'no_cate', 'bad_hot')")
-        self.quarantine.replace(batches, rows.where(~is_usable).withColumn("reason", reason))
-
         usable, k = rows.where(is_usable), self._board_size
-        if categories:
-            self.category_boards.store(batches, top_categories(category_heat(usable), k))
-        if hosts:
-            self.host_boards.store(batches, top_hosts(usable, k))
+        with cached(rows.select("batch_ts").distinct()) as batches:
+            self.quarantine.replace(batches, rows.where(~is_usable).withColumn("reason", reason))
+            if categories:
+                self.category_boards.store(batches, top_categories(category_heat(usable), k))
+            if hosts:
+                self.host_boards.store(batches, top_hosts(usable, k))

@@ -86,15 +86,15 @@ def percent_ranks(rows: DataFrame, **values: Column) -> DataFrame:
 
     The values are whole numbers. They are ranked in a histogram, so many ties do no harm.
     """
-    scales = list(values)
-    measured = materialize(rows.withColumns(values).unpivot(rows.columns, scales, "scale", "value"))
-    histogram = measured.groupBy("scale", "value").count()
-    sliced = histogram.withColumn("slice", F.floor(F.col("value") / BAND_WIDTH))
-    below = running_totals(sliced, ["scale"], ["value"], "count").selectExpr(
-        "scale", "value", "(count_upto - count) / count_total AS fraction"
+    names = list(values)
+    scored = materialize(rows.withColumns(values).unpivot(rows.columns, names, "_scale", "_value"))
+    histogram = scored.groupBy("_scale", "_value").count()
+    sliced = histogram.withColumn("slice", F.floor(F.col("_value") / BAND_WIDTH))
+    below = running_totals(sliced, ["_scale"], ["_value"], "count").selectExpr(
+        "_scale", "_value", "(count_upto - count) / count_total AS _fraction"
     )
-    placed = Salt.of(measured, "value").join(measured, below, also_on=["scale"])
-    fractions = (F.expr(f"max(IF(scale = '{name}', fraction, NULL)) AS {name}") for name in scales)
+    placed = Salt.of(scored, "_value").join(scored, below, also_on=["_scale"])
+    fractions = (F.expr(f"max(IF(_scale = '{name}', _fraction, NULL)) AS {name}") for name in names)
     return placed.groupBy(rows.columns).agg(*fractions)
 
 

@@ -8,7 +8,7 @@ from roompulse.plans.catalog import QUERIES
 from roompulse.sinks.boards import CategoryBoards, HostBoards
 from roompulse.storage import Location
 from roompulse.streaming.replay import deliver_lines
-from tests.builders import at, heat_lines, line
+from tests.builders import at, friend, heat_lines, line, room_docs
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -32,6 +32,24 @@ def test_the_live_command_honours_interval_size_and_format(spark, tmp_path):
     assert_same_rows(hosts.select("cate", "host"), [("a", "z"), ("b", "y")])
 
 
+def test_further_boards_and_alerts_come_from_the_same_feed(spark, tmp_path):
+    files = [(minute, [line("a", "x", hot)]) for minute, hot in enumerate([1, 1, 1, 3])]
+    feed, docs, out = (f"{tmp_path}/{name}" for name in ("feed", "docs", "out"))
+    deliver_lines(heat_lines(spark, files), feed)
+    room_docs(spark, [(1, [friend(1, "x")])]).write.parquet(docs)
+    extras = ["--sliding", "2", "--since-midnight", "--influence-from", docs]
+    main(["live", feed, "--output", out, "--until-drained", *extras])
+    main(["surges", feed, "--output", f"{out}/alerts", "--until-drained"])
+
+    def highest(table, column):
+        return spark.read.parquet(f"{out}/{table}").agg({column: "max"}).first()[0]
+
+    assert highest("sliding_boards", "hot") == 4
+    assert highest("day_boards", "day_hot") == 6
+    assert highest("influence_boards", "influence") == 1
+    assert highest("alerts", "hot") == 3
+
+
 def test_the_backfill_command_rebuilds_a_range_of_batches(spark, data, tmp_path):
     archive = data / "sf0.001"
     flags = "--first 2024-03-10T02:00 --last 2024-03-10T21:01"

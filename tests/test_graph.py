@@ -13,6 +13,7 @@ from roompulse.graph.embeddings import room_vectors
 from roompulse.graph.pagerank import converged_pagerank, pagerank
 from roompulse.graph.similarity import similar_rooms
 from roompulse.graph.suggestions import suggest_friends
+from roompulse.scratch import LoopState
 from tests.brute_force import PlainGraph, roc_area
 from tests.builders import frame, graph
 from tests.compare import assert_same_rows
@@ -56,6 +57,21 @@ def test_pagerank_counts_parallel_edges_and_loops(mixed):
     assert_same_rows(pagerank(mixed, 5, 0.2), list(PLAIN.pagerank(5, 0.2).items()))
 
 
+def test_pagerank_survives_the_loss_of_every_cached_block(spark, monkeypatch):
+    context, save, lost = spark.sparkContext._jsc, LoopState.save, []
+
+    def lose_blocks_then_save(loop, rows, **figures):
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+        return save(loop, rows, **figures)
+
+    monkeypatch.setattr(LoopState, "save", lose_blocks_then_save)
+    ranks = pagerank(graph(spark, EDGES, ISOLATED), 6, 0.2)
+    assert lost
+    assert_same_rows(ranks, list(PLAIN.pagerank(6, 0.2).items()))
+
+
 @pytest.mark.parametrize("arguments", [(0, 0.1), (3, -0.1), (3, 1.5)])
 def test_pagerank_rejects_senseless_arguments(spark, arguments):
     with pytest.raises(ValueError):

@@ -57,6 +57,21 @@ def test_medians_are_exact_for_odd_and_even_counts(rows):
     assert_same_rows(found, spread.groupBy("key").agg(F.count("*"), F.median("value")))
 
 
+def test_tied_rows_share_a_percent_rank(rows):
+    values = [row.value for row in rows.collect()]
+    wanted = [(i, sum(other < value for other in values) / 600) for i, value in enumerate(values)]
+    found = ordering.percent_ranks(rows, below=F.col("value"))
+    assert_same_rows(found.select("id", "below"), wanted)
+
+
+def test_only_heavy_groups_take_the_costly_route(rows):
+    def marked(route):
+        return lambda groups: groups.withColumn("route", F.lit(route))
+
+    routed = skew.by_group_size(rows, "key", marked("small"), marked("large"))
+    assert_same_rows(routed, rows.selectExpr("key", "id", "value", "IF(key = 0, 'large', 'small')"))
+
+
 def test_only_heavy_keys_are_split(rows):
     shards = skew.Salt.of(rows, "key").scatter(rows).groupBy("key", "salt").count().collect()
     assert len([shard for shard in shards if shard.key == 0]) == 8
