@@ -34,19 +34,30 @@ TOXIC_DICTIONARY_BYTES = 32 * 1024
 NOISE_FLOORS = (0, 1, 2, 3, 4)
 # No window counts for more bytes than this, so that one long match cannot decide a document.
 _WINDOW_CREDIT = 4
-# Evidence is measured as if every text were this many windows longer.
+# Savings are divided by a power of the text's length, counted as this many windows more.
 _PRIOR_WINDOWS = 16
-_LEAST_EVIDENCE = 0.1
+_LENGTH_POWER = 0.75
+_EVIDENCE_UNIT = 0.05
 
 _CONTEXT_BYTES = 8
 # Zstandard stores a short input raw unless it shrinks enough. With this tail it always does.
 _PADDING = bytes(24)
 _SEPARATOR = b"\x01"
-_PUNCTUATION_TO_SPACE = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+_IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+# Scripts without spaces have characters of three or four bytes. Each of those counts as a word.
+_STARTS_AFRESH = ~_IS_LETTER | (np.arange(256) >= 0xE0)
+_LETTER_CODES = (np.argsort(mix(np.arange(256))) * _IS_LETTER).astype(np.uint8)
 
 
 def _normalise(text: str) -> bytes:
-    return b" " + text.lower().encode().translate(_PUNCTUATION_TO_SPACE) + b" "
+    """The lower-cased text, with 0 between words and each letter added to those before it in its word.
+
+    Equal bytes then mean words that begin alike, so an insult does not match inside another word.
+    """
+    letters = np.frombuffer(f" {text.lower()} ".encode(), np.uint8)
+    codes = _LETTER_CODES[letters]
+    sums, starts = np.cumsum(codes, dtype=np.uint8), np.flatnonzero(_STARTS_AFRESH[letters])
+    return (sums - np.repeat((sums - codes)[starts], np.diff(starts, append=len(sums)))).tobytes()
 
 
 def _grams(text: bytes, length: int) -> np.ndarray:
@@ -67,7 +78,7 @@ def _context_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _typical_spans(toxic: bytes, ordinary: bytes, lift: float) -> list[bytes]:
-    """The stretches of toxic text that are significantly, and `lift` times, rarer elsewhere."""
+    """Each toxic word from where it becomes significantly, and `lift` times, rarer elsewhere."""
     if not toxic or not ordinary:
         return []
     grams, here = _context_counts(toxic)
@@ -81,8 +92,10 @@ def _typical_spans(toxic: bytes, ordinary: bytes, lift: float) -> list[bytes]:
     )
     significant = log_likelihood_ratio > np.log(len(grams))
     typical = grams[significant & (here * (1 - share) > lift * there * share)]
+    typical = typical[typical.view(np.uint8).reshape(-1, 8)[:, 1 - MIN_MATCH : -1].all(axis=1)]
     marks = np.isin(_grams(toxic, MIN_MATCH), typical).tobytes()
-    return [toxic[run.start() : run.end() + MIN_MATCH - 1] for run in re.finditer(b"\x01+", marks)]
+    runs = re.finditer(b"\x01+", marks)
+    return [toxic[run.start() : toxic.find(0, run.end() + MIN_MATCH - 2) + 1] for run in runs]
 
 
 def _train(samples: list[bytes], size: int) -> bytes:
@@ -117,8 +130,8 @@ class Dictionaries:
     def evidence(self, text: Column | str) -> Column:
         """For each of the `NOISE_FLOORS`, the logarithm of what the whole text saves above it.
 
-        Savings are divided by the root of the number of windows, the rate at which chance matches
-        add up, so a toxic passage stands out in a long text as well as in a short one.
+        Chance matches add up in a long text, so it must save more than a short one. It need not
+        save in proportion, or a toxic passage would drown in it.
         """
 
         def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -132,7 +145,8 @@ class Dictionaries:
                 windows = (text[start : start + WINDOW_BYTES] + _PADDING for start in starts)
                 saved = np.fromiter((len(plain(w)) - len(informed(w)) for w in windows), np.int16)
                 credit = np.clip(saved[saved > 0] - floors, 0, _WINDOW_CREDIT).sum(axis=1)
-                return np.log(credit / np.sqrt(len(saved) + _PRIOR_WINDOWS) + _LEAST_EVIDENCE)
+                unit = _EVIDENCE_UNIT * (len(saved) + _PRIOR_WINDOWS) ** _LENGTH_POWER
+                return np.log1p(credit / unit)
 
             for texts in batches:
                 weights = [weigh(_normalise(text.as_py() or "")) for text in texts]
@@ -200,7 +214,7 @@ def _calibrate(dictionaries: Dictionaries, labelled: DataFrame) -> ToxicityModel
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_passages: int = 3000, lift: float = 50.0
+    docs: DataFrame, labels: DataFrame, max_passages: int = 3000, lift: float = 20.0
 ) -> ToxicityModel:
     """Learn from the `text` of the documents that `labels.toxic` marks as 1 or 0.
 
