@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roompulse.functions.binding import let
 from roompulse.llm.arrays import mix
 from roompulse.llm.ranks import line_up
 from roompulse.llm.tables import distinct_rows, plan_table, row_hash, store, with_text
-from roompulse.llm.text import WORD, let, words
+from roompulse.llm.text import WORD, words
 from roompulse.session import shuffle_partitions
 
 # The plan has a row per source and shard. More sources than this are refused, never dropped.

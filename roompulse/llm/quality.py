@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roompulse.functions.binding import let
 from roompulse.llm.tables import store
-from roompulse.llm.text import WORD, let, or_empty, words
+from roompulse.llm.text import WORD, or_empty, words
 
 REPEAT_WINDOW = 8
 SYMBOL = r"[#*$%&|<>]"
