@@ -18,7 +18,7 @@ from roompulse.llm.packing import pack_best_fit, token_pieces
 from roompulse.llm.quality import judge_quality
 from roompulse.llm.sharding import assign_shards
 from roompulse.llm.text import or_empty
-from roompulse.llm.toxicity import fit_toxicity
+from roompulse.llm.toxicity import score_toxicity
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 40
@@ -135,10 +135,11 @@ def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, with a third of the labels held out."""
-    docs, held_out = corpus.documents(spark, folder), in_fold(1, 3)
-    model = fit_toxicity(docs.where(~held_out), corpus.labels(spark, folder).where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+    held_out = in_fold(1, 3).alias("held_out")
+    training = corpus.labels(spark, folder).where(~held_out)
+    scored, _ = score_toxicity(corpus.documents(spark, folder), training, columns=["doc_id"])
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.llm.arrays import mix
-from roompulse.llm.tables import store
+from roompulse.llm.sampling import bounded_sample
+from roompulse.llm.tables import column, store, unboxed
 
 WINDOW_BYTES = 48
 WINDOW_OVERLAP = 10
@@ -162,22 +163,25 @@ class ToxicityModel:
     slope: float
     intercept: float
 
+    def probability(self, evidence: Column) -> Column:
+        above_noise = evidence[NOISE_FLOORS.index(self.noise_floor)]
+        return 1 / (1 + F.exp(-(self.slope * above_noise + self.intercept)))
+
     def score(self, text: Column | str) -> Column:
-        """The probability that a text of any length is toxic. Null scores like an empty text."""
-        evidence = self.dictionaries.evidence(text)[NOISE_FLOORS.index(self.noise_floor)]
-        return 1 / (1 + F.exp(-(self.slope * evidence + self.intercept)))
+        """The probability that a text of any length is toxic."""
+        return self.probability(self.dictionaries.evidence(text))
 
 
 def _sample_texts(docs: DataFrame, verdicts: DataFrame, passages: int) -> tuple[bytes, bytes]:
     """Normalised ordinary and toxic text: `passages` passages of each at most, chosen by hash."""
     classes = [F.col("toxic") == toxic for toxic in (False, True)]
-    ordinary, toxic = (verdicts.where(c).orderBy(F.xxhash64("doc_id")).limit(passages) for c in classes)
+    ordinary, toxic = (bounded_sample(verdicts.where(c), passages) for c in classes)
     chosen = docs.where("text <> ''").join(F.broadcast(ordinary.union(toxic)), "doc_id")
     cut = f"""explode(transform(
         sequence(1, length(bytes), {PASSAGE_BYTES}), start -> substring(bytes, start, {PASSAGE_BYTES})
     )) AS passage"""
     pool = store(chosen.selectExpr("toxic", "binary(text) AS bytes").selectExpr("toxic", cut))
-    samples = [pool.rows.where(c).orderBy(F.xxhash64("passage")).take(passages) for c in classes]
+    samples = [bounded_sample(pool.rows.where(c), passages).collect() for c in classes]
     pool.free()
     return tuple(
         b"".join(_normalise(row.passage.decode(errors="ignore")) for row in rows) for rows in samples
@@ -202,7 +206,7 @@ def _fit_sigmoid(
 
 def _calibrate(dictionaries: Dictionaries, labelled: DataFrame) -> ToxicityModel:
     """Choose the noise floor and the sigmoid from a histogram of all labelled documents."""
-    evidence = F.posexplode_outer(dictionaries.evidence("text")).alias("floor", "evidence")
+    evidence = F.posexplode("evidence").alias("floor", "evidence")
     bins = labelled.select("toxic", evidence).groupBy("floor", F.round("evidence", 2), "toxic")
     histogram = np.array(sorted(bins.count().collect()), float).reshape(-1, 4)
     fits = []
@@ -213,26 +217,36 @@ def _calibrate(dictionaries: Dictionaries, labelled: DataFrame) -> ToxicityModel
     return ToxicityModel(dictionaries, *min(fits)[1:])
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_passages: int = 3000, lift: float = 20.0
-) -> ToxicityModel:
-    """Learn from the `text` of the documents that `labels.toxic` marks as 1 or 0.
+def score_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    columns: Sequence[str] | None = None,
+    max_passages: int = 3000,
+    lift: float = 20.0,
+) -> tuple[DataFrame, ToxicityModel]:
+    """Learn from the documents that `labels.toxic` marks as 1 or 0, and score every whole `text`.
+
+    Returns the rows with their `columns`, by default all, and a `score` that replaces any column of
+    that name; and the model, for further texts. Texts are compressed once and never shuffled.
 
     Each dictionary is trained on at most `max_passages` passages of `PASSAGE_BYTES`. Most of a
     toxic document is ordinary, so the toxic dictionary sees only the stretches that are `lift`
     times rarer in ordinary text. Calibration reads every labelled document whole.
 
-    Null ids and labels are ignored, as are all other columns. A document labelled both ways counts
-    as toxic, and a repeated one counts each time. Without examples of both kinds, every text scores
-    the smoothed share of toxic labels, which is 0.5 for empty tables.
+    Only the text enters a score, and a null one scores like an empty one. Null ids and labels teach
+    nothing. A document labelled both ways counts as toxic, and a repeated one counts each time.
+    Without examples of both kinds, every text scores the smoothed share of toxic labels, or 0.5. An
+    empty table gives an empty one.
     """
-    docs = docs.select("doc_id", "text")
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")).dropna()
-    verdicts = store(verdicts.join(docs, "doc_id", "left_semi")).rows
-    ordinary, toxic = _sample_texts(docs, verdicts, max_passages)
+    verdicts = store(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")).rows
+    ordinary, toxic = _sample_texts(docs.select("doc_id", "text"), verdicts, max_passages)
     windows = [ordinary[at : at + WINDOW_BYTES] for at in range(0, len(ordinary), WINDOW_BYTES)]
     dictionaries = Dictionaries(
         _train(windows, ORDINARY_DICTIONARY_BYTES),
         _train(_typical_spans(toxic, ordinary, lift), TOXIC_DICTIONARY_BYTES),
     )
-    return _calibrate(dictionaries, docs.join(verdicts, "doc_id"))
+    row = F.struct(*map(column, columns or docs.columns)).alias("row")
+    measured = store(docs.select(row, "doc_id", dictionaries.evidence("text").alias("evidence"))).rows
+    model = _calibrate(dictionaries, measured.join(verdicts, "doc_id"))
+    return unboxed(measured, score=model.probability(F.col("evidence"))), model

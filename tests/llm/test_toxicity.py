@@ -7,7 +7,7 @@ import pytest
 
 from roompulse.llm import queries
 from roompulse.llm.corpus import labels
-from roompulse.llm.toxicity import fit_toxicity
+from roompulse.llm.toxicity import score_toxicity
 from tests.brute_force import roc_area
 from tests.builders import frame
 from tests.llm.samples import LONG, ODD, documents, odd_documents, prose
@@ -22,6 +22,14 @@ def insulting(dice, length):
     return " ".join(f"{prose(dice, length // 4)} {dice.choice(INSULTS)}" for _ in range(4))
 
 
+def fit_toxicity(docs, marks):
+    """The model, which must agree with the scores that come with it."""
+    scored, model = score_toxicity(docs, marks)
+    rows = scored.select("score", model.score("text")).collect()
+    assert len(rows) == docs.count() and all(stored == fresh for stored, fresh in rows)
+    return model
+
+
 def scores(model, docs):
     return [row[0] for row in docs.select(model.score("text")).collect()]
 
