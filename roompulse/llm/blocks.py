@@ -41,6 +41,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "n_words": [len(words.codes)],
+                "n_entries": [len(hashes)],
                 "data": [pack(hashes.view(np.int64), words.codes, words.counts)],
                 "docs": pa.ListArray.from_arrays([0, len(docs)], docs),
             }
@@ -51,12 +52,13 @@ def word_blocks(docs: DataFrame) -> Stored:
     """Store the words of every `text`, with A-Z lower-cased, as `(block, data, docs)`.
 
     `data` packs the hashes of the block's distinct words, each word's place among them, and the
-    number of words per document. `docs` lists the other columns. The figure `words` is the total.
+    number of words per document. `docs` lists the other columns. The figures are the number of
+    `words`, and that of the `entries` in all blocks' vocabularies.
     """
     carried = ArrayType(docs.drop("text").schema.toNullable())
-    schema = StructType.fromDDL("n_words long, data binary").add("docs", carried)
+    schema = StructType.fromDDL("n_words long, n_entries long, data binary").add("docs", carried)
     blocks = docs.mapInArrow(_encode, schema).withColumn("block", F.monotonically_increasing_id())
-    return store(blocks, words="coalesce(sum(n_words), 0)")
+    return store(blocks, words="ifnull(sum(n_words), 0)", entries="ifnull(sum(n_entries), 0)")
 
 
 @dataclass(frozen=True)
@@ -67,11 +69,11 @@ class KeyRanges:
     bits: int
 
     @classmethod
-    def for_blocks(cls, blocks: Stored, bits: int = 63) -> KeyRanges:
-        """Enough ranges for one key per word."""
-        words = blocks.figures["words"]
-        parallel = min(shuffle_partitions(blocks.rows.sparkSession), 32 * words // KEYS_PER_RANGE)
-        return cls(max(parallel, words // KEYS_PER_RANGE) + 1, bits)
+    def for_blocks(cls, blocks: Stored, figure: str = "words", bits: int = 63) -> KeyRanges:
+        """Enough ranges for as many keys as the blocks' `figure` counts."""
+        keys = blocks.figures[figure]
+        parallel = min(shuffle_partitions(blocks.rows.sparkSession), 32 * keys // KEYS_PER_RANGE)
+        return cls(max(parallel, keys // KEYS_PER_RANGE) + 1, bits)
 
     def tallies(self, blocks: DataFrame, tally: Callable[[Arrays, pa.Array], Arrays]) -> DataFrame:
         """Cut `tally(data, docs)`, distinct sorted keys and then their amounts, into ranges."""
@@ -106,7 +108,7 @@ def reply_with_totals(
     """Sum the tallies per key and store `answer(keys, *totals)` for each block that sent a key.
 
     A last array is added to the answer: 1 for exactly one of the blocks that sent the key, its
-    *owner*. The first arrays are also summed over all distinct keys, as the figures `summed`.
+    *owner*. The first arrays are not sent, but summed over all distinct keys as the figures `summed`.
     """
 
     def reply(parts: pa.Table) -> pa.Table:
@@ -128,7 +130,7 @@ def reply_with_totals(
         for start, end in zip(bounds, bounds[1:]):
             values = [array[index[start:end]] for array in answers]
             owned = owner[index[start:end]] == np.arange(start, end)
-            packed.append(pack(*values, owned))
+            packed.append(pack(*values[len(summed) :], owned))
             sums.append([int(array[owned].sum()) for array in values[: len(summed)]])
         replies = parts.select(["block", "key_range"]).append_column("data", pa.array(packed))
         replies = replies.append_column("sums", pa.array(sums, pa.list_(pa.int64())))

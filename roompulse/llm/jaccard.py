@@ -134,7 +134,7 @@ def _index(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     blocks = word_blocks(docs.select(*ids, "text"))
     # Counts only order the shingles, so shortened hashes may merge a few of them.
     bits = blocks.figures["words"].bit_length() + 5
-    ranges, settings = KeyRanges.for_blocks(blocks, bits), {"width": width, "shift": 63 - bits}
+    ranges, settings = KeyRanges.for_blocks(blocks, bits=bits), {"width": width, "shift": 63 - bits}
     levels = reply_with_totals(ranges.tallies(blocks.rows, partial(_tally, **settings)), _levels)
     schema = """doc_id long, row_hash long, id long, size long,
         signatures array<struct<bucket: long, room: long>>, shingles binary"""

@@ -95,12 +95,9 @@ class Prior:
 class _WordTotals(NamedTuple):
     """Corpus-wide figures of a block's words under one seating."""
 
-    occurrences: np.ndarray  # also the customers of the word's own restaurant
-    known: np.ndarray
     root_customers: np.ndarray
     root_tables: np.ndarray
     own_tables: np.ndarray
-    owned: np.ndarray
 
 
 class _Seating(NamedTuple):
@@ -204,13 +201,16 @@ class Sampler:
             others = np.full(len(keys), root["tables"] - 1)
             uniform = np.full(len(keys), 1 / (root["vocabulary"] + 1))
             tables = self.root.draw_tables(customers, others, uniform, mix(self.seed, sweep, keys))
-        return occurrences, occurrences > 0, customers, tables, own_tables
+        # Occurrences are the same in every sweep, and only scoring needs them.
+        last = [occurrences] if sweep == self.burn_in + self.samples else []
+        figures = occurrences, occurrences > 0, customers, tables
+        return *figures, *_WordTotals(customers, tables, own_tables), *last
 
     def seat_contexts(
         self, sweep: int, root: dict[str, int], data: Arrays, docs: pa.Array, answer: Arrays
     ) -> dict:
         """Redraw the tables of the dishes that one block owns."""
-        seating, words = _Seating(*data), _WordTotals(*answer)
+        seating, words = _Seating(*data), _WordTotals(*answer[:3])
         tables = self.context.draw_tables(
             seating.customers,
             words.own_tables[seating.context] - seating.tables,
@@ -227,32 +227,35 @@ class Sampler:
         tables = np.where(customers > 1, sampled_tables / self.samples, customers)
         mass = customers - discount * tables
         for root, answer in zip(roots, answers):
-            totals = _WordTotals(*answer)
+            totals = _WordTotals(*answer[:3])
             new_table = (strength + discount * totals.own_tables) / self.samples
             mass += new_table[bigrams.context] * self._root_probability(totals, root)[bigrams.dish]
-        probability = mass / (strength + totals.occurrences[bigrams.context])
-        add_one = (totals.occurrences + 1) / (root["tokens"] + root["vocabulary"] + 1)
+        # Each occurrence of a word is followed by one customer of that word's restaurant.
+        occurrences = answers[-1][3]
+        probability = mass / (strength + occurrences[bigrams.context])
+        add_one = (occurrences + 1) / (root["tokens"] + root["vocabulary"] + 1)
 
         starts = np.cumsum(bigrams.lengths) - bigrams.lengths
         return {
             "doc_id": docs.field("doc_id"),
             "held_out": docs.field("held_out"),
             "n_tokens": bigrams.lengths,
-            "n_known": np.add.reduceat(totals.known[bigrams.tokens], starts),
+            "n_known": np.add.reduceat(np.minimum(occurrences, 1)[bigrams.tokens], starts),
             "train_tokens": np.full(len(docs), root["tokens"]),
             "base_score": np.add.reduceat(np.log10(add_one)[bigrams.tokens], starts),
             "score": np.add.reduceat(np.log10(probability)[bigrams.pair], starts),
         }
 
 
-def _run_chain(blocks: DataFrame, ranges: KeyRanges, sampler: Sampler) -> tuple[Stored, list[Stored]]:
-    """The last seating, and the word totals of every sweep after the burn-in."""
-    pairs = reply_with_totals(ranges.tallies(blocks, _tally_pairs), _totals)
-    seating = store(with_replies(blocks, [pairs], _first_seating, _SEATING_SCHEMA))
+def _run_chain(blocks: Stored, sampler: Sampler) -> tuple[Stored, list[Stored]]:
+    """Tallies of the sampled tables per pair, and the word totals of every sweep after the burn-in."""
+    pair_ranges, word_ranges = KeyRanges.for_blocks(blocks), KeyRanges.for_blocks(blocks, "entries")
+    pairs = reply_with_totals(pair_ranges.tallies(blocks.rows, _tally_pairs), _totals)
+    seating = store(with_replies(blocks.rows, [pairs], _first_seating, _SEATING_SCHEMA))
     pairs.free()
 
     def seat_root(sweep: int, root: dict[str, int] | None) -> Stored:
-        tallies = ranges.tallies(seating.rows, _tally_words)
+        tallies = word_ranges.tallies(seating.rows, _tally_words)
         return reply_with_totals(tallies, partial(sampler.seat_root, sweep, root), _ROOT_FIGURES)
 
     totals = [seat_root(0, None)]
@@ -264,7 +267,10 @@ def _run_chain(blocks: DataFrame, ranges: KeyRanges, sampler: Sampler) -> tuple[
         if sweep <= sampler.burn_in + 1:
             totals.pop().free()
         totals.append(seat_root(sweep, root))
-    return seating, totals
+    unanswered = seating.rows.withColumn("block", F.lit(NO_BLOCK))
+    sampled = store(pair_ranges.tallies(unanswered, _tally_sampled_tables))
+    seating.free()
+    return sampled, totals
 
 
 def score_texts(docs: DataFrame, held_out: Column, sampler: Sampler = Sampler()) -> DataFrame:
@@ -282,12 +288,10 @@ def score_texts(docs: DataFrame, held_out: Column, sampler: Sampler = Sampler())
         raise ValueError("at least one sweep must be sampled")
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     blocks = word_blocks(docs.select(F.col("doc_id").cast("long"), flag, "text"))
-    ranges = KeyRanges.for_blocks(blocks)
-    seating, totals = _run_chain(blocks.rows, ranges, sampler)
-
-    sampled = ranges.tallies(seating.rows.withColumn("block", F.lit(NO_BLOCK)), _tally_sampled_tables)
-    pairs = reply_with_totals(ranges.tallies(blocks.rows, _tally_pairs).union(sampled), _totals)
-    seating.free()
+    sampled, totals = _run_chain(blocks, sampler)
+    tallies = KeyRanges.for_blocks(blocks).tallies(blocks.rows, _tally_pairs)
+    pairs = reply_with_totals(tallies.union(sampled.rows), _totals)
+    sampled.free()
     schema = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
         base_score double, score double"""
     score = partial(sampler.score, [sample.figures for sample in totals])
