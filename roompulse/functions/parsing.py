@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ENVELOPE = "line_values array<struct<cate: string, name: string, hot: string>>, line_error string"
-_END_MARK = "__end_of_line"
+from roompulse.functions.binding import let
+
+_FIELDS = "struct<cate: string, name: string, hot: string>"
+_ENVELOPE = f"line_values array<{_FIELDS}>, line_error string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -14,7 +16,12 @@ _STRICT_JSON = {
 }
 
 _INTEGER = r"^[+-]?\d+\z"
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
+# Sign, whole part, fraction and exponent.
+_DECIMAL = r"^([+-]?)(?=\.?\d)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
+# In valid JSON, everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# How the parser's text for a value starts if a number in it may be spelled differently.
+_RESPELLED = r'^(?:["\[{]|-?\d+\.|0\z|-?Infinity)'
 
 
 def is_blank(line: str) -> Column:
@@ -22,36 +29,69 @@ def is_blank(line: str) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
+def _mark(line: str) -> Column:
+    """A text that the line cannot contain, short of quoting its own hash."""
+    return F.hex(F.xxhash64(line))
+
+
+def _as_written(line: str, field: str) -> Column:
+    """A field of a valid line, with numbers in their own spelling.
+
+    The parser passes fractions through a double. So the few lines concerned are read again with
+    every number turned into a marked string, and the marks are then taken out.
+    """
+    opens, closes = (F.concat(F.lit(side), _mark(line), F.lit(side)) for side in "<>")
+    quoted = F.concat(F.lit('$1"'), opens, F.lit("$2"), closes, F.lit('"'))
+    text = F.from_json(F.regexp_replace(line, F.lit(_NEXT_NUMBER), quoted), _FIELDS)[field]
+    for marker in (F.concat(F.lit('"'), opens), F.concat(closes, F.lit('"')), opens, closes):
+        text = F.replace(text, marker)
+    return text
+
+
+def _whole_part(number: Column) -> Column:
+    """A decimal number cut toward zero, or null. It is cut as text, so nothing is rounded."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _DECIMAL, i) for i in range(1, 5))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    # Twenty zeros more than the number has digits are already too many for a bigint.
+    places = F.greatest(F.least(point, F.length(number) + 20), F.lit(0)).cast("int")
+    digits = F.rpad(F.concat(whole, fraction), places, "0")
+    return F.when(number.rlike(_DECIMAL), F.concat(sign, F.lit("0"), digits).try_cast("bigint"))
+
+
 def _heat(text: Column, line: str) -> Column:
     """The `text` of the line's `hot` as a bigint: commas dropped, fraction cut, else null."""
-    digits = F.replace(text, F.lit(","))
-    # The text of a JSON fraction has passed through a double. Those few lines are read again as
-    # a variant, which keeps every digit.
-    exact = F.from_json(line, "hot variant")["hot"].try_cast("string")
-    whole = F.regexp_replace(exact, r",|(?<=\d)\.[\d,]*\z", "").try_cast("decimal(38,18)")
+    digits, exact = (F.replace(value, F.lit(",")) for value in (text, _as_written(line, "hot")))
     integer = F.when(digits.rlike(_INTEGER), digits.try_cast("bigint"))
-    return integer.when(digits.rlike(_DECIMAL), whole.try_cast("bigint"))
+    return integer.when(digits.rlike(_DECIMAL), let(exact, _whole_part))
 
 
 def line_fields(line: str) -> Column:
     """Four columns from `line`: whether it `is_object`, and its top-level `cate`, `name`, `hot`.
 
-    `from_json` ignores whatever follows the first value, so the line is parsed as the first item
-    of an array whose second is an end mark. Anything but one complete value breaks the array or
-    displaces the mark. A `cate` or `name` that is not a string becomes its JSON text.
+    `from_json` ignores whatever follows the first value, so the line is parsed as the middle item
+    of an array, between two marks. Anything but one complete value breaks the array or displaces a
+    mark. A `cate` or `name` that is not a string becomes its JSON text.
 
     The result is a generator of one row. Filters on a plain column would each parse the line again.
     """
+    mark = _mark(line)
 
     def unpack(envelope: Column) -> Column:
-        fields, mark = (F.get(envelope["line_values"], index) for index in (0, 1))
-        is_complete = envelope["line_error"].isNull() & mark["name"].eqNullSafe(_END_MARK)
+        items = envelope["line_values"]
+        first, fields, last = (F.get(items, index) for index in range(3))
+        is_marked = (F.size(items) == 3) & (first["name"] == mark) & (last["name"] == first["name"])
+        is_object = envelope["line_error"].isNull() & is_marked & fields.isNotNull()
+        cate, name = (
+            F.when(fields[key].rlike(_RESPELLED), _as_written(line, key)).otherwise(fields[key])
+            for key in ("cate", "name")
+        )
         return F.struct(
-            (is_complete & fields.isNotNull()).alias("is_object"),
-            fields["cate"].alias("cate"),
-            fields["name"].alias("name"),
+            is_object.eqNullSafe(True).alias("is_object"),
+            cate.alias("cate"),
+            name.alias("name"),
             _heat(fields["hot"], line).alias("hot"),
         )
 
-    text = F.concat(F.lit('{"line_values":['), F.col(line), F.lit(f',{{"name":"{_END_MARK}"}}]}}'))
+    pieces = '{"line_values":[{"name":"', mark, '"},', F.col(line), ',{"name":"', mark, '"}]}'
+    text = F.concat(*map(F.lit, pieces))
     return F.inline(F.transform(F.array(F.from_json(text, _ENVELOPE, _STRICT_JSON)), unpack))

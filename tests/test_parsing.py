@@ -25,6 +25,11 @@ HEATS = {
     "9223372036854775807.9": 2**63 - 1,
     "-9223372036854775808": -(2**63),
     '"0.9999999999999999999999"': 0,
+    '".9999999999999999999"': 0,
+    "9.9999999999999999999999e-1": 0,
+    "9.223372036854775807e18": 2**63 - 1,
+    "1e-99999999999": 0,
+    '"1,234.5"': 1234,
     "9223372036854775808": None,
     "1e400": None,
     '""': None,
@@ -44,6 +49,9 @@ LINES = {
     '{"hot":1,"name":"\\u718a ","cate":7}': ("valid", "7", "熊 ", 1),
     ' {"cate":"","hot":1} ': ("valid", "", None, 1),
     '{"cate":true,"name":[1, 2],"hot":1}': ("valid", "true", "[1,2]", 1),
+    '{"cate":12345678.5,"name":1.50,"hot":1}': ("valid", "12345678.5", "1.50", 1),
+    '{"x":"\\"7","cate":-0,"name":1e400,"hot":1}': ("valid", "-0", "1e400", 1),
+    '{"cate":{"k":[1.50,"2.0"]},"name":"1.50","hot":1}': ("valid", '{"k":[1.50,"2.0"]}', "1.50", 1),
     '{"cate":"a","hot":1,"badge":{"name":"b","hot":9}}': ("valid", "a", None, 1),
     '{"cate":"a","badge":{"hot":9}}': ("bad_hot", None, None, None),
     '{"cate":null,"hot":"x"}': ("no_cate", None, None, None),
@@ -66,6 +74,9 @@ MALFORMED = [
     f"{GOOD},",
     f"{GOOD}]}}",
     f'{GOOD}],"more":[{GOOD}',
+    f'{GOOD}],"line_values":[{GOOD}',
+    GOOD + ',{"name":"__end_of_line"}',
+    GOOD + ',{"name":"__end_of_line"}]} junk',
     "{'cate':'a','hot':1}",
     '{"cate":"a","hot":NaN}',
     '{"cate":"a","hot":01}',
@@ -104,6 +115,11 @@ def test_anything_but_one_complete_object_is_malformed(verdicts, line):
     assert verdicts[line] == ("malformed", None, None, None)
 
 
+def test_a_number_keeps_its_spelling_in_a_very_long_line(spark):
+    line = json.dumps({"title": '\\"1' * 50_000, "list": ["x"] * 50_000})[:-1] + ',"cate":1.0,"hot":2.5}'
+    assert classify(spark, [line]) == {line: ("valid", "1.0", None, 2)}
+
+
 def plain_status(line: str) -> str:
     if not line.strip(" \t"):
         return "blank"
