@@ -24,7 +24,7 @@ def _supporters(adjacency: Adjacency, bounds: DataFrame) -> DataFrame:
 
     Bounds are counted before the window, so even a star room has only a row per distinct value.
     """
-    heard = adjacency.send(bounds).where("src <> id").groupBy("id", "bound").count()
+    heard = adjacency.send(bounds).groupBy("id", "bound").count()
     downwards = Window.partitionBy("id").orderBy(F.desc("bound"))
     return heard.select(
         "id",
@@ -58,9 +58,9 @@ def _candidates(adjacency: Adjacency, degrees: DataFrame) -> DataFrame:
 
 def _peel(adjacency: Adjacency, candidates: DataFrame) -> DataFrame:
     """One step: candidates short of support leave, and withdraw theirs from their neighbours."""
-    # A candidate that stays keeps its row by way of its self-loop. Only those that leave send.
-    moves = adjacency.send(candidates).where("(src = id) = (support >= k)")
-    remaining = moves.groupBy("id", "k").agg(F.expr("sum(IF(src = id, support, -1)) AS support"))
+    withdrawn = adjacency.send(candidates.where("support < k")).selectExpr("id", "k", "-1L")
+    changes = candidates.where("support >= k").union(withdrawn)
+    remaining = changes.groupBy("id", "k").agg(F.sum("support").alias("support"))
     return remaining.where("support >= 0")
 
 
@@ -72,7 +72,7 @@ def core_numbers(graph: Graph) -> DataFrame:
     pairs = materialize(graph.pairs())
     degrees = neighbour_counts(graph, pairs)
     members = [degrees.selectExpr("id", "least(neighbours, 1) AS k")]
-    with Adjacency(both_ways(pairs).union(degrees.select("id", "id"))) as adjacency:
+    with Adjacency(both_ways(pairs)) as adjacency:
         candidates, loop = _candidates(adjacency, degrees), LoopState()
         while True:
             # A graph has at most sqrt(2 * pairs) values of k.

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from roompulse.functions.ids import set_fingerprint
 from roompulse.operators.ordering import running_totals
-from roompulse.operators.skew import by_group_size, grid_join, lookup_join, with_group_summary
+from roompulse.operators.skew import (
+    Salt,
+    by_group_size,
+    grid_join,
+    lookup_join,
+    shard_rows,
+    with_group_summary,
+)
 from roompulse.scratch import materialize
 
 
@@ -41,6 +48,27 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     return placed.selectExpr("set_id", "size", "member", "members_upto AS remaining")
 
 
+def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the number of `shared` members to the `candidates`, by intersecting arrays.
+
+    A set too large for one array is cut by hash into a power of two of parts, so each part of the
+    more finely cut set lies within one part of the other.
+    """
+
+    def parts(size: str) -> str:
+        return f"shiftleft(1L, int(ceil(log2(ceil({size} / {shard_rows(members.sparkSession)})))))"
+
+    part = F.expr(f"pmod(xxhash64(member), {parts('size')}) AS part")
+    arrays = materialize(members.groupBy("set_id", part).agg(F.collect_list("member").alias("own")))
+    cells = candidates.selectExpr("*", f"explode(sequence(0, {parts('size_b')} - 1)) AS part_b")
+    joined = cells = cells.withColumn("part_a", F.expr(f"part_b % {parts('size_a')}"))
+    for side in "ab":
+        named = arrays.toDF(side, f"part_{side}", f"members_{side}")
+        joined = Salt.of(cells, side).join(joined, named, also_on=[f"part_{side}"])
+    shared = F.sum(F.size(F.array_intersect("members_a", "members_b")))
+    return joined.groupBy(candidates.columns).agg(shared.alias("shared"))
+
+
 def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs `(a, b, shared, jaccard)` of different sets that reach `threshold`."""
     p, q = threshold.as_integer_ratio()
@@ -63,11 +91,8 @@ def _similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         .select("a", "b", "size_a", "size_b")
         .distinct()
     )
-    probes = grid_join(candidates, members.selectExpr("set_id AS a", "member"), "a")
     return (
-        probes.join(members.selectExpr("set_id AS b", "member"), ["b", "member"])
-        .groupBy(candidates.columns)
-        .agg(F.count("*").alias("shared"))
+        _overlaps(candidates, members)
         .where(suffices("shared"))
         .selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
     )

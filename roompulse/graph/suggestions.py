@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roompulse.functions.ids import set_fingerprint
 from roompulse.graph.build import Graph
 from roompulse.operators.ordering import range_slices, running_totals, top_k
 from roompulse.operators.skew import Salt, grid_join, lookup_join, shard_rows
-from roompulse.scratch import materialize
-
-# Sets of hubs are bit masks in a bigint. Paths through any further hub are simply all followed.
-MAX_HUBS = 63
+from roompulse.scratch import materialize, measure
 
 
 def two_hop_paths(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -22,52 +20,45 @@ def two_hop_paths(first: DataFrame, second: DataFrame) -> DataFrame:
     return paths.where("src <> dst")
 
 
-def _find_hubs(arcs: DataFrame, k: int) -> list[int]:
+def _find_hubs(arcs: DataFrame, k: int) -> DataFrame:
     """Rooms that many list and that list many, so that a great many paths run through them."""
     sides = arcs.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (id, ins, outs)")
     through = sides.groupBy("id").agg(
         F.sum("outs").alias("outs"), F.expr("double(sum(ins)) * sum(outs) AS paths")
     )
     heavy = through.where(f"outs > {k} AND paths > {shard_rows(arcs.sparkSession)}")
-    return [row.id for row in heavy.orderBy(F.desc("paths"), "id").limit(MAX_HUBS).collect()]
-
+    return heavy.selectExpr("id AS hub")
 
-def _hub_masks(arcs: DataFrame, hubs: list[int], owner: str, hub: str, name: str) -> DataFrame:
-    """Per `owner` end of `arcs`, the set of hubs at the other end."""
-    index = F.array_position(F.lit(hubs).cast("array<bigint>"), F.col(hub)).cast("int") - 1
-    touching = arcs.where(F.col(hub).isin(hubs)).withColumn("index", index)
-    return materialize(touching.groupBy(owner).agg(F.expr(f"bit_or(shiftleft(1L, index)) {name}")))
 
+def _hub_sets(links: DataFrame, owner: str, name: str) -> DataFrame:
+    """Per `owner` of `links` to a `hub`: its hubs under `name`, and their fingerprint `circle`."""
+    hubs = F.sort_array(F.collect_list("hub")).alias(name)
+    return materialize(links.groupBy(owner).agg(hubs, set_fingerprint("hub").alias("circle")))
 
-def _hubs_in(mask: str) -> str:
-    return f"explode(filter(sequence(0, {MAX_HUBS - 1}), i -> getbit({mask}, i) = 1)) AS hub"
 
-
-def _rank_through_hubs(circles: DataFrame, listed: DataFrame) -> DataFrame:
-    """For each set of hubs that some room `follows`, the `needed` best rooms that they list."""
-    reachable = grid_join(
-        circles.selectExpr("*", _hubs_in("follows")),
-        listed.selectExpr("dst", _hubs_in("listed_by")),
-        "hub",
-    )
-    scored = materialize(reachable.groupBy("follows", "needed", "dst").count())
-    sliced = range_slices(scored, ["follows", F.desc("count"), "dst"]).withColumn("rooms", F.lit(1))
-    placed = running_totals(sliced, ["follows"], ["slice_pos"], "rooms")
-    return placed.where("rooms_upto <= needed").selectExpr("follows", "rooms_upto AS place", "dst")
+def _rank_through_hubs(circles: DataFrame, from_hubs: DataFrame) -> DataFrame:
+    """For each `circle` of hubs that some room follows, the `needed` best rooms that they list."""
+    followed = circles.select("circle", "needed", F.explode("follows").alias("hub"))
+    reachable = grid_join(followed, from_hubs, "hub")
+    scored = materialize(reachable.groupBy("circle", "needed", "dst").count())
+    sliced = range_slices(scored, ["circle", F.desc("count"), "dst"]).withColumn("rooms", F.lit(1))
+    placed = running_totals(sliced, ["circle"], ["slice_pos"], "rooms")
+    return placed.where("rooms_upto <= needed").selectExpr("circle", "rooms_upto AS place", "dst")
 
 
-def _best_through_hubs(arcs: DataFrame, follows: DataFrame, listed: DataFrame, k: int) -> DataFrame:
+def _best_through_hubs(arcs: DataFrame, follows: DataFrame, from_hubs: DataFrame, k: int) -> DataFrame:
     """Per room, enough of its best candidates through hubs alone to fill `k` places.
 
     Rooms that follow the same hubs share one ranking. A room takes `k` of it, plus one for itself
     and each of its friends, since those may be among them and cannot be suggested.
     """
     friends = follows.join(arcs.groupBy("src").count(), "src")
-    needs = materialize(friends.selectExpr("src", "follows", f"count + {k + 1} AS needed"))
-    ranking = _rank_through_hubs(needs.groupBy("follows").agg(F.expr("max(needed) needed")), listed)
+    needs = materialize(friends.withColumn("needed", F.col("count") + k + 1))
+    circles = needs.groupBy("circle", "follows").agg(F.max("needed").alias("needed"))
+    ranking = _rank_through_hubs(circles, from_hubs)
 
     # Places are matched in blocks of doubling size, so a room meets less than twice what it takes.
-    block = F.concat_ws("/", "follows", "digits").alias("block")
+    block = F.concat_ws("/", "circle", "digits").alias("block")
     wanted = needs.withColumn("digits", F.expr("explode(sequence(1, length(bin(needed))))"))
     offered = materialize(ranking).withColumn("digits", F.expr("length(bin(place))"))
     met = grid_join(
@@ -78,28 +69,29 @@ def _best_through_hubs(arcs: DataFrame, follows: DataFrame, listed: DataFrame, k
 
 def _count_paths(arcs: DataFrame, k: int) -> DataFrame:
     """Exact `(src, dst, paths)` for a set of pairs that includes each room's `k` best."""
-    hubs = _find_hubs(arcs, k)
-    total = F.sum("paths").alias("paths")
-    ordinary = two_hop_paths(arcs.where(~F.col("dst").isin(hubs)), arcs)
-    paths = ordinary.selectExpr("src", "dst", "1 AS paths")
-    if not hubs:
-        return paths.groupBy("src", "dst").agg(total)
-
-    follows = _hub_masks(arcs, hubs, "src", "dst", "follows")
-    listed = _hub_masks(arcs, hubs, "dst", "src", "listed_by")
-    shortlist = _best_through_hubs(arcs, follows, listed, k).withColumn("paths", F.lit(0))
-    pairs = materialize(paths.union(shortlist).where("src <> dst").groupBy("src", "dst").agg(total))
-    masked = Salt.of(pairs, "dst").join(lookup_join(pairs, follows, "src", "left"), listed, "left")
-    return masked.selectExpr(
-        "src", "dst", "paths + coalesce(bit_count(follows & listed_by), 0) AS paths"
-    )
+    hubs, found = measure(_find_hubs(arcs, k), hubs="count(*)")
+    if not found["hubs"]:
+        return two_hop_paths(arcs, arcs).groupBy("src", "dst").agg(F.count("*").alias("paths"))
+
+    marked = materialize(lookup_join(arcs, hubs.selectExpr("hub AS dst", "hub"), "dst", "left"))
+    from_hubs = materialize(lookup_join(arcs.toDF("hub", "dst"), hubs, "hub"))
+    follows = _hub_sets(marked.where("hub IS NOT NULL"), "src", "follows")
+    listed = _hub_sets(from_hubs, "dst", "listed_by").drop("circle")
+
+    ordinary = two_hop_paths(marked.where("hub IS NULL").select("src", "dst"), arcs)
+    shortlist = _best_through_hubs(arcs, follows, from_hubs, k).withColumn("paths", F.lit(0))
+    both = shortlist.where("src <> dst").union(ordinary.selectExpr("src", "dst", "1"))
+    pairs = materialize(both.groupBy("src", "dst").agg(F.sum("paths").alias("paths")))
+    described = Salt.of(pairs, "dst").join(lookup_join(pairs, follows, "src", "left"), listed, "left")
+    through_hubs = "coalesce(array_size(array_intersect(follows, listed_by)), 0)"
+    return described.selectExpr("src", "dst", f"paths + {through_hubs} AS paths")
 
 
 def suggest_friends(graph: Graph, k: int = 10) -> DataFrame:
     """Per room, the `k` rooms that most of its friends list and that it does not list itself.
 
     A hub with a million followers and a long list would yield their product in paths. Those are
-    counted from bit masks and never listed; the result is the same as if they had been.
+    counted from sets of hubs and never listed; the result is the same as if they had been.
     """
     arcs = materialize(graph.arcs())
     candidates = _count_paths(arcs, k).join(arcs, ["src", "dst"], "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.graph.adjacency import Adjacency
@@ -16,22 +16,27 @@ from roompulse.scratch import materialize
 
 SPREADING_STEPS = 3
 
-# Beliefs are whole parts of this, so their sums, and any ties, are the same in every run.
+# Beliefs are whole parts of this, so their sums, and any ties, are the same in every run. They are
+# rounded up, so that even the faintest is passed on.
 _CERTAIN = 1_000_000
 
-# A room passes on only what it believes to at least this degree. The rest is noise.
-_CONVINCED = _CERTAIN // 20
-
 
 def _spread(voters: Adjacency, seeds: DataFrame) -> DataFrame:
-    """Each room's `belief` in each category after the seeds' categories have spread."""
-    share = F.col("votes") / F.sum("votes").over(Window.partitionBy("id"))
-    own = seeds.withColumn("belief", F.lit(_CERTAIN // 2).cast("bigint"))
-    beliefs = own
+    """Each room's `belief` in each category after the seeds' categories have spread.
+
+    A room sends all its beliefs along an edge as one vector, with an entry per category at most.
+    """
+    own = seeds.selectExpr("id", f"array(struct(cate, {_CERTAIN // 2}L AS belief)) AS beliefs")
+    shares = f"transform(tally, t -> struct(t.cate, ceil(t.votes / total * {_CERTAIN}) AS belief))"
+    vectors = own
     for _ in range(SPREADING_STEPS):
-        heard = voters.send(beliefs.where(F.col("belief") >= _CONVINCED))
+        heard = voters.send(vectors).selectExpr("id", "weight", "inline(beliefs)")
         votes = heard.groupBy("id", "cate").agg(F.expr("sum(belief * weight) AS votes"))
-        beliefs = votes.select("id", "cate", F.floor(share * _CERTAIN).alias("belief")).union(own)
+        tallies = votes.groupBy("id").agg(
+            F.collect_list(F.struct("cate", "votes")).alias("tally"), F.sum("votes").alias("total")
+        )
+        vectors = own.union(tallies.selectExpr("id", shares))
+    beliefs = vectors.selectExpr("id", "inline(beliefs)")
     return beliefs.groupBy("id", "cate").agg(F.sum("belief").alias("belief"))
 
 

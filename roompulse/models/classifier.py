@@ -23,10 +23,10 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
     """Fit the boolean `outcome` on the SQL expressions `features`.
 
     Returns the model as a column expression, so scoring needs neither a UDF nor a shuffle.
-    Features count to one decimal: equal examples then merge into weighted ones, and the optimizer
-    passes over far fewer rows. Without both outcomes the model is the smoothed base rate.
+    All examples count; equal ones merge into a weighted one. Without both outcomes the model is the
+    smoothed base rate.
     """
-    values = [F.expr(f"rint(double({feature}) * 10) / 10") for feature in features]
+    values = [F.expr(feature).cast("double") for feature in features]
     merged, seen = measure(
         examples.groupBy(F.array(*values).alias("values"), outcome).count(),
         all="coalesce(sum(count), 0)",

@@ -9,7 +9,8 @@ from roompulse.models.classifier import fit_probability
 from roompulse.operators.room_timelines import sightings
 from roompulse.scratch import materialize, measure
 
-TRAINING_DAYS = 3
+# Four weeks of labels weigh all weekdays alike.
+TRAINING_DAYS = 28
 
 FEATURES = (
     "days_live / days_known",
@@ -21,9 +22,9 @@ FEATURES = (
 )
 
 
-def _eves(room_days: DataFrame) -> DataFrame:
+def _eves(room_days: DataFrame, training_days: int) -> DataFrame:
     """What was known about each room on the eve of the date `target` days before the last one."""
-    targets = F.explode(F.sequence(F.lit(0), F.least("age", F.lit(TRAINING_DAYS))))
+    targets = F.explode(F.sequence(F.lit(0), F.least("age", F.lit(training_days))))
     before = "FILTER (WHERE age > target)"
     return (
         room_days.withColumn("target", targets)
@@ -40,11 +41,12 @@ def _eves(room_days: DataFrame) -> DataFrame:
     )
 
 
-def predict_returns(history: DataFrame) -> DataFrame:
+def predict_returns(history: DataFrame, training_days: int = TRAINING_DAYS) -> DataFrame:
     """`(rid, days_live, returned, probability)` for the last date, judged from earlier ones.
 
-    The model learns from the `TRAINING_DAYS` dates before the last, each with the features of
-    its own eve. `returned` is what really happened and is never trained on.
+    The model takes its labels from the `training_days` dates before the last, each with features
+    from the whole history up to its own eve. That bounds the examples per room, and the work grows
+    with it. `returned` is what really happened and is never trained on.
     """
     room_days, span = measure(
         sightings(history)
@@ -56,7 +58,7 @@ def predict_returns(history: DataFrame) -> DataFrame:
         last="string(max(live_date))",
     )
     age = F.datediff(F.lit(span["last"]).cast("date"), "live_date")
-    eves = materialize(_eves(room_days.withColumn("age", age)))
+    eves = materialize(_eves(room_days.withColumn("age", age), training_days))
     probability = fit_probability(eves.where("target > 0"), FEATURES, "returned")
     return eves.where("target = 0").select(
         "rid", "days_live", "returned", probability.alias("probability")

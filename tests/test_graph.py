@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from roompulse.graph import components, cores, distances
+from roompulse.graph import components, cores, distances, suggestions
 from roompulse.graph.embeddings import room_vectors
 from roompulse.graph.pagerank import converged_pagerank, pagerank
 from roompulse.graph.similarity import similar_rooms
@@ -122,7 +122,7 @@ def test_reach_estimates_stay_close_for_small_and_large_sets(spark):
 
 
 def test_betweenness_is_exact_when_every_vertex_is_a_pivot(mixed):
-    found = distances.estimated_betweenness(mixed, pivots=200)
+    found = distances.estimated_betweenness(mixed)
     assert dict(found.collect()) == pytest.approx(PLAIN.betweenness())
 
 
@@ -130,11 +130,37 @@ def test_sampled_betweenness_finds_the_room_between_two_circles(spark):
     dice = random.Random(2)
     halves = [(v, v - v % 60 + dice.randrange(60)) for v in range(120) for _ in range(6)]
     edges = halves + [(500, v) for v in range(0, 120, 15)]
-    found = dict(distances.estimated_betweenness(graph(spark, edges), pivots=16).collect())
+    found = dict(distances.estimated_betweenness(graph(spark, edges), error=0.25).collect())
     assert max(found, key=found.get) == 500
     assert found[500] == pytest.approx(PlainGraph(edges).betweenness()[500], rel=0.15)
 
 
+def test_betweenness_meets_its_error_and_is_exact_in_a_small_component(spark):
+    small = ring([-1, -2, -3]) + ring([-3, -4, -5])
+    edges = circles(6, 50, 3, seed=3) + small
+    exact = PlainGraph(edges).betweenness()
+    found = dict(distances.estimated_betweenness(graph(spark, edges), error=0.15).collect())
+
+    assert [found[v] for v in range(-5, 0)] == pytest.approx([0, 0, 4, 0, 0])
+    pairs = 300 * 299 / 2
+    for v in range(300):
+        assert abs(found[v] - exact[v]) / pairs <= 0.15 * (2 * exact[v] / pairs) ** 0.5 + 1e-12
+
+
+def test_no_path_through_any_of_200_hubs_is_listed(salting_spark, monkeypatch):
+    dice, two_hop_paths, listed = random.Random(8), suggestions.two_hop_paths, []
+    edges = [(1000 + v, hub) for hub in range(200) for v in dice.sample(range(30), 4)]
+    edges += [(hub, 2000 + v) for hub in range(200) for v in dice.sample(range(40), 4)]
+
+    def recorded(first, second):
+        listed.append(two_hop_paths(first, second))
+        return listed[-1]
+
+    monkeypatch.setattr(suggestions, "two_hop_paths", recorded)
+    assert_same_rows(suggest_friends(graph(salting_spark, edges), 3), PlainGraph(edges).suggestions(3))
+    assert [paths.count() for paths in listed] == [0]
+
+
 @pytest.mark.parametrize("k", [2, 10])
 def test_suggestions_count_paths_through_hubs_in_full(mixed, k):
     assert_same_rows(suggest_friends(mixed, k), PLAIN.suggestions(k))

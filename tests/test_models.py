@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roompulse.models.categories import infer_categories
+from roompulse.graph.adjacency import Adjacency
+from roompulse.models.categories import _spread, infer_categories
+from roompulse.models.classifier import fit_probability
 from roompulse.models.forecast import forecast_last_day
 from roompulse.models.links import score_new_links
 from roompulse.models.returns import predict_returns
@@ -16,7 +18,7 @@ from roompulse.models.schedules import hour_profiles, segment_rooms
 from roompulse.plans import clauses, models
 from roompulse.sources import archive
 from tests.brute_force import roc_area
-from tests.builders import friend, history, recrawls, room_docs
+from tests.builders import frame, friend, history, recrawls, room_docs
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_archive import odd_tables, write_archive
 
@@ -96,6 +98,21 @@ def test_without_anything_to_learn_from_returns_are_even_odds(spark):
     assert_same_rows(predict_returns(rows), [(1, 1, False, 0.5)])
 
 
+def test_returns_are_learned_from_as_many_days_as_asked(spark):
+    seen = [(rid, day) for rid in range(30) for day in range(7)] + [(0, 10)]
+    rows = history(spark, [("a", "x", 1, rid, day * DAY, 0) for rid, day in seen])
+    last_three, everything = (predict_returns(rows, days).first().probability for days in (3, 10))
+    assert last_three == pytest.approx(1 / (3 * 30 + 2))
+    assert everything != pytest.approx(last_three)
+
+
+def test_the_classifier_sees_differences_below_a_tenth(spark):
+    examples = spark.range(20_000).selectExpr("id % 2 * 0.04D AS x", "id % 2 = 1 AS outcome")
+    probability = fit_probability(examples, ["x"], "outcome")
+    scores = dict(examples.select("outcome", probability).distinct().collect())
+    assert scores[False] < 0.4 and scores[True] > 0.6
+
+
 def test_segments_are_tight_and_rooms_lie_nearest_their_own(spark, large):
     profiles = hour_profiles(archive.heat_history(spark, large)).select("rid", "profile")
     rows = models.room_schedule_clusters(spark, large).join(profiles, "rid").toPandas()
@@ -123,6 +140,14 @@ def test_friends_reveal_the_category_of_held_out_rooms(spark, data):
     assert (judged.predicted_cate == judged.known_cate).mean() > 0.35
 
 
+def test_even_faint_beliefs_are_passed_on(spark):
+    edges = frame(spark, [(1, 3, 99), (2, 3, 1), (3, 4, 1)], "src bigint, dst bigint, weight bigint")
+    seeds = frame(spark, [(1, "loud"), (2, "faint")], "id bigint, cate string")
+    with Adjacency(edges) as voters:
+        heard = _spread(voters, seeds).where("id = 4")
+        assert_same_rows(heard, [(4, "loud", 990_000), (4, "faint", 10_000)])
+
+
 def test_held_out_categories_do_not_spread(spark):
     docs = room_docs(spark, [(5, [friend(1), None]), (10, [friend(-15)]), (7, [friend(7)])])
     seen = {1: "near", 2: "common", 3: "common", 5: "hidden", 10: "hidden", -15: "hidden"}
