@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ OBSERVATION_TABLES = {
 
 
 def _output(args: Namespace) -> Location:
-    return Location(args.output, args.format)
+    return Location(args.output, args.format, dict(args.option))
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -54,7 +55,8 @@ def _stream_options(args: Namespace) -> StreamOptions:
 
 
 def _pacing(args: Namespace) -> dict[str, str]:
-    return {"maxFilesPerTrigger": str(args.max_files)} if args.max_files else {}
+    limits = {"maxFilesPerTrigger": args.max_files, "maxFileAge": args.max_file_age}
+    return {name: str(limit) for name, limit in limits.items() if limit}
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
@@ -67,11 +69,14 @@ def live(spark: SparkSession, args: Namespace) -> None:
     if args.influence_from:
         ranks = materialize(influence_by_name(_read(spark, args.influence_from, schemas.ROOM_DOCS)))
         extras.append(leaderboards.InfluenceBoards(spark, output / "influence_boards", ranks))
+    if args.publish_format:
+        target = Location(None, args.publish_format, dict(args.publish_option))
+        extras.append(leaderboards.publishing_output(target))
     leaderboards.start_service(
         spark,
         args.feed,
-        categories=Location(args.categories or (output / CATEGORY_TABLE).path, args.format),
-        hosts=Location(args.hosts or (output / HOST_TABLE).path, args.format),
+        categories=replace(output, path=args.categories or (output / CATEGORY_TABLE).path),
+        hosts=replace(output, path=args.hosts or (output / HOST_TABLE).path),
         quarantine=output / "rejected_lines",
         options=_stream_options(args),
         board_size=args.board_size,
@@ -117,7 +122,7 @@ def influence(spark: SparkSession, args: Namespace) -> None:
     """Rank all rooms by PageRank and write the named report."""
     report_influence(
         spark,
-        Location(args.source, args.source_format),
+        Location(args.source, args.source_format, dict(args.source_option)),
         _output(args),
         args.iterations,
         args.reset_probability,
@@ -156,7 +161,15 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not key or not separator:
+        raise ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def build_parser() -> ArgumentParser:
+    settings = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
     parser = ArgumentParser(prog="roompulse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.")
@@ -169,6 +182,7 @@ def build_parser() -> ArgumentParser:
             added.add_argument(argument, help=meaning)
         added.add_argument("--output", required=run is not query, help="folder to write to")
         added.add_argument("--format", default="parquet", help="file format of the output tables")
+        added.add_argument("--option", **settings, help="option of that format; may be repeated")
         return added
 
     def stream(run: Command, **inputs: str) -> ArgumentParser:
@@ -176,6 +190,7 @@ def build_parser() -> ArgumentParser:
         added.add_argument("--interval", type=_positive, default=BATCH_SECONDS, metavar="SECONDS")
         added.add_argument("--checkpoint", help="default: OUTPUT/_checkpoint")
         added.add_argument("--max-files", type=_positive, help="files per trigger at most")
+        added.add_argument("--max-file-age", help="skip files this far behind the newest, as in 7d")
         added.add_argument("--until-drained", action="store_true", help="catch up, then stop")
         return added
 
@@ -186,6 +201,8 @@ def build_parser() -> ArgumentParser:
     add("--sliding", type=_positive, metavar="BATCHES", help="also rank over this many batches")
     add("--since-midnight", action="store_true", help="also rank the day's running totals")
     add("--influence-from", metavar="DOCS", help="also store host boards with influence ranks")
+    add("--publish-format", help="also append the documents through this Spark data source")
+    add("--publish-option", **settings, help="its option; {table} stands for the table's name")
 
     stream(surges)
     stream(follow).add_argument("--table", required=True, choices=OBSERVATION_TABLES)
@@ -197,8 +214,10 @@ def build_parser() -> ArgumentParser:
     add("--first", type=datetime.fromisoformat, help="time of the first batch to rebuild")
     add("--last", type=datetime.fromisoformat, help="time of the last batch to rebuild")
 
-    add = command(influence, source="room documents").add_argument
-    add("--source-format", default="parquet")
+    add = command(influence).add_argument
+    add("source", nargs="?", help="room documents, unless the source's options locate them")
+    add("--source-format", default="parquet", help="any Spark data source")
+    add("--source-option", **settings, help="option of that source; may be repeated")
     add("--iterations", type=_positive, default=ITERATIONS)
     add("--reset-probability", type=float, default=RESET_PROBABILITY)
     add("--camel-case", action="store_true", help="the fields are anchorFriends and isMutual")

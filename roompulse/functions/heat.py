@@ -1,22 +1,31 @@
-"""Adding up heat."""
+"""Adding up heat.
+
+Two faulty readings near the limit of a bigint would make a plain sum fail, and a live job would fail
+on them again at every restart. So totals are carried and compared as exact decimals. Only when one
+is reported does it become a bigint, or null if it does not fit.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
-_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+EXACT = "decimal(38,0)"
+
 _WORD = 2**32
 
 
-def heat_total(hot: str, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the exact sum of `hot`, or the nearest bigint if it does not fit one.
+def heat_total(hot: str) -> Column:
+    """Aggregate: the `EXACT` sum of the bigint `hot`. Its halves are summed apart, for speed."""
+    high, low = (F.sum(F.expr(f"{hot} {operator} {_WORD}")) for operator in ("DIV", "%"))
+    return (high.cast("decimal(19)") * _WORD + low).cast(EXACT)
+
+
+def reported(total: str) -> Column:
+    """The exact `total` under the same name as a bigint, or null if it does not fit one."""
+    return F.col(total).try_cast("bigint").alias(total)
+
 
-    A plain sum would fail on two faulty readings near the limit, and a live job would then fail
-    on them again at every restart. The halves are summed apart, as decimals would be slow.
-    """
-    sums = [F.sum(F.expr(f"{hot} {operator} {_WORD}")) for operator in ("DIV", "%")]
-    high, low = (part.over(over) for part in sums) if over else sums
-    exact = high.cast("decimal(19)") * _WORD + low
-    return F.greatest(F.least(exact, F.lit(_HIGHEST)), F.lit(_LOWEST)).cast("bigint")
+def overflows(total: str) -> Column:
+    """Whether the exact `total` is reported as null."""
+    return ~F.col(total).between(-(2**63), 2**63 - 1)

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from roompulse import schemas
 from roompulse.functions.clock import BATCH_SECONDS, EPOCH, wall_clock
+from roompulse.functions.heat import overflows
 from roompulse.operators.leaderboards import BOARD_SIZE, category_heat, top_categories, top_hosts
 from roompulse.operators.observations import assign_batches
+from roompulse.operators.running_boards import listed_batches
 from roompulse.scratch import cached
 from roompulse.sinks.boards import CATEGORY_TABLE, HOST_TABLE, CategoryBoards, HostBoards
 from roompulse.sinks.tables import PartitionedTable, by_day
 from roompulse.storage import Location
 
+# The partition column of a history that is stored in a folder per date of arrival.
+ARRIVAL_DATE = "arrival_date"
+
 
 class Backfill:
     """Writes the snapshots that the live service would have stored under `output`.
@@ -45,25 +50,39 @@ class Backfill:
     def between(
         self, history: DataFrame, first: datetime | None, last: datetime | None
     ) -> DataFrame:
-        """The rows of the batches that ran from `first` to `last`. The filter reaches the scan."""
-        interval = timedelta(seconds=self._batch_seconds)
+        """The rows of the batches that ran from `first` to `last`.
+
+        Spark skips no part of a Parquet file by a time without a zone. Only a history that is
+        partitioned by `ARRIVAL_DATE` is therefore read in part; any other is scanned whole.
+        """
+        interval, is_dated = timedelta(seconds=self._batch_seconds), ARRIVAL_DATE in history.columns
         if first:
             opened = first + (EPOCH - first) % interval - interval
             history = history.where(F.col("arrived_at") >= wall_clock(opened))
+            history = history.where(F.col(ARRIVAL_DATE) >= opened.date()) if is_dated else history
         if last:
             closed = last - (last - EPOCH) % interval
             history = history.where(F.col("arrived_at") < wall_clock(closed))
+            history = history.where(F.col(ARRIVAL_DATE) <= closed.date()) if is_dated else history
         return history
 
     def run(self, history: DataFrame, categories: bool = True, hosts: bool = True) -> None:
-        """Quarantine the rows without category or heat, and store the boards of the others."""
-        rows = assign_batches(history, self._batch_seconds)
+        """Quarantine the rows without category or heat, and store the boards of the others.
+
+        A total beyond 64 bits is null on its board. The quarantine gets a row with its exact value.
+        """
+        rows, k = assign_batches(history, self._batch_seconds), self._board_size
         is_usable = F.expr("cate IS NOT NULL AND hot IS NOT NULL")
         reason = F.expr("IF(cate IS NULL, 'no_cate', 'bad_hot')")
-        usable, k = rows.where(is_usable), self._board_size
-        with cached(rows.select("batch_ts").distinct()) as batches:
-            self.quarantine.replace(batches, rows.where(~is_usable).withColumn("reason", reason))
+        # Totals of unusable rows lack a category or heat too. They still name their batches.
+        with cached(category_heat(rows)) as totals:
+            batches = listed_batches(totals)
+            too_large = totals.where(is_usable & overflows("hot")).selectExpr(
+                "batch_ts", "cate", "concat('total_overflow: ', hot) AS reason"
+            )
+            rejects = rows.where(~is_usable).withColumn("reason", reason)
+            self.quarantine.replace(batches, rejects.unionByName(too_large, allowMissingColumns=True))
             if categories:
-                self.category_boards.store(batches, top_categories(category_heat(usable), k))
-            if hosts:
-                self.host_boards.store(batches, top_hosts(usable, k))
+                self.category_boards.store(batches, top_categories(totals.where(is_usable), k))
+        if hosts:
+            self.host_boards.store(batches, top_hosts(rows.where(is_usable), k))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roompulse import schemas
 from roompulse.operators.rooms import normalize_rooms, rejected_records
-from roompulse.scratch import materialize
-from roompulse.sinks.room_store import RoomStore
+from roompulse.sinks.room_store import RoomStore, winning_fetches
 from roompulse.sinks.tables import PartitionedTable, by_day, export
 from roompulse.storage import Location
 
@@ -39,4 +38,5 @@ class RoomCollection:
         """Insert, replace and close rooms. Fetches may come in any order, and repeatedly."""
         rejected = recrawls.where("rid IS NULL").dropDuplicates(["fetch_id"])
         self.rejected_fetches.replace(rejected.select("crawled_at", "fetch_id"), rejected)
-        self.store.upsert(materialize(self.store.winners(recrawls)))
+        version = self.store.open_version()
+        self.store.put(winning_fetches(recrawls, self.store.lookup(recrawls)), version)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roompulse.functions.heat import reported
 from roompulse.operators.category_heat import fill_hours, hourly_heat
 from roompulse.scratch import measure
 
@@ -41,5 +42,6 @@ def forecast_last_day(history: DataFrame) -> DataFrame:
     return (
         series.where(is_held_out)
         .join(rhythm, ["cate", "hour"])
+        .withColumn("hot", reported("hot"))
         .selectExpr("cate", "hour_start", "hot AS actual_hot", "expm1(expected) AS forecast_hot")
     )

@@ -17,6 +17,7 @@ from roompulse.functions.clock import (
     period_start,
     wall_clock,
 )
+from roompulse.functions.heat import heat_total, reported
 from roompulse.operators.ordering import running_totals, value_band
 from roompulse.scratch import measure
 
@@ -28,7 +29,7 @@ def heat_rollup(history: DataFrame) -> DataFrame:
     rows = history.dropna(subset=["cate", "hot", "crawled_at"])
     room_hours = rows.groupBy("cate", period_start("crawled_at", HOUR).alias("hour"), "rid").agg(
         F.count("*").alias("observations"),
-        F.sum("hot").alias("total_hot"),
+        heat_total("hot").alias("total_hot"),
         F.max("hot").alias("peak_hot"),
     )
     merged = [
@@ -49,15 +50,15 @@ def heat_rollup(history: DataFrame) -> DataFrame:
         .agg(grain, F.count_distinct("rid").alias("rooms"), *merged)
     )
     return hourly.unionByName(coarser).select(
-        "grain", "cate", "period_start", "observations", "rooms", "total_hot", "peak_hot"
+        "grain", "cate", "period_start", "observations", "rooms", reported("total_hot"), "peak_hot"
     )
 
 
 def hourly_heat(history: DataFrame) -> DataFrame:
-    """Summed `hot` per `cate` and `hour_start`, for the hours that have rows."""
+    """The exact total `hot` per `cate` and `hour_start`, for the hours that have rows."""
     rows = history.dropna(subset=["cate", "hot", "crawled_at"])
     hour = period_start("crawled_at", HOUR).alias("hour_start")
-    return rows.groupBy("cate", hour).agg(F.sum("hot").alias("hot"))
+    return rows.groupBy("cate", hour).agg(heat_total("hot").alias("hot"))
 
 
 def fill_hours(hourly: DataFrame, first: str | None, last: str | None) -> DataFrame:
@@ -73,13 +74,16 @@ def heat_curve(history: DataFrame) -> DataFrame:
         hourly_heat(history), first="string(min(hour_start))", last="string(max(hour_start))"
     )
     timeline = Window.partitionBy("cate").orderBy("hour_start")
-    return fill_hours(hourly, **span).withColumns(
+    site = F.sum("hot").over(Window.partitionBy("hour_start")).cast("double")
+    last_day = timeline.rowsBetween(1 - HOURS_PER_DAY, 0)
+    curve = fill_hours(hourly, **span).withColumns(
         {
-            "share": F.try_divide("hot", F.sum("hot").over(Window.partitionBy("hour_start"))),
-            "moving_avg": F.avg("hot").over(timeline.rowsBetween(1 - HOURS_PER_DAY, 0)),
+            "share": F.try_divide("hot", site),
+            "moving_avg": F.sum("hot").over(last_day).cast("double") / F.count("*").over(last_day),
             "change_24h": F.col("hot") - F.lag("hot", HOURS_PER_DAY).over(timeline),
         }
     )
+    return curve.withColumns({name: reported(name) for name in ("hot", "change_24h")})
 
 
 def time_of_day_profile(history: DataFrame) -> DataFrame:
@@ -89,13 +93,13 @@ def time_of_day_profile(history: DataFrame) -> DataFrame:
         .groupBy("cate", period_start("crawled_at", CRAWL_SLOT).alias("slot"), "rid")
         .agg(F.max("hot").alias("hot"))
         .groupBy("cate", "slot")
-        .agg(F.count("*").alias("rooms"), F.sum("hot").alias("hot"))
+        .agg(F.count("*").alias("rooms"), heat_total("hot").alias("hot"))
     )
     return slots.groupBy("cate", minute_label("slot").alias("time_label")).agg(
         F.count("*").alias("dates"),
         F.avg("rooms").alias("avg_rooms"),
         F.max("rooms").alias("peak_rooms"),
-        F.avg("hot").alias("avg_hot"),
+        F.expr("double(sum(hot)) / count(*) AS avg_hot"),
     )
 
 
@@ -113,20 +117,22 @@ def concentration(history: DataFrame) -> DataFrame:
         .agg(F.max("hot").alias("peak"))
         .groupBy(*day, "peak")
         .agg(F.count("*").alias("rooms"))
-        .withColumn("heat", F.expr("CAST(CAST(peak AS decimal(19)) * rooms AS decimal(24))"))
+        .withColumn("heat", F.expr("CAST(CAST(peak AS decimal(19)) * rooms AS decimal(28))"))
         .withColumn("slice", -value_band("peak"))
     )
     ranked = running_totals(histogram, day, [F.desc("peak")], "rooms", "heat").selectExpr(
         "*",
         "rooms_upto - rooms AS above",
         "rooms_total - rooms_upto AS below",
-        "(heat_total + 1) DIV 2 - (heat_upto - heat) AS short_of_half",
+        "heat_total - 2 * (heat_upto - heat) AS lacking",
     )
-    completes_half = "IF(short_of_half BETWEEN 1 AND heat, (short_of_half - 1) DIV peak + 1, NULL)"
+    # `lacking` is twice what the rooms above are short of half the heat.
+    completes_half = "IF(lacking BETWEEN 1 AND 2 * heat, (lacking - 1) DIV (2BD * peak) + 1, NULL)"
+    in_top_ten = "CAST(peak AS decimal(19)) * int(least(rooms, greatest(10 - above, 0)))"
     return ranked.groupBy(*day).agg(
         F.expr("sum(rooms) AS rooms"),
-        F.expr("bigint(sum(heat)) AS total_hot"),
-        F.expr("sum(peak * least(rooms, greatest(10 - above, 0))) / double(sum(heat)) top10_share"),
+        F.expr("try_cast(sum(heat) AS bigint) AS total_hot"),
+        F.expr(f"sum({in_top_ten}) / double(sum(heat)) AS top10_share"),
         F.expr(f"min(above + {completes_half}) AS rooms_for_half"),
         F.expr("double(sum(heat * (below - above))) / double(sum(heat)) / sum(rooms) AS gini"),
     )

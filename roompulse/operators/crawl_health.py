@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.functions.clock import CRAWL_SLOT, MINUTE, duration, period_start
+from roompulse.functions.heat import heat_total, reported
 from roompulse.operators.ordering import number_rows
 
 WAITS_IN_MINUTES = (1, 5, 10, 30, 60, 6 * 60, 24 * 60, 48 * 60)
@@ -51,8 +52,9 @@ def spelling_variants(history: DataFrame) -> DataFrame:
     spellings = (
         history.dropna(subset=["cate", "hot"])
         .groupBy("cate")
-        .agg(F.count("*").alias("observations"), F.sum("hot").alias("hot"))
+        .agg(F.count("*").alias("observations"), heat_total("hot").alias("hot"))
     )
     alike = Window.partitionBy(F.lower(F.trim("cate"))).orderBy(F.desc("observations"), "cate")
     variants = spellings.withColumn("usual_cate", F.first("cate").over(alike))
-    return variants.where("cate <> usual_cate").select("cate", "usual_cate", "observations", "hot")
+    unusual = variants.where("cate <> usual_cate")
+    return unusual.select("cate", "usual_cate", "observations", reported("hot"))

@@ -11,17 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roompulse.functions.heat import heat_total
+from roompulse.functions.heat import heat_total, reported
 from roompulse.operators.ordering import Order, number_runs, range_slices, top_k, value_band
-from roompulse.operators.skew import estimated_shards
 from roompulse.scratch import materialize
 
 BOARD_SIZE = 10
 
-# Bounds a broadcast. Only so many of the busiest boards are thinned early; all come out the same.
-MAX_CUTOFFS = 200_000
-
-_SHARDS_WORTH_THINNING = 16
 _BOARD = ("batch_ts", "cate")
 
 
@@ -30,7 +25,7 @@ def _hottest_host_first() -> Order:
 
 
 def category_heat(observations: DataFrame) -> DataFrame:
-    """The number of `observations` and their summed `hot` per batch and category."""
+    """The number of `observations` and the exact sum of their `hot` per batch and category."""
     return observations.groupBy(*_BOARD).agg(
         F.count("*").alias("observations"), heat_total("hot").alias("hot")
     )
@@ -38,13 +33,16 @@ def category_heat(observations: DataFrame) -> DataFrame:
 
 def merge_totals(parts: DataFrame) -> DataFrame:
     """Add up category totals that were computed from parts of a batch."""
-    return parts.groupBy(*_BOARD).agg(heat_total("hot").alias("hot"))
+    return parts.groupBy(*_BOARD).agg(F.sum("hot").alias("hot"))
 
 
 def top_categories(totals: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
-    """Each batch's `k` largest category totals, ties by category, numbered in `pos`."""
+    """Each batch's `k` largest category totals, ties by category, numbered in `pos`.
+
+    A total that does not fit a bigint takes its true place, with a null `hot`.
+    """
     top = top_k(totals, ["batch_ts"], [F.desc("hot"), "cate"], k)
-    return top.select("batch_ts", "pos", "cate", "hot")
+    return top.select("batch_ts", "pos", "cate", reported("hot"))
 
 
 def preview_totals(totals: DataFrame, n: int = 1) -> DataFrame:
@@ -52,38 +50,17 @@ def preview_totals(totals: DataFrame, n: int = 1) -> DataFrame:
     return top_k(totals, ["batch_ts"], ["cate"], n).select("batch_ts", "cate", "hot")
 
 
-def _above_cutoffs(named: DataFrame, k: int) -> DataFrame:
-    """Drop, without a shuffle of `named`, rows that are colder than `k` different hosts.
-
-    Hosts are hashed into a few buckets, whose maxima combine on the map side. The `k` hottest
-    buckets stand for `k` different hosts, so no row below the last of them makes the board.
-    """
-    bucket = F.pmod(F.xxhash64("name"), 4 * k).alias("bucket")
-    cutoffs = (
-        named.groupBy(*_BOARD, bucket)
-        .agg(F.max("hot").alias("peak"), F.count("*").alias("size"))
-        .groupBy(*_BOARD)
-        .agg(
-            F.get(F.sort_array(F.collect_list("peak"), asc=False), k - 1).alias("cutoff"),
-            F.sum("size").alias("size"),
-        )
-        .where("cutoff IS NOT NULL")
-    )
-    busiest = cutoffs.orderBy(F.desc("size"), *_BOARD).limit(MAX_CUTOFFS).drop("size")
-    marked = named.join(F.broadcast(busiest), list(_BOARD), "left")
-    return marked.where("cutoff IS NULL OR hot >= cutoff")
-
-
 def host_contenders(observations: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """The distinct named observations that can still matter to a host board of size `k`.
 
     A row that ranks behind rows of `k` different hosts lies beyond the board, whatever else is
     observed. The contenders of parts of a batch can therefore be pooled. Only the `k` leading
-    hosts of each band of heat values stay. A large input is read twice, for a rough cut first.
+    hosts of each band of heat values stay.
+
+    The input is read once. Its rows are merged per host before the shuffle, which spreads even one
+    huge category over all tasks, and each of those passes on only its own leading hosts.
     """
     named = observations.where("name IS NOT NULL")
-    if estimated_shards(named) >= _SHARDS_WORTH_THINNING:
-        named = _above_cutoffs(named, k)
     # A set holds values of one band only, which bounds it however often a host is observed.
     hosts = named.groupBy(*_BOARD, value_band("hot").alias("band"), "name").agg(
         F.max("hot").alias("hot"), F.collect_set("hot").alias("readings")
@@ -156,7 +133,7 @@ def top_deduplicated_categories(observations: DataFrame, k: int = BOARD_SIZE) ->
     A host counts with its highest heat. Nameless observations cannot be matched, so all count.
     """
     hosts = observations.groupBy(*_BOARD, "name").agg(
-        F.max("hot").alias("peak"), F.sum("hot").alias("summed")
+        F.max("hot").alias("peak"), heat_total("hot").alias("summed")
     )
     totals = hosts.groupBy(*_BOARD).agg(
         F.expr("sum(IF(name IS NULL, summed, peak)) AS hot"), F.sum("summed").alias("raw_hot")
@@ -164,4 +141,4 @@ def top_deduplicated_categories(observations: DataFrame, k: int = BOARD_SIZE) ->
     plain_order = Window.partitionBy("batch_ts").orderBy(F.desc("raw_hot"), "cate")
     placed = totals.withColumn("raw_pos", F.row_number().over(plain_order))
     top = top_k(placed, ["batch_ts"], [F.desc("hot"), "cate"], k)
-    return top.select("batch_ts", "pos", "cate", "hot", "raw_pos", "raw_hot")
+    return top.select("batch_ts", "pos", "cate", reported("hot"), "raw_pos", reported("raw_hot"))

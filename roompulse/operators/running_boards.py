@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roompulse.functions.clock import BATCH_SECONDS, HOUR, duration
-from roompulse.functions.heat import heat_total
-from roompulse.operators.leaderboards import BOARD_SIZE, merge_totals, top_categories
+from roompulse.functions.heat import reported
+from roompulse.operators.leaderboards import BOARD_SIZE, merge_totals
 from roompulse.operators.ordering import top_k
 
 
+def listed_batches(rows: DataFrame) -> DataFrame:
+    """The distinct `batch_ts` of `rows`, one per interval at most, as a table that costs no job."""
+    batches = rows.select("batch_ts").distinct()
+    return rows.sparkSession.createDataFrame(batches.toArrow(), batches.schema)
+
+
 def _repeat_nearby(rows: DataFrame, before: int, after: int, seconds: int) -> DataFrame:
     time = F.col("batch_ts")
     first, last = time - duration(before * seconds), time + duration(after * seconds)
@@ -19,7 +25,7 @@ def _repeat_nearby(rows: DataFrame, before: int, after: int, seconds: int) -> Da
 
 def nearby_batches(batches: DataFrame, before: int, after: int, seconds: int) -> DataFrame:
     """Every `batch_ts` from `before` intervals ahead of one of `batches` to `after` past it."""
-    return _repeat_nearby(batches, before, after, seconds).distinct()
+    return listed_batches(_repeat_nearby(batches, before, after, seconds))
 
 
 def _first_per_day(batches: DataFrame) -> DataFrame:
@@ -27,46 +33,54 @@ def _first_per_day(batches: DataFrame) -> DataFrame:
     return days.agg(F.min("batch_ts").alias("batch_ts"))
 
 
-def same_day_batches(batches: DataFrame, seconds: int) -> DataFrame:
-    """Every possible `batch_ts` on the dates of `batches`."""
-    per_day = 24 * HOUR // seconds
-    around = _repeat_nearby(_first_per_day(batches), per_day, per_day, seconds)
-    return around.where("date(batch_ts) = date").select("batch_ts")
+def rest_of_day(batches: DataFrame, seconds: int) -> DataFrame:
+    """Every possible `batch_ts` on the dates of `batches`, from each date's first one on."""
+    later = _repeat_nearby(_first_per_day(batches), 0, 24 * HOUR // seconds, seconds)
+    return listed_batches(later.where("date(batch_ts) = date"))
+
+
+def sliding_totals(totals: DataFrame, length: int, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Category totals over the `length` consecutive batches that end at each `batch_ts`."""
+    return merge_totals(_repeat_nearby(totals, 0, length - 1, seconds))
 
 
-def sliding_boards(
-    totals: DataFrame, length: int, seconds: int = BATCH_SECONDS, k: int = BOARD_SIZE
-) -> DataFrame:
-    """The `k` hottest categories of every non-empty window of `length` consecutive batches."""
-    windows = merge_totals(_repeat_nearby(totals, 0, length - 1, seconds))
-    return top_categories(windows, k).withColumnRenamed("batch_ts", "window_end")
+def day_totals(totals: DataFrame) -> DataFrame:
+    """Each category's total per date, under the first `batch_ts` in which it appears there."""
+    days = totals.groupBy(F.expr("date(batch_ts) AS date"), "cate")
+    summed = days.agg(F.min("batch_ts").alias("batch_ts"), F.sum("hot").alias("hot"))
+    return summed.select("batch_ts", "cate", "hot")
 
 
-def day_boards(
-    totals: DataFrame, changed: DataFrame, seconds: int = BATCH_SECONDS, k: int = BOARD_SIZE
-) -> DataFrame:
-    """The `k` largest totals since midnight, after each batch from a day's first `changed` one on.
+def day_standings(days: DataFrame, recent: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Every category's `hot` since midnight after each `recent` batch, and its `batch_hot`.
 
-    A category absent from a batch competes with the total it had reached before.
+    `days` holds the `day_totals` so far, and `recent` the totals of each day's last batches. What
+    came before those is the difference, so no earlier batch is read. A category that is absent
+    from a batch stands at the total it had reached before.
     """
-    timeline = Window.partitionBy("date", "cate").orderBy("batch_ts")
-    step = duration(seconds)
+    starts = _first_per_day(recent).toDF("date", "start")
+    opening = day_totals(days.union(recent.selectExpr("batch_ts", "cate", "-hot")))
+    dated = [rows.withColumn("date", F.expr("date(batch_ts)")) for rows in (opening, recent)]
+    totals = dated[0].join(starts, "date").where("batch_ts < start").union(dated[1].join(starts, "date"))
+
+    timeline, step = Window.partitionBy("date", "cate").orderBy("batch_ts"), duration(seconds)
     day_end = F.max("batch_ts").over(Window.partitionBy("date"))
-    standings = (
-        totals.withColumn("date", F.expr("date(batch_ts)"))
-        .join(_first_per_day(changed).toDF("date", "changed_at"), "date")
-        .select(
+    return (
+        totals.select(
             "cate",
-            "hot",
-            F.col("batch_ts").alias("reached_at"),
-            heat_total("hot", over=timeline).alias("day_hot"),
-            F.greatest("batch_ts", "changed_at").alias("since"),
+            F.struct("batch_ts", "hot").alias("latest"),
+            F.sum("hot").over(timeline).alias("hot"),
+            F.greatest("batch_ts", "start").alias("since"),
             F.coalesce(F.lead("batch_ts").over(timeline) - step, day_end).alias("until"),
         )
         .where("since <= until")
         .withColumn("batch_ts", F.explode(F.sequence("since", "until", step)))
-        .join(totals.select("batch_ts").distinct(), "batch_ts", "left_semi")
-    )
-    return top_k(standings, ["batch_ts"], [F.desc("day_hot"), "cate"], k).selectExpr(
-        "batch_ts", "pos", "cate", "day_hot", "IF(reached_at = batch_ts, hot, 0) AS batch_hot"
+        .join(recent, "batch_ts", "left_semi")
+        .selectExpr("batch_ts", "cate", "hot", "IF(latest.batch_ts = batch_ts, latest.hot, 0) batch_hot")
     )
+
+
+def day_boards(standings: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
+    """The `k` largest of each batch's `day_standings`."""
+    top = top_k(standings, ["batch_ts"], [F.desc("hot"), "cate"], k)
+    return top.select("batch_ts", "pos", "cate", reported("hot").alias("day_hot"), reported("batch_hot"))

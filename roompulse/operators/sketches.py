@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roompulse.functions.heat import heat_total, reported
 from roompulse.operators.ordering import top_k
 
 # 2**14 HyperLogLog registers: 16 KB per sketch at most, for a standard error of 0.8%.
@@ -63,9 +64,10 @@ def heavy_hosts(history: DataFrame, percent: int = 1) -> DataFrame:
         history.dropna(subset=["cate", "name"])
         .where("hot > 0")
         .groupBy("cate", F.col("name").alias("host"))
-        .agg(F.sum("hot").alias("host_hot"))
+        .agg(heat_total("hot").alias("host_hot"))
     )
     totals = hosts.groupBy("cate").agg(F.sum("host_hot").alias("cate_hot"))
     leading = top_k(hosts, ["cate"], [F.desc("host_hot"), "host"], math.ceil(100 / percent))
     qualifies = f"host_hot * 100BD >= cate_hot * {percent}BD"
-    return leading.drop("pos").join(totals, "cate").where(qualifies)
+    heavy = leading.join(totals, "cate").where(qualifies)
+    return heavy.select("cate", "host", reported("host_hot"), reported("cate_hot"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roompulse.functions.heat import reported
 from roompulse.jobs.backfill import Backfill
 from roompulse.operators import board_history, leaderboards, snapshots
 from roompulse.operators.observations import parse_observations
@@ -12,6 +13,7 @@ from roompulse.plans.clauses import ARCHIVED_OBSERVATIONS, CATEGORY_BOARD, HOST_
 from roompulse.plans.workspace import workspace
 from roompulse.scratch import materialize
 from roompulse.sinks.boards import CATEGORY_TABLE, HOST_TABLE, CategoryBoards, HostBoards
+from roompulse.sinks.reports import print_preview
 from roompulse.sources.archive import heat_history, heat_lines
 
 CATEGORY_ENTRIES = """
@@ -26,13 +28,17 @@ def _observations(spark: SparkSession, folder: str) -> DataFrame:
     return parse_observations(heat_lines(spark, folder))
 
 
+def _totals(spark: SparkSession, folder: str) -> DataFrame:
+    return leaderboards.category_heat(_observations(spark, folder))
+
+
 def _list_as_json(documents: DataFrame) -> DataFrame:
     return documents.withColumn("list", F.to_json("list"))
 
 
 def category_heat_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Observations and summed heat of every category in every minute."""
-    return leaderboards.category_heat(_observations(spark, folder))
+    return _totals(spark, folder).withColumn("hot", reported("hot"))
 
 
 CATEGORY_HEAT_PER_BATCH_SQL = f"WITH {OBSERVATIONS}, {CATEGORY_BOARD} SELECT * FROM totals"
@@ -40,7 +46,7 @@ CATEGORY_HEAT_PER_BATCH_SQL = f"WITH {OBSERVATIONS}, {CATEGORY_BOARD} SELECT * F
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ten hottest categories of every minute."""
-    return leaderboards.top_categories(category_heat_per_batch(spark, folder))
+    return leaderboards.top_categories(_totals(spark, folder))
 
 
 TOP_CATEGORIES_SQL = f"WITH {OBSERVATIONS}, {CATEGORY_BOARD} SELECT * FROM category_board"
@@ -48,7 +54,7 @@ TOP_CATEGORIES_SQL = f"WITH {OBSERVATIONS}, {CATEGORY_BOARD} SELECT * FROM categ
 
 def batch_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The one category total that the live service shows for each minute."""
-    return leaderboards.preview_totals(category_heat_per_batch(spark, folder))
+    return print_preview(materialize(_totals(spark, folder)))
 
 
 BATCH_PREVIEW_SQL = f"""
@@ -82,7 +88,8 @@ SELECT batch_ts, least(count(DISTINCT cate), 10)::INT AS entries FROM observatio
 def stored_category_boards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the feed's category documents to their table in one run, and read the entries back."""
     table = CategoryBoards(spark, workspace(spark) / CATEGORY_TABLE)
-    table.overwrite_partitions(snapshots.category_snapshots(top_categories(spark, folder)))
+    board = materialize(top_categories(spark, folder))
+    table.store(board.select("batch_ts"), board)
     return table.entries()
 
 
@@ -91,8 +98,7 @@ STORED_CATEGORY_BOARDS_SQL = f"WITH {OBSERVATIONS}, {CATEGORY_BOARD} {CATEGORY_E
 
 def top_hosts_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's ten hottest host entries per minute, without adjacent repeats."""
-    parsed = materialize(_observations(spark, folder).select("batch_ts", "cate", "name", "hot"))
-    return leaderboards.top_hosts(parsed)
+    return leaderboards.top_hosts(_observations(spark, folder))
 
 
 TOP_HOSTS_PER_CATEGORY_SQL = f"WITH {OBSERVATIONS}, {HOST_BOARD} SELECT * FROM host_board"
@@ -113,7 +119,8 @@ FROM host_board GROUP BY batch_ts, cate"""
 def stored_host_boards(spark: SparkSession, folder: str) -> DataFrame:
     """Route the feed's host documents to a folder per category, and read the entries back."""
     table = HostBoards(spark, workspace(spark) / HOST_TABLE)
-    table.overwrite_partitions(snapshots.host_snapshots(top_hosts_per_category(spark, folder)))
+    board = materialize(top_hosts_per_category(spark, folder))
+    table.store(board.select("batch_ts"), board)
     return table.entries()
 
 

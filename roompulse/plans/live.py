@@ -21,7 +21,7 @@ from roompulse.sources.archive import heat_history, heat_lines, room_docs, room_
 from roompulse.streaming import leaderboards
 from roompulse.streaming.followers import FollowerCounts
 from roompulse.streaming.observations import CrawlTimeHeat, DistinctObservations, RoomStatus
-from roompulse.streaming.replay import deliver_lines, replay
+from roompulse.streaming.replay import PACING, deliver_lines, replay
 from roompulse.streaming.runner import MicroBatch, StreamOptions, start_stream
 from roompulse.streaming.surges import SurgeAlerts
 
@@ -93,10 +93,11 @@ def live_leaderboards_service(spark: SparkSession, folder: str) -> DataFrame:
     output = workspace(spark)
     categories, hosts, quarantine = (output / n for n in (CATEGORY_TABLE, HOST_TABLE, "quarantine"))
     feed, options = feed_and_options(spark)
+    places = feed, categories, hosts, quarantine
     replay(
         heat_lines(spark, folder),
         partial(deliver_lines, folder=feed),
-        partial(leaderboards.start_service, spark, feed, categories, hosts, quarantine, options),
+        partial(leaderboards.start_service, spark, *places, options, source_options=PACING),
     )
     category_rows = CategoryBoards(spark, categories).entries().withColumnRenamed("name", "cate")
     host_rows = HostBoards(spark, hosts).entries().withColumn("board", F.lit("host"))
@@ -189,7 +190,7 @@ def stream_crawl_time_heat(spark: SparkSession, folder: str) -> DataFrame:
     """Category heat per ten minutes of crawl time, with late arrivals accounted apart."""
     job = CrawlTimeHeat(spark, workspace(spark))
     stream_records(heat_history(spark, folder), job.follow)
-    return job.totals.read()
+    return job.report()
 
 
 STREAM_CRAWL_TIME_HEAT_SQL = """
@@ -207,7 +208,7 @@ def stream_deduplicate_observations(spark: SparkSession, folder: str) -> DataFra
     """Each observation once, however often and however late it is delivered again."""
     table = DistinctObservations(spark, workspace(spark))
     stream_records(heat_history(spark, folder), table.follow)
-    return table.read().select(*table.IDENTITY, "arrived_at")
+    return table.observations()
 
 
 STREAM_DEDUPLICATE_OBSERVATIONS_SQL = """

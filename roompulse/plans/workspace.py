@@ -11,7 +11,7 @@ from roompulse.scratch import scratch_folder
 from roompulse.session import session_sized_for
 from roompulse.sources.feed import watch_feed, watch_records
 from roompulse.storage import Location
-from roompulse.streaming.replay import deliver_lines, deliver_records, replay
+from roompulse.streaming.replay import PACING, deliver_lines, deliver_records, replay
 from roompulse.streaming.runner import StreamOptions
 
 Job = Callable[[DataFrame, StreamOptions], StreamingQuery]
@@ -34,7 +34,7 @@ def stream_lines(lines: DataFrame, job: Job) -> None:
     replay(
         lines,
         lambda part: deliver_lines(part, feed),
-        lambda: job(watch_feed(spark, feed), options),
+        lambda: job(watch_feed(spark, feed, **PACING), options),
     )
 
 
@@ -45,5 +45,5 @@ def stream_records(rows: DataFrame, job: Job) -> None:
     replay(
         rows,
         lambda part: deliver_records(part, feed),
-        lambda: job(watch_records(spark, feed, rows.schema), options),
+        lambda: job(watch_records(spark, feed, rows.schema, **PACING), options),
     )

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roompulse.functions.ids import folder_name
 from roompulse.operators import snapshots
-from roompulse.sinks.tables import Layout, PartitionedTable, Staging, by_day
+from roompulse.sinks.batch_tables import BatchTable
+from roompulse.sinks.tables import Layout, Staging
 from roompulse.storage import Location
 
 CATEGORY_TABLE = "cate_hot"
 HOST_TABLE = "cate_top_host"
 
 
-class CategoryBoards(PartitionedTable):
-    """One `{timeStamp, list: [{name, hot}]}` document per batch, in a folder per day."""
+class CategoryBoards(BatchTable):
+    """One `{timeStamp, list: [{name, hot}]}` document per batch."""
 
     SCHEMA = "batch_ts timestamp_ntz, timeStamp string, list array<struct<name string, hot bigint>>"
 
     def __init__(self, spark: SparkSession, location: Location):
-        super().__init__(
-            spark, location, self.SCHEMA, by_day("batch_ts"), layout=Layout.FILE_PER_PARTITION
-        )
+        super().__init__(spark, location, self.SCHEMA, layout=Layout.FILE_PER_PARTITION)
 
     def store(self, batches: DataFrame, board: DataFrame, staging: Staging | None = None) -> None:
         """Make `board`, from `top_categories`, the content of `batches`. Other batches stay."""
@@ -33,11 +34,11 @@ class CategoryBoards(PartitionedTable):
         return snapshots.category_entries(self.read())
 
 
-class HostBoards(PartitionedTable):
+class HostBoards(BatchTable):
     """One `{time, list: [{host, hot}]}` document per batch and category.
 
-    Each category has its own folder, named after it, with a folder per day inside. The documents
-    carry `cate` as well, since not every category survives as a folder name.
+    Each category has its own folder, named after it. The documents carry `cate` as well, since
+    not every category survives as a folder name.
     """
 
     SCHEMA = (
@@ -46,8 +47,8 @@ class HostBoards(PartitionedTable):
     )
 
     def __init__(self, spark: SparkSession, location: Location):
-        partitions = {"category": folder_name("cate"), **by_day("batch_ts")}
-        super().__init__(spark, location, self.SCHEMA, partitions, "day", Layout.FILE_PER_PARTITION)
+        routes = {"category": folder_name("cate")}
+        super().__init__(spark, location, self.SCHEMA, routes, Layout.FILE_PER_PARTITION)
 
     def store(self, batches: DataFrame, board: DataFrame, staging: Staging | None = None) -> None:
         """Make `board`, from `top_hosts`, the content of `batches`. Other batches stay."""
@@ -61,3 +62,14 @@ class HostBoards(PartitionedTable):
         """The folder that holds the documents of the category `cate` and of no other."""
         named = self._spark.range(1).select(F.lit(cate).alias("cate")).select(folder_name("cate"))
         return self.location / f"category={named.first()[0]}"
+
+
+def publish(documents: DataFrame, target: Location, table: str) -> None:
+    """Append `documents` through any Spark data source. `{table}` in an option becomes `table`.
+
+    Nothing is read or replaced, so a retry or a late file appends a batch's document again. Of
+    those with the same `batch_ts`, and `cate` if there is one, the last is the complete one.
+    """
+    options = {key: value.replace("{table}", table) for key, value in target.options.items()}
+    path = (target / table).path if target.path else None
+    replace(target, options=options).writer(documents).save(path, mode="append")

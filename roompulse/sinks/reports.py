@@ -7,13 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roompulse.functions.heat import reported
 from roompulse.operators.leaderboards import preview_totals
 
 
-def print_preview(totals: DataFrame, emit: Callable[[str], None] = print, n: int = 1) -> None:
-    """Emit `n` category totals of each batch, one line for each."""
-    for row in sorted(preview_totals(totals, n).collect()):
+def print_preview(totals: DataFrame, emit: Callable[[str], None] = print, n: int = 1) -> DataFrame:
+    """Emit `n` category totals of each batch, one line for each, and return those rows."""
+    shown = preview_totals(totals, n)
+    for row in sorted(shown.collect()):
         emit(f"{row.batch_ts:%Y-%m-%d %H:%M:%S} ({row.cate},{row.hot})")
+    return shown.withColumn("hot", reported("hot"))
 
 
 def write_rank_report(report: DataFrame, folder: str) -> None:

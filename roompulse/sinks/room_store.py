@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from roompulse import schemas
 from roompulse.operators.recrawls import fetched_versions, latest_versions, stored_versions
-from roompulse.sinks.tables import PartitionedTable, Staging, by_id_range
+from roompulse.sinks.room_table import FOLD_EVERY, RoomTable
 from roompulse.storage import Location
 
 
-class RoomStore(PartitionedTable):
+class RoomStore(RoomTable):
     """The latest version of every room.
 
     Closed rooms keep their row, so that an older fetch arriving late cannot reopen them.
@@ -23,31 +23,28 @@ class RoomStore(PartitionedTable):
         "crawled_at timestamp_ntz, source_id bigint, seeded boolean"
     )
 
-    def __init__(self, spark: SparkSession, location: Location):
-        super().__init__(spark, location, self.SCHEMA, by_id_range("rid"))
+    def __init__(self, spark: SparkSession, location: Location, fold_every: int = FOLD_EVERY):
+        super().__init__(spark, location, self.SCHEMA, fold_every)
 
     def seed(self, docs: DataFrame) -> None:
         """Start the table from stored room documents."""
         versions = latest_versions(stored_versions(docs))
-        self.overwrite_partitions(versions.withColumn("seeded", F.lit(True)))
-
-    def winners(self, recrawls: DataFrame) -> DataFrame:
-        """Each room's latest fetch as a row for this table, if it outranks the row held now."""
-        held = self.read(recrawls).selectExpr("rid", "seeded", "(crawled_at, source_id) AS held")
-        return (
-            latest_versions(fetched_versions(recrawls))
-            .join(held, "rid", "left")
-            .where("held.crawled_at IS NULL OR (crawled_at, source_id) > held")
-            .drop("held")
-            .fillna({"seeded": False})
-        )
-
-    def upsert(self, winners: DataFrame, staging: Staging | None = None) -> None:
-        """Store the result of `winners`. Only the id ranges that it touches are rewritten."""
-        self.replace(winners.select("rid"), winners, staging)
+        self.base.overwrite_partitions(versions.withColumn("seeded", F.lit(True)))
 
     def documents(self) -> DataFrame:
         """The rooms that are open, each with its `outcome`: kept, updated or inserted."""
         outcome = "IF(crawled_at IS NULL, 'kept', IF(seeded, 'updated', 'inserted'))"
         current = self.read().where("NOT closed").withColumn("outcome", F.expr(outcome))
         return current.drop("closed", "seeded")
+
+
+def winning_fetches(recrawls: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each room's latest fetch as a row for a `RoomStore`, if it outranks the `stored` row."""
+    held = stored.selectExpr("rid", "seeded", "(crawled_at, source_id) AS held")
+    return (
+        latest_versions(fetched_versions(recrawls))
+        .join(held, "rid", "left")
+        .where("held.crawled_at IS NULL OR (crawled_at, source_id) > held")
+        .drop("held")
+        .fillna({"seeded": False})
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from enum import Enum, auto
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from roompulse.scratch import materialize
 from roompulse.session import shuffle_partitions
-from roompulse.storage import Location, OwnFolder, first_match
+from roompulse.storage import Location, OwnFolder, first_match, read_note, write_note
 
 Partitions = Mapping[str, Column]
 
@@ -28,9 +29,9 @@ def by_hour(time: str) -> Partitions:
     return {"hour": F.expr(f"coalesce({hour}, 'unknown')")}
 
 
-def by_id_range(room_id: str) -> Partitions:
-    """Partition the 32-bit room ids into 1,024 ranges, which fill up as the site grows."""
-    return {"id_range": F.expr(f"string(pmod(shiftright({room_id}, 22), 1024))")}
+def hash_bucket(buckets: int, *columns: str) -> Column:
+    """The name of one of `buckets` evenly filled partitions."""
+    return F.pmod(F.xxhash64(*columns), buckets).cast("string")
 
 
 class Layout(Enum):
@@ -51,10 +52,11 @@ def export(rows: DataFrame, target: Location) -> DataFrame:
 
 
 class Staging:
-    """Holds the table rewrites of one micro-batch until that batch is committed.
+    """Holds the table rewrites of one micro-batch until that batch is finished.
 
     Overwriting partitions is not atomic. A retried batch finds its staged rewrite here and
-    publishes that again, instead of deriving a new one from a half-written table.
+    publishes that again, instead of deriving a new one from a half-written table. Once all are
+    published, a note takes their place and tells a retry that nothing is left to do.
     """
 
     def __init__(self, spark: SparkSession, folder: str, epoch: int):
@@ -76,91 +78,50 @@ class Staging:
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         return export(rows, Location(attempt.path, options=marked))
 
-    def discard(self) -> None:
-        """Remove what this object staged."""
+    @property
+    def is_finished(self) -> bool:
+        """Whether an earlier attempt published everything that it had staged."""
+        return read_note(self._spark, f"{self._folder}/finished") == f"{self._epoch}\n"
+
+    def finish(self) -> None:
+        """Note that the micro-batch is complete, and remove what this object staged."""
+        if self._written:
+            write_note(self._spark, f"{self._folder}/finished", f"{self._epoch}\n")
         while self._written:
             self._written.pop().remove()
 
 
-class PartitionedTable:
+class Table(ABC):
     """Files under `location`, changed by overwriting only the partitions concerned.
 
-    `partitions` maps each folder level to a string computed from the row. The level `locator`,
-    by default the first, can be computed from a key alone, so that a lookup reads only folders
-    that may hold the key.
-
     Use one writer at a time. The first column of `schema` must never be null: Spark overwrites
     only partitions that receive a row, so one that loses all rows is given an all-null row,
     which `read` skips.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: Location,
-        schema: str,
-        partitions: Partitions,
-        locator: str | None = None,
-        layout: Layout = Layout.BALANCED,
-    ):
+    def __init__(self, spark: SparkSession, location: Location, schema: str, layout: Layout):
         self.location = location
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
-        self._partitions = dict(partitions)
-        self._locator = locator or next(iter(partitions))
         self._layout = layout
         self._is_row = F.col(self._schema.names[0]).isNotNull()
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or only those in the partitions that the keys `near` fall into."""
-        return self._load(self._folders(near))
+        if near is not None:
+            return self._load(self._folders(near))
+        return self._load(self.location.path if self._exists() else None)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of `keys` in all of its columns."""
         return self.read(keys).join(keys, keys.columns, "left_semi")
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions that they fall into."""
-        self._overwrite(self._placed(rows))
-
-    def replace(self, keys: DataFrame, rows: DataFrame, staging: Staging | None = None) -> None:
-        """Put `rows` in the place of the stored rows that match `keys`, which must cover `rows`."""
-        if self._resume(staging):
-            return
-        folders = self._folders(keys)
-        if folders is None:
-            self.overwrite_partitions(rows)
-        else:
-            stored = self._load(folders)
-            others = stored.join(keys, keys.columns, "left_anti")
-            self._rewrite(stored, others.unionByName(rows.select(others.columns)), staging)
-
-    def update(
-        self,
-        near: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        staging: Staging | None = None,
-    ) -> None:
-        """Pass the partitions `near` some keys through `change`; with `staging`, exactly once."""
-        if not self._resume(staging):
-            stored = self.read(near)
-            self._rewrite(stored, change(stored), staging)
-
-    def _pattern(self, locator_values: str) -> str:
-        levels = dict.fromkeys(self._partitions, "*") | {self._locator: locator_values}
-        return (self.location / "/".join(f"{name}={value}" for name, value in levels.items())).path
+    @abstractmethod
+    def _folders(self, near: DataFrame) -> str | None:
+        """A glob that covers the partitions wanted, or None if there are none."""
 
-    def _folders(self, near: DataFrame | None) -> str | None:
-        """A path or glob that covers the partitions wanted, or None if there are none."""
-        if not first_match(self._spark, (self.location / "*=*").path):
-            return None
-        if near is None:
-            return self.location.path
-        values = near.select(self._partitions[self._locator])
-        found = (values if near.isLocal() else values.distinct()).collect()
-        wanted = sorted({value for (value,) in found if value is not None})
-        pattern = self._pattern("{" + ",".join(wanted) + "}")
-        return pattern if wanted and first_match(self._spark, pattern) else None
+    def _exists(self) -> bool:
+        return first_match(self._spark, (self.location / "*=*").path) is not None
 
     def _load(self, folders: str | None) -> DataFrame:
         if folders is None:
@@ -168,8 +129,11 @@ class PartitionedTable:
         reader = self.location.reader(self._spark, self._schema)
         return reader.load(folders, recursiveFileLookup=True).where(self._is_row)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._schema.names).withColumns(self._partitions)
+    def _placed(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        return rows.select(*self._schema.names, *(c.alias(n) for n, c in partitions.items()))
+
+    def _levels(self, placed: DataFrame) -> list[str]:
+        return placed.columns[len(self._schema) :]
 
     def _resume(self, staging: Staging | None) -> bool:
         staged = staging.find(self.location) if staging else None
@@ -177,26 +141,94 @@ class PartitionedTable:
             self._publish(staged)
         return staged is not None
 
-    def _rewrite(self, stored: DataFrame, rows: DataFrame, staging: Staging | None) -> None:
-        fillers = self._placed(stored).select(*self._partitions).distinct()
-        content = self._placed(rows).unionByName(fillers, allowMissingColumns=True)
+    def _replace(
+        self,
+        folders: str | None,
+        keys: DataFrame,
+        rows: DataFrame,
+        partitions: Partitions,
+        staging: Staging | None,
+    ) -> None:
+        if folders is None:
+            self._overwrite(self._placed(rows, partitions))
+        else:
+            stored = self._load(folders)
+            others = stored.join(keys, keys.columns, "left_anti")
+            self._rewrite(stored, others.union(rows.select(others.columns)), partitions, staging)
+
+    def _rewrite(
+        self, stored: DataFrame, rows: DataFrame, partitions: Partitions, staging: Staging | None
+    ) -> None:
+        fillers = self._placed(stored, partitions).select(*partitions).distinct()
+        content = self._placed(rows, partitions).unionByName(fillers, allowMissingColumns=True)
         self._publish(staging.write(self.location, content) if staging else materialize(content))
 
     def _publish(self, staged: DataFrame) -> None:
-        rows, levels = staged.where(self._is_row), list(self._partitions)
+        rows, levels = staged.where(self._is_row), self._levels(staged)
         occupied = rows.select(levels).distinct()
         fillers = staged.where(~self._is_row).join(occupied, levels, "left_anti")
         self._overwrite(rows.unionByName(fillers))
 
     def _overwrite(self, placed: DataFrame) -> None:
+        levels = self._levels(placed)
         if self._layout is Layout.BALANCED:
-            placed = placed.hint("rebalance", *self._partitions)
+            placed = placed.hint("rebalance", *levels)
         elif self._layout is Layout.FILE_PER_PARTITION:
-            placed = placed.repartition(shuffle_partitions(self._spark), *self._partitions)
-        writer = self.location.writer(placed).partitionBy(*self._partitions)
+            placed = placed.repartition(shuffle_partitions(self._spark), *levels)
+        writer = self.location.writer(placed).partitionBy(*levels)
         writer.save(self.location.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
+class PartitionedTable(Table):
+    """A table whose `partitions` map each folder level to a string computed from the row.
+
+    The first level can be computed from a key alone, so that a lookup reads only folders that may
+    hold the key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: Location,
+        schema: str,
+        partitions: Partitions,
+        layout: Layout = Layout.BALANCED,
+    ):
+        super().__init__(spark, location, schema, layout)
+        self._partitions = dict(partitions)
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the partitions that they fall into."""
+        self._overwrite(self._placed(rows, self._partitions))
+
+    def replace(self, keys: DataFrame, rows: DataFrame, staging: Staging | None = None) -> None:
+        """Put `rows` in the place of the stored rows that match `keys`, which must cover `rows`."""
+        if not self._resume(staging):
+            self._replace(self._folders(keys), keys, rows, self._partitions, staging)
+
+    def update(
+        self,
+        near: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        staging: Staging | None = None,
+    ) -> None:
+        """Pass the partitions `near` some keys through `change`; with `staging`, exactly once."""
+        if not self._resume(staging):
+            stored = self.read(near)
+            self._rewrite(stored, change(stored), self._partitions, staging)
+
+    def _folders(self, near: DataFrame) -> str | None:
+        if not self._exists():
+            return None
+        (locator, value), *deeper = self._partitions.items()
+        values = near.select(value)
+        found = (values if near.isLocal() else values.distinct()).collect()
+        wanted = ",".join(sorted({value for (value,) in found if value is not None}))
+        levels = [f"{locator}={{{wanted}}}", *(f"{name}=*" for name, _ in deeper)]
+        pattern = (self.location / "/".join(levels)).path
+        return pattern if wanted and first_match(self._spark, pattern) else None
+
+
 class EpochLog(PartitionedTable):
     """A table that a stream appends to. A micro-batch owns its partitions, so a retry is safe."""
 

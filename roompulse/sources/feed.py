@@ -15,6 +15,8 @@ from roompulse.functions.clock import from_epoch_seconds
 ARRIVAL_STAMP = "arrived"
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# Spark would silently skip a file that is a week older than the newest.
+_ANY_AGE = {"maxFileAge": "1000000d"}
 
 
 def _with_arrival(text: DataFrame) -> DataFrame:
@@ -39,12 +41,14 @@ def watch_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The stream of `(file, arrived_at, line)` from files that are in `folder` or appear there.
 
     `options` go to Spark's file source; `maxFilesPerTrigger` paces the catch-up after an outage.
+    No file is too old, unless `maxFileAge` says so to bound the list of names that Spark remembers.
     """
-    return _with_arrival(spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder))
+    reader = spark.readStream.options(**_TEXT_OPTIONS | _ANY_AGE | options)
+    return _with_arrival(reader.text(folder))
 
 
 def watch_records(
     spark: SparkSession, folder: str, schema: StructType | str, **options: str
 ) -> DataFrame:
     """The stream of typed rows from Parquet files that are in `folder` or appear there."""
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.schema(schema).options(**_ANY_AGE | options).parquet(folder)

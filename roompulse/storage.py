@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -12,9 +13,12 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Location:
-    """A path together with the Spark data source that reads and writes it."""
+    """A path together with the Spark data source that reads and writes it.
 
-    path: str
+    A source that its `options` alone address, such as a database, has no path.
+    """
+
+    path: str | None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -41,6 +45,33 @@ def first_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[0].getPath().toString() if matches else None
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """All existing paths that match the glob `pattern`."""
+    file_system, path = _resolve(spark, pattern)
+    found = file_system.globStatus(path)
+    if not found:
+        return []
+    # The paths cross to Python as one text, not as a call each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file, or an empty text if there is no such file."""
+    file_system, file = _resolve(spark, path)
+    if not file_system.exists(file):
+        return ""
+    with closing(file_system.open(file)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of a small file."""
+    file_system, file = _resolve(spark, path)
+    with closing(file_system.create(file, True)) as stream:
+        stream.write(text.encode())
+
+
 class OwnFolder:
     """A new, uniquely named folder. These are the only folders that the library ever removes."""
 

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roompulse import schemas
-from roompulse.operators.recrawls import fetched_versions, follower_counts, latest_versions
+from roompulse.operators.recrawls import follower_counts
 from roompulse.scratch import cached
-from roompulse.sinks.room_store import RoomStore
-from roompulse.sinks.tables import EpochLog, PartitionedTable, by_id_range
+from roompulse.sinks.room_store import RoomStore, winning_fetches
+from roompulse.sinks.room_table import FOLD_EVERY, RoomTable
 from roompulse.storage import Location, first_match
 from roompulse.streaming.runner import MicroBatch, StreamOptions, start_stream
 
-FOLD_EVERY = 100
-
 
 def _links_only(docs: DataFrame) -> DataFrame:
     """Blank the names and avatars of friend entries, which counting does not need."""
@@ -31,68 +29,36 @@ def _summed(counts: DataFrame) -> DataFrame:
     )
 
 
-class _FriendLists:
-    """Every room's friend list, kept in the checkpoint.
-
-    A few fetches touch nearly every partition of the large room table. They are therefore only
-    logged, and each generation of `fold_every` micro-batches is merged in when the next begins.
-    """
-
-    def __init__(self, spark: SparkSession, options: StreamOptions, fold_every: int):
-        self._spark, self._fold_every = spark, fold_every
-        self.rooms = RoomStore(spark, options.state("rooms"))
-        generations = {"generation": F.expr(f"string(epoch DIV {fold_every})")}
-        self._log = EpochLog(spark, options.state("fetches"), schemas.ROOM_RECRAWLS, generations)
-
-    def _generation_of(self, epoch: int) -> DataFrame:
-        return self._log.read(near=self._spark.range(epoch, epoch + 1).toDF("epoch"))
-
-    def record(self, batch: MicroBatch) -> None:
-        """Log the batch's fetches, and merge the previous generation if that is due."""
-        self._log.append(batch.rows, batch.epoch)
-        if batch.epoch > 0 and batch.epoch % self._fold_every == 0:
-            with cached(self.rooms.winners(self._generation_of(batch.epoch - 1))) as winners:
-                self.rooms.upsert(winners, batch.staging)
-
-    def before(self, batch: MicroBatch) -> DataFrame:
-        """The versions that the rooms of a recorded batch had until it arrived."""
-        touched = batch.rows.select("rid").distinct()
-        logged = self._generation_of(batch.epoch).where(F.col("epoch") < batch.epoch)
-        recent = latest_versions(fetched_versions(logged)).join(touched, "rid")
-        return latest_versions(recent.union(self.rooms.lookup(touched).select(recent.columns)))
-
-
-class FollowerCounts(PartitionedTable):
+class FollowerCounts(RoomTable):
     """For every room that others list: how many do, and how many call the link mutual."""
 
     SCHEMA = "rid bigint, followers bigint, mutual_followers bigint"
 
     def __init__(self, spark: SparkSession, location: Location, fold_every: int = FOLD_EVERY):
-        """`fold_every` must stay the same for as long as a checkpoint is in use."""
-        super().__init__(spark, location, self.SCHEMA, by_id_range("rid"))
-        self._fold_every = fold_every
+        super().__init__(spark, location, self.SCHEMA, fold_every, live="followers > 0")
 
     def follow(
         self, docs: DataFrame, recrawls: DataFrame, options: StreamOptions
     ) -> StreamingQuery:
         """Count `docs` on the first start, then apply the stream `recrawls` as it arrives."""
-        lists = _FriendLists(self._spark, options, self._fold_every)
+        lists = RoomStore(self._spark, options.state("rooms"), self._fold_every)
         if first_match(self._spark, options.progress) is None:
-            lists.rooms.seed(_links_only(docs))
-            self.overwrite_partitions(follower_counts(lists.rooms.read()))
-        apply = partial(self._apply, lists)
-        return start_stream(_links_only(recrawls), apply, options)
-
-    def _apply(self, lists: _FriendLists, batch: MicroBatch) -> None:
-        """Withdraw the links that the batch's rooms had before, and add those they have now."""
-        lists.record(batch)
-        with cached(lists.before(batch)) as before:
-            added = follower_counts(latest_versions(before.union(fetched_versions(batch.rows))))
-            withdrawn = follower_counts(before).selectExpr("rid", "-followers", "-mutual_followers")
-            net = _summed(added.union(withdrawn)).where("followers <> 0 OR mutual_followers <> 0")
-            with cached(net) as changes:
-                self.update(
-                    changes,
-                    lambda held: _summed(held.union(changes)).where("followers > 0"),
-                    batch.staging,
-                )
+            lists.seed(_links_only(docs))
+            self.base.overwrite_partitions(follower_counts(lists.base.read()))
+        return start_stream(_links_only(recrawls), partial(self._apply, lists), options)
+
+    def _apply(self, lists: RoomStore, batch: MicroBatch) -> None:
+        """Withdraw the links that the changed rooms had before, and add those they have now."""
+        for table in (lists, self):
+            table.open_version(batch.epoch, batch.staging)
+        with (
+            cached(lists.lookup(batch.rows, before=batch.epoch)) as held,
+            cached(winning_fetches(batch.rows, held)) as winners,
+        ):
+            replaced = follower_counts(held.join(winners, "rid", "left_semi"))
+            withdrawn = replaced.selectExpr("rid", "-followers", "-mutual_followers")
+            net = _summed(follower_counts(winners).union(withdrawn))
+            with cached(net.where("followers <> 0 OR mutual_followers <> 0")) as changes:
+                counts = self.lookup(changes, before=batch.epoch)
+                self.put(_summed(counts.union(changes)), batch.epoch)
+            lists.put(winners, batch.epoch)

@@ -9,12 +9,14 @@ log. Results thus depend on arrival times alone, not on triggers, stops or retri
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roompulse.operators import observations
+from roompulse.functions.heat import EXACT, overflows
+from roompulse.operators import observations, snapshots
 from roompulse.operators.leaderboards import (
     BOARD_SIZE,
     category_heat,
@@ -25,19 +27,23 @@ from roompulse.operators.leaderboards import (
 )
 from roompulse.operators.running_boards import (
     day_boards,
+    day_standings,
+    day_totals,
+    listed_batches,
     nearby_batches,
-    same_day_batches,
-    sliding_boards,
+    rest_of_day,
+    sliding_totals,
 )
 from roompulse.scratch import cached
-from roompulse.sinks.boards import CategoryBoards, HostBoards
+from roompulse.sinks.batch_tables import BatchLog, BatchTable
+from roompulse.sinks.boards import CATEGORY_TABLE, HOST_TABLE, CategoryBoards, HostBoards, publish
 from roompulse.sinks.reports import print_preview
-from roompulse.sinks.tables import EpochLog, PartitionedTable, by_day, by_hour
+from roompulse.sinks.tables import EpochLog, PartitionedTable, by_day
 from roompulse.sources.feed import watch_feed
 from roompulse.storage import Location
 from roompulse.streaming.runner import MicroBatch, StreamOptions, start_stream
 
-_TOTALS = "batch_ts timestamp_ntz, cate string, hot bigint"
+_TOTALS = f"batch_ts timestamp_ntz, cate string, hot {EXACT}"
 _CONTENDERS = "batch_ts timestamp_ntz, cate string, band bigint, name string, hot bigint"
 
 
@@ -52,17 +58,23 @@ class FeedUpdate:
         self.observations = observations.assign_batches(
             observations.valid_lines(batch.rows), options.interval_seconds
         )
-        # One row per interval since the last trigger. Every output looks at it, so it is held here.
-        touched = self.observations.select("batch_ts").distinct()
-        self.batches = spark.createDataFrame(touched.toArrow(), touched.schema)
+        self.batches = listed_batches(self.observations)
+        self.rejects = [observations.rejected_lines(batch.rows)]
 
-    def _logged(self, name: str, schema: str, summary: DataFrame) -> EpochLog:
-        log = EpochLog(self._spark, self._options.state(name), schema, by_hour("batch_ts"))
-        log.append(summary, self._epoch)
+    def note_overflows(self, totals: DataFrame, reason: str) -> None:
+        """Quarantine the exact value of each of `totals` that a board would show as null."""
+        rows = totals.where(overflows("hot")).selectExpr(
+            "'' AS file", "batch_ts AS arrived_at", "to_json(struct(cate, hot)) AS line"
+        )
+        self.rejects.append(rows.withColumn("reason", F.lit(reason)))
+
+    def _logged(self, name: str, schema: str, summary: DataFrame) -> BatchLog:
+        log = BatchLog(self._spark, self._options.state(name), schema)
+        log.append(self.batches, summary, self._epoch)
         return log
 
     @cached_property
-    def _totals_log(self) -> EpochLog:
+    def _totals_log(self) -> BatchLog:
         return self._logged("totals", _TOTALS, category_heat(self.observations))
 
     def totals_of(self, batches: DataFrame) -> DataFrame:
@@ -72,7 +84,18 @@ class FeedUpdate:
     @cached_property
     def totals(self) -> DataFrame:
         """Category totals of the batches touched."""
-        return self.totals_of(self.batches)
+        totals = self.totals_of(self.batches)
+        self.note_overflows(totals, "total_overflow")
+        return totals
+
+    @cached_property
+    def day_totals(self) -> DataFrame:
+        """Category totals of the dates touched. They are carried forward, not summed again."""
+        place = self._options.state("day_totals")
+        table = PartitionedTable(self._spark, place, _TOTALS, by_day("batch_ts"))
+        added = category_heat(self.observations).drop("observations")
+        table.update(self.batches, lambda held: day_totals(held.union(added)), self.staging)
+        return table.read(self.batches)
 
     @cached_property
     def host_board(self) -> DataFrame:
@@ -102,40 +125,54 @@ def host_output(table: HostBoards) -> Output:
     return lambda update: table.store(update.batches, update.host_board, update.staging)
 
 
-class SlidingBoards(PartitionedTable):
+def publishing_output(target: Location) -> Output:
+    """Append both boards' documents through any Spark data source, as `publish` describes."""
+
+    def output(update: FeedUpdate) -> None:
+        categories = top_categories(update.totals, update.board_size)
+        publish(snapshots.category_snapshots(categories), target, CATEGORY_TABLE)
+        publish(snapshots.host_snapshots(update.host_board), target, HOST_TABLE)
+
+    return output
+
+
+class SlidingBoards(BatchTable):
     """An output: after every interval, the hottest categories of the last `length` batches."""
 
     SCHEMA = "window_end timestamp_ntz, pos int, cate string, hot bigint"
 
     def __init__(self, spark: SparkSession, location: Location, length: int = 5):
-        super().__init__(spark, location, self.SCHEMA, by_day("window_end"))
+        super().__init__(spark, location, self.SCHEMA)
         self._length = length
 
     def __call__(self, update: FeedUpdate) -> None:
         seconds, reach = update.batch_seconds, self._length - 1
-        ends = nearby_batches(update.batches, 0, reach, seconds).toDF("window_end")
+        ends = nearby_batches(update.batches, 0, reach, seconds)
         totals = update.totals_of(nearby_batches(update.batches, reach, reach, seconds))
-        boards = sliding_boards(totals, self._length, seconds, update.board_size)
-        self.replace(ends, boards.join(ends, "window_end", "left_semi"), update.staging)
+        windows = sliding_totals(totals, self._length, seconds).join(ends, "batch_ts", "left_semi")
+        update.note_overflows(windows, "window_total_overflow")
+        boards = top_categories(windows, update.board_size).withColumnRenamed("batch_ts", "window_end")
+        self.replace(ends.toDF("window_end"), boards, update.staging)
 
 
-class DayBoards(PartitionedTable):
+class DayBoards(BatchTable):
     """An output: after every batch, the hottest categories since midnight."""
 
     SCHEMA = "batch_ts timestamp_ntz, pos int, cate string, day_hot bigint, batch_hot bigint"
 
     def __init__(self, spark: SparkSession, location: Location):
-        super().__init__(spark, location, self.SCHEMA, by_day("batch_ts"))
+        super().__init__(spark, location, self.SCHEMA)
 
     def __call__(self, update: FeedUpdate) -> None:
         seconds = update.batch_seconds
-        totals = update.totals_of(same_day_batches(update.batches, seconds))
-        ranked = day_boards(totals, update.batches, seconds, update.board_size)
-        with cached(ranked) as boards:
-            self.replace(boards.select("batch_ts"), boards, update.staging)
+        recent = update.totals_of(rest_of_day(update.batches, seconds))
+        standings = day_standings(update.day_totals, recent, seconds)
+        update.note_overflows(standings, "day_total_overflow")
+        boards = day_boards(standings, update.board_size)
+        self.replace(listed_batches(recent), boards, update.staging)
 
 
-class InfluenceBoards(PartitionedTable):
+class InfluenceBoards(BatchTable):
     """An output: host boards with each host's `influence`, from `influence_by_name`."""
 
     SCHEMA = (
@@ -144,7 +181,7 @@ class InfluenceBoards(PartitionedTable):
     )
 
     def __init__(self, spark: SparkSession, location: Location, influence: DataFrame):
-        super().__init__(spark, location, self.SCHEMA, by_hour("batch_ts"))
+        super().__init__(spark, location, self.SCHEMA)
         self._influence = influence
 
     def __call__(self, update: FeedUpdate) -> None:
@@ -158,7 +195,10 @@ class InfluenceBoards(PartitionedTable):
 
 
 def line_quarantine(spark: SparkSession, location: Location) -> EpochLog:
-    """The table of invalid lines, unchanged, with their file and the reason."""
+    """The table of invalid lines, unchanged, with their file and the reason.
+
+    A total beyond 64 bits is recorded here too: as JSON, with its batch time and an empty `file`.
+    """
     schema = "file string, arrived_at timestamp_ntz, line string, reason string"
     return EpochLog(spark, location, schema, by_day("arrived_at"))
 
@@ -175,10 +215,10 @@ def start_outputs(
     rejects = line_quarantine(spark, quarantine)
 
     def handle(batch: MicroBatch) -> None:
-        rejects.append(observations.rejected_lines(batch.rows), batch.epoch)
         update = FeedUpdate(spark, batch, options, board_size)
-        for output in outputs:
+        for output in () if update.batches.isEmpty() else outputs:
             output(update)
+        rejects.append(reduce(DataFrame.unionByName, update.rejects), batch.epoch)
 
     classified = observations.drop_valid_text(observations.classify_lines(lines))
     return start_stream(classified, handle, options)

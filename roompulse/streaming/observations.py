@@ -8,14 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roompulse import schemas
 from roompulse.functions.clock import CRAWL_SLOT, MINUTE, duration, period_start
-from roompulse.functions.heat import heat_total
+from roompulse.functions.heat import EXACT, heat_total, reported
 from roompulse.scratch import cached
 from roompulse.session import shuffle_partitions
-from roompulse.sinks.tables import EpochLog, PartitionedTable, by_day, by_hour, by_id_range
+from roompulse.sinks.room_table import FOLD_EVERY, RoomTable
+from roompulse.sinks.tables import EpochLog, PartitionedTable, by_day, by_hour, hash_bucket
 from roompulse.storage import Location
 from roompulse.streaming.runner import MicroBatch, StreamOptions, start_stream
 
 ALLOWED_DELAY = 30 * MINUTE
+UNTIMED_BUCKETS = 64
 
 
 class CrawlTimeHeat:
@@ -26,10 +28,10 @@ class CrawlTimeHeat:
     it follows from the row alone, and each micro-batch adds its sums to the stored ones.
     """
 
-    _SUMS = ("observations", "hot", "late_observations", "late_hot")
+    _SUMS = {"observations": "bigint", "hot": EXACT, "late_observations": "bigint", "late_hot": EXACT}
 
     def __init__(self, spark: SparkSession, output: Location, allowed_delay: int = ALLOWED_DELAY):
-        sums = ", ".join(f"{name} bigint" for name in self._SUMS)
+        sums = ", ".join(f"{name} {kind}" for name, kind in self._SUMS.items())
         totals = f"window_start timestamp_ntz, cate string, {sums}"
         late_rows = f"window_start timestamp_ntz, {schemas.HEAT_HISTORY}"
         self.totals = PartitionedTable(spark, output / "totals", totals, by_day("window_start"))
@@ -45,22 +47,24 @@ class CrawlTimeHeat:
         )
         return start_stream(windowed, self._add, options, cache=False)
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = (heat_total(name).alias(name) for name in self._SUMS)
-        return rows.groupBy("window_start", "cate").agg(*sums)
+    def report(self) -> DataFrame:
+        """The `totals` as bigints. One that does not fit is null here and exact in the table."""
+        return self.totals.read().select("window_start", "cate", *map(reported, self._SUMS))
+
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._SUMS)
+        return parts.groupBy("window_start", "cate").agg(*sums)
 
     def _add(self, batch: MicroBatch) -> None:
         self.late_rows.append(batch.rows.where("late"), batch.epoch)
-        amounts = batch.rows.selectExpr(
-            "window_start",
-            "cate",
-            "IF(late, 0, 1) AS observations",
-            "IF(late, 0, hot) AS hot",
-            "IF(late, 1, 0) AS late_observations",
-            "IF(late, hot, 0) AS late_hot",
+        sums = batch.rows.groupBy("window_start", "cate").agg(
+            F.expr("count_if(NOT late) AS observations"),
+            heat_total("IF(late, 0, hot)").alias("hot"),
+            F.expr("count_if(late) AS late_observations"),
+            heat_total("IF(late, hot, 0)").alias("late_hot"),
         )
-        with cached(self._summed(amounts)) as added:
-            self.totals.update(added, lambda held: self._summed(held.union(added)), batch.staging)
+        with cached(sums) as added:
+            self.totals.update(added, lambda held: self._merged(held.union(added)), batch.staging)
 
 
 class DistinctObservations(EpochLog):
@@ -68,7 +72,10 @@ class DistinctObservations(EpochLog):
 
     A copy may come arbitrarily late, so a state store would have to hold all history. The table
     itself is the memory instead: a copy shares its original's crawl time, and only the hours that
-    a micro-batch mentions are read.
+    a micro-batch mentions are read. Rows without a crawl time are spread over buckets by content.
+
+    If files turn up out of order, a copy may have arrived before the stored row. Its time goes to
+    a side table, which `observations` takes into account.
     """
 
     IDENTITY = ("cate", "name", "hot", "rid", "crawled_at")
@@ -78,23 +85,38 @@ class DistinctObservations(EpochLog):
     )
 
     def __init__(self, spark: SparkSession, location: Location):
-        super().__init__(spark, location, self.SCHEMA, by_hour("crawled_at"))
+        bucket = F.concat(F.lit("unknown-"), hash_bucket(UNTIMED_BUCKETS, *self.IDENTITY))
+        hour = F.when(F.isnull("crawled_at"), bucket).otherwise(by_hour("crawled_at")["hour"])
+        super().__init__(spark, location, self.SCHEMA, {"hour": hour})
+        self._earlier = EpochLog(spark, location / "_earlier_arrivals/log", self.SCHEMA, {"hour": hour})
 
     def follow(self, observations: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """Append what is new in `observations`, a stream in order of arrival."""
+        """Append what is new in the stream `observations`."""
         return start_stream(observations, self._add, options, cache=False)
 
+    def observations(self) -> DataFrame:
+        """Every distinct observation with its earliest arrival."""
+        both = self._with_arrival_in(self.read(), self._first_arrivals(self._earlier.read()))
+        return both.selectExpr(*self.IDENTITY, "least(arrived_at, other_arrival) AS arrived_at")
+
+    def _first_arrivals(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.IDENTITY).agg(F.min("arrived_at").alias("arrived_at"))
+
+    def _with_arrival_in(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        is_copy = F.expr(" AND ".join(f"own.{c} <=> other.{c}" for c in self.IDENTITY))
+        joined = rows.alias("own").join(other.alias("other"), is_copy, "left")
+        return joined.selectExpr("own.*", "other.arrived_at AS other_arrival")
+
     def _add(self, batch: MicroBatch) -> None:
-        first = batch.rows.groupBy(*self.IDENTITY).agg(F.min("arrived_at").alias("arrived_at"))
-        with cached(batch.rows.select("crawled_at").distinct()) as times:
-            earlier = (
-                self.read(times)
-                .where(F.col("epoch") < batch.epoch)
-                .join(times.toDF("time"), F.expr("crawled_at <=> time"), "left_semi")
-            )
-            is_copy = F.expr(" AND ".join(f"new.{c} <=> earlier.{c}" for c in self.IDENTITY))
-            fresh = first.alias("new").join(earlier.alias("earlier"), is_copy, "left_anti")
-            self.append(fresh, batch.epoch)
+        # Matching crawl times first spares most stored rows the shuffle on all of their columns.
+        untimed = F.when(F.isnull("crawled_at"), F.xxhash64(*self.IDENTITY))
+        moment = F.xxhash64("crawled_at", untimed).alias("moment")
+        with cached(self._first_arrivals(batch.rows)) as first:
+            stored = self.read(first).where(F.col("epoch") < batch.epoch).select("*", moment)
+            likely = stored.join(first.select(moment).distinct(), "moment", "left_semi")
+            with cached(self._with_arrival_in(first, likely)) as compared:
+                self._earlier.append(compared.where("arrived_at < other_arrival"), batch.epoch)
+                self.append(compared.where("other_arrival IS NULL"), batch.epoch)
 
 
 def room_status(observations: DataFrame) -> DataFrame:
@@ -120,7 +142,7 @@ def room_status(observations: DataFrame) -> DataFrame:
     return rooms.selectExpr("rid", *latest, "first_seen", "last_seen", "peak_hot")
 
 
-class RoomStatus(PartitionedTable):
+class RoomStatus(RoomTable):
     """The stored `room_status`."""
 
     SCHEMA = (
@@ -128,14 +150,14 @@ class RoomStatus(PartitionedTable):
         "first_seen timestamp_ntz, last_seen timestamp_ntz, peak_hot bigint"
     )
 
-    def __init__(self, spark: SparkSession, location: Location):
-        super().__init__(spark, location, self.SCHEMA, by_id_range("rid"))
+    def __init__(self, spark: SparkSession, location: Location, fold_every: int = FOLD_EVERY):
+        super().__init__(spark, location, self.SCHEMA, fold_every)
 
     def follow(self, observations: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Upsert the rooms that each micro-batch observed. The state is one row per room."""
 
         def upsert(batch: MicroBatch) -> None:
-            self.replace(batch.rows.select("rid"), batch.rows, batch.staging)
+            self.put(batch.rows, self.open_version(batch.epoch, batch.staging))
 
         # This merges nothing. It hides the aggregate's sort order, with which Spark 4.1 fails to
         # read a cached micro-batch back.

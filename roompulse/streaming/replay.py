@@ -1,60 +1,50 @@
 """Run an archive through a live job, to rebuild the job's tables or to try out a change.
 
-The archive is delivered unchanged to the job's input folder, in order of arrival and in portions
-of about equal size. After each delivery the job resumes from its checkpoint, drains the folder
-and stops. A larger archive takes more deliveries, which bounds the size of a micro-batch.
+The archive is delivered unchanged to the job's input folder, first the earlier half of its arrivals
+and then the later one. After each the job resumes from its checkpoint, drains the folder and stops.
+That takes three scans and one restart at any size. `PACING` bounds the size of a micro-batch.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roompulse.functions.clock import BATCH_SECONDS, epoch_seconds, period_start, wall_clock
-from roompulse.session import estimated_bytes
+from roompulse.functions.clock import BATCH_SECONDS, HOUR, epoch_seconds, period_start, wall_clock
 from roompulse.sources.feed import ARRIVAL_STAMP
 
-MIN_DELIVERIES = 2
-DELIVERY_BYTES = 32 * 2**30
+# Options for the job's file source.
+PACING = {"maxBytesPerTrigger": str(32 * 2**30)}
 
 
 def deliver_lines(lines: DataFrame, folder: str, seconds: int = BATCH_SECONDS) -> None:
     """Add `lines` to a feed folder as text files, stamped with the interval of their arrival."""
     stamp = epoch_seconds(period_start("arrived_at", seconds)).alias(ARRIVAL_STAMP)
-    lines.select(stamp, "line").write.mode("append").partitionBy(ARRIVAL_STAMP).text(folder)
+    stamped = lines.select(stamp, "line").hint("rebalance", ARRIVAL_STAMP)
+    stamped.write.mode("append").partitionBy(ARRIVAL_STAMP).text(folder)
 
 
 def deliver_records(rows: DataFrame, folder: str) -> None:
-    """Add typed `rows` to a feed folder as Parquet files."""
-    rows.write.mode("append").parquet(folder)
+    """Add typed `rows` to a feed folder as Parquet files, each from few hours of arrival."""
+    hourly = rows.withColumn(ARRIVAL_STAMP, period_start("arrived_at", HOUR))
+    hourly.hint("rebalance", ARRIVAL_STAMP).drop(ARRIVAL_STAMP).write.mode("append").parquet(folder)
 
 
-def portions(rows: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Split `rows` into at most `count` consecutive portions, each of whole arrival minutes."""
-    cuts = []
-    if count > 1:
-        minutes = rows.select(period_start("arrived_at", BATCH_SECONDS).alias("minute"))
-        fractions = [index / count for index in range(1, count)]
-        quantiles = F.percentile_approx("minute", fractions, accuracy=100 * count)
-        cuts = sorted(set(minutes.agg(quantiles.cast("array<string>")).first()[0] or []))
-    for start, end in pairwise([None, *cuts, None]):
-        portion = rows.where(F.col("arrived_at") >= wall_clock(start)) if start else rows
-        yield portion.where(F.col("arrived_at") < wall_clock(end)) if end else portion
+def halves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`rows` before and from their median minute of arrival."""
+    minutes = rows.select(period_start("arrived_at", BATCH_SECONDS).alias("minute"))
+    median = minutes.agg(F.percentile_approx("minute", 0.5, accuracy=200).cast("string")).first()[0]
+    is_early = F.col("arrived_at") < wall_clock(median)
+    return rows.where(is_early), rows.where(~is_early)
 
 
 def replay(
-    rows: DataFrame,
-    deliver: Callable[[DataFrame], None],
-    resume: Callable[[], StreamingQuery],
-    deliveries: int | None = None,
+    rows: DataFrame, deliver: Callable[[DataFrame], None], resume: Callable[[], StreamingQuery]
 ) -> None:
-    """Deliver the stored table `rows` in portions. `resume` starts the job `until_drained`."""
-    by_size = max(MIN_DELIVERIES, math.ceil(estimated_bytes(rows) / DELIVERY_BYTES))
-    for portion in portions(rows, deliveries or by_size):
-        deliver(portion)
+    """Deliver the stored table `rows` in `halves`. `resume` starts the job `until_drained`."""
+    for half in halves(rows):
+        deliver(half)
         resume().awaitTermination()

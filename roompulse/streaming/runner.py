@@ -57,18 +57,16 @@ def start_stream(
 
     Turn `cache` off for a stream that only reads Parquet, which is cheaper to read again.
     """
-    committed: list[Staging] = []
 
     def process(rows: DataFrame, epoch: int) -> None:
-        while committed:
-            committed.pop().discard()
         staging = Staging(stream.sparkSession, options.state("staging").path, epoch)
         with cached(rows) if cache else nullcontext():
             if cache:
                 # State is committed only as rows are read, and a retry may have no use for them.
                 rows.count()
-            handle(MicroBatch(rows, epoch, staging))
-        committed.append(staging)
+            if not staging.is_finished:
+                handle(MicroBatch(rows, epoch, staging))
+                staging.finish()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
     if options.until_drained:

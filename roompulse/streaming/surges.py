@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roompulse.functions.clock import epoch_seconds, from_epoch_seconds
+from roompulse.functions.clock import epoch_seconds
 from roompulse.operators.observations import parse_observations
-from roompulse.sinks.tables import PartitionedTable, by_hour
+from roompulse.operators.running_boards import listed_batches, nearby_batches
+from roompulse.sinks.batch_tables import BatchLog, BatchTable
 from roompulse.storage import Location
 from roompulse.streaming.runner import MicroBatch, StreamOptions, start_stream
 
@@ -16,78 +17,52 @@ BASELINE_BATCHES = 5
 MIN_BASELINE_BATCHES = 3
 SURGE_FACTOR = 3
 
+_PEAKS = "batch_ts timestamp_ntz, host string, hot bigint"
 
-def _peak_windows(observations: DataFrame, seconds: int, lateness: str) -> DataFrame:
-    """Per `host` and sliding window, its highest heat in each of the window's batches.
-
-    Windows are two baselines long and overlap by half. Every batch thus lies in the later half of
-    one window, together with its whole baseline, and a line touches only two rows of state.
-    """
-    span = 2 * BASELINE_BATCHES
-    start = epoch_seconds(F.col("batch_ts")) - seconds
-    # Watermarks need an instant. The wall clock is read as one here and turned back later.
-    named = observations.where("name IS NOT NULL").select(
-        F.col("name").alias("host"),
-        "hot",
-        F.timestamp_seconds(start).alias("instant"),
-        F.pmod(start, span * seconds).alias("phase"),
-    )
-    window = F.window("instant", f"{span * seconds} seconds", f"{span // 2 * seconds} seconds")
-    maxima = (F.expr(f"max(IF(phase = {index * seconds}, hot, NULL))") for index in range(span))
-    in_time_order = f"transform(peaks, (_, i) -> peaks[int(pmod(start DIV {seconds} + i, {span}))])"
-    return (
-        named.withWatermark("instant", lateness)
-        .groupBy(window, "host")
-        .agg(F.array(*maxima).alias("peaks"))
-        .selectExpr("host", "peaks", "unix_seconds(window.start) AS start")
-        .withColumn("peaks", F.expr(in_time_order))
-    )
 
-
-def recent_heat(observations: DataFrame, seconds: int, lateness: str) -> DataFrame:
-    """Per `batch_ts` and `host`: its highest `hot`, and that of its `earlier` baseline batches."""
-    later_half = F.expr(f"explode(sequence({BASELINE_BATCHES}, {2 * BASELINE_BATCHES - 1}))")
-    baseline = f"slice(peaks, index - {BASELINE_BATCHES} + 1, {BASELINE_BATCHES})"
-    batches = _peak_windows(observations, seconds, lateness).withColumn("index", later_half)
-    return batches.where("peaks[index] IS NOT NULL").select(
-        from_epoch_seconds(F.expr(f"start + (index + 1) * {seconds}")).alias("batch_ts"),
-        "host",
-        F.expr("peaks[index] AS hot"),
-        F.expr(f"array_compact({baseline}) AS earlier"),
-    )
+def _peaks(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("batch_ts", "host").agg(F.max("hot").alias("hot"))
 
 
-def surges(recent: DataFrame) -> DataFrame:
-    """The rows of `recent_heat` at `SURGE_FACTOR` times a positive, well-founded `baseline`."""
-    summed = "aggregate(earlier, CAST(0 AS decimal(24)), (s, x) -> CAST(s + x AS decimal(24)))"
+def surges(readings: DataFrame, seconds: int) -> DataFrame:
+    """Where a `host`'s highest `hot` in a batch is `SURGE_FACTOR` times a positive `baseline`."""
+    timeline = Window.partitionBy("host").orderBy(epoch_seconds(F.col("batch_ts")))
+    earlier = timeline.rangeBetween(-BASELINE_BATCHES * seconds, -1)
+    summed = F.sum(F.col("hot").cast("decimal(19)"))
     return (
-        recent.selectExpr("*", f"{summed} AS summed", "size(earlier) AS batches")
+        _peaks(readings)
+        .withColumns({"summed": summed.over(earlier), "batches": F.count("*").over(earlier)})
         .where(f"batches >= {MIN_BASELINE_BATCHES} AND summed > 0")
         .where(f"CAST(hot AS decimal(19)) * batches >= {SURGE_FACTOR} * summed")
         .selectExpr("batch_ts", "host", "hot", "double(summed) / batches AS baseline")
     )
 
 
-class SurgeAlerts(PartitionedTable):
+class SurgeAlerts(BatchTable):
     """One row per batch and host that surged."""
 
-    SCHEMA = "batch_ts timestamp_ntz, host string, hot bigint, baseline double"
+    SCHEMA = f"{_PEAKS}, baseline double"
 
     def __init__(self, spark: SparkSession, location: Location):
-        super().__init__(spark, location, self.SCHEMA, by_hour("batch_ts"))
+        super().__init__(spark, location, self.SCHEMA)
 
-    def follow(
-        self, lines: DataFrame, options: StreamOptions, lateness: str = "30 minutes"
-    ) -> StreamingQuery:
-        """Keep the table current from the stream `lines`.
+    def follow(self, lines: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Keep the table current from the stream `lines`, however late a file turns up.
 
-        Recent heat lives in Spark's state store and expires `lateness` behind the newest arrival.
-        A file that turns up with an arrival time older than that raises no alert.
+        Each host's peak per batch is logged in the checkpoint. A micro-batch judges the batches
+        that it touched anew, and those whose baselines they are part of.
         """
+        log = BatchLog(self._spark, options.state("peaks"), _PEAKS)
+        seconds, reach = options.interval_seconds, BASELINE_BATCHES
 
         def handle(batch: MicroBatch) -> None:
-            self.replace(batch.rows.select("batch_ts", "host"), surges(batch.rows), batch.staging)
-
-        seconds = options.interval_seconds
-        recent = recent_heat(parse_observations(lines, seconds), seconds, lateness)
-        return start_stream(recent, handle, options, output_mode="update")
+            touched = listed_batches(batch.rows)
+            log.append(touched, _peaks(batch.rows), batch.epoch)
+            readings = log.lookup(nearby_batches(touched, reach, reach, seconds))
+            affected = nearby_batches(touched, 0, reach, seconds)
+            judged = listed_batches(readings.join(affected, "batch_ts", "left_semi"))
+            alerts = surges(readings, seconds).join(judged, "batch_ts", "left_semi")
+            self.replace(judged, alerts, batch.staging)
+
+        named = parse_observations(lines, seconds).where("name IS NOT NULL")
+        return start_stream(named.selectExpr("batch_ts", "name AS host", "hot"), handle, options)

@@ -62,6 +62,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that its file scans produced."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
+
+
 def assert_distributed(rows: DataFrame) -> None:
     """The plan has no cross join, no Python step and no window over a whole table."""
     plan = physical_plan(rows)

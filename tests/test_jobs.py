@@ -13,8 +13,10 @@ from roompulse.jobs.backfill import Backfill
 from roompulse.jobs.influence import report_influence
 from roompulse.jobs.ingest import LineIngest
 from roompulse.jobs.rooms import RoomCollection, load_rooms
+from roompulse.sinks.batch_tables import BatchTable
+from roompulse.sinks.room_table import RoomTable
 from roompulse.storage import Location
-from tests.builders import at, friend, heat_lines, history, line, recrawls, room_docs
+from tests.builders import at, frame, friend, heat_lines, history, line, recrawls, room_docs
 from tests.compare import assert_same_rows
 from tests.odd_archive import CATEGORIES
 
@@ -50,6 +52,37 @@ def test_a_backfill_replaces_the_batches_it_covers_and_no_others(spark, tmp_path
     assert_same_rows(rejected, [(at(1501), "no_cate")])
 
 
+def test_a_backfill_quarantines_the_exact_value_of_an_overflowing_total(spark, tmp_path):
+    backfill = Backfill(spark, Location(str(tmp_path)))
+    backfill.run(history(spark, [("a", "x", 9 * 10**18, 1, 0, 0)] * 2), hosts=False)
+    assert_same_rows(backfill.category_boards.entries(), [(at(1), "02:01", 1, "a", None)])
+    rejected = backfill.quarantine.read().select("cate", "reason")
+    assert_same_rows(rejected, [("a", "total_overflow: 18000000000000000000")])
+
+
+def test_batches_can_be_stored_again_in_any_grouping(spark, tmp_path):
+    schema, wanted = "batch_ts timestamp_ntz, run int", {}
+    table = BatchTable(spark, Location(str(tmp_path)), schema)
+    for run, minutes in enumerate([[5], [130, 70], [1, 8, 100, 200, 1500], [5, 61, 70], [2, 300]]):
+        rows = frame(spark, [(at(minute), run) for minute in minutes], schema)
+        table.replace(rows.select("batch_ts"), rows)
+        wanted |= {at(minute): run for minute in minutes}
+    emptied = frame(spark, [(at(1500),)], "batch_ts timestamp_ntz")
+    table.replace(emptied, frame(spark, [], schema))
+    del wanted[at(1500)]
+    assert_same_rows(table.read(), list(wanted.items()))
+
+
+def test_a_room_table_reads_the_same_before_and_after_folding(spark, tmp_path):
+    schema, wanted = "rid bigint, n int", {}
+    table = RoomTable(spark, Location(str(tmp_path)), schema, fold_every=2, live="n > 0")
+    for changes in [{1: 1, 2: 1}, {1: 2, 3: 1}, {2: 0}, {4: 1}, {}, {3: 0, 2: 5}]:
+        table.put(frame(spark, changes.items(), schema), table.open_version())
+        wanted |= changes
+        assert_same_rows(table.read(), [(rid, n) for rid, n in wanted.items() if n])
+    assert_same_rows(table.base.read(), [(1, 2), (3, 1), (4, 1)])
+
+
 def test_a_backfill_range_takes_whole_batches(spark, tmp_path):
     rows = history(spark, [("a", "a", hot, 1, 0, hot / 2) for hot in range(8)])
     backfill = Backfill(spark, Location(str(tmp_path)))

@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roompulse import scratch
+from roompulse.graph import cores, distances
+from roompulse.graph.components import connected_components, strong_components
+from roompulse.graph.pagerank import pagerank
 from roompulse.jobs.backfill import Backfill
-from roompulse.operators.leaderboards import top_hosts
-from roompulse.operators.observations import assign_batches
 from roompulse.plans.catalog import QUERIES
 from roompulse.sources.archive import heat_history
 from roompulse.storage import Location
-from tests.builders import at
-from tests.compare import assert_distributed, physical_plan
+from roompulse.streaming.replay import deliver_records, halves
+from tests.builders import at, graph
+from tests.compare import assert_distributed, physical_plan, scanned_rows
 
 
 @pytest.fixture(scope="module")
@@ -44,11 +47,22 @@ def test_avatars_are_not_read(spark, archive, capsys, name):
     assert schemas and not any("avatar" in schema for schema in schemas)
 
 
-def test_a_backfill_range_reaches_the_scan(spark, archive, capsys, tmp_path):
+def test_a_backfill_range_scans_only_its_dates(spark, archive, tmp_path):
+    dated = heat_history(spark, archive).withColumn("arrival_date", F.expr("date(arrived_at)"))
+    dated.write.partitionBy("arrival_date").parquet(f"{tmp_path}/heat_history.parquet")
     job = Backfill(spark, Location(str(tmp_path)))
-    rows = job.between(heat_history(spark, archive), at(0), at(60))
-    (pushed,) = scan_details(rows, capsys, "PushedFilters")
-    assert "GreaterThanOrEqual(arrived_at" in pushed and "LessThan(arrived_at" in pushed
+    rows = job.between(heat_history(spark, str(tmp_path)), at(0), at(60))
+
+    assert rows.count() == job.between(heat_history(spark, archive), at(0), at(60)).count() > 0
+    assert scanned_rows(rows) == dated.where("arrival_date = '2024-03-10'").count() < dated.count() / 4
+
+
+def test_a_replay_reads_an_archive_without_statistics_three_times(spark, archive, tmp_path):
+    stored, read = heat_history(spark, archive), spark.sparkContext.accumulator(0)
+    counted = stored.rdd.map(lambda row: read.add(1) or row).toDF(stored.schema)
+    for half in halves(counted):
+        deliver_records(half, str(tmp_path))
+    assert read.value == 3 * stored.count() == 3 * spark.read.parquet(str(tmp_path)).count()
 
 
 def test_a_line_is_parsed_once_although_it_is_filtered_and_projected(spark, archive):
@@ -60,8 +74,30 @@ def test_ordinary_rooms_need_one_shuffle(spark, archive):
         assert physical_plan(QUERIES[name](spark, archive)).count("Exchange") == 1
 
 
-def test_large_host_boards_are_thinned_before_every_shuffle(salting_spark, archive):
-    observations = assign_batches(heat_history(salting_spark, archive).dropna())
-    plan = physical_plan(top_hosts(observations))
-    assert re.search(r"partial_collect_set.*\n.*Project.*\n.*Filter.*cutoff", plan)
+def test_host_boards_take_one_pass_and_are_cut_before_each_shuffle(salting_spark, archive):
+    plan = physical_plan(QUERIES["top_hosts_per_category"](salting_spark, archive))
+    assert plan.count("FileScan") == plan.count("allowSingleQuotes") == 1
+    assert "Broadcast" not in plan and "partial_collect_set" in plan
     assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "loop",
+    [cores.core_numbers, pagerank, connected_components, strong_components, distances.hops_to_most_listed],
+)
+def test_no_loop_shuffles_or_sorts_the_cached_edges(spark, monkeypatch, loop):
+    session, write, plans = spark.newSession(), scratch._write, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    # Partition these few edges like those of a large graph.
+    monkeypatch.setattr("roompulse.graph.adjacency._partitions_for", lambda _, configured: configured)
+
+    def recorded(rows, *arguments):
+        plans.append(physical_plan(rows))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "_write", recorded)
+    loop(graph(session, [(v, v + 1) for v in range(9)] + [(2, 0)]))
+    assert any("InMemoryTableScan" in plan for plan in plans)
+    moved = r"(Exchange|Sort) .*\n(.*(Project|Filter) .*\n)*.*InMemoryTableScan"
+    assert not [plan for plan in plans if re.search(moved, plan)]

@@ -12,15 +12,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roompulse import schemas
+from roompulse.jobs.rooms import RoomCollection
 from roompulse.sinks.boards import CategoryBoards, HostBoards
-from roompulse.sinks.room_store import RoomStore
-from roompulse.sinks.tables import PartitionedTable
+from roompulse.sinks.tables import Table
+from roompulse.sources import archive
 from roompulse.sources.feed import read_feed, watch_feed, watch_records
 from roompulse.storage import Location
 from roompulse.streaming import leaderboards
 from roompulse.streaming.followers import FollowerCounts
 from roompulse.streaming.observations import CrawlTimeHeat, DistinctObservations, RoomStatus
-from roompulse.streaming.replay import deliver_lines, deliver_records, portions
+from roompulse.streaming.replay import deliver_lines, deliver_records, halves
 from roompulse.streaming.runner import StreamOptions
 from roompulse.streaming.surges import SurgeAlerts
 from tests.builders import at, friend, heat_lines, history, line, recrawls, room_docs
@@ -68,6 +69,14 @@ class Site:
     def files(self):
         return sorted((self.root / "out").rglob("*"))
 
+    def stored(self):
+        """The size of every table file, in the output and in the checkpoint."""
+        files = (path for top in ("out", "checkpoint") for path in (self.root / top).rglob("part-*"))
+        return {path: path.stat().st_size for path in files}
+
+    def staged(self):
+        return list(self.root.glob("checkpoint/staging/*-*"))
+
 
 @pytest.fixture
 def site(spark, tmp_path):
@@ -76,19 +85,19 @@ def site(spark, tmp_path):
 
 @pytest.fixture
 def crash(monkeypatch):
-    """Runs a job that dies while it overwrites a table of some type, leaving that half written."""
+    """Runs a job that dies while it overwrites the table at a path, leaving that half written."""
 
-    def run(table_type, job):
-        overwrite = PartitionedTable._overwrite
+    def run(path_end, job):
+        overwrite = Table._overwrite
 
         def die(table, rows):
-            if type(table) is not table_type:
+            if not table.location.path.endswith(path_end):
                 return overwrite(table, rows)
             overwrite(table, rows.limit(1))
             raise OSError("simulated crash")
 
         with monkeypatch.context() as patch:
-            patch.setattr(PartitionedTable, "_overwrite", die)
+            patch.setattr(Table, "_overwrite", die)
             with pytest.raises(StreamingQueryException, match="simulated crash"):
                 job()
 
@@ -100,7 +109,7 @@ def test_the_service_completes_a_batch_that_stopped_between_its_writes(site, cra
     site.drop_lines((0.1, [line("game", "a", 9), line("game", "a", 7), "", "<html>"]))
     site.serve()
     site.drop_lines((0.9, [line("game", "b", 8)]), (2, [line("042", None, 5), line(None, "c", 1)]))
-    crash(HostBoards, site.serve)
+    crash("hosts", site.serve)
     site.serve()
 
     assert_same_rows(site.categories(), [(at(1), 1, "game", 24), (at(3), 1, "042", 5)])
@@ -127,16 +136,43 @@ def test_a_batch_without_valid_lines_stores_and_shows_nothing(site):
     assert site.previews == []
 
 
-def test_a_crash_inside_an_overwrite_loses_no_earlier_snapshot(site, crash):
+@pytest.mark.parametrize(("minute", "entry"), [(2, (at(3), 1, "c", 1)), (1, (at(2), 2, "c", 1))])
+def test_a_crash_inside_an_append_or_overwrite_loses_no_earlier_snapshot(site, crash, minute, entry):
     site.drop_lines((0, [line("a", "x", 1)]), (1, [line("b", "x", 2)]))
     output = leaderboards.category_output(CategoryBoards(site.spark, site.out / "categories"))
     site.run_outputs(output)
-    site.drop_lines((2, [line("c", "x", 3)]))
-    crash(CategoryBoards, partial(site.run_outputs, output))
+    site.drop_lines((minute, [line("c", "x", 1)]))
+    crash("categories", partial(site.run_outputs, output))
     site.run_outputs(output)
 
-    wanted = [(at(1), 1, "a", 1), (at(2), 1, "b", 2), (at(3), 1, "c", 3)]
-    assert_same_rows(site.categories(), wanted)
+    assert_same_rows(site.categories(), [(at(1), 1, "a", 1), (at(2), 1, "b", 2), entry])
+
+
+def test_a_new_minute_touches_no_earlier_file_and_a_late_line_only_its_own(site):
+    for minute in (0, 1, 2):
+        before = site.stored()
+        site.drop_lines((minute, [line("a", "x", 1)]))
+        site.serve()
+        assert before.items() < site.stored().items()
+
+    before = site.stored()
+    site.drop_lines((1, [line("a", "y", 1)]))
+    site.serve()
+    replaced = {path.parent.name for path in before.keys() - site.stored().keys()}
+    assert replaced == {"batches=20240310T020200-20240310T020200"}
+    assert site.staged() == []
+
+
+def test_a_total_beyond_64_bits_is_quarantined_and_stays_exact(site):
+    output = leaderboards.category_output(CategoryBoards(site.spark, site.out / "categories"))
+    for heats, total in [([9 * 10**18] * 2, None), ([-9 * 10**18], 9 * 10**18)]:
+        site.drop_lines((0, [line("a", "x", hot) for hot in heats]))
+        site.run_outputs(output)
+        assert_same_rows(site.categories(), [(at(1), 1, "a", total)])
+
+    quarantine = leaderboards.line_quarantine(site.spark, site.out / "quarantine").read()
+    noted = ('{"cate":"a","hot":18000000000000000000}', "total_overflow")
+    assert_same_rows(quarantine.select("line", "reason"), [noted])
 
 
 def test_a_plain_file_arrives_at_its_modification_time(site):
@@ -167,8 +203,7 @@ def test_a_running_service_picks_up_files_as_they_appear(site):
     rows = site.categories().orderBy("batch_ts").collect()
     assert [row.hot for row in rows] == [1, 2, 3]
     assert rows[-1].batch_ts - rows[0].batch_ts < timedelta(minutes=5)
-    staged = {path.name.split("-")[0] for path in (site.root / "checkpoint" / "staging").iterdir()}
-    assert staged == {"2"}
+    assert site.staged() == []
 
 
 def test_running_boards_are_corrected_when_an_earlier_minute_turns_up(site):
@@ -199,15 +234,36 @@ def test_a_surge_is_judged_on_heat_from_before_a_restart_and_stored_once(site):
     assert_same_rows(alerts.read(), [(at(6), "steady", 31, 10.0)])
 
 
+def test_a_file_an_hour_behind_still_raises_or_withdraws_an_alert(site):
+    alerts = SurgeAlerts(site.spark, site.out)
+    punctual = [(minute, [line("a", "x", hot)]) for minute, hot in [(0, 1), (1, 1), (3, 9), (62, 1)]]
+    punctual += [(minute, [line("a", "y", hot)]) for minute, hot in enumerate([1, 1, 1, 9])]
+    for files, host in [(punctual, "y"), ([(2, [line("a", "x", 1), line("a", "y", 8)])], "x")]:
+        site.drop_lines(*files)
+        alerts.follow(watch_feed(site.spark, site.feed), site.options).awaitTermination()
+        assert_same_rows(alerts.read(), [(at(4), host, 9, 1.0)])
+
+
+def test_a_stop_just_before_the_commit_adds_nothing_twice(site):
+    job = CrawlTimeHeat(site.spark, site.out)
+    site.follow(job.follow, history(site.spark, [("a", "x", 1, 1, 0, 1)]))
+    for commit in site.root.glob("checkpoint/progress/commits/*0*"):
+        commit.unlink()
+    site.follow(job.follow, None)
+
+    assert_same_rows(job.report(), [(at(0), "a", 1, 1, 0, 0)])
+    assert site.staged() == []
+
+
 def test_window_totals_count_each_row_once_through_a_crash(site, crash):
     job = CrawlTimeHeat(site.spark, site.out)
     site.follow(job.follow, history(site.spark, [("a", "x", 1, 1, 0, 1), ("b", "x", 2, 1, 0, 1)]))
     on_the_dot, late = ("a", "x", 10, 1, 9, 40), ("a", "x", 100, 1, 9, 40.01)
     second = history(site.spark, [on_the_dot, late])
-    crash(PartitionedTable, lambda: site.follow(job.follow, second))
+    crash("totals", lambda: site.follow(job.follow, second))
     site.follow(job.follow, None)
 
-    assert_same_rows(job.totals.read(), [(at(0), "a", 2, 11, 1, 100), (at(0), "b", 1, 2, 0, 0)])
+    assert_same_rows(job.report(), [(at(0), "a", 2, 11, 1, 100), (at(0), "b", 1, 2, 0, 0)])
     assert_same_rows(job.late_rows.read().select("hot", "arrived_at"), [(100, at(40.01))])
 
 
@@ -216,7 +272,7 @@ def test_copies_are_recognized_after_a_restart_and_a_crash(site, crash):
     known, empty = ("a", "x", 1, 1, 0), (None,) * 5
     site.follow(table.follow, history(site.spark, [(*known, 2), (*known, 1), (*empty, 1)]))
     much_later = [(*row, 10**6) for row in (known, empty, ("a", "x", 2, 1, 0), ("a", "x", 3, 1, 0))]
-    crash(DistinctObservations, lambda: site.follow(table.follow, history(site.spark, much_later)))
+    crash("out", lambda: site.follow(table.follow, history(site.spark, much_later)))
     site.follow(table.follow, None)
 
     assert_same_rows(
@@ -225,12 +281,26 @@ def test_copies_are_recognized_after_a_restart_and_a_crash(site, crash):
     )
 
 
+def test_a_file_eight_days_old_is_stored_and_its_arrivals_count(site):
+    table = DistinctObservations(site.spark, site.out)
+    site.follow(table.follow, history(site.spark, [("a", "x", hot, 1, None, 9) for hot in range(9)]))
+    known, long_ago = set((site.root / "feed").iterdir()), time.time() - 8 * 24 * 3600
+    deliver_records(history(site.spark, [("a", "x", hot, 1, None, 1) for hot in (8, 9)]), site.feed)
+    for path in set((site.root / "feed").iterdir()) - known:
+        os.utime(path, (long_ago, long_ago))
+    site.follow(table.follow, None)
+
+    wanted = [(hot, at(9 if hot < 8 else 1)) for hot in range(10)]
+    assert_same_rows(table.observations().select("hot", "arrived_at"), wanted)
+    assert len(list(site.root.glob("out/hour=unknown-*"))) > 5
+
+
 def test_a_late_row_sets_records_but_not_the_status_even_through_a_crash(site, crash):
     table = RoomStatus(site.spark, site.out)
     punctual = [("a", "x", 5, 1, 10, 10), ("a", "y", 1, 2, 10, 10)]
     site.follow(table.follow, history(site.spark, punctual))
     late = history(site.spark, [("b", "z", 50, 1, 0, 20)])
-    crash(RoomStatus, lambda: site.follow(table.follow, late))
+    crash("out", lambda: site.follow(table.follow, late))
     site.follow(table.follow, history(site.spark, [("c", "z", 2, 1, 5, 30)]))
 
     assert_same_rows(
@@ -238,8 +308,8 @@ def test_a_late_row_sets_records_but_not_the_status_even_through_a_crash(site, c
     )
 
 
-@pytest.mark.parametrize(("table_type", "fold_every"), [(FollowerCounts, 2), (RoomStore, 1)])
-def test_followers_are_withdrawn_exactly_once_through_a_crash(site, crash, table_type, fold_every):
+@pytest.mark.parametrize(("table", "fold_every"), [("out", 2), ("rooms", 1), ("generation=base", 1)])
+def test_followers_are_withdrawn_exactly_once_through_a_crash(site, crash, table, fold_every):
     far = 2**30
     lists = {1: [friend(far), friend(3)], 2: [friend(3)], 4: [friend(2)]}
     docs = room_docs(site.spark, lists.items())
@@ -250,15 +320,38 @@ def test_followers_are_withdrawn_exactly_once_through_a_crash(site, crash, table
         site.follow(job, recrawls(site.spark, fetches), schemas.ROOM_RECRAWLS)
 
     run((1, 2, [friend(3, mutual=True)], None, 5, 5))
-    crash(table_type, lambda: run((2, 1, [friend(2)], False, 5, 6)))
+    crash(table, lambda: run((2, 1, [friend(2)], False, 5, 6)))
     outdated = [(3, 1, [friend(far)], False, 4, 7), (4, 2, [], True, 4, 7)]
     run(*outdated, (5, 4, [friend(2)], True, 5, 7))
 
     assert_same_rows(counts.read(), [(2, 1, 0), (3, 1, 1)])
 
 
-def test_portions_cover_the_archive_in_order_of_arrival(spark):
+@pytest.mark.parametrize("job", ["status", "followers", "documents"])
+def test_one_changed_room_writes_a_small_fraction_of_the_table(site, data, job):
+    spark, folder = site.spark, str(data / "sf0.1")
+    docs, seen = archive.room_docs(spark, folder), archive.heat_history(spark, folder)
+    rid = docs.where("size(anchor_friends) = 3").agg({"rid": "max"}).first()[0]
+    fetch = recrawls(spark, [(1, rid, [friend(1)], False, 10**5, 10**5)])
+    if job == "status":
+        run = partial(site.follow, RoomStatus(spark, site.out).follow)
+        start, change = partial(run, seen), partial(run, history(spark, [("a", "x", 1, rid, 0, 0)]))
+    elif job == "followers":
+        counts = partial(FollowerCounts(spark, site.out).follow, docs)
+        run = partial(site.follow, counts, schema=schemas.ROOM_RECRAWLS)
+        start, change = partial(run, None), partial(run, fetch)
+    else:
+        collection = RoomCollection(spark, site.out)
+        start, change = partial(collection.create, docs), partial(collection.merge, fetch)
+
+    start()
+    before = site.stored()
+    change()
+    assert before.items() < site.stored().items()
+    assert sum(site.stored().values()) < 1.05 * sum(before.values())
+
+
+def test_halves_cover_the_archive_in_order_of_arrival(spark):
     rows = history(spark, [("a", "x", n, 1, 0, n // 3) for n in range(30)])
-    parts = [[row.hot for row in part.collect()] for part in portions(rows, 4)]
-    assert len(parts) == 4
-    assert sum(parts, []) == list(range(30))
+    early, late = ([row.hot for row in half.collect()] for half in halves(rows))
+    assert (early, late) == (list(range(12)), list(range(12, 30)))
