@@ -27,13 +27,15 @@ class Words(NamedTuple):
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into chunks of about `CHUNK_BYTES` of `text`."""
+    """Cut batches between rows into even chunks of about `CHUNK_BYTES` of `text`."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
+        chunks = max(1, round(sizes.sum() / CHUNK_BYTES))
+        chunk = (np.cumsum(sizes) - sizes) * chunks // (sizes.sum() + 1)
         starts = np.flatnonzero(np.diff(chunk, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -16,7 +16,14 @@ from pyspark.sql.types import StructType
 from roompulse.scratch import scratch_folder
 from roompulse.storage import OwnFolder
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # A stored table outlives any executor, so the shuffle files behind it can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows hold whole texts. Spark's default batches would fill much of a Python worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+# A reader takes thousands of rows at a time, however large they are, but never more than one group.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
 @dataclass(frozen=True)
@@ -33,26 +40,25 @@ class Stored:
 
 
 @contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def _storing(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _WHILE_STORING}
     try:
+        for key, value in _WHILE_STORING.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def store(rows: DataFrame, **figures: str) -> Stored:
-    """Write `rows` to the shared folder and evaluate the SQL aggregates `figures` on the way.
-
-    The table outlives any executor, so the shuffle files behind it are released at once.
-    """
+    """Write `rows` to the shared folder and evaluate the SQL aggregates `figures` on the way."""
     spark, observation = rows.sparkSession, Observation()
     folder = scratch_folder(spark, "corpus")
     if figures:
         rows = rows.observe(observation, *(F.expr(sql).alias(n) for n, sql in figures.items()))
-    with _short_lived_shuffles(spark):
-        rows.write.parquet(folder.path)
+    with _storing(spark):
+        rows.write.options(**_SMALL_ROW_GROUPS).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     return Stored(table, observation.get if figures else {}, folder)
 
