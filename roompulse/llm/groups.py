@@ -17,6 +17,15 @@ from roompulse.llm.tables import store
 from roompulse.operators.skew import lookup_join
 
 
+def with_summary(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
+    """Add SQL `aggregates` of each row's group without gathering the group.
+
+    The summary is stored first, so Spark can also split keys that are too small to be salted.
+    """
+    columns = (F.expr(sql).alias(name) for name, sql in aggregates.items())
+    return lookup_join(rows, store(rows.groupBy(key).agg(*columns)).rows, key)
+
+
 def neighbourhoods(postings: DataFrame, rank: Column) -> DataFrame:
     """Distinct `(leader, id)`, such that two ids that share a `bucket` also share a leader.
 
@@ -35,6 +44,15 @@ def components(links: DataFrame) -> DataFrame:
     return store(connected_components(graph).select("id", "component")).rows
 
 
+def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """`labels` after further stored `links`, between components or ids that have none yet."""
+    if links.isEmpty():
+        return labels
+    moves = components(links)
+    moved = lookup_join(labels, moves.toDF("component", "target"), "component", "left")
+    return store(moves.union(moved.selectExpr("id", "coalesce(target, component)")).distinct()).rows
+
+
 def with_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each row's `component`. An `id` that `labels` lacks is its own."""
     labelled = lookup_join(rows, labels, "id", "left")

@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from roompulse.llm.arrays import mix, spanning_links
 from roompulse.llm.blocks import Arrays, KeyRanges, reply_with_totals, with_replies, word_blocks
-from roompulse.llm.groups import components, neighbourhoods, with_components, with_strays
+from roompulse.llm.groups import (
+    components,
+    merged,
+    neighbourhoods,
+    with_components,
+    with_strays,
+    with_summary,
+)
 from roompulse.llm.tables import distinct_rows, row_hash, store, unboxed
 from roompulse.operators.skew import lookup_join, with_group_summary
 from roompulse.session import shuffle_partitions
@@ -205,8 +212,8 @@ def _connect(members: DataFrame, threshold: Fraction, tile_shingles: int) -> Dat
     guests = grid.where("stray").selectExpr(
         "*", "explode(sequence(0, parts - 1)) AS part", "pmod(id, stray_parts) AS other_part"
     )
-    more = _verify(guests.union(hosts), threshold).where("src <> dst")
-    return labels if more.isEmpty() else components(more.union(labels))
+    tiles = guests.union(hosts).withColumn("id", F.col("component"))
+    return merged(labels, _verify(tiles, threshold).where("src <> dst"))
 
 
 def jaccard_groups(
@@ -231,7 +238,7 @@ def jaccard_groups(
     rows = index.select("doc_id", "row_hash", "id", "size")
     labelled = store(with_components(rows.where("size > 0"), labels)).rows
     first = "min(struct(doc_id IS NULL, doc_id, row_hash))"
-    grouped = with_group_summary(labelled, "component", first=first).selectExpr(
+    grouped = with_summary(labelled, "component", first=first).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "first.doc_id AS component_id",
