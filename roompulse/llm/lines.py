@@ -9,84 +9,104 @@ edit distance, and each connected group keeps its first occurrence.
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roompulse.llm.groups import components, neighbourhoods, with_components, with_strays
+from roompulse.functions.binding import let
+from roompulse.llm.groups import components, merged, neighbourhoods, with_strays, with_summary
 from roompulse.llm.tables import store, with_text
-from roompulse.llm.text import WORD, let
-from roompulse.operators.skew import grid_join, lookup_join, with_group_summary
+from roompulse.llm.text import WORD
+from roompulse.operators.skew import Salt, grid_join, lookup_join
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+LETTER = r"[\p{L}\p{M}\p{N}]"
 BLOCKS = 4
+_TABLES = [f"bucket_{first}_{second}" for first, second in combinations(range(BLOCKS), 2)]
 
 # Shorter words are mostly function words. Their votes would make all lines of a language alike.
-MIN_VOTER_BYTES = 4
+MIN_VOTER_LETTERS = 4
 
-# A block has 15 sign bits, and a 16th that tells whether several words voted.
-_BLOCK_BITS = 16
-_SEVERAL = 1 << 15
-# One pass over the voters counts three bits at once, in separate stretches of a 64-bit sum.
-_PASSES = 5
-_LANES = (0, 20, 40)
-_LANE_MASK = 2**20 - 1
+# One sum counts the votes on four bits at once, in 15-bit lanes of a long. With five sums, a block
+# has 20 sign bits. A lane that runs over, in a line of megabytes, does so alike for equal words.
+_SUMS = 5
+_LANE_ONES = sum(1 << lane for lane in (0, 15, 30, 45))
+_LANE_TOP = 14
 
+# How far ahead a quick alignment of two lines looks for the next common word.
+_LOOKAHEAD = 8
 
-def normalise(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(TOKEN), 0)
 
+def _tokens(lowered: Column, letters: int = 1) -> Column:
+    return F.regexp_extract_all(lowered, F.lit(f"{LETTER}{{{letters},}}"), 0)
 
-def _block(voters: Column) -> Column:
-    """The majority of each sign bit among the hashes `voters`; 0 if there are none."""
-    ones = sum(1 << lane for lane in _LANES)
 
-    def three_bits(shift: int, casting_vote: Column) -> Column:
-        def ballot(voter: Column) -> Column:
-            return F.shiftright(voter, shift).bitwiseAND(ones)
+def normalise(line: Column) -> Column:
+    return F.concat_ws(" ", _tokens(F.lower(line)))
 
-        def majorities(votes: Column) -> Column:
-            half = F.shiftright(F.size(voters), 1)
-            won = (F.shiftright(votes, lane).bitwiseAND(_LANE_MASK) > half for lane in _LANES)
-            bits = (F.shiftleft(w.cast("long"), shift + _PASSES * i) for i, w in enumerate(won))
-            return reduce(Column.bitwiseOR, bits)
 
-        return F.aggregate(voters, ballot(casting_vote), lambda sum_, v: sum_ + ballot(v), majorities)
+def _block(number: int) -> Column:
+    """Aggregate: the majority `signs` of a block's `voter` hashes, and a `sample` of two of them.
 
-    # An even number of voters gets one more, or ties would make zeros likelier than ones.
-    extra = F.when(F.size(voters) % 2 == 0, F.xxhash64(F.array_min(voters), F.array_max(voters)))
-    signs = let(
-        extra.otherwise(0),
-        lambda vote: reduce(Column.bitwiseOR, (three_bits(shift, vote) for shift in range(_PASSES))),
-    )
-    several = F.when(F.size(voters) > 1, _SEVERAL).otherwise(0)
-    return F.when(F.size(voters) > 0, signs + several).otherwise(0)
+    The sample is null unless different words voted. It breaks ties, which would otherwise make
+    zeros likelier than ones.
+    """
+    voter = F.when(F.col("block") == number, F.col("voter"))
+    voters, lowest, highest = F.count(voter), F.min(voter), F.max(voter)
+    sample = F.xxhash64(lowest, highest)
+
+    def ballot(hashed: Column, shift: int) -> Column:
+        return F.shiftright(hashed, shift).bitwiseAND(_LANE_ONES)
 
+    # Counting up from here, a lane reaches its top bit with more than half of the votes.
+    start = F.bitwise_not(F.shiftright(voters, 1)).bitwiseAND(2**_LANE_TOP - 1) * _LANE_ONES
+    signs = F.lit(0)
+    for shift in range(_SUMS):
+        votes = F.try_sum(ballot(voter, shift)) % 2**60 + (1 - voters % 2) * ballot(sample, shift)
+        signs = signs.bitwiseOR(F.shiftleft(ballot(start + votes, _LANE_TOP), shift))
+    return F.struct(signs.alias("signs"), F.when(lowest < highest, sample).alias("sample"))
 
-def simhash(tokens: Column) -> Column:
-    """The `BLOCKS` blocks of a normalised line's fingerprint."""
-    voters = F.filter(tokens, lambda token: F.octet_length(token) >= MIN_VOTER_BYTES)
-    hashes = F.array_distinct(F.transform(voters, lambda token: F.xxhash64(token)))
 
-    def block(hashed: Column, number: Column) -> Column:
-        return let(F.filter(hashed, lambda h: F.shiftrightunsigned(h, 62) == number), _block)
+def simhash(lines: DataFrame) -> DataFrame:
+    """Replace `line` by a hash `id` and the `blocks` of its SimHash. The other columns are a key.
 
-    numbers = F.lit(list(range(BLOCKS))).cast("array<long>")
-    return let(hashes, lambda hashed: F.transform(numbers, lambda number: block(hashed, number)))
+    Lines with equal `id` are equal when normalised. So are some others, and those share a bucket.
+    """
+    keys = [*lines.drop("line").columns, "id"]
+    lowered = lines.withColumn("line", F.lower("line"))
+    split = lowered.withColumn("voters", _tokens(F.col("line"), MIN_VOTER_LETTERS))
+    alone = F.forall("voters", lambda word: word == F.col("voters")[0])
+    identified = split.withColumn("id", F.xxhash64(F.when(alone, normalise("line")).otherwise(F.col("line"))))
+    words = identified.select(*keys, F.explode_outer("voters").alias("word"))
+    votes = words.selectExpr(*keys, "IF(word IS NULL, NULL, xxhash64(word)) AS voter")
+    grouped = votes.withColumn("block", F.shiftrightunsigned("voter", 62)).groupBy(keys)
+    return grouped.agg(F.array(*map(_block, range(BLOCKS))).alias("blocks"))
 
 
 def buckets(blocks: Column) -> Column:
-    """A key for each pair of blocks. One that fewer than two words voted on says too little."""
+    """A key for each pair of blocks, or null if fewer than two different words voted on them.
+
+    Beside an empty block, the signs of one would be too short a key, so its sample is used.
+    """
     keys = []
     for table, (first, second) in enumerate(combinations(range(BLOCKS), 2)):
         a, b = blocks[first], blocks[second]
-        key = F.shiftleft(a + (table << _BLOCK_BITS), _BLOCK_BITS) + b
-        keys.append(F.when((F.least(a, b) > 0) | (F.greatest(a, b) >= _SEVERAL), key))
+        both = F.shiftleft(a.signs, _SUMS).bitwiseOR(b.signs)
+        keys.append(F.coalesce(both, a["sample"], b["sample"]).bitwiseXOR(table << 60))
     return F.array(*keys)
 
 
+def _matched_letters(a: Column, b: Column) -> Column:
+    """The characters of the words that a greedy alignment finds in both lines, with their spaces."""
+
+    def advance(state: Column, word: Column) -> Column:
+        step = F.array_position(F.slice(b, state.next, _LOOKAHEAD), word).cast("int")
+        letters = F.when(step > 0, F.length(word) + 1).otherwise(0)
+        return F.struct((state.next + step).alias("next"), (state.letters + letters).alias("letters"))
+
+    return F.aggregate(a, F.expr("named_struct('next', 1, 'letters', 0)"), advance).letters
+
+
 def _common_start(a: Column, b: Column) -> Column:
     """How many leading tokens two lines share."""
     agree = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
@@ -105,21 +125,20 @@ def similar(a: Column, b: Column, similarity: float) -> Column:
     """Whether 1 - edit distance / greater length reaches `similarity` for two normalised lines.
 
     Edit distance takes quadratic time, so it comes last and skips equal starts and ends. Before it,
-    rewriting every token that differs from the one at its place gives an upper bound.
+    deleting and inserting all that a greedy alignment leaves unmatched gives an upper bound.
     """
-    longer = F.greatest(*(F.length(F.concat_ws(" ", line)) for line in (a, b)))
-    allowed = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
-    rewritten = F.zip_with(
-        a, b, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1)
-    )
-    upper_bound = F.aggregate(rewritten, F.lit(0), lambda total, cost: total + cost)
+    allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9).cast("int")
 
     def within_distance(pair: Column) -> Column:
         texts = (F.concat_ws(" ", F.array_append(pair[side], "")) for side in (0, 1))
         return F.call_function("levenshtein", *texts, allowed) >= 0
 
-    middles = let(let(F.array(a, b), _without_common_start), _without_common_start)
-    return F.when(upper_bound <= allowed, True).otherwise(let(middles, within_distance))
+    def judge(pair: Column) -> Column:
+        unmatched = F.length(a) + F.length(b) + 2 - 2 * _matched_letters(pair[0], pair[1])
+        middles = let(_without_common_start(pair), _without_common_start)
+        return F.when(unmatched <= allowed, True).otherwise(let(middles, within_distance))
+
+    return let(F.array(F.split(a, " "), F.split(b, " ")), judge)
 
 
 def _document() -> Column:
@@ -127,19 +146,27 @@ def _document() -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """`(doc_id, document, line_no, id, blocks)` of each line that has a letter or digit."""
+    """`(doc_id, document, line_no, id, buckets)` of each line that has a letter or digit."""
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = docs.select("doc_id", _document(), "text").select("doc_id", "document", split)
-    tokens = F.filter(F.array(normalise(F.col("line"))), lambda line: F.size(line) > 0)
-    described = F.transform(
-        tokens, lambda line: F.struct(F.xxhash64(line).alias("id"), simhash(line).alias("blocks"))
+    hashed = simhash(lines.where(F.col("line").rlike(LETTER)))
+    keys = buckets(F.col("blocks"))
+    return hashed.withColumns({name: keys[i] for i, name in enumerate(_TABLES)}).drop("blocks")
+
+
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """Per `id`: its `copies`, the `document` and `line_no` of one, and its buckets."""
+    return occurrences.groupBy("id").agg(
+        F.count("*").alias("copies"),
+        F.min("document").alias("document"),
+        F.min_by("line_no", "document").alias("line_no"),
+        *(F.min(name).alias(name) for name in _TABLES),
     )
-    return lines.select("doc_id", "document", "line_no", F.inline(described))
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """`(leader, id)` for the distinct `lines` that share a bucket with another."""
-    postings = lines.select("id", "copies", F.explode(buckets(F.col("blocks"))).alias("bucket"))
+    postings = lines.selectExpr("id", "copies", f"stack({len(_TABLES)}, {', '.join(_TABLES)}) bucket")
     postings = postings.where("bucket IS NOT NULL")
     shared = store(postings.groupBy("bucket").count().where("count > 1").select("bucket")).rows
     crowded = store(postings.join(shared.hint("shuffle_hash"), "bucket", "left_semi")).rows
@@ -147,37 +174,29 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return store(neighbourhoods(crowded, -F.col("copies"))).rows
 
 
-def _with_tokens(members: DataFrame, occurrences: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch the normalised text of the `members` only, each from one of its occurrences."""
-    wanted = lookup_join(occurrences, members.select("id").distinct(), "id")
-    places = wanted.groupBy("id").agg(F.min(F.struct("document", "line_no")).alias("place"))
-    lists = places.groupBy("place.document").agg(
-        F.collect_list(F.struct("id", "place.line_no")).alias("wanted")
-    )
-    picked = let(
-        F.split("text", "\n"),
-        lambda lines: F.transform(
-            "wanted", lambda w: F.struct(w.id.alias("id"), normalise(lines[w.line_no]).alias("tokens"))
-        ),
-    )
-    texts = docs.select(_document(), "text").join(store(lists).rows, "document")
-    return store(lookup_join(members, texts.select(F.inline(picked)).dropDuplicates(["id"]), "id")).rows
+def _texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch the normalised `text` of a few distinct `lines`, each from one of its occurrences."""
+    lists = lines.groupBy("document").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
+
+    def pick(own: Column) -> Column:
+        return F.transform("wanted", lambda line: F.struct(line.id, normalise(own[line.line_no])))
 
+    found = docs.select(_document(), "text").join(store(lists).rows.hint("shuffle_hash"), "document")
+    return store(found.select(F.inline(let(F.split("text", "\n"), pick))).toDF("id", "text").distinct()).rows
 
-def _connect(members: DataFrame, similarity: float) -> DataFrame:
+
+def _connect(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The components of similar lines: first by their leaders, then by the strays."""
-    verified = similar(F.col("tokens"), F.col("other_tokens"), similarity)
-    leaders = members.where("id = leader").selectExpr("leader", "tokens AS other_tokens")
-    led = lookup_join(members.where("id <> leader"), leaders, "leader")
-    labels = components(store(led.where(verified).selectExpr("id AS src", "leader AS dst")).rows)
+    verified, led = similar(F.col("text"), F.col("other"), similarity), members.where("id <> leader")
+    pairs = Salt.of(led, "leader").join(led.join(texts, "id"), texts.toDF("leader", "other"))
+    labels = components(store(pairs.where(verified).selectExpr("id AS src", "leader AS dst")).rows)
 
-    divided = store(with_strays(members.where("id <> leader"), labels)).rows
-    strays = divided.where("stray").selectExpr("leader", "component AS dst", "tokens AS other_tokens")
+    divided = store(with_strays(led, labels).join(texts, "id")).rows
+    strays = divided.where("stray").selectExpr("leader", "component AS dst", "text AS other")
     # Two strays meet twice, and one meeting is enough.
     untested = F.expr("component <> dst AND (NOT stray OR component < dst)")
     meetings = grid_join(divided, strays, "leader").where(F.when(untested, verified))
-    more = store(meetings.selectExpr("component AS src", "dst").distinct(), size="count(*)")
-    return components(more.rows.union(labels)) if more.figures["size"] else labels
+    return merged(labels, store(meetings.selectExpr("component AS src", "dst").distinct()).rows)
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -186,14 +205,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     `line_no` counts from 0, and `document` is a hash of `doc_id` and `text`.
     """
     occurrences = store(_occurrences(docs)).rows
-    lines = store(occurrences.groupBy("id", "blocks").agg(F.count("*").alias("copies"))).rows
-    occurrences = occurrences.drop("blocks")
-    labels = _connect(_with_tokens(_candidates(lines), occurrences, docs), similarity)
-
-    copied = lines.where("copies > 1").select("id").union(labels.select("id")).distinct()
-    grouped = store(lookup_join(occurrences, with_components(copied, labels), "id")).rows
+    lines = store(_distinct_lines(occurrences)).rows
+    members = _candidates(lines)
+    texts = _texts(lines.join(members.hint("shuffle_hash"), "id", "left_semi"), docs)
+    labels = _connect(members, texts, similarity)
+
+    copied = lines.where("copies > 1").join(labels, "id", "left_anti").select("id", "id")
+    repeating = store(labels.union(copied)).rows.hint("shuffle_hash")
+    grouped = store(lookup_join(occurrences.drop(*_TABLES), repeating, "id")).rows
     place = "struct(doc_id IS NULL AS anonymous, doc_id, document, line_no)"
-    later = with_group_summary(grouped, "component", first=f"min({place})").where(f"{place} > first")
+    later = with_summary(grouped, "component", first=f"min({place})").where(f"{place} > first")
     return later.select("doc_id", "document", "line_no")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +15,3 @@ def or_empty(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The words of a text, in order. A null text has none."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once for `body`. Used inside a lambda, it would be evaluated per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

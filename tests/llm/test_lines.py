@@ -28,16 +28,15 @@ def is_similar(a, b):
 
 def test_each_bit_is_the_majority_of_its_blocks_words(spark):
     dice = random.Random(1)
-    table = frame(spark, [(prose(dice, n).split(),) for n in (*range(1, 40), 5001)], "t array<string>")
-    hashed = table.select(F.expr("transform(t, w -> xxhash64(w))"), lines.simhash(F.col("t")))
-    places = [lane + shift for lane in (0, 20, 40) for shift in range(5)]
-    for hashes, blocks in hashed.collect():
-        for number, block in enumerate(blocks):
-            voters = [h for h in hashes if h >> 62 & 3 == number]
-            assert block >> 15 == (len(voters) > 1)
-            for bit, place in enumerate(places):
-                lead = 2 * sum(h >> place & 1 for h in voters) - len(voters)
-                assert lead == 0 or block >> bit & 1 == (lead > 0)
+    table = frame(spark, [(prose(dice, n),) for n in (*range(1, 40), 5001)], "line string")
+    hashes = F.expr("transform(split(line, ' '), word -> xxhash64(word))")
+    for row in lines.simhash(table.withColumn("hashes", hashes)).collect():
+        for number, block in enumerate(row.blocks):
+            voters = [h for h in row.hashes if h >> 62 & 3 == number]
+            assert (block.signs is None, block.sample is None) == (not voters, len(voters) < 2)
+            for bit in (lane + shift for lane in (0, 15, 30, 45) for shift in range(5)):
+                lead = 2 * sum(h >> bit & 1 for h in voters) - len(voters)
+                assert lead == 0 or block.signs >> bit & 1 == (lead > 0)
 
 
 def test_verification_equals_the_plain_edit_distance(spark):
@@ -45,9 +44,10 @@ def test_verification_equals_the_plain_edit_distance(spark):
     texts = [dice.choices(["a", "ab", "bé", "abab"], k=dice.randint(1, 9)) for _ in range(400)]
     pairs = [(t, t[:cut] + dice.choice(texts)[:2] + t[cut + 1 :]) for t in texts for cut in (0, 3)]
     pairs += [(texts[0], texts[0]), (texts[1] * 5, texts[1] * 6)]
-    table = frame(spark, pairs, "a array<string>, b array<string>")
+    pairs = [(" ".join(a), " ".join(b)) for a, b in pairs]
+    table = frame(spark, pairs, "a string, b string")
     found = [row[0] for row in table.select(lines.similar(F.col("a"), F.col("b"), 0.8)).collect()]
-    assert found == [is_similar(" ".join(a), " ".join(b)) for a, b in pairs]
+    assert found == [is_similar(a, b) for a, b in pairs]
     assert 100 < sum(found) < 700
 
 
@@ -58,7 +58,7 @@ def test_groups_equal_those_of_all_pairs_that_share_a_bucket(salting_spark):
         texts.append(edited(dice, dice.choice(texts), dice.randint(0, 2)))
     dice.shuffle(texts)
     docs = documents(salting_spark, enumerate(texts))
-    keyed = docs.select(lines.simhash(lines.normalise(F.col("text"))).alias("blocks"))
+    keyed = lines.simhash(docs.selectExpr("doc_id", "text AS line")).orderBy("doc_id")
     keys = [set(row[0]) - {None} for row in keyed.select(lines.buckets(F.col("blocks"))).collect()]
 
     pairs = combinations(range(len(texts)), 2)
@@ -77,6 +77,12 @@ def test_near_copies_go_and_everything_else_stays_in_place(spark):
     assert_same_rows(lines.dedup_lines(documents(spark, rows)), documents(spark, wanted))
 
 
+def test_case_and_punctuation_do_not_tell_even_short_lines_apart(spark):
+    first = "Go up\nRead on\nRead more\nmore, more"
+    docs = documents(spark, [(1, first), (2, "go  UP!\n[read on]\nREAD-MORE\r\nMore more\ngo on")])
+    assert_same_rows(lines.dedup_lines(docs).select("text"), [(first,), ("go on",)])
+
+
 def test_the_query_runs_no_python_and_leaves_no_repeated_line(spark, corpus, monkeypatch):
     def checked(rows, **figures):
         assert_distributed(rows)
