@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,37 +25,45 @@ from roompulse.llm.tables import plan_table, row_hash, store, unboxed
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_500_000
 _WORDS_PER_CALL = 2000
 
 
+def _binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The `ids` between each two `bounds` as one value."""
+    offsets = pa.py_buffer((bounds * ID_TYPE.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(ids)])
+
+
 class _WordEncoder:
     """Tokenises each distinct word once, for tokenizers that treat every word on its own."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, range(len(words) + 1)) * ID_TYPE.itemsize
-        for word, start, end in zip(words, bounds.tolist(), bounds[1:].tolist()):
-            self._known[word] = ids[start:end]
+        self.tokenizer = tokenizer
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+
+    def _spell(self, words: pa.Array) -> pa.Array:
+        encoded = self.tokenizer.encode(words.tolist(), is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(np.array(encoded.word_ids), np.arange(len(words) + 1))
+        return _binary(np.array(encoded.ids, ID_TYPE), bounds)
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of distinct words. Frequent words turn up early, so the first ones are kept."""
+        seen = self._known.filter(pc.is_in(self._known["word"], vocabulary))
+        new = vocabulary.filter(pc.invert(pc.is_in(vocabulary, seen["word"])))
+        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.chunked_array(map(self._spell, calls), pa.binary()).combine_chunks()
+        learned = pa.table({"word": new, "ids": ids})
+        if len(self._known) < _CACHED_WORDS:
+            self._known = pa.concat_tables([self._known, learned])
+        both = pa.concat_tables([seen, learned])
+        return both["ids"].take(pc.index_in(vocabulary, both["word"])).combine_chunks()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text ends."""
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {word: self._known[word] for word in vocabulary if word in self._known}
-        unknown = [word for word in vocabulary if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-
-        spelled = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
-        _, offsets, data = spelled.take(words.codes).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(words.codes) + 1) // ID_TYPE.itemsize
+        _, offsets, data = self._look_up(words.vocabulary.cast(pa.string())).take(words.codes).buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(words.codes) + 1) // ID_TYPE.itemsize
         return np.frombuffer(data or b"", ID_TYPE, bounds[-1]), bounds[np.cumsum(words.counts)]
 
 
@@ -76,28 +85,28 @@ def token_pieces(
     `by_word` is several times faster. It gives the same ids for a tokenizer that drops white space
     and never merges across it. The tokenizer's file is read where the application is submitted.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"json": Path(tokenizer_file).read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        encoder = _WordEncoder(tokenizer)
+        # A worker holds its copy of a broadcast between tasks, and with it the words it has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _WordEncoder(Tokenizer.from_str(shared.value["json"]))
+        encoder = shared.value["encoder"]
         for chunk in text_chunks(batches):
             texts = chunk["text"]
-            ids, ends = encoder.encode(texts) if by_word else _encode_whole(tokenizer, texts)
+            ids, ends = encoder.encode(texts) if by_word else _encode_whole(encoder.tokenizer, texts)
             ids, sizes = np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
             counts = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(sizes)), counts)
             piece = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
             length = np.minimum(capacity, sizes[owner] - piece * capacity)
-            offsets = (np.append(0, np.cumsum(length)) * ID_TYPE.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(owner),
                     "piece": piece.astype(np.int32),
                     "start": piece * capacity,
                     "length": length,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(owner), buffers),
+                    "ids": _binary(ids, np.append(0, np.cumsum(length))),
                 }
             )
 
