@@ -122,7 +122,8 @@ def _fill_slots(runs: DataFrame, block_words: int, seed: int) -> DataFrame:
     parts = runs.withColumn("skip", F.expr(f"explode(sequence(0, slots - 1, {_SLOTS_PER_TASK_ROW}))"))
     spread = parts.repartition(shuffle_partitions(runs.sparkSession), "shard", "stream", "skip")
     schema = "shard int, slot long, stream long, epoch long, block long, filled long"
-    return spread.mapInArrow(fill, schema)
+    # Judged by the few runs that they come from, the slots would be small enough to broadcast.
+    return store(spread.mapInArrow(fill, schema)).rows
 
 
 @dataclass(frozen=True)
