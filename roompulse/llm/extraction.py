@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from roompulse.llm.arrays import split_words
 from roompulse.llm.markup import Block, Zone, read_blocks
 from roompulse.llm.tables import store
+from roompulse.session import shuffle_partitions
 
 PART_BYTES = 2 * 2**20
+# Even an empty page is work, so each counts as this many bytes longer.
+_PAGE_BYTES = 8 * 1024
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 # A block counts as covered if this share of its words is. The rest may be a date or a counter.
@@ -150,11 +153,12 @@ def extract_main_text(
 
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     hosted = pages.select("page_id", "url", "html", host)
-    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 100)
+    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_BYTES)
     large = hosted.groupBy("host").agg(F.ceil(size / part_bytes).alias("parts")).where("parts > 1")
     packed = hosted.withColumn("html", _compressed(F.col("html")))
     dealt = packed.join(store(large).rows, "host", "left").withColumn(
         "part", F.expr("pmod(xxhash64(page_id, url, html), coalesce(parts, 1))")
     )
     schema = pages.select("page_id", "url").schema.toNullable().add("text", "string")
-    return dealt.groupBy("host", "part").applyInArrow(extract, schema)
+    spread = dealt.repartition(shuffle_partitions(pages.sparkSession), "host", "part")
+    return spread.groupBy("host", "part").applyInArrow(extract, schema)

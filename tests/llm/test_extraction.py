@@ -61,7 +61,7 @@ def test_damaged_markup_is_always_readable():
         assert all(block.text for block in read_blocks("".join(dice.choices(pieces, k=60))))
 
 
-@pytest.mark.parametrize("part_bytes", [10**7, 20_000])
+@pytest.mark.parametrize("part_bytes", [10**7, 200_000])
 def test_repeats_reveal_a_template_without_any_hint_in_the_markup(spark, part_bytes):
     dice = random.Random(2)
     menu, legal, teaser = (prose(dice, 30) for _ in range(3))
