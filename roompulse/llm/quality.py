@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.functions.binding import let
+from roompulse.llm.sampling import bounded_sample
 from roompulse.llm.tables import store
 from roompulse.llm.text import WORD, or_empty, words
 
@@ -186,13 +187,12 @@ def cover(
 def learn_rules(statistics: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DecisionList:
     """Fit a decision list to `labels.quality` (1 is good) on at most `max_examples` rows.
 
-    The examples are chosen by a hash of `doc_id`. Null labels are ignored, and a document that is
+    The examples are chosen by a hash. Null labels are ignored, and a document that is
     labelled both ways counts as bad. Without any example, the list passes everything.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
     features = statistics.selectExpr("doc_id", *(f"{sql} AS {n}" for n, sql in FEATURES.items()))
-    labelled = features.join(verdicts, "doc_id")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), *FEATURES).limit(max_examples)
+    sample = bounded_sample(store(features.join(verdicts, "doc_id")).rows, max_examples)
     table = np.array(sample.select(*FEATURES, "good").collect(), float).reshape(-1, len(FEATURES) + 1)
     # A rule must be worth a thousandth of the examples, or it would only describe label noise.
     return cover(table[:, :-1], table[:, -1] > 0, min_margin=max(2, len(table) // 1000))
