@@ -1,8 +1,8 @@
 """Adding up heat.
 
-Two faulty readings near the limit of a bigint would make a plain sum fail, and a live job would fail
-on them again at every restart. So totals are carried and compared as exact decimals. Only when one
-is reported does it become a bigint, or null if it does not fit.
+Two faulty readings near the limit of a bigint would make a plain sum fail, and a live job would
+fail on them again at every restart. So totals are carried and compared as exact decimals. Only when
+one is reported does it become a bigint, or null if it does not fit.
 """
 
 from __future__ import annotations

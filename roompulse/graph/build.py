@@ -135,18 +135,15 @@ def vertex_table(
 
 def graph_size(graph: Graph) -> DataFrame:
     """One row: edges and room documents as loaded, and what is left after merging repeats."""
-    edges = graph.edges.groupBy("src", "dst").agg(F.count("*").alias("copies"))
-    tallies = (
-        edges.selectExpr("'edge' AS kind", "copies", "src = dst AS is_loop")
-        .union(graph.rooms.selectExpr("'document'", "1", "false"))
-        .union(graph.vertices().selectExpr("'vertex'", "1", "false"))
-    )
-    return tallies.selectExpr(
-        "coalesce(sum(copies) FILTER (WHERE kind = 'edge'), 0) AS edge_num",
-        "count_if(kind = 'document') AS vertex_num",
-        "count_if(kind = 'edge') AS distinct_edges",
-        "count_if(kind = 'vertex') AS distinct_vertices",
-        "coalesce(sum(copies) FILTER (WHERE is_loop), 0) AS self_loops",
+    # A vertex is a pair without `dst`, so one aggregation merges edges and vertices alike.
+    mentions = "stack(3, src, dst, 1, src, NULL, 0, dst, NULL, 0) AS (src, dst, copies)"
+    pairs = graph.edges.selectExpr(mentions).union(graph.rooms.selectExpr("id", "NULL", "1"))
+    return pairs.groupBy("src", "dst").agg(F.sum("copies").alias("copies")).selectExpr(
+        "coalesce(sum(copies) FILTER (WHERE dst IS NOT NULL), 0) AS edge_num",
+        "coalesce(sum(copies) FILTER (WHERE dst IS NULL), 0) AS vertex_num",
+        "count(dst) AS distinct_edges",
+        "count_if(dst IS NULL) AS distinct_vertices",
+        "coalesce(sum(copies) FILTER (WHERE src = dst), 0) AS self_loops",
     )
 
 

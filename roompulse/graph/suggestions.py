@@ -46,7 +46,9 @@ def _rank_through_hubs(circles: DataFrame, from_hubs: DataFrame) -> DataFrame:
     return placed.where("rooms_upto <= needed").selectExpr("circle", "rooms_upto AS place", "dst")
 
 
-def _best_through_hubs(arcs: DataFrame, follows: DataFrame, from_hubs: DataFrame, k: int) -> DataFrame:
+def _best_through_hubs(
+    arcs: DataFrame, follows: DataFrame, from_hubs: DataFrame, k: int
+) -> DataFrame:
     """Per room, enough of its best candidates through hubs alone to fill `k` places.
 
     Rooms that follow the same hubs share one ranking. A room takes `k` of it, plus one for itself
@@ -82,7 +84,8 @@ def _count_paths(arcs: DataFrame, k: int) -> DataFrame:
     shortlist = _best_through_hubs(arcs, follows, from_hubs, k).withColumn("paths", F.lit(0))
     both = shortlist.where("src <> dst").union(ordinary.selectExpr("src", "dst", "1"))
     pairs = materialize(both.groupBy("src", "dst").agg(F.sum("paths").alias("paths")))
-    described = Salt.of(pairs, "dst").join(lookup_join(pairs, follows, "src", "left"), listed, "left")
+    following = lookup_join(pairs, follows.drop("circle"), "src", "left")
+    described = Salt.of(pairs, "dst").join(following, listed, "left")
     through_hubs = "coalesce(array_size(array_intersect(follows, listed_by)), 0)"
     return described.selectExpr("src", "dst", f"paths + {through_hubs} AS paths")
 

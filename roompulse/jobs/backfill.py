@@ -81,7 +81,9 @@ class Backfill:
                 "batch_ts", "cate", "concat('total_overflow: ', hot) AS reason"
             )
             rejects = rows.where(~is_usable).withColumn("reason", reason)
-            self.quarantine.replace(batches, rejects.unionByName(too_large, allowMissingColumns=True))
+            self.quarantine.replace(
+                batches, rejects.unionByName(too_large, allowMissingColumns=True)
+            )
             if categories:
                 self.category_boards.store(batches, top_categories(totals.where(is_usable), k))
         if hosts:

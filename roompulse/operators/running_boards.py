@@ -60,8 +60,11 @@ def day_standings(days: DataFrame, recent: DataFrame, seconds: int = BATCH_SECON
     """
     starts = _first_per_day(recent).toDF("date", "start")
     opening = day_totals(days.union(recent.selectExpr("batch_ts", "cate", "-hot")))
-    dated = [rows.withColumn("date", F.expr("date(batch_ts)")) for rows in (opening, recent)]
-    totals = dated[0].join(starts, "date").where("batch_ts < start").union(dated[1].join(starts, "date"))
+    earlier, later = (
+        rows.withColumn("date", F.expr("date(batch_ts)")).join(starts, "date")
+        for rows in (opening, recent)
+    )
+    totals = earlier.where("batch_ts < start").union(later)
 
     timeline, step = Window.partitionBy("date", "cate").orderBy("batch_ts"), duration(seconds)
     day_end = F.max("batch_ts").over(Window.partitionBy("date"))
@@ -76,11 +79,15 @@ def day_standings(days: DataFrame, recent: DataFrame, seconds: int = BATCH_SECON
         .where("since <= until")
         .withColumn("batch_ts", F.explode(F.sequence("since", "until", step)))
         .join(recent, "batch_ts", "left_semi")
-        .selectExpr("batch_ts", "cate", "hot", "IF(latest.batch_ts = batch_ts, latest.hot, 0) batch_hot")
+        .selectExpr(
+            "batch_ts", "cate", "hot", "IF(latest.batch_ts = batch_ts, latest.hot, 0) batch_hot"
+        )
     )
 
 
 def day_boards(standings: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """The `k` largest of each batch's `day_standings`."""
     top = top_k(standings, ["batch_ts"], [F.desc("hot"), "cate"], k)
-    return top.select("batch_ts", "pos", "cate", reported("hot").alias("day_hot"), reported("batch_hot"))
+    return top.select(
+        "batch_ts", "pos", "cate", reported("hot").alias("day_hot"), reported("batch_hot")
+    )

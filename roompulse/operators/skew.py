@@ -37,7 +37,7 @@ def estimated_shards(rows: DataFrame) -> int:
     return estimated_bytes(rows) // (_SMALLEST_ROW_BYTES * shard_rows(rows.sparkSession))
 
 
-def _heaviest(loads: DataFrame) -> DataFrame | None:
+def heaviest(loads: DataFrame) -> DataFrame | None:
     """The rows of `loads` whose `count` is too much for one task, as a local table, or None."""
     spark = loads.sparkSession
     heavy = loads.where(F.col("count") > shard_rows(spark))
@@ -47,7 +47,7 @@ def _heaviest(loads: DataFrame) -> DataFrame | None:
 
 def heavy_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The values of `key` with more than `shard_rows` rows, and their `count`, or None."""
-    return _heaviest(rows.groupBy(key).count()) if estimated_shards(rows) else None
+    return heaviest(rows.groupBy(key).count()) if estimated_shards(rows) else None
 
 
 class Salt:
@@ -108,7 +108,7 @@ def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     spark = left.sparkSession
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    heavy = _heaviest(
+    heavy = heaviest(
         sides.groupBy(key)
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
         .withColumn("count", F.expr("double(lefts) * rights"))

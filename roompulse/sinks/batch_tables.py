@@ -28,7 +28,8 @@ class _Stretch(NamedTuple):
 
     @classmethod
     def of(cls, folder: str) -> _Stretch:
-        return cls(*(datetime.strptime(end, _STAMP) for end in folder.rpartition("=")[2].split("-")))
+        stamps = folder.rpartition("=")[2].split("-")
+        return cls(*(datetime.strptime(stamp, _STAMP) for stamp in stamps))
 
     @property
     def period(self) -> str:
@@ -79,7 +80,8 @@ class _StretchedTable(Table):
     def _times(self, keys: DataFrame) -> list[datetime]:
         """One value per batch interval at most."""
         times = keys.select(self._time)
-        return sorted({time for (time,) in (times if keys.isLocal() else times.distinct()).collect()})
+        rows = (times if keys.isLocal() else times.distinct()).collect()
+        return sorted({time for (time,) in rows})
 
     def _pattern(self, folders: set[str]) -> str:
         levels = [*(f"{route}=*" for route in self._routes), "{" + ",".join(sorted(folders)) + "}"]
@@ -124,7 +126,7 @@ class BatchLog(_StretchedTable):
     """Collects what each micro-batch adds to a batch. A retry overwrites its own folders."""
 
     def append(self, batches: DataFrame, rows: DataFrame, epoch: int) -> None:
-        """Store `rows`, which `batches` must cover, as the contribution of the micro-batch `epoch`."""
+        """Store `rows`, which `batches` must cover, as the share of the micro-batch `epoch`."""
         if times := self._times(batches):
             partitions = self._partitions_for(_new_stretches(times, []))
             self._overwrite(self._placed(rows, {**partitions, "micro_batch": F.lit(str(epoch))}))

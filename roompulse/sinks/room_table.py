@@ -40,7 +40,8 @@ class RoomTable:
 
     def _highest(self, pattern: str) -> int:
         """The highest number that ends the name of a matching folder, or -1."""
-        names = (path.rpartition("=")[2] for path in matches(self._spark, (self.location / pattern).path))
+        paths = matches(self._spark, (self.location / pattern).path)
+        names = (path.rpartition("=")[2] for path in paths)
         return max((int(name) for name in names if name.isdigit()), default=-1)
 
     def _unfolded(self, before: int | None = None) -> DataFrame:

@@ -151,7 +151,7 @@ class SlidingBoards(BatchTable):
         totals = update.totals_of(nearby_batches(update.batches, reach, reach, seconds))
         windows = sliding_totals(totals, self._length, seconds).join(ends, "batch_ts", "left_semi")
         update.note_overflows(windows, "window_total_overflow")
-        boards = top_categories(windows, update.board_size).withColumnRenamed("batch_ts", "window_end")
+        boards = top_categories(windows, update.board_size).toDF(*self._schema.names)
         self.replace(ends.toDF("window_end"), boards, update.staging)
 
 

@@ -28,7 +28,9 @@ class CrawlTimeHeat:
     it follows from the row alone, and each micro-batch adds its sums to the stored ones.
     """
 
-    _SUMS = {"observations": "bigint", "hot": EXACT, "late_observations": "bigint", "late_hot": EXACT}
+    _SUMS = {
+        "observations": "bigint", "hot": EXACT, "late_observations": "bigint", "late_hot": EXACT
+    }
 
     def __init__(self, spark: SparkSession, output: Location, allowed_delay: int = ALLOWED_DELAY):
         sums = ", ".join(f"{name} {kind}" for name, kind in self._SUMS.items())
@@ -88,7 +90,9 @@ class DistinctObservations(EpochLog):
         bucket = F.concat(F.lit("unknown-"), hash_bucket(UNTIMED_BUCKETS, *self.IDENTITY))
         hour = F.when(F.isnull("crawled_at"), bucket).otherwise(by_hour("crawled_at")["hour"])
         super().__init__(spark, location, self.SCHEMA, {"hour": hour})
-        self._earlier = EpochLog(spark, location / "_earlier_arrivals/log", self.SCHEMA, {"hour": hour})
+        self._earlier = EpochLog(
+            spark, location / "_earlier_arrivals/log", self.SCHEMA, {"hour": hour}
+        )
 
     def follow(self, observations: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Append what is new in the stream `observations`."""

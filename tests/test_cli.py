@@ -72,21 +72,27 @@ def test_the_influence_command_passes_on_its_parameters(spark, data, tmp_path, c
 
 
 def test_documents_are_published_through_a_source_that_options_address(spark, tmp_path):
-    options = ["--publish-option", f"path={tmp_path}/store/{{table}}", "--publish-option", "compression=gzip"]
+    settings = f"path={tmp_path}/store/{{table}}", "compression=gzip"
+    options = [f"--publish-option={setting}" for setting in settings]
     command = ["live", f"{tmp_path}/feed", "--output", f"{tmp_path}/out", "--until-drained"]
     for minute in (0, 1):
         deliver_lines(heat_lines(spark, [(minute, [line("a", "x", minute)])]), f"{tmp_path}/feed")
         main([*command, "--option", "compression=zstd", "--publish-format", "json", *options])
 
-    categories, hosts = (spark.read.json(f"{tmp_path}/store/{n}") for n in ("cate_hot", "cate_top_host"))
+    categories, hosts = (
+        spark.read.json(f"{tmp_path}/store/{n}") for n in ("cate_hot", "cate_top_host")
+    )
     assert_same_rows(categories.select("timeStamp", "list.hot"), [("02:01", [0]), ("02:02", [1])])
     assert_same_rows(hosts.select("cate", "list.host"), [("a", ["x"])] * 2)
-    assert list(tmp_path.glob("store/cate_hot/*.json.gz")) and list(tmp_path.rglob("*.zstd.parquet"))
+    assert list(tmp_path.glob("store/cate_hot/*.json.gz"))
+    assert list(tmp_path.rglob("*.zstd.parquet"))
 
 
 def test_room_documents_are_read_from_a_source_that_options_address(spark, tmp_path, capsys):
     (tmp_path / "rooms.json").write_text('[\n{"rid": 1,\n"anchor_friends": [{"rid": 2}]}\n]')
-    options = ["--source-option", f"path={tmp_path}/rooms.json", "--source-option", "multiLine=true"]
+    options = [
+        "--source-option", f"path={tmp_path}/rooms.json", "--source-option", "multiLine=true"
+    ]
     main(["influence", "--source-format", "json", *options, "--output", f"{tmp_path}/out"])
     assert capsys.readouterr().out == "Edge num: 1\nVertex num: 1\n"
 

@@ -157,7 +157,9 @@ def test_no_path_through_any_of_200_hubs_is_listed(salting_spark, monkeypatch):
         return listed[-1]
 
     monkeypatch.setattr(suggestions, "two_hop_paths", recorded)
-    assert_same_rows(suggest_friends(graph(salting_spark, edges), 3), PlainGraph(edges).suggestions(3))
+    assert_same_rows(
+        suggest_friends(graph(salting_spark, edges), 3), PlainGraph(edges).suggestions(3)
+    )
     assert [paths.count() for paths in listed] == [0]
 
 

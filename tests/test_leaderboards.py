@@ -46,13 +46,17 @@ def test_totals_start_afresh_in_each_batch_and_ties_go_by_category(two_batches):
 
 def test_totals_beyond_a_bigint_take_their_true_place_and_are_shown_as_null(spark):
     top, five, nine = 2**63 - 1, 5 * 10**18, 9 * 10**18
-    heats = {"a": [five, five], "b": [nine, nine], "fits": [top, top, -top, -3], "low": [-top, -top]}
+    heats = {
+        "a": [five, five], "b": [nine, nine], "fits": [top, top, -top, -3], "low": [-top, -top]
+    }
     rows = observations(spark, [(1, cate, None, hot) for cate in heats for hot in heats[cate]])
     totals = leaderboards.category_heat(rows)
     assert dict(totals.select("cate", "hot").collect()) == {c: sum(h) for c, h in heats.items()}
 
     wanted = [(1, "b", None), (2, "a", None), (3, "fits", top - 3), (4, "low", None)]
-    for board in (leaderboards.top_categories(totals), leaderboards.top_deduplicated_categories(rows)):
+    for board in (
+        leaderboards.top_categories(totals), leaderboards.top_deduplicated_categories(rows)
+    ):
         assert_same_rows(board.select("pos", "cate", "hot"), wanted)
 
 

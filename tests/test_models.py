@@ -141,7 +141,9 @@ def test_friends_reveal_the_category_of_held_out_rooms(spark, data):
 
 
 def test_even_faint_beliefs_are_passed_on(spark):
-    edges = frame(spark, [(1, 3, 99), (2, 3, 1), (3, 4, 1)], "src bigint, dst bigint, weight bigint")
+    edges = frame(
+        spark, [(1, 3, 99), (2, 3, 1), (3, 4, 1)], "src bigint, dst bigint, weight bigint"
+    )
     seeds = frame(spark, [(1, "loud"), (2, "faint")], "id bigint, cate string")
     with Adjacency(edges) as voters:
         heard = _spread(voters, seeds).where("id = 4")

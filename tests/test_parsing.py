@@ -116,7 +116,8 @@ def test_anything_but_one_complete_object_is_malformed(verdicts, line):
 
 
 def test_a_number_keeps_its_spelling_in_a_very_long_line(spark):
-    line = json.dumps({"title": '\\"1' * 50_000, "list": ["x"] * 50_000})[:-1] + ',"cate":1.0,"hot":2.5}'
+    padding = json.dumps({"title": '\\"1' * 50_000, "list": ["x"] * 50_000})
+    line = padding[:-1] + ',"cate":1.0,"hot":2.5}'
     assert classify(spark, [line]) == {line: ("valid", "1.0", None, 2)}
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roompulse import scratch
-from roompulse.graph import cores, distances
 from roompulse.graph.components import connected_components, strong_components
+from roompulse.graph.cores import core_numbers
+from roompulse.graph.distances import hops_to_most_listed
 from roompulse.graph.pagerank import pagerank
 from roompulse.jobs.backfill import Backfill
 from roompulse.plans.catalog import QUERIES
@@ -54,7 +55,8 @@ def test_a_backfill_range_scans_only_its_dates(spark, archive, tmp_path):
     rows = job.between(heat_history(spark, str(tmp_path)), at(0), at(60))
 
     assert rows.count() == job.between(heat_history(spark, archive), at(0), at(60)).count() > 0
-    assert scanned_rows(rows) == dated.where("arrival_date = '2024-03-10'").count() < dated.count() / 4
+    that_day = dated.where("arrival_date = '2024-03-10'")
+    assert scanned_rows(rows) == that_day.count() < dated.count() / 4
 
 
 def test_a_replay_reads_an_archive_without_statistics_three_times(spark, archive, tmp_path):
@@ -83,14 +85,16 @@ def test_host_boards_take_one_pass_and_are_cut_before_each_shuffle(salting_spark
 
 @pytest.mark.parametrize(
     "loop",
-    [cores.core_numbers, pagerank, connected_components, strong_components, distances.hops_to_most_listed],
+    [core_numbers, pagerank, connected_components, strong_components, hops_to_most_listed],
 )
 def test_no_loop_shuffles_or_sorts_the_cached_edges(spark, monkeypatch, loop):
     session, write, plans = spark.newSession(), scratch._write, []
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     # Partition these few edges like those of a large graph.
-    monkeypatch.setattr("roompulse.graph.adjacency._partitions_for", lambda _, configured: configured)
+    monkeypatch.setattr(
+        "roompulse.graph.adjacency._partitions_for", lambda _, configured: configured
+    )
 
     def recorded(rows, *arguments):
         plans.append(physical_plan(rows))

@@ -71,7 +71,9 @@ class Site:
 
     def stored(self):
         """The size of every table file, in the output and in the checkpoint."""
-        files = (path for top in ("out", "checkpoint") for path in (self.root / top).rglob("part-*"))
+        files = (
+            path for top in ("out", "checkpoint") for path in (self.root / top).rglob("part-*")
+        )
         return {path: path.stat().st_size for path in files}
 
     def staged(self):
@@ -137,7 +139,9 @@ def test_a_batch_without_valid_lines_stores_and_shows_nothing(site):
 
 
 @pytest.mark.parametrize(("minute", "entry"), [(2, (at(3), 1, "c", 1)), (1, (at(2), 2, "c", 1))])
-def test_a_crash_inside_an_append_or_overwrite_loses_no_earlier_snapshot(site, crash, minute, entry):
+def test_a_crash_inside_an_append_or_overwrite_loses_no_earlier_snapshot(
+    site, crash, minute, entry
+):
     site.drop_lines((0, [line("a", "x", 1)]), (1, [line("b", "x", 2)]))
     output = leaderboards.category_output(CategoryBoards(site.spark, site.out / "categories"))
     site.run_outputs(output)
@@ -236,7 +240,9 @@ def test_a_surge_is_judged_on_heat_from_before_a_restart_and_stored_once(site):
 
 def test_a_file_an_hour_behind_still_raises_or_withdraws_an_alert(site):
     alerts = SurgeAlerts(site.spark, site.out)
-    punctual = [(minute, [line("a", "x", hot)]) for minute, hot in [(0, 1), (1, 1), (3, 9), (62, 1)]]
+    punctual = [
+        (minute, [line("a", "x", hot)]) for minute, hot in [(0, 1), (1, 1), (3, 9), (62, 1)]
+    ]
     punctual += [(minute, [line("a", "y", hot)]) for minute, hot in enumerate([1, 1, 1, 9])]
     for files, host in [(punctual, "y"), ([(2, [line("a", "x", 1), line("a", "y", 8)])], "x")]:
         site.drop_lines(*files)
@@ -283,7 +289,9 @@ def test_copies_are_recognized_after_a_restart_and_a_crash(site, crash):
 
 def test_a_file_eight_days_old_is_stored_and_its_arrivals_count(site):
     table = DistinctObservations(site.spark, site.out)
-    site.follow(table.follow, history(site.spark, [("a", "x", hot, 1, None, 9) for hot in range(9)]))
+    site.follow(
+        table.follow, history(site.spark, [("a", "x", hot, 1, None, 9) for hot in range(9)])
+    )
     known, long_ago = set((site.root / "feed").iterdir()), time.time() - 8 * 24 * 3600
     deliver_records(history(site.spark, [("a", "x", hot, 1, None, 1) for hot in (8, 9)]), site.feed)
     for path in set((site.root / "feed").iterdir()) - known:
@@ -308,7 +316,9 @@ def test_a_late_row_sets_records_but_not_the_status_even_through_a_crash(site, c
     )
 
 
-@pytest.mark.parametrize(("table", "fold_every"), [("out", 2), ("rooms", 1), ("generation=base", 1)])
+@pytest.mark.parametrize(
+    ("table", "fold_every"), [("out", 2), ("rooms", 1), ("generation=base", 1)]
+)
 def test_followers_are_withdrawn_exactly_once_through_a_crash(site, crash, table, fold_every):
     far = 2**30
     lists = {1: [friend(far), friend(3)], 2: [friend(3)], 4: [friend(2)]}

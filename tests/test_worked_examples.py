@@ -69,7 +69,9 @@ def test_a_rollup_adds_up_heat_but_counts_a_room_once(run):
 
 
 def test_a_curve_fills_empty_hours_and_looks_back_a_day(run):
-    curve = run("category_heat_curve", history=[seen(1, 0, 48), seen(1, DAY, 72), seen(2, DAY, 24, "b")])
+    curve = run(
+        "category_heat_curve", history=[seen(1, 0, 48), seen(1, DAY, 72), seen(2, DAY, 24, "b")]
+    )
     quiet = [("a", at(hour * HOUR), 0, None, 48 / (hour + 1), None) for hour in range(1, 24)]
     ends = [("a", at(0), 48, 1.0, 48.0, None), ("a", at(DAY), 72, 0.75, 3.0, 24)]
     assert_same_rows(curve.where("cate = 'a'"), quiet + ends)
@@ -89,7 +91,9 @@ def test_concentration_is_zero_for_equal_rooms(run):
 
 
 def test_every_report_shows_a_total_beyond_64_bits_as_null(run):
-    history = [seen(rid, minute, HUGE, cate) for rid in (1, 2) for minute in (0, DAY) for cate in "aA"]
+    history = [
+        seen(rid, minute, HUGE, cate) for rid in (1, 2) for minute in (0, DAY) for cate in "aA"
+    ]
     totals = {
         "category_heat_rollup": "total_hot",
         "heat_concentration": "total_hot",
@@ -99,13 +103,16 @@ def test_every_report_shows_a_total_beyond_64_bits_as_null(run):
         "category_heat_forecast": "actual_hot",
         "stream_crawl_time_heat": "hot",
     }
-    assert {row.avg_hot for row in run("category_time_of_day_profile", history=history).collect()} == {1.8e19}
+    profile = run("category_time_of_day_profile", history=history)
+    assert {row.avg_hot for row in profile.collect()} == {1.8e19}
     for name, column in totals.items():
         assert {row[column] for row in run(name).collect()} - {0} == {None}, name
 
 
 def test_a_rooms_daily_peak_is_its_earliest_hottest_row(run):
-    history = [seen(1, 5, 9, None), seen(1, 5, 9, "z"), seen(1, 6, 9), seen(0, 7, 9), seen(1, DAY, -1)]
+    history = [
+        seen(1, 5, 9, None), seen(1, 5, 9, "z"), seen(1, 6, 9), seen(0, 7, 9), seen(1, DAY, -1)
+    ]
     assert_same_rows(
         run("daily_top_rooms", history=history),
         [
@@ -119,7 +126,9 @@ def test_a_rooms_daily_peak_is_its_earliest_hottest_row(run):
 def test_only_a_gain_on_the_hour_just_before_is_a_trend(run):
     rising = [seen(1, 0, 2), seen(1, 59, 3), seen(1, HOUR, 10)]
     others = [seen(2, 0), seen(2, HOUR), seen(3, 0), seen(3, 2 * HOUR, 9), seen(3, HOUR, 9, "b")]
-    assert_same_rows(run("trending_rooms", history=rising + others), [(at(HOUR), "a", 1, 1, 10, 3, 7)])
+    assert_same_rows(
+        run("trending_rooms", history=rising + others), [(at(HOUR), "a", 1, 1, 10, 3, 7)]
+    )
 
 
 def test_an_outlier_lies_strictly_above_ten_deviations(run):
@@ -135,7 +144,8 @@ def test_exactly_thirty_minutes_continue_a_session(run):
 
 
 def test_a_returning_name_starts_a_new_run(run):
-    history = [seen(1, minute, name=name) for minute, name in zip([0, 1, 2, 2, 3], ["x", "x", "", "x", "x"])]
+    names = [(0, "x"), (1, "x"), (2, ""), (2, "x"), (3, "x")]
+    history = [seen(1, minute, name=name) for minute, name in names]
     wanted = [(1, 1, "x", at(0), at(2)), (1, 2, "", at(2), at(3)), (1, 3, "x", at(3), None)]
     assert_same_rows(run("room_name_history", history=history), wanted)
 
@@ -168,7 +178,9 @@ def test_crawl_health_reports(run):
 
 def test_a_board_is_compared_with_the_latest_earlier_one(run):
     boards = {0: "abcd", 30: "baec"}
-    files = [(m, [line(cate, None, -pos) for pos, cate in enumerate(f"s{b}")]) for m, b in boards.items()]
+    files = [
+        (m, [line(cate, None, -pos) for pos, cate in enumerate(f"s{b}")]) for m, b in boards.items()
+    ]
     moves = [("s", 1, 1, "same"), ("b", 2, 3, "up"), ("a", 3, 2, "down"), ("c", 5, 4, "down")]
     moves += [("e", 4, None, "entered"), ("d", None, 5, "left")]
     assert_same_rows(run("category_rank_moves", lines=files), [(at(31), *move) for move in moves])
@@ -203,7 +215,9 @@ def test_each_line_counts_under_its_first_fault(run):
 
 
 def test_a_file_is_a_duplicate_only_with_its_lines_in_the_same_order(run):
-    files = [(5, ["a", "b"]), (1, ["a", "b"]), (0, ["b", "a"]), (1, ["a", "b"]), (0, ["a", "b", ""])]
+    files = [
+        (5, ["a", "b"]), (1, ["a", "b"]), (0, ["b", "a"]), (1, ["a", "b"]), (0, ["a", "b", ""])
+    ]
     wanted = [(1, 2, 2, at(5), at(1)), (4, 2, 2, at(1), at(1))]
     assert_same_rows(run("duplicate_feed_files", lines=files), wanted)
 
@@ -222,14 +236,17 @@ def test_flags_are_audited_and_unknown_rooms_listed(run):
 
 def test_flows_are_compared_with_chance(run):
     history = [seen(1, 0), seen(2, 0), seen(2, 0, cate="b"), seen(3, 0, cate="b")]
-    found = run("category_friend_flows", docs=lists([(1, 2), (1, 3), (3, 1), (3, 2), (1, 9)]), history=history)
+    docs = lists([(1, 2), (1, 3), (3, 1), (3, 2), (1, 9)])
+    found = run("category_friend_flows", docs=docs, history=history)
     wanted = [("a", "a", 1, 0.5, 2 / 3), ("a", "b", 1, 0.5, 2.0), ("b", "a", 2, 1.0, 4 / 3)]
     assert_same_rows(found, wanted)
 
 
 def test_friends_share_a_slot_but_not_a_null_category(run):
     history = [seen(1, 0), seen(2, 9), seen(1, 10, cate=None), seen(2, 10, cate=None), seen(2, 20)]
-    found = run("friends_live_together", docs=lists([(1, 2), (1, 3)]), history=[*history, seen(3, 30)])
+    found = run(
+        "friends_live_together", docs=lists([(1, 2), (1, 3)]), history=[*history, seen(3, 30)]
+    )
     assert_same_rows(found, [(1, 2, 2, 1, 2 / 3)])
 
 
@@ -257,17 +274,21 @@ def test_each_category_ranks_its_own_graph_and_ties_share_a_percentile(run):
     own, whole = ranks([(1, 2)]), ranks(edges)
     found = run("category_top_influencers", docs=lists(edges), history=history)
     assert_same_rows(found, [("a", 1, 2, own[2]), ("a", 2, 1, own[1]), ("b", 1, 3, 1.0)])
-    wanted = [(1, whole[1], 5.0, 0.0, 1 / 3), (2, whole[2], 1.5, 2 / 3, 0.0), (3, whole[3], 5.0, 0.0, 1 / 3)]
+    figures = {1: (5.0, 0.0, 1 / 3), 2: (1.5, 2 / 3, 0.0), 3: (5.0, 0.0, 1 / 3)}
+    wanted = [(room, whole[room], *rest) for room, rest in figures.items()]
     assert_same_rows(run("influence_versus_heat"), wanted)
 
 
 def test_a_recrawl_changes_links_and_ranks(run):
     edges = [(1, 2), (3, 1)]
-    fetches = [(1, 1, [friend(4), friend(3)], None, 5, 5), (2, 1, [], None, 4, 9), (3, 3, [friend(1)], True, 5, 5)]
+    fetches = [(1, 1, [friend(4), friend(3)], None, 5, 5), (2, 1, [], None, 4, 9)]
+    fetches += [(3, 3, [friend(1)], True, 5, 5)]
     changes = [(1, 2, "removed"), (1, 3, "added"), (1, 4, "added"), (3, 1, "removed")]
     assert_same_rows(run("friend_link_changes", docs=lists(edges), recrawls=fetches), changes)
     old, new = ranks(edges), ranks([(1, 3), (1, 4)])
-    assert_same_rows(run("influence_after_recrawl"), [(v, old.get(v), new.get(v)) for v in range(1, 5)])
+    assert_same_rows(
+        run("influence_after_recrawl"), [(v, old.get(v), new.get(v)) for v in range(1, 5)]
+    )
 
 
 def test_a_shared_name_does_not_multiply_a_board_entry(run):
