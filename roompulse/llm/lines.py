@@ -9,6 +9,7 @@ edit distance, and each connected group keeps its first occurrence.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,23 +19,23 @@ from roompulse.functions.binding import let
 from roompulse.llm.groups import components, merged, neighbourhoods, with_strays, with_summary
 from roompulse.llm.tables import store, with_text
 from roompulse.llm.text import WORD
-from roompulse.operators.skew import Salt, grid_join, lookup_join
+from roompulse.operators.skew import Salt, grid_join, heaviest
 
 LETTER = r"[\p{L}\p{M}\p{N}]"
 BLOCKS = 4
-_TABLES = [f"bucket_{first}_{second}" for first, second in combinations(range(BLOCKS), 2)]
+BUCKETS = {f"bucket_{a}_{b}": (a, b) for a, b in combinations(range(BLOCKS), 2)}
 
 # Shorter words are mostly function words. Their votes would make all lines of a language alike.
 MIN_VOTER_LETTERS = 4
 
-# One sum counts the votes on four bits at once, in 15-bit lanes of a long. With five sums, a block
-# has 20 sign bits. A lane that runs over, in a line of megabytes, does so alike for equal words.
+# One sum counts the votes on four bits at once, each in a lane of its own. With five sums, a block
+# has 20 sign bits. A lane runs over only beyond 2,047 votes, and then alike for equal words.
+LANE_BITS = 11
 _SUMS = 5
-_LANE_ONES = sum(1 << lane for lane in (0, 15, 30, 45))
-_LANE_TOP = 14
+_LANE_ONES = sum(1 << lane * LANE_BITS for lane in range(4))
 
-# How far ahead a quick alignment of two lines looks for the next common word.
-_LOOKAHEAD = 8
+# Texts longer than this are worth further bounds before their exact distance.
+_PIECE_LETTERS = 500
 
 
 def _tokens(lowered: Column, letters: int = 1) -> Column:
@@ -45,100 +46,153 @@ def normalise(line: Column) -> Column:
     return F.concat_ws(" ", _tokens(F.lower(line)))
 
 
-def _block(number: int) -> Column:
-    """Aggregate: the majority `signs` of a block's `voter` hashes, and a `sample` of two of them.
+def _lanes(number: Column, shift: int) -> Column:
+    return F.shiftright(number, shift).bitwiseAND(_LANE_ONES)
+
+
+def _tally(block: int) -> list[Column]:
+    """Aggregates of one block's voters. Doubles hold the lanes exactly, without overflow checks."""
+    voter = F.col(f"voter_{block}")
+    sums = {f"votes_{block}_{shift}": _lanes(voter, shift) for shift in range(_SUMS)}
+    sums[f"voters_{block}"] = voter != 0
+    totals = [F.coalesce(F.sum(v.cast("double")), F.lit(0.0)).alias(n) for n, v in sums.items()]
+    return [*totals, F.xxhash64(F.max(F.shiftright(voter, 40))).alias(f"tie_break_{block}")]
 
-    The sample is null unless different words voted. It breaks ties, which would otherwise make
-    zeros likelier than ones.
-    """
-    voter = F.when(F.col("block") == number, F.col("voter"))
-    voters, lowest, highest = F.count(voter), F.min(voter), F.max(voter)
-    sample = F.xxhash64(lowest, highest)
 
-    def ballot(hashed: Column, shift: int) -> Column:
-        return F.shiftright(hashed, shift).bitwiseAND(_LANE_ONES)
+def _signs(block: int) -> Column:
+    """The majority on each of a block's bits, or null if no word voted.
 
+    An even number of voters gets a casting vote, or ties would make zeros likelier than ones.
+    """
+    voters, top = F.floor(f"voters_{block}"), LANE_BITS - 1
+    casting_vote = F.when(voters.bitwiseAND(1) == 0, F.col(f"tie_break_{block}")).otherwise(0)
     # Counting up from here, a lane reaches its top bit with more than half of the votes.
-    start = F.bitwise_not(F.shiftright(voters, 1)).bitwiseAND(2**_LANE_TOP - 1) * _LANE_ONES
+    start = F.bitwise_not(F.shiftright(voters, 1)).bitwiseAND(2**top - 1) * float(_LANE_ONES)
     signs = F.lit(0)
     for shift in range(_SUMS):
-        votes = F.try_sum(ballot(voter, shift)) % 2**60 + (1 - voters % 2) * ballot(sample, shift)
-        signs = signs.bitwiseOR(F.shiftleft(ballot(start + votes, _LANE_TOP), shift))
-    return F.struct(signs.alias("signs"), F.when(lowest < highest, sample).alias("sample"))
+        votes = F.floor(start + F.col(f"votes_{block}_{shift}") + _lanes(casting_vote, shift))
+        signs = signs.bitwiseOR(F.shiftleft(_lanes(votes, top), shift))
+    return F.when(voters > 0, signs)
+
+
+def _bucket(first: int, second: int) -> Column:
+    """The key of a pair of blocks, or null if fewer than two words voted on them.
+
+    Beside an empty block, the signs of one would be too short a key, so its votes are used.
+    """
+    keys = [f"shiftleft(signs_{first}, {_SUMS}) | signs_{second}"]
+    for block in (first, second):
+        votes = ", ".join(f"votes_{block}_{shift}" for shift in range(_SUMS))
+        keys.append(f"IF(voters_{block} > 1, xxhash64({votes}), NULL)")
+    return F.expr(f"coalesce({', '.join(keys)}) ^ {(first * BLOCKS + second) << 56}L")
 
 
 def simhash(lines: DataFrame) -> DataFrame:
-    """Replace `line` by a hash `id` and the `blocks` of its SimHash. The other columns are a key.
+    """Replace `line` by a hash `id`, its blocks' signs and its `BUCKETS`. Other columns are a key.
 
     Lines with equal `id` are equal when normalised. So are some others, and those share a bucket.
+    A line without a letter or digit has no `id`.
     """
-    keys = [*lines.drop("line").columns, "id"]
-    lowered = lines.withColumn("line", F.lower("line"))
-    split = lowered.withColumn("voters", _tokens(F.col("line"), MIN_VOTER_LETTERS))
-    alone = F.forall("voters", lambda word: word == F.col("voters")[0])
-    identified = split.withColumn("id", F.xxhash64(F.when(alone, normalise("line")).otherwise(F.col("line"))))
-    words = identified.select(*keys, F.explode_outer("voters").alias("word"))
-    votes = words.selectExpr(*keys, "IF(word IS NULL, NULL, xxhash64(word)) AS voter")
-    grouped = votes.withColumn("block", F.shiftrightunsigned("voter", 62)).groupBy(keys)
-    return grouped.agg(F.array(*map(_block, range(BLOCKS))).alias("blocks"))
+    keys, line = [*lines.drop("line").columns, "id"], F.col("line")
+    split = lines.withColumn("words", _tokens(F.lower(line), MIN_VOTER_LETTERS))
+    as_it_is = F.when(F.size("words") > 1, F.xxhash64(line))
+    identity = as_it_is.when(line.rlike(LETTER), F.xxhash64(normalise(line)))
+    identified = split.withColumn("id", identity)
+    hashed = identified.select(*keys, F.explode_outer("words").alias("word")).selectExpr(
+        *keys, "IF(word IS NULL, 0, shiftrightunsigned(xxhash64(word), 1)) AS voter"
+    )
+    voters = (f"IF(shiftright(voter, 61) = {b}, voter, 0) AS voter_{b}" for b in range(BLOCKS))
+    tallies = (tally for block in range(BLOCKS) for tally in _tally(block))
+    signs = {f"signs_{block}": _signs(block) for block in range(BLOCKS)}
+    signed = hashed.selectExpr(*keys, *voters).groupBy(keys).agg(*tallies).withColumns(signs)
+    return signed.select(*keys, *signs, *(_bucket(*pair).alias(n) for n, pair in BUCKETS.items()))
 
 
-def buckets(blocks: Column) -> Column:
-    """A key for each pair of blocks, or null if fewer than two different words voted on them.
+def _missing_letters(a: Column, b: Column) -> Column:
+    """A lower bound on the edit distance: the letters of the longer text that the other lacks."""
 
-    Beside an empty block, the signs of one would be too short a key, so its sample is used.
-    """
-    keys = []
-    for table, (first, second) in enumerate(combinations(range(BLOCKS), 2)):
-        a, b = blocks[first], blocks[second]
-        both = F.shiftleft(a.signs, _SUMS).bitwiseOR(b.signs)
-        keys.append(F.coalesce(both, a["sample"], b["sample"]).bitwiseXOR(table << 60))
-    return F.array(*keys)
+    def add(shared: Column, letter: Column) -> Column:
+        return shared + F.least(*(F.length(t) - F.length(F.replace(t, letter)) for t in (a, b)))
+
+    longer = F.greatest(F.length(a), F.length(b))
+    shared = F.aggregate(F.array_distinct(F.split(a, "")), F.lit(0), add)
+    return F.when(longer > _PIECE_LETTERS, longer - shared)
 
 
-def _matched_letters(a: Column, b: Column) -> Column:
-    """The characters of the words that a greedy alignment finds in both lines, with their spaces."""
+def _piecewise_distance(a: Column, b: Column) -> Column:
+    """An upper bound on the edit distance of long texts: cut both evenly and compare the pieces."""
+    pieces = F.ceil(F.length(a) / _PIECE_LETTERS)
+
+    def add(total: Column, index: Column) -> Column:
+        sizes = [F.ceil(F.length(text) / pieces) for text in (a, b)]
+        x, y = (F.substring(text, index * size + 1, size) for text, size in zip((a, b), sizes))
+        return total + F.levenshtein(x, y)
+
+    return F.when(pieces > 2, F.aggregate(F.sequence(F.lit(0), pieces - 1), F.lit(0), add))
+
+
+def _greedy_distance(a: Column, b: Column) -> Column:
+    """An upper bound on the edit distance of two lists of words, in one pass.
+
+    Each word of `a` is matched with the next equal one nearby in `b`, and the gaps between matches
+    are rewritten. The longer a gap has become, the further ahead its end is looked for.
+    """
+
+    def close_gap(state: Column, words: Column) -> Column:
+        skipped = F.length(F.concat_ws(" ", F.slice(b, state[0], words), F.lit("")))
+        return state[2] + F.greatest(state[1], skipped)
 
     def advance(state: Column, word: Column) -> Column:
-        step = F.array_position(F.slice(b, state.next, _LOOKAHEAD), word).cast("int")
-        letters = F.when(step > 0, F.length(word) + 1).otherwise(0)
-        return F.struct((state.next + step).alias("next"), (state.letters + letters).alias("letters"))
+        place, gap, cost = state[0], state[1], state[2]
 
-    return F.aggregate(a, F.expr("named_struct('next', 1, 'letters', 0)"), advance).letters
+        def moved(step: Column) -> Column:
+            matched = F.array(place + step, F.lit(0), close_gap(state, step - 1))
+            missed = F.array(place, gap + F.length(word) + 1, cost)
+            return F.when(step > 0, matched).otherwise(missed)
 
+        ahead = F.array_position(F.slice(b, place, 2 + F.shiftright(gap, 2)), word).cast("int")
+        in_step = F.when(F.get(b, place - 1) == word, F.array(place + 1, F.lit(0), cost + gap))
+        return in_step.otherwise(let(ahead, moved))
 
-def _common_start(a: Column, b: Column) -> Column:
-    """How many leading tokens two lines share."""
-    agree = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
-    return F.array_position(F.array_append(agree, False), False).cast("int") - 1
+    start = F.lit([1, 0, 0]).cast("array<int>")
+    return F.aggregate(a, start, advance, lambda state: close_gap(state, F.size(b)))
 
 
 def _without_common_start(pair: Column) -> Column:
-    """Both lines of `pair` from their first difference on, reversed."""
-    return let(
-        _common_start(pair[0], pair[1]),
-        lambda same: F.transform(pair, lambda line: F.reverse(F.slice(line, same + 1, F.size(line)))),
-    )
+    """Both lists of words in `pair` from their first difference on, reversed."""
+
+    def rests(first: Column) -> Column:
+        return F.transform(pair, lambda line: F.reverse(F.slice(line, first, F.size(line))))
+
+    agree = F.zip_with(pair[0], pair[1], lambda x, y: x.eqNullSafe(y))
+    return let(F.array_position(F.array_append(agree, False), False).cast("int"), rests)
 
 
 def similar(a: Column, b: Column, similarity: float) -> Column:
     """Whether 1 - edit distance / greater length reaches `similarity` for two normalised lines.
 
-    Edit distance takes quadratic time, so it comes last and skips equal starts and ends. Before it,
-    deleting and inserting all that a greedy alignment leaves unmatched gives an upper bound.
+    Edit distance takes quadratic time. So equal starts and ends are cut off first, and the rest is
+    compared letter by letter only if no quick bound on the distance settles the matter.
     """
-    allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9).cast("int")
 
-    def within_distance(pair: Column) -> Column:
-        texts = (F.concat_ws(" ", F.array_append(pair[side], "")) for side in (0, 1))
-        return F.call_function("levenshtein", *texts, allowed) >= 0
+    def judge(allowed: Column, words: Column, texts: Column) -> Column:
+        one, other = F.length(texts[0]), F.length(texts[1])
+        return (
+            F.when(F.greatest(one, other) <= allowed, True)
+            .when(F.abs(one - other) > allowed, False)
+            .when(_greedy_distance(words[0], words[1]) <= allowed, True)
+            .when(_missing_letters(texts[0], texts[1]) > allowed, False)
+            .when(_piecewise_distance(texts[0], texts[1]) <= allowed, True)
+            .otherwise(F.call_function("levenshtein", texts[0], texts[1], allowed) >= 0)
+        )
 
-    def judge(pair: Column) -> Column:
-        unmatched = F.length(a) + F.length(b) + 2 - 2 * _matched_letters(pair[0], pair[1])
-        middles = let(_without_common_start(pair), _without_common_start)
-        return F.when(unmatched <= allowed, True).otherwise(let(middles, within_distance))
+    def compare(words: Column) -> Column:
+        allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9)
+        texts = F.transform(words, lambda line: F.concat_ws(" ", line, F.lit("")))
+        return let(texts, partial(judge, allowed.cast("int"), words))
 
-    return let(F.array(F.split(a, " "), F.split(b, " ")), judge)
+    ends_differ = let(F.array(F.split(a, " "), F.split(b, " ")), _without_common_start)
+    return let(let(ends_differ, _without_common_start), compare)
 
 
 def _document() -> Column:
@@ -146,12 +200,10 @@ def _document() -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """`(doc_id, document, line_no, id, buckets)` of each line that has a letter or digit."""
+    """`(doc_id, document, line_no, id)` and the `BUCKETS` of each line."""
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = docs.select("doc_id", _document(), "text").select("doc_id", "document", split)
-    hashed = simhash(lines.where(F.col("line").rlike(LETTER)))
-    keys = buckets(F.col("blocks"))
-    return hashed.withColumns({name: keys[i] for i, name in enumerate(_TABLES)}).drop("blocks")
+    return simhash(lines).select("doc_id", "document", "line_no", "id", *BUCKETS)
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
@@ -160,13 +212,15 @@ def _distinct_lines(occurrences: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         F.min("document").alias("document"),
         F.min_by("line_no", "document").alias("line_no"),
-        *(F.min(name).alias(name) for name in _TABLES),
+        *(F.min(name).alias(name) for name in BUCKETS),
     )
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """`(leader, id)` for the distinct `lines` that share a bucket with another."""
-    postings = lines.selectExpr("id", "copies", f"stack({len(_TABLES)}, {', '.join(_TABLES)}) bucket")
+    postings = lines.selectExpr(
+        "id", "copies", f"stack({len(BUCKETS)}, {', '.join(BUCKETS)}) bucket"
+    )
     postings = postings.where("bucket IS NOT NULL")
     shared = store(postings.groupBy("bucket").count().where("count > 1").select("bucket")).rows
     crowded = store(postings.join(shared.hint("shuffle_hash"), "bucket", "left_semi")).rows
@@ -181,13 +235,16 @@ def _texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
     def pick(own: Column) -> Column:
         return F.transform("wanted", lambda line: F.struct(line.id, normalise(own[line.line_no])))
 
-    found = docs.select(_document(), "text").join(store(lists).rows.hint("shuffle_hash"), "document")
-    return store(found.select(F.inline(let(F.split("text", "\n"), pick))).toDF("id", "text").distinct()).rows
+    wanted = store(lists).rows.hint("shuffle_hash")
+    found = docs.select(_document(), "text").join(wanted, "document")
+    texts = found.select(F.inline(let(F.split("text", "\n"), pick))).toDF("id", "text")
+    return store(texts.distinct()).rows
 
 
 def _connect(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The components of similar lines: first by their leaders, then by the strays."""
-    verified, led = similar(F.col("text"), F.col("other"), similarity), members.where("id <> leader")
+    verified = similar(F.col("text"), F.col("other"), similarity)
+    led = members.where("id <> leader")
     pairs = Salt.of(led, "leader").join(led.join(texts, "id"), texts.toDF("leader", "other"))
     labels = components(store(pairs.where(verified).selectExpr("id AS src", "leader AS dst")).rows)
 
@@ -204,7 +261,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     `line_no` counts from 0, and `document` is a hash of `doc_id` and `text`.
     """
-    occurrences = store(_occurrences(docs)).rows
+    occurrences = store(_occurrences(docs)).rows.where("id IS NOT NULL")
     lines = store(_distinct_lines(occurrences)).rows
     members = _candidates(lines)
     texts = _texts(lines.join(members.hint("shuffle_hash"), "id", "left_semi"), docs)
@@ -212,7 +269,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     copied = lines.where("copies > 1").join(labels, "id", "left_anti").select("id", "id")
     repeating = store(labels.union(copied)).rows.hint("shuffle_hash")
-    grouped = store(lookup_join(occurrences.drop(*_TABLES), repeating, "id")).rows
+    salt = Salt("id", heaviest(lines.selectExpr("id", "copies AS count")))
+    grouped = store(salt.join(occurrences.drop(*BUCKETS), repeating)).rows
     place = "struct(doc_id IS NULL AS anonymous, doc_id, document, line_no)"
     later = with_summary(grouped, "component", first=f"min({place})").where(f"{place} > first")
     return later.select("doc_id", "document", "line_no")
@@ -229,8 +287,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, drop_emptied: bool = F
     same `doc_id` and `text` are one document and get the same result; a hash orders other rows that
     share an id. An empty table gives an empty one.
     """
-    lists = repeated_lines(docs, similarity).groupBy("document")
-    dropped = store(lists.agg(F.collect_set("line_no").alias("dropped"))).rows
+    numbers = F.collect_set("line_no").alias("dropped")
+    lists = repeated_lines(docs, similarity).groupBy("document").agg(numbers)
+    dropped = store(lists).rows.hint("shuffle_hash")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")

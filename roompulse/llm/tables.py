@@ -21,9 +21,16 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Rows hold whole texts. Spark's default batches would fill much of a Python worker's memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # The JVM never compiles a longer method, so Spark is better off splitting such generated code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+_PARQUET_OPTIONS = {
+    # A reader takes thousands of rows at a time, however large, but never more than one row group.
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    # Most columns are hashes or texts, for which a dictionary would be built and thrown away.
+    "parquet.enable.dictionary": False,
 }
-# A reader takes thousands of rows at a time, however large they are, but never more than one group.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
 @dataclass(frozen=True)
@@ -58,7 +65,7 @@ def store(rows: DataFrame, **figures: str) -> Stored:
     if figures:
         rows = rows.observe(observation, *(F.expr(sql).alias(n) for n, sql in figures.items()))
     with _storing(spark):
-        rows.write.options(**_SMALL_ROW_GROUPS).parquet(folder.path)
+        rows.write.options(**_PARQUET_OPTIONS).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     return Stored(table, observation.get if figures else {}, folder)
 

@@ -29,14 +29,14 @@ def is_similar(a, b):
 def test_each_bit_is_the_majority_of_its_blocks_words(spark):
     dice = random.Random(1)
     table = frame(spark, [(prose(dice, n),) for n in (*range(1, 40), 5001)], "line string")
-    hashes = F.expr("transform(split(line, ' '), word -> xxhash64(word))")
+    hashes = F.expr("transform(split(line, ' '), word -> shiftrightunsigned(xxhash64(word), 1))")
     for row in lines.simhash(table.withColumn("hashes", hashes)).collect():
-        for number, block in enumerate(row.blocks):
-            voters = [h for h in row.hashes if h >> 62 & 3 == number]
-            assert (block.signs is None, block.sample is None) == (not voters, len(voters) < 2)
-            for bit in (lane + shift for lane in (0, 15, 30, 45) for shift in range(5)):
+        for block in range(lines.BLOCKS):
+            voters, signs = [h for h in row.hashes if h >> 61 == block], row[f"signs_{block}"]
+            assert (signs is None) == (not voters)
+            for bit in (lane * lines.LANE_BITS + shift for lane in range(4) for shift in range(5)):
                 lead = 2 * sum(h >> bit & 1 for h in voters) - len(voters)
-                assert lead == 0 or block.signs >> bit & 1 == (lead > 0)
+                assert lead == 0 or signs >> bit & 1 == (lead > 0)
 
 
 def test_verification_equals_the_plain_edit_distance(spark):
@@ -51,6 +51,13 @@ def test_verification_equals_the_plain_edit_distance(spark):
     assert 100 < sum(found) < 700
 
 
+@pytest.mark.parametrize(("word", "wanted"), [("abcdefx", True), ("abcdexy", False)])
+def test_long_lines_are_verified_although_no_word_is_equal(spark, word, wanted):
+    pair = [" ".join([own] * 600) for own in ("abcdefg", word)]
+    table = frame(spark, [pair], "a string, b string")
+    assert table.select(lines.similar(F.col("a"), F.col("b"), 0.8)).first()[0] == wanted
+
+
 def test_groups_equal_those_of_all_pairs_that_share_a_bucket(salting_spark):
     dice = random.Random(3)
     texts = [prose(dice, 9) for _ in range(6)]
@@ -59,7 +66,7 @@ def test_groups_equal_those_of_all_pairs_that_share_a_bucket(salting_spark):
     dice.shuffle(texts)
     docs = documents(salting_spark, enumerate(texts))
     keyed = lines.simhash(docs.selectExpr("doc_id", "text AS line")).orderBy("doc_id")
-    keys = [set(row[0]) - {None} for row in keyed.select(lines.buckets(F.col("blocks"))).collect()]
+    keys = [set(row) - {None} for row in keyed.select(*lines.BUCKETS).collect()]
 
     pairs = combinations(range(len(texts)), 2)
     links = [(a, b) for a, b in pairs if keys[a] & keys[b] and is_similar(texts[a], texts[b])]
@@ -71,7 +78,9 @@ def test_near_copies_go_and_everything_else_stays_in_place(spark):
     dice = random.Random(4)
     originals = [prose(dice, dice.randint(15, 80)) for _ in range(200)]
     own = [prose(dice, 12) for _ in originals]
-    copies = [f"{edited(dice, line, 1).upper()}!\n\n{rest}\n---" for line, rest in zip(originals, own)]
+    copies = [
+        f"{edited(dice, line, 1).upper()}!\n\n{rest}\n---" for line, rest in zip(originals, own)
+    ]
     rows = [(0, "\n".join([*originals, originals[0]])), *enumerate(copies, 1), (None, own[0])]
     wanted = [(0, "\n".join(originals)), (None, ""), *enumerate((f"\n{t}\n---" for t in own), 1)]
     assert_same_rows(lines.dedup_lines(documents(spark, rows)), documents(spark, wanted))
@@ -91,7 +100,9 @@ def test_the_query_runs_no_python_and_leaves_no_repeated_line(spark, corpus, mon
     monkeypatch.setattr(lines, "store", checked)
     result = queries.deduplicated_lines(spark, corpus)
     assert_distributed(result)
-    texts = dict(samples.corpus_database(corpus).execute("SELECT doc_id, text FROM documents").fetchall())
+    texts = dict(
+        samples.corpus_database(corpus).execute("SELECT doc_id, text FROM documents").fetchall()
+    )
     rows = result.collect()
     left = [line for row in rows for line in row.text.split("\n") if any(map(str.isalnum, line))]
     distinct = {line for text in texts.values() for line in text.split("\n")}
