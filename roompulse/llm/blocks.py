@@ -108,12 +108,13 @@ def reply_with_totals(
     """Sum the tallies per key and store `answer(keys, *totals)` for each block that sent a key.
 
     A last array is added to the answer: 1 for exactly one of the blocks that sent the key, its
-    *owner*. The first arrays are not sent, but summed over all distinct keys as the figures `summed`.
+    *owner*. The first arrays are not sent but summed over all keys, as the figures `summed`.
     """
 
     def reply(parts: pa.Table) -> pa.Table:
         # A different order in every range spreads the ownership of frequent keys over the blocks.
-        parts = parts.take(np.argsort(mix(parts["block"].to_numpy(), parts["key_range"].to_numpy())))
+        lots = mix(parts["block"].to_numpy(), parts["key_range"].to_numpy())
+        parts = parts.take(np.argsort(lots))
         unpacked = [unpack(data.as_py()) for data in parts["data"]]
         bounds = np.cumsum([0, *(len(arrays[0]) for arrays in unpacked)])
         for arrays, first_key in zip(unpacked, parts["first_key"].to_pylist()):

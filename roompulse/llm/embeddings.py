@@ -17,10 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.llm.arrays import spanning_links
-from roompulse.llm.groups import components, with_components
+from roompulse.llm.groups import (
+    components,
+    for_each_tile,
+    own_pairs,
+    parts_for,
+    tiled,
+    with_components,
+    with_summary,
+)
 from roompulse.llm.tables import store
-from roompulse.operators.skew import lookup_join, with_group_summary
-from roompulse.session import shuffle_partitions
+from roompulse.operators.skew import lookup_join
 
 TILE_VECTORS = 128
 
@@ -63,23 +70,16 @@ def _tiles(hashed: DataFrame, tile_vectors: int) -> DataFrame:
     keys = hashed.selectExpr("id", "label", "size(embedding) AS length", "posexplode(keys)")
     postings = keys.selectExpr("id", "pos AS table", "xxhash64(label, length, pos, col) AS bucket")
     sizes = postings.groupBy("bucket").count().where("count > 1")
-    parts = sizes.selectExpr("bucket", f"ceil(count / {tile_vectors}) AS parts")
-    members = lookup_join(postings, parts, "bucket").withColumn("part", F.expr("pmod(id, parts)"))
-    paired = members.join(hashed, "id").withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
-    return paired.selectExpr(
-        *("bucket", "table", "least(part, other) AS low", "greatest(part, other) AS high"),
-        *("part", "id", "copies", "embedding", "keys"),
-    )
+    parts = sizes.selectExpr("bucket", f"{parts_for(f'count / {tile_vectors}')} AS parts")
+    return tiled(lookup_join(postings, parts, "bucket").join(hashed.drop("label"), "id"))
 
 
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
-    """`(id, links, root)`: the rows that a vector links with in a tile, and one it is connected to."""
+    """Per tile and `id`: the rows that it `links` with, and a `root` that it is connected to."""
 
     def link(tile: pa.Table) -> pa.Table:
-        unit, part = _unit_rows(tile["embedding"]), tile["part"].to_numpy()
-        linked = np.triu(unit @ unit.T >= threshold, 1)
-        if tile["low"][0] != tile["high"][0]:
-            linked &= part[:, None] != part
+        unit = _unit_rows(tile["embedding"])
+        linked = np.triu(unit @ unit.T >= threshold) & own_pairs(tile)
         # A pair is counted in the first table in which it meets.
         keys = np.asarray(pc.list_flatten(tile["keys"])).reshape(len(unit), -1)
         for earlier in keys.T[: tile["table"][0].as_py() if linked.any() else 0]:
@@ -92,8 +92,7 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
         return pa.table({"id": ids[links > 0], "links": links[links > 0], "root": roots[links > 0]})
 
     keys = ["bucket", "table", "low", "high"]
-    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys)
-    return spread.groupBy(keys).applyInArrow(link, "id long, links long, root long")
+    return for_each_tile(tiles, keys, link, "id long, links long, root long")
 
 
 def embedding_groups(
@@ -134,7 +133,7 @@ def embedding_groups(
     nodes = with_components(degrees, components(found.selectExpr("id AS src", "root AS dst")))
     rows = store(identified.select("vec_id", "id")).rows
     labelled = store(lookup_join(rows.where("id IS NOT NULL"), nodes, "id")).rows
-    grouped = with_group_summary(labelled, "component", component_id="min(vec_id)")
+    grouped = with_summary(labelled, "component", component_id="min(vec_id)")
     alone = rows.where("id IS NULL").selectExpr("vec_id", "0L", "vec_id")
     result = grouped.select("vec_id", "n_links", "component_id").union(alone)
     return result.withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))

@@ -85,9 +85,11 @@ def _covered_blocks(pages: list[list[Block]], repeats: Repeats) -> Iterator[tupl
     for number, blocks in enumerate(pages):
         # Pages with the same main text are one page under several addresses.
         zone = _main_zone(blocks)
-        edition = editions.setdefault(tuple(b.text for b in blocks if b.zone == zone), len(editions))
+        main_text = tuple(block.text for block in blocks if block.zone == zone)
+        edition = editions.setdefault(main_text, len(editions))
+        texts += [part for block in blocks for part in (block.tags, block.text)]
         # A token of its own ends each page, so that no repeat runs from one into the next.
-        texts += [*(part for block in blocks for part in (block.tags, block.text)), f"<{number}>", ""]
+        texts += [f"<{number}>", ""]
         owners += [edition] * (2 * len(blocks) + 2)
 
     stream = split_words(pa.array(texts, pa.large_string()))
@@ -142,8 +144,8 @@ def extract_main_text(
     """
 
     def extract(part: pa.Table) -> pa.Table:
-        sources = (zstandard.decompress(html.as_py()).decode(errors="replace") for html in part["html"])
-        read = [read_blocks(source) for source in sources]
+        sources = (zstandard.decompress(html.as_py()) for html in part["html"])
+        read = [read_blocks(source.decode(errors="replace")) for source in sources]
         marks, compared = _covered_blocks(read, repeats), part["host"][0].as_py() != ""
         texts = [
             _main_text(blocks, [next(marks) if compared else (False, False) for _ in blocks])

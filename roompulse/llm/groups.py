@@ -8,6 +8,10 @@ skipped is already connected, so the groups are those of comparing all pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from roompulse.graph.build import Graph
 from roompulse.graph.components import connected_components
 from roompulse.llm.tables import store
 from roompulse.operators.skew import lookup_join
+from roompulse.session import shuffle_partitions
 
 
 def with_summary(rows: DataFrame, key: str, **aggregates: str) -> DataFrame:
@@ -34,8 +39,10 @@ def neighbourhoods(postings: DataFrame, rank: Column) -> DataFrame:
     leaders = postings.groupBy("bucket").agg(
         F.min(F.struct(rank, "id")).id.alias("leader"), F.expr("min(id) < max(id) AS shared")
     )
-    members = lookup_join(postings.select("bucket", "id"), leaders.where("shared"), "bucket")
-    return members.select("leader", "id").distinct()
+    shared = store(leaders.where("shared")).rows
+    return lookup_join(
+        postings.select("bucket", "id"), shared, "bucket"
+    ).select("leader", "id").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -70,5 +77,38 @@ def with_strays(members: DataFrame, labels: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component")).component.alias("largest"),
         F.expr("count(*) > 1 AS divided"),
     )
-    divided = lookup_join(labelled, largest.where("divided"), "leader")
+    divided = lookup_join(labelled, store(largest.where("divided")).rows, "leader")
     return divided.select(*labelled.columns, F.expr("component <> largest AS stray"))
+
+
+def parts_for(load: str) -> str:
+    """SQL for the number of parts of a group whose `load` would fill that many small tiles.
+
+    Each member is sent to one tile per part. A large group therefore gets parts up to eight times
+    as large, rather than ever more of them.
+    """
+    return f"greatest(ceil({load} / 8), least(ceil({load}), 16))"
+
+
+def tiled(members: DataFrame) -> DataFrame:
+    """Deal the members of a group into its `parts`, and copy each to the tiles of its `part`.
+
+    A tile `(low, high)` compares two parts, or one with itself, so each pair has exactly one tile.
+    """
+    dealt = members.selectExpr("*", "pmod(id, parts) part", "explode(sequence(0, parts - 1)) other")
+    ends = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+    return dealt.withColumns(ends).drop("other", "parts")
+
+
+def own_pairs(tile: pa.Table) -> np.ndarray:
+    """The symmetric matrix of the pairs of rows for which a tile from `tiled` is responsible."""
+    side = tile["id" if tile["low"][0] == tile["high"][0] else "part"].to_numpy()
+    return side[:, None] != side
+
+
+def for_each_tile(
+    tiles: DataFrame, keys: Sequence[str], compare: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Tiles are small only as input, so Spark must not merge the tasks that compare them."""
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys)
+    return spread.groupBy(*keys).applyInArrow(compare, schema)

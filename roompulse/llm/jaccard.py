@@ -13,7 +13,7 @@ import math
 from collections import defaultdict
 from fractions import Fraction
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,18 @@ from roompulse.llm.arrays import mix, spanning_links
 from roompulse.llm.blocks import Arrays, KeyRanges, reply_with_totals, with_replies, word_blocks
 from roompulse.llm.groups import (
     components,
+    for_each_tile,
     merged,
     neighbourhoods,
+    own_pairs,
+    parts_for,
+    tiled,
     with_components,
     with_strays,
     with_summary,
 )
 from roompulse.llm.tables import distinct_rows, row_hash, store, unboxed
-from roompulse.operators.skew import lookup_join, with_group_summary
-from roompulse.session import shuffle_partitions
+from roompulse.operators.skew import lookup_join
 
 # A shingle's level is the binary logarithm of its count, rounded up. Shingles up to the first of
 # these levels are indexed singly, up to the second in pairs, and beyond it in triples.
@@ -87,7 +90,8 @@ def _band_signatures(
             continue
         group = groups[arity, shingle % group_count]
         if len(group) >= arity - 1:
-            signatures += [(hash((band, shingle, *c)), room) for c in combinations(group, arity - 1)]
+            for earlier in combinations(group, arity - 1):
+                signatures.append((hash((band, shingle, *earlier)), room))
             room -= 1
         group.append(shingle)
     return signatures
@@ -101,7 +105,7 @@ def signatures(shingles: np.ndarray, levels: np.ndarray, threshold: Fraction) ->
     order = np.argsort(levels, kind="stable")
     ordered = shingles[order].tolist(), (np.searchsorted(CLASS_LEVELS, levels[order]) + 1).tolist()
     bands = range(needed.bit_length(), len(shingles).bit_length() + 1)
-    found = (signature for band in bands for signature in _band_signatures(*ordered, band, threshold))
+    found = chain.from_iterable(_band_signatures(*ordered, band, threshold) for band in bands)
     # Shingles of level 0 occur in this set alone. They use up the prefix but need no index entry.
     return [(bucket, room) for bucket, room in found if room <= shareable]
 
@@ -124,6 +128,7 @@ def _index_block(
     levels = dict(zip(sets, np.split(answer[0][index] if answer else index, bounds)))
     # Only the first of a block's equal sets is indexed.
     found = [signatures(sets[i], levels.pop(i), threshold) if i in levels else [] for i in ids]
+    needed = [sets[i].tobytes() if own else None for i, own in zip(ids, found)]
     signature = pa.struct([("bucket", pa.int64()), ("room", pa.int64())])
     return {
         "doc_id": docs.field("doc_id"),
@@ -131,7 +136,7 @@ def _index_block(
         "id": pa.array(ids, pa.int64()),
         "size": [len(sets[i]) for i in ids],
         "signatures": pa.array(found, pa.list_(signature)),
-        "shingles": pa.array([sets[i].tobytes() if f else None for i, f in zip(ids, found)], pa.binary()),
+        "shingles": pa.array(needed, pa.binary()),
     }
 
 
@@ -152,49 +157,62 @@ def _index(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return index.rows
 
 
+def _sets(index: DataFrame) -> DataFrame:
+    """`(id, size, shingles)` of the distinct sets that have signatures."""
+    return index.where("shingles IS NOT NULL").select(
+        "id", "size", "shingles"
+    ).dropDuplicates(["id"])
+
+
+def _weight(tile_shingles: int) -> str:
+    return f"(size + {_SET_WEIGHT}) / {tile_shingles}"
+
+
 def _candidates(index: DataFrame, threshold: Fraction) -> DataFrame:
     """`(leader, id, size, shingles)`: neighbourhoods that hold every similar pair of sets."""
     postings = store(index.select("id", "size", F.inline("signatures")).distinct()).rows
     share, whole = threshold.as_integer_ratio()
-    hopeful = with_group_summary(postings, "bucket", smallest="min(size)", sets="count(*)").where(
+    hopeful = with_summary(postings, "bucket", smallest="min(size)", sets="count(*)").where(
         f"sets > 1 AND room * {share + whole} >= {share} * (size + smallest)"
     )
     # The set with the fewest shingles of its own is the one that most others resemble.
     members = store(neighbourhoods(store(hopeful).rows, F.expr("size - room"))).rows
-    sets = index.where("shingles IS NOT NULL").select("id", "size", "shingles")
-    return store(lookup_join(members, sets.dropDuplicates(["id"]), "id")).rows
+    return store(lookup_join(members, _sets(index), "id")).rows
+
+
+def _similar(tile: pa.Table, threshold: Fraction) -> np.ndarray:
+    """Which of a tile's sets reach `threshold`, by products of their membership matrix."""
+    sets = [np.frombuffer(packed, np.int64) for packed in tile["shingles"].to_pylist()]
+    sizes = np.array([len(shingles) for shingles in sets])
+    _, index, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[index] > 1
+    rows = np.repeat(np.arange(len(sets)), sizes)[shared]
+    slabs, columns = np.divmod((np.cumsum(counts > 1) - 1)[index[shared]], _COLUMNS_PER_PRODUCT)
+    overlap = np.zeros((len(sets), len(sets)), np.int64)
+    for slab in range(slabs.max(initial=-1) + 1):
+        inside = slabs == slab
+        holds = np.zeros((len(sets), columns[inside].max() + 1), np.float32)
+        holds[rows[inside], columns[inside]] = 1
+        overlap += (holds @ holds.T).astype(np.int64)
+    share, whole = threshold.as_integer_ratio()
+    return overlap * (share + whole) >= share * (sizes[:, None] + sizes)
 
 
 def _verify(tiles: DataFrame, threshold: Fraction) -> DataFrame:
     """Stored links that connect the similar sets of each tile, and no others."""
-    share, whole = threshold.as_integer_ratio()
 
     def link(tile: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(packed, np.int64) for packed in tile["shingles"].to_pylist()]
-        sizes = np.array([len(shingles) for shingles in sets])
-        _, index, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        shared = counts[index] > 1
-        rows = np.repeat(np.arange(len(sets)), sizes)[shared]
-        slabs, columns = np.divmod((np.cumsum(counts > 1) - 1)[index[shared]], _COLUMNS_PER_PRODUCT)
-        overlap = np.zeros((len(sets), len(sets)), np.int64)
-        for slab in range(slabs.max(initial=-1) + 1):
-            inside = slabs == slab
-            holds = np.zeros((len(sets), columns[inside].max() + 1), np.float32)
-            holds[rows[inside], columns[inside]] = 1
-            overlap += (holds @ holds.T).astype(np.int64)
-        src, dst = spanning_links(overlap * (share + whole) >= share * (sizes[:, None] + sizes))
+        src, dst = spanning_links(_similar(tile, threshold))
         return pa.table({"src": tile["id"].take(src), "dst": tile["id"].take(dst)})
 
     keys = ["leader", "part", "other_part"]
-    spread = tiles.select(*keys, "id", "shingles")
-    spread = spread.repartition(shuffle_partitions(tiles.sparkSession), *keys)
-    return store(spread.groupBy(keys).applyInArrow(link, "src long, dst long")).rows
+    return store(for_each_tile(tiles, keys, link, "src long, dst long")).rows
 
 
 def _connect(members: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """The components of similar sets. A neighbourhood too large for a tile is cut into parts."""
-    weight = f"(size + {_SET_WEIGHT}) / {tile_shingles}"
-    sized = with_group_summary(members, "leader", parts=f"ceil(sum({weight}))")
+    weight = _weight(tile_shingles)
+    sized = with_summary(members, "leader", parts=f"ceil(sum({weight}))")
     # The leader sits in every part, which connects the parts of a group of near copies.
     part = "explode(IF(id = leader, sequence(0, parts - 1), array(pmod(id, parts))))"
     links = _verify(sized.selectExpr("*", f"{part} AS part", "0 AS other_part"), threshold)
@@ -207,7 +225,7 @@ def _connect(members: DataFrame, threshold: Fraction, tile_shingles: int) -> Dat
     if not divided.figures["size"]:
         return labels
     stray_parts = f"ceil(sum({weight}) FILTER (WHERE stray))"
-    grid = with_group_summary(divided.rows, "leader", stray_parts=stray_parts)
+    grid = with_summary(divided.rows, "leader", stray_parts=stray_parts)
     hosts = grid.selectExpr("*", "pmod(id, parts)", "explode(sequence(0, stray_parts - 1))")
     guests = grid.where("stray").selectExpr(
         "*", "explode(sequence(0, parts - 1)) AS part", "pmod(id, stray_parts) AS other_part"
@@ -216,13 +234,36 @@ def _connect(members: DataFrame, threshold: Fraction, tile_shingles: int) -> Dat
     return merged(labels, _verify(tiles, threshold).where("src <> dst"))
 
 
+def _link_counts(
+    index: DataFrame, labels: DataFrame, threshold: Fraction, tile_shingles: int
+) -> DataFrame:
+    """`(id, n_links)`: the other documents that each set is linked with. All are in its group."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        linked = _similar(tile, threshold) & own_pairs(tile)
+        return pa.table({"id": tile["id"], "links": linked @ tile["count"].to_numpy()})
+
+    copies = store(index.groupBy("id").count()).rows
+    members = store(_sets(index).join(labels, "id").join(copies, "id")).rows
+    sized = with_summary(members, "component", parts=parts_for(f"sum({_weight(tile_shingles)})"))
+    found = for_each_tile(tiled(sized), ["component", "low", "high"], count, "id long, links long")
+    links = found.union(copies.selectExpr("id", "count - 1"))
+    return store(links.groupBy("id").agg(F.sum("links").alias("n_links"))).rows
+
+
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents whose sets of `width`-word shingles have a similarity of `threshold`.
 
     Returns `(doc_id, n_shingles, component_id, kept, row_hash)` for every row. `component_id` is
     the smallest `doc_id` reachable by links, and `kept` marks that document. A-Z is lower-cased.
+    `count_links` adds `n_links`, the other rows linked directly. Unlike the groups, that takes a
+    comparison of every two different texts in a group.
 
     A text shorter than `width` is one shingle. One that is null or has no words links with nothing,
     and a long one is compared whole. Rows that share an id are separate documents, and repeated
@@ -237,16 +278,20 @@ def jaccard_groups(
 
     rows = index.select("doc_id", "row_hash", "id", "size")
     labelled = store(with_components(rows.where("size > 0"), labels)).rows
-    first = "min(struct(doc_id IS NULL, doc_id, row_hash))"
-    grouped = with_summary(labelled, "component", first=first).selectExpr(
+    if count_links:
+        counts = _link_counts(index, labels, exact, tile_shingles)
+        labelled = store(lookup_join(labelled, counts, "id")).rows
+    place = "struct(doc_id IS NULL AS anonymous, doc_id, row_hash)"
+    grouped = with_summary(labelled, "component", first=f"min({place})")
+    wordless = rows.where("size = 0").selectExpr("*", f"{place} AS first", "0L AS n_links")
+    return grouped.unionByName(wordless, allowMissingColumns=True).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "first.doc_id AS component_id",
         "row_hash = first.row_hash AS kept",
         "row_hash",
+        *(["n_links"] if count_links else []),
     )
-    wordless = rows.where("size = 0").selectExpr("doc_id", "size", "doc_id", "true", "row_hash")
-    return grouped.union(wordless)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -71,7 +71,7 @@ class Prior:
     def draw_tables(
         self, customers: np.ndarray, other_tables: np.ndarray, base: np.ndarray, noise: np.ndarray
     ) -> np.ndarray:
-        """One Gibbs draw per dish, given the restaurant's `other_tables` and the `base` probability.
+        """One Gibbs draw per dish, given the `other_tables` there and its `base` probability.
 
         `noise` is a 63-bit hash per dish, so a retried task draws the same.
         """
@@ -193,8 +193,10 @@ class Sampler:
         seen = words.root_customers - discount * words.root_tables
         return (seen + unseen) / (strength + root["customers"])
 
-    def seat_root(self, sweep: int, root: dict[str, int] | None, keys: np.ndarray, *totals) -> Arrays:
-        """Redraw the parent's tables for one range of words, given its figures of the last sweep."""
+    def seat_root(
+        self, sweep: int, root: dict[str, int] | None, keys: np.ndarray, *totals
+    ) -> Arrays:
+        """Redraw the parent's tables for one range of words, given its last figures."""
         occurrences, customers, own_tables = totals
         tables = np.minimum(customers, 1)
         if root:
@@ -220,8 +222,10 @@ class Sampler:
         sampled = seating.sampled_tables + tables * (sweep > self.burn_in)
         return seating._replace(tables=tables, sampled_tables=sampled).row()
 
-    def score(self, roots: list[dict], words: Arrays, docs: pa.Array, pairs: Arrays, *answers) -> dict:
-        """Score a block's documents by the mean of the sampled seatings' predictive probabilities."""
+    def score(
+        self, roots: list[dict], words: Arrays, docs: pa.Array, pairs: Arrays, *answers
+    ) -> dict:
+        """Score a block's documents by the sampled seatings' mean predictive probabilities."""
         bigrams, (customers, sampled_tables, _) = _Bigrams(words, docs), pairs
         discount, strength = self.context.discount, self.context.strength
         tables = np.where(customers > 1, sampled_tables / self.samples, customers)
@@ -248,7 +252,7 @@ class Sampler:
 
 
 def _run_chain(blocks: Stored, sampler: Sampler) -> tuple[Stored, list[Stored]]:
-    """Tallies of the sampled tables per pair, and the word totals of every sweep after the burn-in."""
+    """Tallies of the sampled tables per pair, and the word totals of every sampled sweep."""
     pair_ranges, word_ranges = KeyRanges.for_blocks(blocks), KeyRanges.for_blocks(blocks, "entries")
     pairs = reply_with_totals(pair_ranges.tallies(blocks.rows, _tally_pairs), _totals)
     seating = store(with_replies(blocks.rows, [pairs], _first_seating, _SEATING_SCHEMA))

@@ -1,199 +1,23 @@
-"""Fuzzy line deduplication with SimHash, in Spark expressions only.
+"""Fuzzy line deduplication, in Spark expressions only.
 
-A line is normalised to its lower-cased runs of letters and digits. Its SimHash has four blocks,
-and its projections are sparse: each word votes on the bits of one block only. Replacing a word can
-therefore disturb two blocks at most, and by the pigeonhole principle the other two still agree. In
-long lines the majority vote absorbs further edits. Lines that agree on two blocks are verified by
-edit distance, and each connected group keeps its first occurrence.
+Equal lines are merged first. Different ones that agree on two blocks of their SimHash are verified
+by edit distance, and each connected group keeps its first occurrence. Texts take part only in the
+verification of those candidates and in the final rewrite.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.functions.binding import let
+from roompulse.llm.edit_distance import similar
 from roompulse.llm.groups import components, merged, neighbourhoods, with_strays, with_summary
+from roompulse.llm.simhash import BUCKETS, normalise, simhash
 from roompulse.llm.tables import store, with_text
 from roompulse.llm.text import WORD
 from roompulse.operators.skew import Salt, grid_join, heaviest
 
-LETTER = r"[\p{L}\p{M}\p{N}]"
-BLOCKS = 4
-BUCKETS = {f"bucket_{a}_{b}": (a, b) for a, b in combinations(range(BLOCKS), 2)}
-
-# Shorter words are mostly function words. Their votes would make all lines of a language alike.
-MIN_VOTER_LETTERS = 4
-
-# One sum counts the votes on four bits at once, each in a lane of its own. With five sums, a block
-# has 20 sign bits. A lane runs over only beyond 2,047 votes, and then alike for equal words.
-LANE_BITS = 11
-_SUMS = 5
-_LANE_ONES = sum(1 << lane * LANE_BITS for lane in range(4))
-
-# Texts longer than this are worth further bounds before their exact distance.
-_PIECE_LETTERS = 500
-
-
-def _tokens(lowered: Column, letters: int = 1) -> Column:
-    return F.regexp_extract_all(lowered, F.lit(f"{LETTER}{{{letters},}}"), 0)
-
-
-def normalise(line: Column) -> Column:
-    return F.concat_ws(" ", _tokens(F.lower(line)))
-
-
-def _lanes(number: Column, shift: int) -> Column:
-    return F.shiftright(number, shift).bitwiseAND(_LANE_ONES)
-
-
-def _tally(block: int) -> list[Column]:
-    """Aggregates of one block's voters. Doubles hold the lanes exactly, without overflow checks."""
-    voter = F.col(f"voter_{block}")
-    sums = {f"votes_{block}_{shift}": _lanes(voter, shift) for shift in range(_SUMS)}
-    sums[f"voters_{block}"] = voter != 0
-    totals = [F.coalesce(F.sum(v.cast("double")), F.lit(0.0)).alias(n) for n, v in sums.items()]
-    return [*totals, F.xxhash64(F.max(F.shiftright(voter, 40))).alias(f"tie_break_{block}")]
-
-
-def _signs(block: int) -> Column:
-    """The majority on each of a block's bits, or null if no word voted.
-
-    An even number of voters gets a casting vote, or ties would make zeros likelier than ones.
-    """
-    voters, top = F.floor(f"voters_{block}"), LANE_BITS - 1
-    casting_vote = F.when(voters.bitwiseAND(1) == 0, F.col(f"tie_break_{block}")).otherwise(0)
-    # Counting up from here, a lane reaches its top bit with more than half of the votes.
-    start = F.bitwise_not(F.shiftright(voters, 1)).bitwiseAND(2**top - 1) * float(_LANE_ONES)
-    signs = F.lit(0)
-    for shift in range(_SUMS):
-        votes = F.floor(start + F.col(f"votes_{block}_{shift}") + _lanes(casting_vote, shift))
-        signs = signs.bitwiseOR(F.shiftleft(_lanes(votes, top), shift))
-    return F.when(voters > 0, signs)
-
-
-def _bucket(first: int, second: int) -> Column:
-    """The key of a pair of blocks, or null if fewer than two words voted on them.
-
-    Beside an empty block, the signs of one would be too short a key, so its votes are used.
-    """
-    keys = [f"shiftleft(signs_{first}, {_SUMS}) | signs_{second}"]
-    for block in (first, second):
-        votes = ", ".join(f"votes_{block}_{shift}" for shift in range(_SUMS))
-        keys.append(f"IF(voters_{block} > 1, xxhash64({votes}), NULL)")
-    return F.expr(f"coalesce({', '.join(keys)}) ^ {(first * BLOCKS + second) << 56}L")
-
-
-def simhash(lines: DataFrame) -> DataFrame:
-    """Replace `line` by a hash `id`, its blocks' signs and its `BUCKETS`. Other columns are a key.
-
-    Lines with equal `id` are equal when normalised. So are some others, and those share a bucket.
-    A line without a letter or digit has no `id`.
-    """
-    keys, line = [*lines.drop("line").columns, "id"], F.col("line")
-    split = lines.withColumn("words", _tokens(F.lower(line), MIN_VOTER_LETTERS))
-    as_it_is = F.when(F.size("words") > 1, F.xxhash64(line))
-    identity = as_it_is.when(line.rlike(LETTER), F.xxhash64(normalise(line)))
-    identified = split.withColumn("id", identity)
-    hashed = identified.select(*keys, F.explode_outer("words").alias("word")).selectExpr(
-        *keys, "IF(word IS NULL, 0, shiftrightunsigned(xxhash64(word), 1)) AS voter"
-    )
-    voters = (f"IF(shiftright(voter, 61) = {b}, voter, 0) AS voter_{b}" for b in range(BLOCKS))
-    tallies = (tally for block in range(BLOCKS) for tally in _tally(block))
-    signs = {f"signs_{block}": _signs(block) for block in range(BLOCKS)}
-    signed = hashed.selectExpr(*keys, *voters).groupBy(keys).agg(*tallies).withColumns(signs)
-    return signed.select(*keys, *signs, *(_bucket(*pair).alias(n) for n, pair in BUCKETS.items()))
-
-
-def _missing_letters(a: Column, b: Column) -> Column:
-    """A lower bound on the edit distance: the letters of the longer text that the other lacks."""
-
-    def add(shared: Column, letter: Column) -> Column:
-        return shared + F.least(*(F.length(t) - F.length(F.replace(t, letter)) for t in (a, b)))
-
-    longer = F.greatest(F.length(a), F.length(b))
-    shared = F.aggregate(F.array_distinct(F.split(a, "")), F.lit(0), add)
-    return F.when(longer > _PIECE_LETTERS, longer - shared)
-
-
-def _piecewise_distance(a: Column, b: Column) -> Column:
-    """An upper bound on the edit distance of long texts: cut both evenly and compare the pieces."""
-    pieces = F.ceil(F.length(a) / _PIECE_LETTERS)
-
-    def add(total: Column, index: Column) -> Column:
-        sizes = [F.ceil(F.length(text) / pieces) for text in (a, b)]
-        x, y = (F.substring(text, index * size + 1, size) for text, size in zip((a, b), sizes))
-        return total + F.levenshtein(x, y)
-
-    return F.when(pieces > 2, F.aggregate(F.sequence(F.lit(0), pieces - 1), F.lit(0), add))
-
-
-def _greedy_distance(a: Column, b: Column) -> Column:
-    """An upper bound on the edit distance of two lists of words, in one pass.
-
-    Each word of `a` is matched with the next equal one nearby in `b`, and the gaps between matches
-    are rewritten. The longer a gap has become, the further ahead its end is looked for.
-    """
-
-    def close_gap(state: Column, words: Column) -> Column:
-        skipped = F.length(F.concat_ws(" ", F.slice(b, state[0], words), F.lit("")))
-        return state[2] + F.greatest(state[1], skipped)
-
-    def advance(state: Column, word: Column) -> Column:
-        place, gap, cost = state[0], state[1], state[2]
-
-        def moved(step: Column) -> Column:
-            matched = F.array(place + step, F.lit(0), close_gap(state, step - 1))
-            missed = F.array(place, gap + F.length(word) + 1, cost)
-            return F.when(step > 0, matched).otherwise(missed)
-
-        ahead = F.array_position(F.slice(b, place, 2 + F.shiftright(gap, 2)), word).cast("int")
-        in_step = F.when(F.get(b, place - 1) == word, F.array(place + 1, F.lit(0), cost + gap))
-        return in_step.otherwise(let(ahead, moved))
-
-    start = F.lit([1, 0, 0]).cast("array<int>")
-    return F.aggregate(a, start, advance, lambda state: close_gap(state, F.size(b)))
-
-
-def _without_common_start(pair: Column) -> Column:
-    """Both lists of words in `pair` from their first difference on, reversed."""
-
-    def rests(first: Column) -> Column:
-        return F.transform(pair, lambda line: F.reverse(F.slice(line, first, F.size(line))))
-
-    agree = F.zip_with(pair[0], pair[1], lambda x, y: x.eqNullSafe(y))
-    return let(F.array_position(F.array_append(agree, False), False).cast("int"), rests)
-
-
-def similar(a: Column, b: Column, similarity: float) -> Column:
-    """Whether 1 - edit distance / greater length reaches `similarity` for two normalised lines.
-
-    Edit distance takes quadratic time. So equal starts and ends are cut off first, and the rest is
-    compared letter by letter only if no quick bound on the distance settles the matter.
-    """
-
-    def judge(allowed: Column, words: Column, texts: Column) -> Column:
-        one, other = F.length(texts[0]), F.length(texts[1])
-        return (
-            F.when(F.greatest(one, other) <= allowed, True)
-            .when(F.abs(one - other) > allowed, False)
-            .when(_greedy_distance(words[0], words[1]) <= allowed, True)
-            .when(_missing_letters(texts[0], texts[1]) > allowed, False)
-            .when(_piecewise_distance(texts[0], texts[1]) <= allowed, True)
-            .otherwise(F.call_function("levenshtein", texts[0], texts[1], allowed) >= 0)
-        )
-
-    def compare(words: Column) -> Column:
-        allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9)
-        texts = F.transform(words, lambda line: F.concat_ws(" ", line, F.lit("")))
-        return let(texts, partial(judge, allowed.cast("int"), words))
-
-    ends_differ = let(F.array(F.split(a, " "), F.split(b, " ")), _without_common_start)
-    return let(let(ends_differ, _without_common_start), compare)
-
 
 def _document() -> Column:
     return F.xxhash64("doc_id", "text").alias("document")
@@ -218,10 +42,8 @@ def _distinct_lines(occurrences: DataFrame) -> DataFrame:
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """`(leader, id)` for the distinct `lines` that share a bucket with another."""
-    postings = lines.selectExpr(
-        "id", "copies", f"stack({len(BUCKETS)}, {', '.join(BUCKETS)}) bucket"
-    )
-    postings = postings.where("bucket IS NOT NULL")
+    bucket = F.stack(F.lit(len(BUCKETS)), *BUCKETS).alias("bucket")
+    postings = lines.select("id", "copies", bucket).where("bucket IS NOT NULL")
     shared = store(postings.groupBy("bucket").count().where("count > 1").select("bucket")).rows
     crowded = store(postings.join(shared.hint("shuffle_hash"), "bucket", "left_semi")).rows
     # The most copied line is the likeliest original of the others.

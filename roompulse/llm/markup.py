@@ -14,7 +14,9 @@ _INLINE = set(
     span strike strong sub sup time tt u var wbr""".split()
 )
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_UNREAD = set("button canvas iframe noscript script select style svg template textarea title".split())
+_UNREAD = set(
+    "button canvas iframe noscript script select style svg template textarea title".split()
+)
 _FURNITURE = set(
     """alert alertdialog aside banner complementary contentinfo dialog footer menu menubar nav
     navigation search""".split()
@@ -64,7 +66,8 @@ class _PageReader(HTMLParser):
             hidden = re.search(r"display\s*:\s*none", attributes.get("style") or "")
             if hidden or "hidden" in attributes:
                 return Zone.UNREAD
-            names = set(re.split(r"[\W\d_]+", f"{attributes.get('class')} {attributes.get('id')}".lower()))
+            labels = " ".join(attributes.get(name) or "" for name in ("class", "id"))
+            names = set(re.split(r"[\W\d_]+", labels.lower()))
         if tag in _UNREAD or around <= Zone.FURNITURE:
             return Zone.UNREAD if tag in _UNREAD else around
         if tag in _FURNITURE or role in _FURNITURE or names & _ASIDE_NAMES:

@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.functions.binding import let
@@ -91,7 +91,8 @@ def _slot_runs(counts: np.ndarray) -> list[tuple[int, ...]]:
     """`(shard, shard_slots, first_slot, stream, first_draw, slots)` for each count above 0."""
     shard, stream = np.nonzero(counts)
     first_slot, first_draw = ((counts.cumsum(axis) - counts)[shard, stream] for axis in (1, 0))
-    columns = shard, counts.sum(axis=1)[shard], first_slot, stream, first_draw, counts[shard, stream]
+    shard_slots = counts.sum(axis=1)[shard]
+    columns = shard, shard_slots, first_slot, stream, first_draw, counts[shard, stream]
     return list(zip(*(column.tolist() for column in columns)))
 
 
@@ -119,7 +120,8 @@ def _fill_slots(runs: DataFrame, block_words: int, seed: int) -> DataFrame:
                 }
             )
 
-    parts = runs.withColumn("skip", F.expr(f"explode(sequence(0, slots - 1, {_SLOTS_PER_TASK_ROW}))"))
+    skips = F.expr(f"sequence(0, slots - 1, {_SLOTS_PER_TASK_ROW})")
+    parts = runs.withColumn("skip", F.explode(skips))
     spread = parts.repartition(shuffle_partitions(runs.sparkSession), "shard", "stream", "skip")
     schema = "shard int, slot long, stream long, epoch long, block long, filled long"
     # Judged by the few runs that they come from, the slots would be small enough to broadcast.
@@ -153,10 +155,12 @@ class Mix:
             spans, F.sum("length").alias("taken")
         )
         spaced = F.regexp_extract_all("row.text", F.lit(f"{WORD}[{_WHITE_SPACE}]*"), 0)
-        excerpts = let(
-            spaced,
-            lambda w: F.transform("spans", lambda s: F.concat_ws("", F.slice(w, s.start + 1, s.length))),
-        )
+
+        def cut(own: Column) -> Column:
+            slices = F.transform("spans", lambda span: F.slice(own, span.start + 1, span.length))
+            return F.transform(slices, lambda part: F.concat_ws("", part))
+
+        excerpts = let(spaced, cut)
         return taken.join(distinct_rows(self.docs), "row_hash").withColumn("excerpts", excerpts)
 
     def documents(self) -> DataFrame:
@@ -194,7 +198,7 @@ def mix_sources(
 
     Null is a source of its own. A null or empty text has size 0 and is never taken; a long one
     spans several blocks. Repeated rows and rows without an id are documents like any other. Other
-    columns, whatever their names, come back from `Mix.documents`. An empty table gives an empty mix.
+    columns, whatever their names, come back from `Mix.documents`. An empty table gives no rows.
     """
     spark = docs.sparkSession
     size = F.size(words("text")).cast("long").alias("size")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -40,10 +41,12 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def _spell(self, words: pa.Array) -> pa.Array:
-        encoded = self.tokenizer.encode(words.tolist(), is_pretokenized=True, add_special_tokens=False)
+        encoded = self.tokenizer.encode(
+            words.tolist(), is_pretokenized=True, add_special_tokens=False
+        )
         bounds = np.searchsorted(np.array(encoded.word_ids), np.arange(len(words) + 1))
         return _binary(np.array(encoded.ids, ID_TYPE), bounds)
 
@@ -62,7 +65,8 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text ends."""
         words = split_words(texts)
-        _, offsets, data = self._look_up(words.vocabulary.cast(pa.string())).take(words.codes).buffers()
+        spellings = self._look_up(words.vocabulary.cast(pa.string()))
+        _, offsets, data = spellings.take(words.codes).buffers()
         bounds = np.frombuffer(offsets, np.int32, len(words.codes) + 1) // ID_TYPE.itemsize
         return np.frombuffer(data or b"", ID_TYPE, bounds[-1]), bounds[np.cumsum(words.counts)]
 
@@ -85,16 +89,17 @@ def token_pieces(
     `by_word` is several times faster. It gives the same ids for a tokenizer that drops white space
     and never merges across it. The tokenizer's file is read where the application is submitted.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"json": Path(tokenizer_file).read_text("utf-8")})
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"json": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker holds its copy of a broadcast between tasks, and with it the words it has learned.
+        # A worker holds its copy of a broadcast between tasks, and so the words it has learned.
         if "encoder" not in shared.value:
             shared.value["encoder"] = _WordEncoder(Tokenizer.from_str(shared.value["json"]))
         encoder = shared.value["encoder"]
+        encode = encoder.encode if by_word else partial(_encode_whole, encoder.tokenizer)
         for chunk in text_chunks(batches):
-            texts = chunk["text"]
-            ids, ends = encoder.encode(texts) if by_word else _encode_whole(encoder.tokenizer, texts)
+            ids, ends = encode(chunk["text"])
             ids, sizes = np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
             counts = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(sizes)), counts)

@@ -184,7 +184,9 @@ def cover(
     return DecisionList(tuple(rules), keeps_by_default)
 
 
-def learn_rules(statistics: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DecisionList:
+def learn_rules(
+    statistics: DataFrame, labels: DataFrame, max_examples: int = 50_000
+) -> DecisionList:
     """Fit a decision list to `labels.quality` (1 is good) on at most `max_examples` rows.
 
     The examples are chosen by a hash. Null labels are ignored, and a document that is
@@ -193,7 +195,8 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, max_examples: int = 50
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
     features = statistics.selectExpr("doc_id", *(f"{sql} AS {n}" for n, sql in FEATURES.items()))
     sample = bounded_sample(store(features.join(verdicts, "doc_id")).rows, max_examples)
-    table = np.array(sample.select(*FEATURES, "good").collect(), float).reshape(-1, len(FEATURES) + 1)
+    rows = sample.select(*FEATURES, "good").collect()
+    table = np.array(rows, float).reshape(-1, len(FEATURES) + 1)
     # A rule must be worth a thousandth of the examples, or it would only describe label noise.
     return cover(table[:, :-1], table[:, -1] > 0, min_margin=max(2, len(table) // 1000))
 

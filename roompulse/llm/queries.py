@@ -152,7 +152,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     # Only a layout that keys alone decide could name a row's shard after growth.
-    return assign_shards(digests, "doc_id", SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+    unknown = F.lit(None).cast("int")
+    return assign_shards(digests, "doc_id", SHARDS).withColumn("grown_shard", unknown)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

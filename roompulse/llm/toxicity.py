@@ -51,7 +51,7 @@ _LETTER_CODES = (np.argsort(mix(np.arange(256))) * _IS_LETTER).astype(np.uint8)
 
 
 def _normalise(text: str) -> bytes:
-    """The lower-cased text, with 0 between words and each letter added to those before it in its word.
+    """Lower-case a text, put 0 between its words and add each letter to the earlier ones there.
 
     Equal bytes then mean words that begin alike, so an insult does not match inside another word.
     """
@@ -100,7 +100,7 @@ def _typical_spans(toxic: bytes, ordinary: bytes, lift: float) -> list[bytes]:
 
 
 def _train(samples: list[bytes], size: int) -> bytes:
-    """A dictionary of at most `size` bytes: all distinct samples if they fit, else the best parts."""
+    """A dictionary of at most `size` bytes: the distinct samples, or their best parts."""
     whole = _SEPARATOR.join(sample for sample, _ in reversed(Counter(samples).most_common()))
     if len(whole) <= size or len(samples) < 16:
         return whole[-size:]
@@ -177,15 +177,13 @@ def _sample_texts(docs: DataFrame, verdicts: DataFrame, passages: int) -> tuple[
     classes = [F.col("toxic") == toxic for toxic in (False, True)]
     ordinary, toxic = (bounded_sample(verdicts.where(c), passages) for c in classes)
     chosen = docs.where("text <> ''").join(F.broadcast(ordinary.union(toxic)), "doc_id")
-    cut = f"""explode(transform(
-        sequence(1, length(bytes), {PASSAGE_BYTES}), start -> substring(bytes, start, {PASSAGE_BYTES})
-    )) AS passage"""
+    starts = f"sequence(1, length(bytes), {PASSAGE_BYTES})"
+    cut = f"explode(transform({starts}, at -> substring(bytes, at, {PASSAGE_BYTES}))) AS passage"
     pool = store(chosen.selectExpr("toxic", "binary(text) AS bytes").selectExpr("toxic", cut))
     samples = [bounded_sample(pool.rows.where(c), passages).collect() for c in classes]
     pool.free()
-    return tuple(
-        b"".join(_normalise(row.passage.decode(errors="ignore")) for row in rows) for rows in samples
-    )
+    decoded = ([row.passage.decode(errors="ignore") for row in rows] for rows in samples)
+    return tuple(b"".join(map(_normalise, texts)) for texts in decoded)
 
 
 def _fit_sigmoid(
@@ -247,6 +245,8 @@ def score_toxicity(
         _train(_typical_spans(toxic, ordinary, lift), TOXIC_DICTIONARY_BYTES),
     )
     row = F.struct(*map(column, columns or docs.columns)).alias("row")
-    measured = store(docs.select(row, "doc_id", dictionaries.evidence("text").alias("evidence"))).rows
+    measured = store(
+        docs.select(row, "doc_id", dictionaries.evidence("text").alias("evidence"))
+    ).rows
     model = _calibrate(dictionaries, measured.join(verdicts, "doc_id"))
     return unboxed(measured, score=model.probability(F.col("evidence"))), model

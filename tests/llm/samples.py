@@ -28,7 +28,8 @@ def words(text: str | None, lower: bool = False) -> list[str]:
 
 def prose(dice: random.Random, length: int) -> str:
     """Words of five to nine random letters, which practically never recur."""
-    return " ".join("".join(dice.choices(ascii_lowercase, k=dice.randint(5, 9))) for _ in range(length))
+    letters = (dice.choices(ascii_lowercase, k=dice.randint(5, 9)) for _ in range(length))
+    return " ".join(map("".join, letters))
 
 
 def edited(dice: random.Random, text: str, edits: int) -> str:
@@ -60,7 +61,9 @@ ODD = [
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents given as `(doc_id, text)` or `(doc_id, text, source)`."""
-    full = [(i, t, None, *(source or ["web"]), None if t is None else len(t)) for i, t, *source in rows]
+    full = [
+        (i, t, None, *(source or ["web"]), None if t is None else len(t)) for i, t, *source in rows
+    ]
     return frame(spark, full, DOCUMENTS)
 
 

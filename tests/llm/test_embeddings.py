@@ -23,7 +23,9 @@ def test_the_miss_rate_is_the_same_at_every_size(vectors):
 
 def test_links_and_groups_equal_those_of_all_pairs(salting_spark):
     dice = np.random.default_rng(1)
-    centres = dice.standard_normal((40, 24))[np.append(np.zeros(100, int), dice.integers(40, size=200))]
+    centres = dice.standard_normal((40, 24))[
+        np.append(np.zeros(100, int), dice.integers(40, size=200))
+    ]
     points = (centres + dice.standard_normal(centres.shape) * 0.14).astype(np.float32)
     points[-30:], labels = points[90:120], dice.integers(2, size=300)
     unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)

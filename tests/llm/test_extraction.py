@@ -68,10 +68,8 @@ def test_repeats_reveal_a_template_without_any_hint_in_the_markup(spark, part_by
     bodies = [prose(dice, dice.randint(3, 60)) for _ in range(80)]
     bodies += bodies[:3]
     layout = "<div>{}</div><div>Hello</div><div>{}</div><div>{}</div><div>{} {}</div>"
-    pages = [
-        (f"http://A.example:80/{i}", layout.format(menu, body, teaser * (len(body) % 2), legal, len(body)))
-        for i, body in enumerate(bodies)
-    ]
+    sources = [layout.format(menu, b, teaser * (len(b) % 2), legal, len(b)) for b in bodies]
+    pages = [(f"http://A.example:80/{number}", source) for number, source in enumerate(sources)]
     elsewhere = ("http://b.example", f"<div>{legal}</div>")
     assert extract(spark, [*pages, elsewhere], part_bytes=part_bytes) == [*bodies, legal]
 
@@ -81,7 +79,9 @@ def test_an_article_loses_the_template_but_keeps_reprinted_text(spark):
     plea, quote, story = prose(dice, 12), prose(dice, 20), prose(dice, 80)
     bodies = [[prose(dice, 40), *[quote] * (i < 6)] for i in range(12)]
     reprints = [edited(dice, story, 1) for _ in range(8)]
-    pages = [("//a.example", f"<article><p>{'<p>'.join(body)}<p>{plea}</article>") for body in bodies]
+    pages = [
+        ("//a.example", f"<article><p>{'<p>'.join(body)}<p>{plea}</article>") for body in bodies
+    ]
     pages += [("//b.example", f"<article>{text}</article>") for text in reprints]
     assert extract(spark, pages) == [*map(" ".join, bodies), *reprints]
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -19,7 +20,9 @@ def shingles(text, width):
     return {tuple(tokens[s : s + width]) for s in range(max(len(tokens) - width + 1, bool(tokens)))}
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)]
+)
 def test_sets_at_the_threshold_share_a_signature_with_enough_room(threshold):
     dice = np.random.default_rng(0)
     for _ in range(500):
@@ -44,7 +47,9 @@ def test_one_frequent_shingle_in_common_is_no_candidate():
 
 
 @pytest.mark.parametrize(
-    ("session", "width", "percent", "tile"), [("spark", 3, 90, 2**17), ("salting_spark", 2, 70, 5000)]
+    ("session", "width", "percent", "tile"), [
+        ("spark", 3, 90, 2**17), ("salting_spark", 2, 70, 5000)
+    ]
 )
 def test_groups_equal_those_of_all_pairs(request, session, width, percent, tile):
     dice = random.Random(width)
@@ -53,7 +58,9 @@ def test_groups_equal_those_of_all_pairs(request, session, width, percent, tile)
         original = prose(dice, length)
         texts += [edited(dice, original, dice.randint(1, 7)) for _ in range(60)]
     drifting = prose(dice, 200).split()
-    texts += [" ".join(drifting[start : start + 100]) for start in range(0, 100, 4)] + texts[140:170]
+    texts += [
+        " ".join(drifting[start : start + 100]) for start in range(0, 100, 4)
+    ] + texts[140:170]
     dice.shuffle(texts)
 
     sets = [shingles(text, width) for text in texts]
@@ -64,8 +71,9 @@ def test_groups_equal_those_of_all_pairs(request, session, width, percent, tile)
     ]
     wanted = samples.smallest_reachable(range(len(sets)), links)
     docs = documents(request.getfixturevalue(session), enumerate(texts))
-    found = jaccard_groups(docs, width, percent / 100, tile).drop("row_hash")
-    assert_same_rows(found, [(i, len(sets[i]), first, i == first) for i, first in wanted.items()])
+    found = jaccard_groups(docs, width, percent / 100, tile, count_links=True).drop("row_hash")
+    degree = Counter(end for link in links for end in link)
+    assert_same_rows(found, [(i, len(sets[i]), c, i == c, degree[i]) for i, c in wanted.items()])
 
 
 def test_the_query_matches_its_sql(spark, corpus):

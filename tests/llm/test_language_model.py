@@ -38,13 +38,16 @@ def test_table_counts_follow_the_chinese_restaurant(customers, other_tables, bas
     chances = table_distribution(prior, customers, other_tables, base)
     assert drawn.mean() == pytest.approx(chances @ np.arange(customers + 1), rel=0.04)
     if customers <= 256:
-        assert np.bincount(drawn, minlength=customers + 1) / draws == pytest.approx(chances, abs=0.025)
+        shares = np.bincount(drawn, minlength=customers + 1) / draws
+        assert shares == pytest.approx(chances, abs=0.025)
 
 
 def test_a_corpus_without_repeats_has_one_seating_that_gives_the_scores(spark):
     sampler = Sampler(Prior(0.5, 1.0), Prior(0.25, 2.0), burn_in=1, samples=2)
     docs = documents(spark, [(1, "A b"), (2, "a new")])
-    found = dict(score_texts(docs, F.expr("doc_id = 2"), sampler).select("doc_id", "score").collect())
+    found = dict(
+        score_texts(docs, F.expr("doc_id = 2"), sampler).select("doc_id", "score").collect()
+    )
 
     unknown = (2 + 0.25 * 3) / 4 / (2 + 3)
     known = (1 - 0.25) / (2 + 3) + unknown
@@ -62,7 +65,9 @@ def test_word_order_matters_and_partitioning_does_not(spark):
 
     texts = [walk() for _ in range(600)] + [dice.sample(walk(), 60)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    one, other = (score_texts(docs.repartition(n), F.expr("doc_id >= 599"), SHORT_CHAIN) for n in (1, 7))
+    one, other = (
+        score_texts(docs.repartition(n), F.expr("doc_id >= 599"), SHORT_CHAIN) for n in (1, 7)
+    )
     fluent, shuffled = one.where("held_out").orderBy("doc_id").collect()
 
     assert_same_rows(one, other)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roompulse.llm import lines, queries, tables
+from roompulse.llm.edit_distance import similar
+from roompulse.llm.simhash import BLOCKS, BUCKETS, LANE_BITS, simhash
 from tests.builders import frame
 from tests.compare import assert_distributed, assert_same_rows
 from tests.llm import samples
@@ -30,11 +32,11 @@ def test_each_bit_is_the_majority_of_its_blocks_words(spark):
     dice = random.Random(1)
     table = frame(spark, [(prose(dice, n),) for n in (*range(1, 40), 5001)], "line string")
     hashes = F.expr("transform(split(line, ' '), word -> shiftrightunsigned(xxhash64(word), 1))")
-    for row in lines.simhash(table.withColumn("hashes", hashes)).collect():
-        for block in range(lines.BLOCKS):
+    for row in simhash(table.withColumn("hashes", hashes)).collect():
+        for block in range(BLOCKS):
             voters, signs = [h for h in row.hashes if h >> 61 == block], row[f"signs_{block}"]
             assert (signs is None) == (not voters)
-            for bit in (lane * lines.LANE_BITS + shift for lane in range(4) for shift in range(5)):
+            for bit in (lane * LANE_BITS + shift for lane in range(4) for shift in range(5)):
                 lead = 2 * sum(h >> bit & 1 for h in voters) - len(voters)
                 assert lead == 0 or signs >> bit & 1 == (lead > 0)
 
@@ -46,7 +48,7 @@ def test_verification_equals_the_plain_edit_distance(spark):
     pairs += [(texts[0], texts[0]), (texts[1] * 5, texts[1] * 6)]
     pairs = [(" ".join(a), " ".join(b)) for a, b in pairs]
     table = frame(spark, pairs, "a string, b string")
-    found = [row[0] for row in table.select(lines.similar(F.col("a"), F.col("b"), 0.8)).collect()]
+    found = [row[0] for row in table.select(similar(F.col("a"), F.col("b"), 0.8)).collect()]
     assert found == [is_similar(a, b) for a, b in pairs]
     assert 100 < sum(found) < 700
 
@@ -55,7 +57,7 @@ def test_verification_equals_the_plain_edit_distance(spark):
 def test_long_lines_are_verified_although_no_word_is_equal(spark, word, wanted):
     pair = [" ".join([own] * 600) for own in ("abcdefg", word)]
     table = frame(spark, [pair], "a string, b string")
-    assert table.select(lines.similar(F.col("a"), F.col("b"), 0.8)).first()[0] == wanted
+    assert table.select(similar(F.col("a"), F.col("b"), 0.8)).first()[0] == wanted
 
 
 def test_groups_equal_those_of_all_pairs_that_share_a_bucket(salting_spark):
@@ -65,8 +67,8 @@ def test_groups_equal_those_of_all_pairs_that_share_a_bucket(salting_spark):
         texts.append(edited(dice, dice.choice(texts), dice.randint(0, 2)))
     dice.shuffle(texts)
     docs = documents(salting_spark, enumerate(texts))
-    keyed = lines.simhash(docs.selectExpr("doc_id", "text AS line")).orderBy("doc_id")
-    keys = [set(row) - {None} for row in keyed.select(*lines.BUCKETS).collect()]
+    keyed = simhash(docs.selectExpr("doc_id", "text AS line")).orderBy("doc_id")
+    keys = [set(row) - {None} for row in keyed.select(*BUCKETS).collect()]
 
     pairs = combinations(range(len(texts)), 2)
     links = [(a, b) for a, b in pairs if keys[a] & keys[b] and is_similar(texts[a], texts[b])]

@@ -50,7 +50,9 @@ def test_blocks_documents_and_usage_describe_the_same_mix(spark):
         assert sum(uses) == round(usage.target[sources.index(source)])
     assert sum(len(words(" ".join(block.texts))) != 16 for block in blocks) <= 3 * len(set(sources))
     slots = Counter(block.shard for block in blocks)
-    assert sorted(block[:2] for block in blocks) == [(s, n) for s in range(5) for n in range(slots[s])]
+    assert sorted(block[:2] for block in blocks) == [
+        (s, n) for s in range(5) for n in range(slots[s])
+    ]
 
 
 def test_the_query_meets_every_target_and_reruns_agree(spark, corpus):

@@ -48,7 +48,9 @@ def plain_best_fit(lengths, capacity):
 def test_planning_on_counts_equals_best_fit_on_single_pieces():
     dice = random.Random(1)
     for _ in range(200):
-        lengths = dice.choices(dice.sample(range(1, 41), dice.randint(1, 9)), k=dice.randint(0, 150))
+        lengths = dice.choices(
+            dice.sample(range(1, 41), dice.randint(1, 9)), k=dice.randint(0, 150)
+        )
         slots = [
             (run.first_sequence + sequence, run.first_offset + place * run.length, run.length)
             for run in plan_best_fit(Counter(lengths), 40)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from roompulse.llm.__main__ import main
 from roompulse.llm.corpus import documents as read_documents
 from roompulse.llm.corpus import labels
 from tests.llm import samples
@@ -56,3 +57,8 @@ def test_odd_and_empty_tables_pass_through_every_stage(spark, tmp_path, tables,
     assert sum(row.piece == 0 for row in packed) == len(tables[3])
     if rows:
         samples.assert_extras_kept(tables[3])
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, corpus, tmp_path):
+    main(["document_shards", corpus, "--output", f"{tmp_path}/shards"])
+    assert spark.read.parquet(f"{tmp_path}/shards").count() == read_documents(spark, corpus).count()

@@ -26,7 +26,9 @@ def loads(rows, shards):
 def test_a_key_passes_only_full_shards(slack):
     dice, owners = random.Random(1), Ring(7, 5).owners
     for _ in range(100):
-        arcs = {arc: dice.choice([1, 2, 30, 900]) for arc in dice.sample(range(35), dice.randint(1, 35))}
+        arcs = {
+            arc: dice.choice([1, 2, 30, 900]) for arc in dice.sample(range(35), dice.randint(1, 35))
+        }
         limits = capacities(sum(arcs.values()), 7, slack)
         runs, placed, filled = plan_walk(arcs, owners, limits), Counter(), Counter()
         for run in runs:
@@ -56,7 +58,8 @@ def test_a_hot_key_overflows_and_shards_are_written_in_order(spark, tmp_path):
 
     write_shards(assigned, str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=3/*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(300)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == list(range(300))
 
 
 def test_the_query_balances_rows_and_digests_whole_texts(spark, corpus):

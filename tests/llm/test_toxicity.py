@@ -50,7 +50,8 @@ def test_unseen_texts_are_told_apart_wherever_the_insults_stand(spark, model):
 
 
 def test_an_insult_does_not_match_inside_another_word(spark, model):
-    assert scores(model, documents(spark, [(1, " ".join(f"un{word}" for word in INSULTS))]))[0] < 0.3
+    text = " ".join(f"un{word}" for word in INSULTS)
+    assert scores(model, documents(spark, [(1, text)]))[0] < 0.3
 
 
 def test_odd_rows_are_clean_and_null_scores_like_empty(spark, model):
