@@ -162,10 +162,12 @@ class ToxicityModel:
     noise_floor: int
     slope: float
     intercept: float
+    unexplained: float  # the share of toxic texts among those that save nothing
 
     def probability(self, evidence: Column) -> Column:
         above_noise = evidence[NOISE_FLOORS.index(self.noise_floor)]
-        return 1 / (1 + F.exp(-(self.slope * above_noise + self.intercept)))
+        explained = 1 / (1 + F.exp(-(self.slope * above_noise + self.intercept)))
+        return F.greatest(F.when(above_noise > 0, explained), F.lit(self.unexplained))
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text of any length is toxic."""
@@ -203,15 +205,23 @@ def _fit_sigmoid(
 
 
 def _calibrate(dictionaries: Dictionaries, labelled: DataFrame) -> ToxicityModel:
-    """Choose the noise floor and the sigmoid from a histogram of all labelled documents."""
+    """Choose the noise floor and the sigmoid from a histogram of all labelled documents.
+
+    Some toxic texts have nothing in common with the dictionary. They would flatten the sigmoid, so
+    they set the lowest score instead.
+    """
     evidence = F.posexplode("evidence").alias("floor", "evidence")
     bins = labelled.select("toxic", evidence).groupBy("floor", F.round("evidence", 2), "toxic")
     histogram = np.array(sorted(bins.count().collect()), float).reshape(-1, 4)
     fits = []
     for place, floor in enumerate(NOISE_FLOORS):
         _, values, toxic, counts = histogram[histogram[:, 0] == place].T
-        loss, slope, intercept = _fit_sigmoid(values, toxic > 0, counts)
-        fits.append((loss, floor, slope, intercept))
+        hidden = (values == 0) & (toxic > 0)
+        missed, silent = counts[hidden].sum(), counts[values == 0].sum()
+        unexplained = float((missed + 1) / (silent + 2))
+        loss, slope, intercept = _fit_sigmoid(values, toxic > 0, counts * ~hidden)
+        loss -= missed * np.log(unexplained) + (silent - missed) * np.log1p(-unexplained)
+        fits.append((loss, floor, slope, intercept, unexplained))
     return ToxicityModel(dictionaries, *min(fits)[1:])
 
 
