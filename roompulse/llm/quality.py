@@ -27,7 +27,9 @@ FEATURES = {
     "repeat_word_share": "n_repeat_words / greatest(n_words, 1)",
     "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
     "word_count": "double(n_words)",
-    "distinct_word_share": "n_distinct_words / greatest(n_words, 1)",
+    # Unlike the share of distinct words, this hardly falls as good prose gets longer.
+    "vocabulary_exponent": "ln(n_distinct_words + 2) / ln(n_words + 2)",
+    "rare_mark_share": "n_rare_marks / greatest(word_chars, 1)",
     "non_letter_share": "n_non_letters / greatest(word_chars, 1)",
     "mean_word_chars": "word_chars / greatest(n_words, 1)",
     "words_per_line": "n_words / greatest(n_lines, 1)",
@@ -66,7 +68,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """`doc_id` and counts over the whole `text`, for every row. All are 0 for a null text.
 
     Lines are split at line feeds and count if they hold a word; `n_dup_lines` equal an earlier one.
-    `n_repeat_words` lie in a window of eight words that occurs more than once.
+    `n_repeat_words` lie in a window of eight words that occurs more than once. `n_rare_marks` is
+    the ASCII punctuation other than full stops, commas, apostrophes and hyphens.
     """
     text = or_empty("text")
 
@@ -79,6 +82,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             "n_repeat_words": _repeat_words(parts.words),
             "n_lines": F.size(parts.lines),
             "n_distinct_words": F.size(F.array_distinct(parts.words)),
+            "n_rare_marks": F.regexp_count(text, F.lit(r"[\p{Punct}&&[^.,'-]]")),
             "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\x20\x09-\x0D]")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in figures.items()))
