@@ -40,9 +40,8 @@ def neighbourhoods(postings: DataFrame, rank: Column) -> DataFrame:
         F.min(F.struct(rank, "id")).id.alias("leader"), F.expr("min(id) < max(id) AS shared")
     )
     shared = store(leaders.where("shared")).rows
-    return lookup_join(
-        postings.select("bucket", "id"), shared, "bucket"
-    ).select("leader", "id").distinct()
+    members = lookup_join(postings.select("bucket", "id"), shared, "bucket")
+    return members.select("leader", "id").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -159,9 +159,8 @@ def _index(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 def _sets(index: DataFrame) -> DataFrame:
     """`(id, size, shingles)` of the distinct sets that have signatures."""
-    return index.where("shingles IS NOT NULL").select(
-        "id", "size", "shingles"
-    ).dropDuplicates(["id"])
+    indexed = index.where("shingles IS NOT NULL")
+    return indexed.select("id", "size", "shingles").dropDuplicates(["id"])
 
 
 def _weight(tile_shingles: int) -> str:
@@ -226,7 +225,10 @@ def _connect(members: DataFrame, threshold: Fraction, tile_shingles: int) -> Dat
         return labels
     stray_parts = f"ceil(sum({weight}) FILTER (WHERE stray))"
     grid = with_summary(divided.rows, "leader", stray_parts=stray_parts)
-    hosts = grid.selectExpr("*", "pmod(id, parts)", "explode(sequence(0, stray_parts - 1))")
+    # Each part of the members meets each part of the strays.
+    hosts = grid.selectExpr(
+        "*", "pmod(id, parts) AS part", "explode(sequence(0, stray_parts - 1)) AS other_part"
+    )
     guests = grid.where("stray").selectExpr(
         "*", "explode(sequence(0, parts - 1)) AS part", "pmod(id, stray_parts) AS other_part"
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -32,6 +33,8 @@ _PARQUET_OPTIONS = {
     "parquet.enable.dictionary": False,
 }
 
+_working_folders: ContextVar[list[OwnFolder]] = ContextVar("working_folders")
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -62,6 +65,7 @@ def store(rows: DataFrame, **figures: str) -> Stored:
     """Write `rows` to the shared folder and evaluate the SQL aggregates `figures` on the way."""
     spark, observation = rows.sparkSession, Observation()
     folder = scratch_folder(spark, "corpus")
+    _working_folders.get([]).append(folder)
     if figures:
         rows = rows.observe(observation, *(F.expr(sql).alias(n) for n, sql in figures.items()))
     with _storing(spark):
@@ -70,6 +74,20 @@ def store(rows: DataFrame, **figures: str) -> Stored:
     return Stored(table, observation.get if figures else {}, folder)
 
 
+def store_outcome(compute: Callable[[], DataFrame]) -> Stored:
+    """Store what `compute` returns, and free the tables that it stored on the way."""
+    folders: list[OwnFolder] = []
+    token = _working_folders.set(folders)
+    try:
+        rows = compute()
+    finally:
+        _working_folders.reset(token)
+    outcome = store(rows)
+    for folder in folders:
+        folder.remove()
+    return outcome
+
+
 def plan_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A table of a few planned `rows`, which Spark reads without starting Python tasks."""
     struct = StructType.fromDDL(schema)

@@ -255,8 +255,7 @@ def score_toxicity(
         _train(_typical_spans(toxic, ordinary, lift), TOXIC_DICTIONARY_BYTES),
     )
     row = F.struct(*map(column, columns or docs.columns)).alias("row")
-    measured = store(
-        docs.select(row, "doc_id", dictionaries.evidence("text").alias("evidence"))
-    ).rows
+    evidence = dictionaries.evidence("text").alias("evidence")
+    measured = store(docs.select(row, "doc_id", evidence)).rows
     model = _calibrate(dictionaries, measured.join(verdicts, "doc_id"))
     return unboxed(measured, score=model.probability(F.col("evidence"))), model

@@ -12,14 +12,14 @@ from tests.llm import samples
 @pytest.fixture
 def tables(monkeypatch):
     """Collects the rows that each stage of a run writes."""
-    seen, store = [], corpus_pipeline.store
+    seen, store = [], corpus_pipeline.store_outcome
 
-    def record(rows):
-        table = store(rows)
+    def record(compute):
+        table = store(compute)
         seen.append(table.rows.collect())
         return table
 
-    monkeypatch.setattr(corpus_pipeline, "store", record)
+    monkeypatch.setattr(corpus_pipeline, "store_outcome", record)
     return seen
 
 
