@@ -39,6 +39,7 @@ _WINDOW_CREDIT = 4
 _PRIOR_WINDOWS = 16
 _LENGTH_POWER = 0.75
 _EVIDENCE_UNIT = 0.05
+_STRETCH_WINDOWS = 512
 
 _CONTEXT_BYTES = 8
 # Zstandard stores a short input raw unless it shrinks enough. With this tail it always does.
@@ -123,6 +124,17 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
 
 
+def _density(saved: np.ndarray) -> np.ndarray:
+    """Per noise floor, the savings per length of the whole text or of its worst stretch."""
+    credit = np.clip(saved - np.array(NOISE_FLOORS)[:, None], 0, _WINDOW_CREDIT).cumsum(axis=1)
+    stretch = (credit[:, _STRETCH_WINDOWS:] - credit[:, :-_STRETCH_WINDOWS]).max(axis=1, initial=0)
+    stretch = np.maximum(stretch, credit[:, :_STRETCH_WINDOWS][:, -1])
+    return np.maximum(
+        credit[:, -1] / (len(saved) + _PRIOR_WINDOWS) ** _LENGTH_POWER,
+        stretch / (_STRETCH_WINDOWS + _PRIOR_WINDOWS) ** _LENGTH_POWER,
+    )
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     ordinary: bytes
@@ -131,23 +143,20 @@ class Dictionaries:
     def evidence(self, text: Column | str) -> Column:
         """For each of the `NOISE_FLOORS`, the logarithm of what the whole text saves above it.
 
-        Chance matches add up in a long text, so it must save more than a short one. It need not
-        save in proportion, or a toxic passage would drown in it.
+        Chance matches add up in a long text, so it must save more than a short one. So that a
+        toxic passage does not drown there, a text has at least the evidence of its worst stretch.
         """
 
         def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             # Filler of the toxic dictionary's length keeps the offsets of ordinary matches equal.
             plain = _compressor(self.ordinary + _SEPARATOR * len(self.toxic)).compress
             informed = _compressor(self.ordinary + self.toxic).compress
-            floors = np.array(NOISE_FLOORS)[:, None]
 
             def weigh(text: bytes) -> np.ndarray:
                 starts = range(0, max(len(text) - WINDOW_OVERLAP, 1), WINDOW_BYTES - WINDOW_OVERLAP)
                 windows = (text[start : start + WINDOW_BYTES] + _PADDING for start in starts)
                 saved = np.fromiter((len(plain(w)) - len(informed(w)) for w in windows), np.int16)
-                credit = np.clip(saved[saved > 0] - floors, 0, _WINDOW_CREDIT).sum(axis=1)
-                unit = _EVIDENCE_UNIT * (len(saved) + _PRIOR_WINDOWS) ** _LENGTH_POWER
-                return np.log1p(credit / unit)
+                return np.log1p(_density(saved) / _EVIDENCE_UNIT)
 
             for texts in batches:
                 weights = [weigh(_normalise(text.as_py() or "")) for text in texts]
