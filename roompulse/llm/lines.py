@@ -1,22 +1,28 @@
 """Fuzzy line deduplication, in Spark expressions only.
 
-Equal lines are merged first. Different ones that agree on two blocks of their SimHash are verified
-by edit distance, and each connected group keeps its first occurrence. Texts take part only in the
-verification of those candidates and in the final rewrite.
+Equal lines are merged first. Different ones become candidates through pigeonhole keys, which small
+edits cannot all change, or through the bands of their sketches, which probably survive many edits.
+Candidates are verified by edit distance, and each connected group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.functions.binding import let
 from roompulse.llm.edit_distance import similar
 from roompulse.llm.groups import components, merged, neighbourhoods, with_strays, with_summary
-from roompulse.llm.simhash import BUCKETS, normalise, simhash
-from roompulse.llm.tables import store, with_text
+from roompulse.llm.simhash import BUCKETS, LETTER, normalise, simhash
+from roompulse.llm.sketches import SKETCH, bands, resemble, sketch
+from roompulse.llm.tables import store, store_outcome, with_text
 from roompulse.llm.text import WORD
-from roompulse.operators.skew import Salt, grid_join, heaviest
+from roompulse.operators.skew import Salt, grid_join, heaviest, lookup_join
+from roompulse.session import estimated_bytes
+
+_PASS_BYTES = 8 * 2**20
 
 
 def _document() -> Column:
@@ -24,58 +30,82 @@ def _document() -> Column:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """`(doc_id, document, line_no, id)` and the `BUCKETS` of each line."""
-    split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    """`(doc_id, document, line_no, text, id)` of each line with a letter or digit, normalised."""
+    split = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
     lines = docs.select("doc_id", _document(), "text").select("doc_id", "document", split)
-    return simhash(lines).select("doc_id", "document", "line_no", "id", *BUCKETS)
+    worded = lines.where(F.col("text").rlike(LETTER)).withColumn("text", normalise(F.col("text")))
+    return worded.withColumn("id", F.xxhash64("text"))
 
 
-def _distinct_lines(occurrences: DataFrame) -> DataFrame:
-    """Per `id`: its `copies`, the `document` and `line_no` of one, and its buckets."""
-    return occurrences.groupBy("id").agg(
-        F.count("*").alias("copies"),
-        F.min("document").alias("document"),
-        F.min_by("line_no", "document").alias("line_no"),
-        *(F.min(name).alias(name) for name in BUCKETS),
-    )
+def _crowded(postings: DataFrame) -> DataFrame:
+    """The `postings(id, bucket)` that are not alone in their bucket."""
+    shared = store(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
+    crowded = store(postings.join(shared.rows.hint("shuffle_hash"), "bucket", "left_semi")).rows
+    shared.free()
+    return crowded
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """`(leader, id)` for the distinct `lines` that share a bucket with another."""
-    bucket = F.stack(F.lit(len(BUCKETS)), *BUCKETS).alias("bucket")
-    postings = lines.select("id", "copies", bucket).where("bucket IS NOT NULL")
-    shared = store(postings.groupBy("bucket").count().where("count > 1").select("bucket")).rows
-    crowded = store(postings.join(shared.hint("shuffle_hash"), "bucket", "left_semi")).rows
-    # The most copied line is the likeliest original of the others.
-    return store(neighbourhoods(crowded, -F.col("copies"))).rows
+def _neighbours(crowded: DataFrame, lines: DataFrame) -> DataFrame:
+    """`(leader, id)` of `crowded` postings. The most copied line is the likeliest original."""
+    copied = lines.where("copies > 1").select("id", "copies").hint("shuffle_hash")
+    return neighbourhoods(crowded.join(copied, "id", "left"), -F.coalesce("copies", F.lit(1)))
 
 
-def _texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Fetch the normalised `text` of a few distinct `lines`, each from one of its occurrences."""
-    lists = lines.groupBy("document").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
+def _by_pigeonholes(lines: DataFrame) -> DataFrame:
+    signed = store(simhash(lines.selectExpr("id", "text AS line")).select("id", *BUCKETS)).rows
+    postings = signed.select("id", F.stack(F.lit(len(BUCKETS)), *BUCKETS).alias("bucket"))
+    return _neighbours(_crowded(postings.where("bucket IS NOT NULL")), lines)
 
-    def pick(own: Column) -> Column:
-        return F.transform("wanted", lambda line: F.struct(line.id, normalise(own[line.line_no])))
 
-    wanted = store(lists).rows.hint("shuffle_hash")
-    found = docs.select(_document(), "text").join(wanted, "document")
-    texts = found.select(F.inline(let(F.split("text", "\n"), pick))).toDF("id", "text")
-    return store(texts.distinct()).rows
+def _by_bands(lines: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Many lines are searched in passes, so that the shuffles of all bands never share the disk."""
+    passes = min(len(SKETCH), 1 + estimated_bytes(sketches) // _PASS_BYTES)
+    shares = (range(first, len(SKETCH), passes) for first in range(passes))
+    crowded = (_crowded(bands(sketches, columns)) for columns in shares)
+    return _neighbours(reduce(DataFrame.union, crowded), lines)
 
 
-def _connect(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The components of similar lines: first by their leaders, then by the strays."""
-    verified = similar(F.col("text"), F.col("other"), similarity)
-    led = members.where("id <> leader")
-    pairs = Salt.of(led, "leader").join(led.join(texts, "id"), texts.toDF("leader", "other"))
-    labels = components(store(pairs.where(verified).selectExpr("id AS src", "leader AS dst")).rows)
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The links `(src, dst)` of those `pairs` whose lines `id` and `other_id` are similar."""
+    pairs = store(pairs.select("id", "other_id", "src", "dst").distinct()).rows
+    ends = store(pairs.selectExpr("explode(array(id, other_id)) AS id").distinct()).rows
+    texts = store(lines.select("id", "text").join(ends.hint("shuffle_hash"), "id")).rows
+    both = lookup_join(lookup_join(pairs, texts, "id"), texts.toDF("other_id", "other"), "other_id")
+    links = both.where(similar(F.col("text"), F.col("other"), similarity))
+    return store(links.select("src", "dst").distinct()).rows
+
 
-    divided = store(with_strays(led, labels).join(texts, "id")).rows
-    strays = divided.where("stray").selectExpr("leader", "component AS dst", "text AS other")
+def _candidates(lines: DataFrame, sketches: DataFrame) -> DataFrame:
+    """`(leader, id, keyed)` for the `lines` that share a band or, if `keyed`, a pigeonhole key."""
+    keyed = store_outcome(lambda: _by_pigeonholes(lines)).rows.withColumn("keyed", F.lit(True))
+    banded = _by_bands(lines, sketches).withColumn("keyed", F.lit(False))
+    return keyed.union(banded).groupBy("leader", "id").agg(F.max("keyed").alias("keyed"))
+
+
+def _connect(lines: DataFrame, similarity: float) -> DataFrame:
+    """The components of similar lines: first by their leaders, then by the strays."""
+    sketches = store(sketch(lines)).rows
+    led = store_outcome(lambda: _candidates(lines, sketches).where("id <> leader")).rows
+    profiles = sketches.select("id", F.struct("letters", *SKETCH).alias("own"))
+    lengths = ("own.letters", "other.letters")
+    fitting = F.least(*lengths) >= F.greatest(*lengths) * similarity - 1e-6
+    # Most lines of a band met by chance, and their sketches tell so without fetching the texts.
+    likely = F.when(fitting, F.expr("keyed AND other_keyed") | resemble("own", "other"))
+
+    leaders = profiles.selectExpr("id AS leader", "own AS other", "true AS other_keyed")
+    met = Salt.of(led, "leader").join(led.join(profiles, "id"), leaders).where(likely)
+    pairs = met.selectExpr("id", "leader AS other_id", "id AS src", "leader AS dst")
+    labels = store_outcome(lambda: components(_verified(pairs, lines, similarity))).rows
+
+    divided = store_outcome(lambda: with_strays(led, labels).join(profiles, "id")).rows
+    strays = divided.where("stray").selectExpr(
+        "leader", "id AS other_id", "component AS dst", "own AS other", "keyed AS other_keyed"
+    )
     # Two strays meet twice, and one meeting is enough.
     untested = F.expr("component <> dst AND (NOT stray OR component < dst)")
-    meetings = grid_join(divided, strays, "leader").where(F.when(untested, verified))
-    return merged(labels, store(meetings.selectExpr("component AS src", "dst").distinct()).rows)
+    meetings = grid_join(divided, strays, "leader").where(F.when(untested, likely))
+    links = _verified(meetings.withColumnRenamed("component", "src"), lines, similarity)
+    return merged(labels, links)
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -83,16 +113,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     `line_no` counts from 0, and `document` is a hash of `doc_id` and `text`.
     """
-    occurrences = store(_occurrences(docs)).rows.where("id IS NOT NULL")
-    lines = store(_distinct_lines(occurrences)).rows
-    members = _candidates(lines)
-    texts = _texts(lines.join(members.hint("shuffle_hash"), "id", "left_semi"), docs)
-    labels = _connect(members, texts, similarity)
+    found = store(_occurrences(docs))
+    lines = store(found.rows.groupBy("id", "text").agg(F.count("*").alias("copies"))).rows
+    occurrences = store(found.rows.drop("text")).rows
+    found.free()
+    labels = store_outcome(lambda: _connect(lines, similarity)).rows
 
     copied = lines.where("copies > 1").join(labels, "id", "left_anti").select("id", "id")
     repeating = store(labels.union(copied)).rows.hint("shuffle_hash")
     salt = Salt("id", heaviest(lines.selectExpr("id", "copies AS count")))
-    grouped = store(salt.join(occurrences.drop(*BUCKETS), repeating)).rows
+    grouped = store(salt.join(occurrences, repeating)).rows
     place = "struct(doc_id IS NULL AS anonymous, doc_id, document, line_no)"
     later = with_summary(grouped, "component", first=f"min({place})").where(f"{place} > first")
     return later.select("doc_id", "document", "line_no")
@@ -105,6 +135,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, drop_emptied: bool = F
     of any length. Those without a letter or digit always stay, so null and empty texts are
     unchanged. With `drop_emptied`, a document that loses all its words goes too.
 
+    No line goes without a verified match. The search for matches is sized for edited words down to
+    a `similarity` of 0.8 and is probabilistic: it misses a few pairs near that limit, and many of
+    those in which most words have a typo.
+
     All columns are kept, whatever their names, and `n_chars` follows the new text. Rows with the
     same `doc_id` and `text` are one document and get the same result; a hash orders other rows that
     share an id. An empty table gives an empty one.

@@ -77,17 +77,10 @@ def _bucket(first: int, second: int) -> Column:
 
 
 def simhash(lines: DataFrame) -> DataFrame:
-    """Replace `line` by a hash `id`, its blocks' signs and its `BUCKETS`. Other columns are a key.
-
-    Lines with equal `id` are equal when normalised. So are some others, and those share a bucket.
-    A line without a letter or digit has no `id`.
-    """
-    keys, line = [*lines.drop("line").columns, "id"], F.col("line")
-    split = lines.withColumn("words", _tokens(F.lower(line), MIN_VOTER_LETTERS))
-    as_it_is = F.when(F.size("words") > 1, F.xxhash64(line))
-    identity = as_it_is.when(line.rlike(LETTER), F.xxhash64(normalise(line)))
-    identified = split.withColumn("id", identity)
-    hashed = identified.select(*keys, F.explode_outer("words").alias("word")).selectExpr(
+    """Replace `line` by its blocks' signs and its `BUCKETS`. The other columns are a key."""
+    keys = lines.drop("line").columns
+    words = _tokens(F.lower("line"), MIN_VOTER_LETTERS)
+    hashed = lines.select(*keys, F.explode_outer(words).alias("word")).selectExpr(
         *keys, "IF(word IS NULL, 0, shiftrightunsigned(xxhash64(word), 1)) AS voter"
     )
     voters = (f"IF(shiftright(voter, 61) = {b}, voter, 0) AS voter_{b}" for b in range(BLOCKS))

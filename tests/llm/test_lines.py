@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roompulse.llm import lines, queries, tables
 from roompulse.llm.edit_distance import similar
-from roompulse.llm.simhash import BLOCKS, BUCKETS, LANE_BITS, simhash
+from roompulse.llm.simhash import BLOCKS, LANE_BITS, simhash
 from tests.builders import frame
 from tests.compare import assert_distributed, assert_same_rows
 from tests.llm import samples
@@ -60,22 +60,37 @@ def test_long_lines_are_verified_although_no_word_is_equal(spark, word, wanted):
     assert table.select(similar(F.col("a"), F.col("b"), 0.8)).first()[0] == wanted
 
 
-def test_groups_equal_those_of_all_pairs_that_share_a_bucket(salting_spark):
+def test_groups_equal_those_of_comparing_all_pairs(salting_spark):
     dice = random.Random(3)
     texts = [prose(dice, 9) for _ in range(6)]
     for _ in range(110):
         texts.append(edited(dice, dice.choice(texts), dice.randint(0, 2)))
     dice.shuffle(texts)
     docs = documents(salting_spark, enumerate(texts))
-    keyed = simhash(docs.selectExpr("doc_id", "text AS line")).orderBy("doc_id")
-    keys = [set(row) - {None} for row in keyed.select(*BUCKETS).collect()]
 
     pairs = combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if keys[a] & keys[b] and is_similar(texts[a], texts[b])]
+    links = [(a, b) for a, b in pairs if is_similar(texts[a], texts[b])]
     firsts = set(samples.smallest_reachable(range(len(texts)), links).values())
     assert {row.doc_id for row in lines.dedup_lines(docs, drop_emptied=True).collect()} == firsts
 
 
+def test_lines_with_many_edited_words_are_found_down_to_the_similarity(spark):
+    dice = random.Random(5)
+    edits = [2, 4, 6, 8, 12] * 40
+    originals = [prose(dice, 40) for _ in edits]
+    copies = [edited(dice, line, count) for line, count in zip(originals, edits)]
+    texts = [*originals, *copies]
+    docs = documents(spark, enumerate(texts))
+    pairs = docs.crossJoin(docs.selectExpr("doc_id AS earlier", "text AS other"))
+    close = "levenshtein(text, other, int(greatest(length(text), length(other)) / 5)) >= 0"
+    repeats = {row.doc_id for row in pairs.where(f"earlier < doc_id AND {close}").collect()}
+    gone = {row.doc_id for row in lines.dedup_lines(docs).collect() if not row.text}
+
+    assert len(repeats) >= 150 and gone <= repeats
+    assert len(gone) >= 0.98 * len(repeats)
+    assert gone >= {number for number, count in enumerate(edits, len(edits)) if count <= 4}
+
+
 def test_near_copies_go_and_everything_else_stays_in_place(spark):
     dice = random.Random(4)
     originals = [prose(dice, dice.randint(15, 80)) for _ in range(200)]
