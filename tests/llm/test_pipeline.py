@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -46,6 +48,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, tables):
     assert result.count() == len(packed)
 
 
+def test_copies_with_edits_across_long_lines_are_gone_after_both_deduplications(spark):
+    dice = random.Random(1)
+    originals = [[samples.prose(dice, 100) for _ in range(5)] for _ in range(40)]
+    copies = [
+        [samples.edited(dice, line, 2 + number % 4) for line in original]
+        for number, original in enumerate(originals)
+    ]
+    rows = list(enumerate(map("\n".join, [*originals, *copies])))
+    docs, stages = samples.documents(spark, rows), dict(corpus_pipeline.STAGES)
+    for name in ("line_dedup", "jaccard_join"):
+        docs = stages[name](spark, docs, "")
+    left = sorted((row.doc_id, row.text) for row in docs.collect())
+    assert len(left) == len(originals)
+    assert left == rows[: len(originals)]
+
+
 @pytest.mark.parametrize("rows", [samples.ODD, []], ids=["odd", "empty"])
 def test_odd_and_empty_tables_pass_through_every_stage(spark, tmp_path, tables, rows):
     docs = samples.with_clashing_columns(samples.documents(spark, rows))
