@@ -3,6 +3,7 @@
 The tags and words of a host's pages are laid end to end and their suffixes are sorted. Neighbours
 in that order with a long common prefix are a repeated substring; if it recurs on enough distinct
 pages it is the site's template, and the blocks that it covers are removed. The unique runs stay.
+A large host is sorted in parts, whose counts are added up before any page is judged.
 
 Repetition alone cannot tell rotating adverts and reader comments from an article, nor a reprinted
 paragraph from a template. Markup therefore has a say where it is explicit: it rules out page
@@ -11,6 +12,7 @@ furniture, and inside a marked article a substring must recur on nearly all page
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,13 +20,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from roompulse.llm.arrays import split_words
+from roompulse.llm.arrays import mix, split_words
 from roompulse.llm.markup import Block, Zone, read_blocks
-from roompulse.llm.tables import store
-from roompulse.session import shuffle_partitions
+from roompulse.llm.tables import store, store_outcome
+from roompulse.session import on_all_cores, shuffle_partitions
 
 PART_BYTES = 2 * 2**20
 # Even an empty page is work, so each counts as this many bytes longer.
@@ -37,10 +40,10 @@ _COVERED_SHARE = 0.8
 
 @dataclass(frozen=True)
 class Repeats:
-    """What makes a substring boilerplate: its tokens, and the share of distinct pages it is on."""
+    """What makes a substring boilerplate: its tokens, and the host's distinct pages it is on."""
 
     min_tokens: int = 8
-    unmarked_share: float = 0.05
+    unmarked_pages: int = 2
     template_share: float = 0.8
     template_pages: int = 5
 
@@ -63,13 +66,19 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[starts] = np.cumsum(~shares)
 
 
-def pages_covering(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most distinct `pages` that share a substring of `length` around it."""
+def pages_covering(
+    tokens: np.ndarray, pages: np.ndarray, length: int, totals: np.ndarray | int = 0
+) -> np.ndarray:
+    """For each token, the most distinct `pages` that share a substring of `length` around it.
+
+    `totals` may give, for the substring from each token on, a count that includes further pages.
+    """
     starts, shares = suffix_array(tokens, length)
     interval = np.cumsum(~shares) - 1
     visits = np.sort(interval * (pages.max(initial=0) + 1) + pages[starts])
     support = np.empty(len(tokens), np.int64)
     support[starts] = np.bincount(interval, np.diff(visits, prepend=-1) > 0)[interval]
+    support = np.maximum(support, totals)
     for _ in range(length - 1):
         support[1:] = np.maximum(support[1:], support[:-1])
     return support
@@ -79,30 +88,92 @@ def _main_zone(blocks: list[Block]) -> Zone:
     return max([Zone.OPEN, *(block.zone for block in blocks)])
 
 
-def _covered_blocks(pages: list[list[Block]], repeats: Repeats) -> Iterator[tuple[bool, bool]]:
-    """For each block of each page: is it covered by repeats, and is it covered by the template?"""
-    texts, owners, editions = [], [], {}
-    for number, blocks in enumerate(pages):
-        # Pages with the same main text are one page under several addresses.
-        zone = _main_zone(blocks)
-        main_text = tuple(block.text for block in blocks if block.zone == zone)
-        edition = editions.setdefault(main_text, len(editions))
-        texts += [part for block in blocks for part in (block.tags, block.text)]
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `html` by its `edition` and its compressed `blocks`."""
+    codec = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        editions, packed = [], []
+        for html in batch["html"]:
+            blocks = read_blocks((html.as_py() or b"").decode(errors="replace"))
+            # Pages with the same main text are one page under several addresses.
+            zone = _main_zone(blocks)
+            main_text = "\n".join(block.text for block in blocks if block.zone == zone)
+            editions.append(xxh3_64_intdigest(main_text.encode()) >> 1)
+            packed.append(codec.compress(json.dumps(blocks, ensure_ascii=False).encode()))
+        rest = batch.drop_columns("html").append_column("edition", pa.array(editions, pa.int64()))
+        yield rest.append_column("blocks", pa.array(packed, pa.binary()))
+
+
+class _Part:
+    """Parsed pages of one host, with their tags and words laid end to end as `tokens`."""
+
+    def __init__(self, rows: pa.Table):
+        unpacked = (json.loads(zstandard.decompress(page.as_py())) for page in rows["blocks"])
+        self.pages = [[Block(*fields) for fields in page] for page in unpacked]
+        self.editions, numbers = np.unique(rows["edition"].to_numpy(), return_inverse=True)
+        texts, owners, ends = [], [], []
+        for number, blocks in zip(numbers.tolist(), self.pages):
+            texts += [piece for block in blocks for piece in (block.tags, block.text)]
+            ends.append(len(texts))
+            texts += ["<>", ""]
+            owners += [number] * (2 * len(blocks) + 2)
+
+        self.vocabulary, codes, self.counts = split_words(pa.array(texts, pa.large_string()))
+        self.owners, self.tokens = np.repeat(owners, self.counts), codes.astype(np.int64)
         # A token of its own ends each page, so that no repeat runs from one into the next.
-        texts += [f"<{number}>", ""]
-        owners += [edition] * (2 * len(blocks) + 2)
+        self.tokens[np.cumsum(self.counts)[ends] - 1] = len(self.vocabulary) + np.arange(len(ends))
+        self._seed = xxh3_64_intdigest(rows["host"][0].as_py().encode())
+
+    def substrings(self, length: int) -> np.ndarray:
+        """A hash of the host and the `length` tokens from each one on; -1 if its page has fewer."""
+        words = self.vocabulary.cast(pa.large_binary()).to_pylist()
+        known = np.array([xxh3_64_intdigest(word, self._seed) >> 1 for word in words] + [-1])
+        hashes = np.append(known.take(self.tokens, mode="clip"), np.full(length, -1))
+        shifted = [hashes[shift : shift - length] for shift in range(length)]
+        return np.where(np.any([own < 0 for own in shifted], axis=0), -1, mix(*shifted))
 
-    stream = split_words(pa.array(texts, pa.large_string()))
-    support = pages_covering(stream.codes, np.repeat(owners, stream.counts), repeats.min_tokens)
-    piece, sizes = np.repeat(np.arange(len(texts)), stream.counts), stream.counts[1::2]
 
-    def covered(least: int, share: float) -> list[bool]:
-        enough = support >= max(least, math.ceil(share * len(editions)))
-        words = np.bincount(piece, enough, len(texts))[1::2]
+def _count_substrings(rows: pa.Table, scattered: pa.Table, length: int) -> pa.Table:
+    """`(part, substring, edition, pages)`: on how many of a part's distinct pages a substring is.
+
+    The `scattered` editions are in other parts too. They get rows of their own, to be counted once.
+    """
+    part = _Part(rows)
+    starts, shares = suffix_array(part.tokens, length)
+    hashes, rest = part.substrings(length)[starts[~shares]], len(part.editions)
+    visits = np.sort((np.cumsum(~shares) - 1) * rest + part.owners[starts])
+    interval, owner = np.divmod(visits[np.diff(visits, prepend=-1) > 0], rest)
+    apart = np.isin(part.editions, scattered["edition"].to_numpy())
+    labelled = interval * (rest + 1) + np.where(apart[owner], owner, rest)
+    keys, pages = np.unique(labelled[hashes[interval] >= 0], return_counts=True)
+    interval, owner = np.divmod(keys, rest + 1)
+    edition = pa.array(part.editions.take(owner, mode="clip"), mask=owner == rest)
+    columns = [pa.repeat(rows["part"][0], len(keys)), hashes[interval], edition, pages]
+    return pa.table(columns, ["part", "substring", "edition", "pages"])
+
+
+def _covered_blocks(
+    part: _Part, repeats: Repeats, totals: pa.Table, editions: int
+) -> Iterator[tuple[bool, bool]]:
+    """For each block of each page: is it covered by repeats, and is it covered by the template?
+
+    `totals(substring, pages)` and the number of `editions` are those of the whole host.
+    """
+    host_wide = 0
+    if totals.num_rows:
+        totals = totals.sort_by("substring")
+        known, own = totals["substring"].to_numpy(), part.substrings(repeats.min_tokens)
+        places = np.searchsorted(known, own).clip(max=len(known) - 1)
+        host_wide = np.where(known[places] == own, totals["pages"].to_numpy()[places], 0)
+    support = pages_covering(part.tokens, part.owners, repeats.min_tokens, host_wide)
+    piece, sizes = np.repeat(np.arange(len(part.counts)), part.counts), part.counts[1::2]
+
+    def covered(pages: int) -> list[bool]:
+        words = np.bincount(piece, support >= pages, len(part.counts))[1::2]
         return (words >= _COVERED_SHARE * sizes)[sizes > 0].tolist()
 
-    template = covered(repeats.template_pages, repeats.template_share)
-    return zip(covered(2, repeats.unmarked_share), template)
+    template = covered(max(repeats.template_pages, math.ceil(repeats.template_share * editions)))
+    return zip(covered(repeats.unmarked_pages), template)
 
 
 def _main_text(blocks: list[Block], marks: list[tuple[bool, bool]]) -> str:
@@ -118,15 +189,27 @@ def _main_text(blocks: list[Block], marks: list[tuple[bool, bool]]) -> str:
     return " ".join(block.text for block, repeated, _ in prose if not repeated) or own
 
 
-def _compressed(html: Column) -> Column:
-    """Pages shrink to half of what the shuffle's own codec leaves of them."""
+def _by_part(rows: DataFrame) -> GroupedData:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "part").groupBy("part")
+
+
+def _host_totals(dealt: DataFrame, length: int) -> DataFrame:
+    """`(part, substring, pages)` for each part's substrings that recur within its host."""
 
-    def compress(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = zstandard.ZstdCompressor(level=1)
-        for pages in batches:
-            yield pa.array([codec.compress(page.as_py() or b"") for page in pages], pa.binary())
+    def count(rows: pa.Table, scattered: pa.Table) -> pa.Table:
+        return _count_substrings(rows, scattered, length)
 
-    return F.arrow_udf(compress, "binary")(html.cast("binary"))
+    places = store(dealt.select("host", "edition", "part").distinct()).rows
+    spanning = places.groupBy("host", "edition").count().where("count > 1")
+    scattered = places.join(spanning, ["host", "edition"], "left_semi").select("part", "edition")
+    schema = "part long, substring long, edition long, pages long"
+    counts = store(_by_part(dealt).cogroup(_by_part(scattered)).applyInArrow(count, schema)).rows
+
+    once = counts.where("edition IS NOT NULL").drop("part").distinct()
+    summands = counts.where("edition IS NULL").drop("part").union(once)
+    totals = summands.groupBy("substring").agg(F.sum("pages").alias("pages"))
+    repeated = store(totals.where("pages > 1")).rows.hint("shuffle_hash")
+    return counts.select("part", "substring").join(repeated, "substring")
 
 
 def extract_main_text(
@@ -135,32 +218,39 @@ def extract_main_text(
     """`(page_id, url, text)` for every row: the blocks of its main text, joined by single spaces.
 
     A host with more than `part_bytes` of `html` is dealt at random into parts of that size, each
-    with its own suffix array. Thresholds are shares of a part's pages, so every part finds the
-    template, and no page is left out. A page is always read whole.
+    with its own suffix array. Every substring's pages are summed over the whole host, so the texts
+    do not depend on the parts. A page is always read whole.
 
     Null `html` gives an empty text. A page without a host in its `url` is compared with no other.
     Repeated rows count as one page and get the same text, and ids may be null. Other columns are
     ignored. An empty table gives an empty one.
     """
 
-    def extract(part: pa.Table) -> pa.Table:
-        sources = (zstandard.decompress(html.as_py()) for html in part["html"])
-        read = [read_blocks(source.decode(errors="replace")) for source in sources]
-        marks, compared = _covered_blocks(read, repeats), part["host"][0].as_py() != ""
+    def extract(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        part, compared = _Part(rows), rows["host"][0].as_py() != ""
+        editions = rows["editions"][0].as_py() or len(part.editions)
+        marks = _covered_blocks(part, repeats, totals, editions)
         texts = [
             _main_text(blocks, [next(marks) if compared else (False, False) for _ in blocks])
-            for blocks in read
+            for blocks in part.pages
         ]
-        return part.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
-    hosted = pages.select("page_id", "url", "html", host)
-    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_BYTES)
-    large = hosted.groupBy("host").agg(F.ceil(size / part_bytes).alias("parts")).where("parts > 1")
-    packed = hosted.withColumn("html", _compressed(F.col("html")))
-    dealt = packed.join(store(large).rows, "host", "left").withColumn(
-        "part", F.expr("pmod(xxhash64(page_id, url, html), coalesce(parts, 1))")
+    size = (F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_BYTES).alias("size")
+    hosted = pages.select("page_id", "url", host, size, F.col("html").cast("binary"))
+    fields = hosted.drop("html").schema.toNullable().add("edition", "long").add("blocks", "binary")
+    parsed = store(on_all_cores(hosted).mapInArrow(_parse, fields)).rows
+
+    hosts = parsed.groupBy("host").agg(
+        F.ceil(F.sum("size") / part_bytes).alias("parts"),
+        F.count_distinct("edition").alias("editions"),
+    )
+    dealt = parsed.join(store(hosts.where("parts > 1")).rows, "host", "left").withColumn(
+        "part", F.expr("xxhash64(host, pmod(xxhash64(page_id, url, blocks), coalesce(parts, 1)))")
     )
+    # The suffix array of an undivided host already has its totals.
+    divided = dealt.where("parts > 1 AND host <> ''")
+    totals = store_outcome(lambda: _host_totals(divided, repeats.min_tokens)).rows
     schema = pages.select("page_id", "url").schema.toNullable().add("text", "string")
-    spread = dealt.repartition(shuffle_partitions(pages.sparkSession), "host", "part")
-    return spread.groupBy("host", "part").applyInArrow(extract, schema)
+    return _by_part(dealt).cogroup(_by_part(totals)).applyInArrow(extract, schema)

@@ -74,6 +74,23 @@ def test_repeats_reveal_a_template_without_any_hint_in_the_markup(spark, part_by
     assert extract(spark, [*pages, elsewhere], part_bytes=part_bytes) == [*bodies, legal]
 
 
+@pytest.mark.parametrize("part_bytes", [10**7, 30_000])
+def test_repeats_are_counted_over_the_whole_host_however_it_is_divided(spark, part_bytes):
+    dice = random.Random(4)
+    common, rare, plea, quote = (prose(dice, 20) for _ in range(4))
+    bodies = [prose(dice, 50) for _ in range(100)]
+    extras = [common] * 6 + [rare] * 2 + [""] * 92
+    pages = [("//a.example", f"<div>{b}</div><div>{e}</div>") for b, e in zip(bodies, extras)]
+    # One page under several addresses does not repeat itself, and neither does another host.
+    pages += [pages[0]] * 5
+    articles = [[body, *[quote] * (number < 15)] for number, body in enumerate(bodies[:20])]
+    pages += [("//b.example", f"<article>{'<p>'.join([*a, plea])}</article>") for a in articles]
+    wanted = [*bodies, *[bodies[0]] * 5, *map(" ".join, articles)]
+    found = extract(spark, pages, part_bytes=part_bytes)
+    wrong = sum(text != own for text, own in zip(found, wanted, strict=True))
+    assert wrong == 0
+
+
 def test_an_article_loses_the_template_but_keeps_reprinted_text(spark):
     dice = random.Random(3)
     plea, quote, story = prose(dice, 12), prose(dice, 20), prose(dice, 80)
