@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roompulse.functions.binding import let
 from roompulse.llm.edit_distance import similar
 from roompulse.llm.groups import components, merged, neighbourhoods, with_strays, with_summary
-from roompulse.llm.simhash import BUCKETS, LETTER, normalise, simhash
+from roompulse.llm.simhash import BUCKETS, LETTER, letter_keys, normalise, simhash
 from roompulse.llm.sketches import SKETCH, bands, resemble, sketch
 from roompulse.llm.tables import store, store_outcome, with_text
 from roompulse.llm.text import WORD
@@ -54,7 +54,8 @@ def _neighbours(crowded: DataFrame, lines: DataFrame) -> DataFrame:
 def _by_pigeonholes(lines: DataFrame) -> DataFrame:
     signed = store(simhash(lines.selectExpr("id", "text AS line")).select("id", *BUCKETS)).rows
     postings = signed.select("id", F.stack(F.lit(len(BUCKETS)), *BUCKETS).alias("bucket"))
-    return _neighbours(_crowded(postings.where("bucket IS NOT NULL")), lines)
+    lettered = store(lines.select("id", F.explode(letter_keys(F.col("text"))).alias("bucket"))).rows
+    return _neighbours(_crowded(postings.where("bucket IS NOT NULL").union(lettered)), lines)
 
 
 def _by_bands(lines: DataFrame, sketches: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ A line is normalised to its lower-cased runs of letters and digits. Its SimHash
 and its projections are sparse: each word votes on the bits of one block only. Replacing a word can
 therefore disturb two blocks at most, and by the pigeonhole principle the other two still agree. In
 long lines the majority vote absorbs further edits.
+
+A line with few long words has few voters or none, so every line also gets keys from its letters.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ BUCKETS = {f"bucket_{a}_{b}": (a, b) for a, b in combinations(range(BLOCKS), 2)}
 # Shorter words are mostly function words. Their votes would make all lines of a language alike.
 MIN_VOTER_LETTERS = 4
 
+# Up to this length, a similarity of 0.8 allows two edits at most.
+_SHORT_LETTERS = 14
+
 # One sum counts the votes on four bits at once, each in a lane of its own. With five sums, a block
 # has 20 sign bits. A lane runs over only beyond 2,047 votes, and then alike for equal words.
 LANE_BITS = 11
@@ -88,3 +93,27 @@ def simhash(lines: DataFrame) -> DataFrame:
     signs = {f"signs_{block}": _signs(block) for block in range(BLOCKS)}
     signed = hashed.selectExpr(*keys, *voters).groupBy(keys).agg(*tallies).withColumns(signs)
     return signed.select(*keys, *signs, *(_bucket(*pair).alias(n) for n, pair in BUCKETS.items()))
+
+
+def letter_keys(text: Column) -> Column:
+    """Distinct keys of a normalised `text` that need no words.
+
+    Two short texts with a similarity of 0.8 become equal when up to a fifth of the letters of each
+    are deleted. Of two longer ones that are one edit apart, the first or the last halves are equal.
+    """
+    size = F.length(text)
+
+    def shortened(own: Column, first: Column) -> Column:
+        """`own` without each letter in turn from the `first` on, and at last with all of them."""
+        places = F.sequence(first, F.length(own) + 1)
+        return F.transform(places, lambda place: F.overlay(own, F.lit(""), place, 1))
+
+    once = shortened(text, F.lit(1))
+    twice = F.flatten(F.transform(once, lambda own, index: shortened(own, index + 1)))
+    variants = F.when(size < 5, F.array(text)).when(size < 10, once).otherwise(twice)
+    deletions = F.transform(variants, lambda variant: F.xxhash64(variant))
+    # An inserted letter can move the middle, so halves are also cut as for one letter less.
+    cuts = [(side, F.shiftright(size - less, 1)) for side in (F.left, F.right) for less in (0, 1)]
+    halves = F.array(*(F.xxhash64(side(text, half), F.lit(side is F.left)) for side, half in cuts))
+    keys = F.when(size > _SHORT_LETTERS, halves).when(size < _SHORT_LETTERS, deletions)
+    return F.array_distinct(keys.otherwise(F.concat(halves, deletions)))

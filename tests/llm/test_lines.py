@@ -109,6 +109,24 @@ def test_case_and_punctuation_do_not_tell_even_short_lines_apart(spark):
     assert_same_rows(lines.dedup_lines(docs).select("text"), [(first,), ("go on",)])
 
 
+def test_lines_with_few_words_equal_comparing_all_pairs(spark):
+    # The page footers and the runs of Chinese, Thai and Latin letters are made up for the test.
+    dice = random.Random(6)
+    texts = ["page 12 of 340", "page 13 of 340"]
+    texts += ["".join(dice.choices("xyz", k=dice.randint(3, 14))) for _ in range(150)]
+    for first, letters in ((0x4E00, 2000), (0x0E01, 46)):
+        for size in (5, 9, 13, 14, 15, 16, 17, 40, 120):
+            for removed in (0, 1):
+                line = "".join(chr(first + dice.randrange(1, letters)) for _ in range(size))
+                texts += [line, line[: size // 2] + chr(first) + line[size // 2 + removed :]]
+
+    pairs = combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if is_similar(texts[a], texts[b])]
+    firsts = set(samples.smallest_reachable(range(len(texts)), links).values())
+    left = lines.dedup_lines(documents(spark, enumerate(texts)), drop_emptied=True).collect()
+    assert {row.doc_id for row in left} == firsts
+
+
 def test_the_query_runs_no_python_and_leaves_no_repeated_line(spark, corpus, monkeypatch):
     def checked(rows, **figures):
         assert_distributed(rows)
