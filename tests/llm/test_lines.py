@@ -155,3 +155,19 @@ def test_odd_rows_keep_their_columns(spark, drop_emptied):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert lines.dedup_lines(documents(spark, [])).collect() == []
+
+
+def test_long_lines_of_one_vocabulary_do_not_meet_by_chance(spark, monkeypatch):
+    dice, neighbours, crowded = random.Random(7), lines._neighbours, []
+    vocabulary = prose(dice, 300).split()
+    texts = [" ".join(dice.choices(vocabulary, k=150)) for _ in range(300)]
+    copies = [edited(dice, text, 20) for text in texts[:3]]
+
+    def counted(postings, table):
+        crowded.append(postings.count())
+        return neighbours(postings, table)
+
+    monkeypatch.setattr(lines, "_neighbours", counted)
+    left = lines.dedup_lines(documents(spark, enumerate(texts + copies)), drop_emptied=True)
+    assert {row.doc_id for row in left.collect()} == set(range(len(texts)))
+    assert sum(crowded) < len(texts)
