@@ -16,7 +16,8 @@ from roompulse.graph.adjacency import STEPS_PER_SAVE, Adjacency
 from roompulse.graph.build import Graph, both_ways, neighbour_counts
 from roompulse.scratch import LoopState, materialize
 
-_TIGHTENING_STEPS = 2
+# When under this share of the candidates is leaving, a step costs much less than saving them.
+_FEW_LEAVING = 0.01
 
 
 def _supporters(adjacency: Adjacency, bounds: DataFrame) -> DataFrame:
@@ -34,17 +35,33 @@ def _supporters(adjacency: Adjacency, bounds: DataFrame) -> DataFrame:
     )
 
 
+def _bounds(adjacency: Adjacency, degrees: DataFrame) -> DataFrame:
+    """`(id, bound)`: a close upper bound on the core number of every vertex with a neighbour.
+
+    A core number is at most the h-index of the neighbours' bounds (Lü et al., 2016). Such a step
+    sends one message per edge, and is repeated while peeling the same levels would send more.
+    """
+    bounds, loop = degrees.toDF("id", "bound"), LoopState()
+    h_index = F.expr("max(least(bound, support)) AS bound")
+    before = degrees.selectExpr("coalesce(sum(double(neighbours) * neighbours), 0)").first()[0]
+    while True:
+        tighter = _supporters(adjacency, bounds).groupBy("id")
+        saved, figures = loop.save(
+            tighter.agg(h_index, F.max("support").alias("neighbours")),
+            messages="coalesce(sum(double(bound) * neighbours), 0)",
+        )
+        bounds = saved.drop("neighbours")
+        if before - figures["messages"] <= adjacency.size / 2:
+            return bounds
+        before = figures["messages"]
+
+
 def _candidates(adjacency: Adjacency, degrees: DataFrame) -> DataFrame:
     """`(id, k, support)` for every k-core from 2 up that a vertex may belong to.
 
-    A core number is at most the h-index of the neighbours' bounds (Lü et al., 2016), which
-    tightens the degree quickly. `support` counts the neighbours that are candidates too.
+    `support` counts the neighbours that are candidates too.
     """
-    bounds = degrees.toDF("id", "bound")
-    h_index = F.expr("max(least(bound, support)) AS bound")
-    for _ in range(_TIGHTENING_STEPS):
-        bounds = _supporters(adjacency, bounds).groupBy("id").agg(h_index)
-    bounds = materialize(bounds)
+    bounds = _bounds(adjacency, degrees)
     # A vertex is a candidate up to its own bound, with no support above its neighbours' bounds.
     unsupported = bounds.selectExpr("id", "bound", "0L AS support", "1L AS next_bound")
     ranges = _supporters(adjacency, bounds).union(unsupported).join(bounds.toDF("id", "own"), "id")
@@ -56,12 +73,25 @@ def _candidates(adjacency: Adjacency, degrees: DataFrame) -> DataFrame:
     )
 
 
-def _peel(adjacency: Adjacency, candidates: DataFrame) -> DataFrame:
-    """One step: candidates short of support leave, and withdraw theirs from their neighbours."""
-    withdrawn = adjacency.send(candidates.where("support < k")).selectExpr("id", "k", "-1L")
-    changes = candidates.where("support >= k").union(withdrawn)
-    remaining = changes.groupBy("id", "k").agg(F.sum("support").alias("support"))
-    return remaining.where("support >= 0")
+def _peel(adjacency: Adjacency, candidates: DataFrame, steps: int) -> DataFrame:
+    """Candidates short of support leave and withdraw theirs from their neighbours, `steps` times.
+
+    Between the steps only those that have left are carried, and the others are merely looked up.
+    """
+    short = candidates.where("support < k").select("id", "k")
+    # Without the test for null, the outer join could not reuse the shuffle of the inner ones.
+    supported = candidates.where("id IS NOT NULL AND support >= k")
+
+    def without(gone: DataFrame, how: str) -> DataFrame:
+        lost = adjacency.send(gone).groupBy("id", "k").count().hint("shuffle_hash")
+        left = "support - coalesce(count, 0) AS support"
+        return supported.join(lost, ["id", "k"], how).selectExpr("id", "k", left)
+
+    gone = short
+    for _ in range(steps - 1):
+        gone = short.union(without(gone, "inner").where("support < k").select("id", "k"))
+    after = without(gone, "left")
+    return after.join(gone.hint("shuffle_hash"), ["id", "k"], "left_anti")
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -79,6 +109,7 @@ def core_numbers(graph: Graph) -> DataFrame:
             candidates, found = loop.save(
                 candidates,
                 levels="size(collect_set(k))",
+                leaving="avg(int(support < k))",
                 moving="to_json(collect_set(IF(support < k, k, NULL)))",
             )
             moving = json.loads(found["moving"])
@@ -88,7 +119,7 @@ def core_numbers(graph: Graph) -> DataFrame:
                 candidates = candidates.where(F.col("k").isin(moving))
             if not moving:
                 break
-            for _ in range(STEPS_PER_SAVE):
-                candidates = _peel(adjacency, candidates)
+            steps = STEPS_PER_SAVE if found["leaving"] < _FEW_LEAVING else 1
+            candidates = _peel(adjacency, candidates, steps)
     cores = reduce(DataFrame.union, members).groupBy("id").agg(F.expr("int(max(k)) AS core"))
     return degrees.join(cores, "id")

@@ -16,7 +16,7 @@ from roompulse.graph.suggestions import suggest_friends
 from roompulse.scratch import LoopState
 from tests.brute_force import PlainGraph, roc_area
 from tests.builders import frame, graph
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 ISOLATED = [900, 900, 2**32 - 1]
 
@@ -189,3 +189,16 @@ def test_embeddings_predict_held_out_links_despite_a_star(spark):
     strangers = [dice.sample(range(500), 2) for _ in held_out]
     cosines = [np.dot(vectors[a], vectors[b]) for a, b in held_out + strangers]
     assert roc_area(cosines, [True] * 200 + [False] * 200) > 0.9
+
+
+def test_a_long_cascade_does_not_regroup_the_candidates_that_stay(spark, monkeypatch):
+    edges = [*combinations(range(25), 2), *pairwise(range(24, 38)), (30, 50), (50, 51)]
+    save, plans = LoopState.save, []
+
+    def recorded(loop, rows, **figures):
+        plans.append(physical_plan(rows))
+        return save(loop, rows, **figures)
+
+    monkeypatch.setattr(LoopState, "save", recorded)
+    assert_same_rows(cores.core_numbers(graph(spark, edges)), PlainGraph(edges).cores())
+    assert sum("sum(support" in plan for plan in plans) == 1
