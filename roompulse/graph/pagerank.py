@@ -10,11 +10,14 @@ total shrinks; `rank` is the final score scaled back to an average of 1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roompulse.graph.adjacency import STEPS_PER_SAVE, Adjacency
 from roompulse.graph.build import Graph
+from roompulse.operators.skew import with_group_summary
 from roompulse.scratch import LoopState, materialize
 
 ITERATIONS = 3
@@ -22,12 +25,20 @@ RESET_PROBABILITY = 0.001
 CUSTOMARY_RESET_PROBABILITY = 0.15
 
 
+def _check_reset(reset: float) -> None:
+    if not 0 <= reset <= 1:
+        raise ValueError(f"the reset probability must lie between 0 and 1, not {reset}")
+
+
+def _total(name: str) -> Column:
+    return F.sum(name).alias(name)
+
+
 class _Walk:
     """The step above, on states of `(id, weight, out_degree, score)`."""
 
     def __init__(self, graph: Graph, adjacency: Adjacency, reset: float, weights: DataFrame | None):
-        if not 0 <= reset <= 1:
-            raise ValueError(f"the reset probability must lie between 0 and 1, not {reset}")
+        _check_reset(reset)
         vertices = (
             adjacency.edges.selectExpr("stack(2, src, copies, dst, 0L) AS (id, out_degree)")
             .union(graph.rooms.selectExpr("id", "0L"))
@@ -42,7 +53,7 @@ class _Walk:
         self._adjacency = adjacency
         self._restarts = self.vertices.withColumn("score", F.col("weight") * reset)
         self._share = f"{1 - reset!r}D * score * copies / out_degree"
-        self._totals = [F.sum(name).alias(name) for name in ("weight", "out_degree", "score")]
+        self._totals = [_total(name) for name in ("weight", "out_degree", "score")]
 
     def start(self, score: float) -> DataFrame:
         """The state in which every vertex has `score` times its weight."""
@@ -96,16 +107,31 @@ def converged_pagerank(
     """
     if reset_probability <= 0 or tolerance <= 0:
         raise ValueError("convergence needs a positive reset probability and tolerance")
-    with Adjacency(graph.counted_edges()) as adjacency:
-        walk, loop = _Walk(graph, adjacency, reset_probability, None), LoopState()
-        first_block = walk.advance(walk.start(reset_probability), STEPS_PER_SAVE - 1)
-        state, _ = loop.save(first_block.withColumn("first_gain", F.col("score")))
+    _check_reset(reset_probability)
+    edges = with_group_summary(materialize(graph.counted_edges()), "src", out_degree="sum(copies)")
+    share = f"{1 - reset_probability!r}D * copies / out_degree AS share"
+    with Adjacency(edges.selectExpr("src", "dst", share)) as adjacency:
+
+        def passed_on(gains: DataFrame, *others: DataFrame) -> DataFrame:
+            shares = adjacency.send(gains).selectExpr("id", "gain * share AS gain")
+            return reduce(DataFrame.union, others, shares).groupBy("id").agg(_total("gain"))
+
+        vertices = materialize(Graph(graph.rooms, adjacency.edges).vertices())
+        gains = restarts = vertices.withColumn("gain", F.lit(float(reset_probability)))
+        for _ in range(STEPS_PER_SAVE - 1):
+            gains = passed_on(gains, restarts)
+        loop = LoopState()
+        state, _ = loop.save(gains.selectExpr("*", "gain AS first_gain", "gain AS score"))
         while True:
-            before = state.selectExpr("id", "first_gain", "score AS before")
+            # Only the gains travel. A vertex that no cycle feeds soon has none and falls silent.
+            gains = state.where("gain > 0").select("id", "gain")
+            for _ in range(STEPS_PER_SAVE):
+                gains = passed_on(gains)
+            gained = state.drop("gain").join(gains.hint("shuffle_hash"), "id", "left")
             state, figures = loop.save(
-                walk.advance(state, STEPS_PER_SAVE).join(before, "id"),
-                gain="coalesce(max((score - before) / first_gain), 0)",
-                mean="avg(score)",
+                gained.fillna({"gain": 0.0}).withColumn("score", F.expr("score + gain")),
+                gain="coalesce(max(gain / first_gain), 0)",
+                mean="coalesce(avg(score), 1)",
             )
             if figures["gain"] <= tolerance / (1 + tolerance):
-                return _scaled(state, figures["mean"]).drop("weight")
+                return state.select("id", (F.col("score") / figures["mean"]).alias("rank"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from roompulse.graph import components, cores, distances, suggestions
+from roompulse.graph.adjacency import Adjacency
 from roompulse.graph.embeddings import room_vectors
 from roompulse.graph.pagerank import converged_pagerank, pagerank
 from roompulse.graph.similarity import similar_rooms
@@ -202,3 +203,16 @@ def test_a_long_cascade_does_not_regroup_the_candidates_that_stay(spark, monkeyp
     monkeypatch.setattr(LoopState, "save", recorded)
     assert_same_rows(cores.core_numbers(graph(spark, edges)), PlainGraph(edges).cores())
     assert sum("sum(support" in plan for plan in plans) == 1
+
+
+def test_vertices_whose_rank_is_final_send_nothing_more(spark, monkeypatch):
+    edges, send, senders = [(v, 0) for v in range(1, 20)] + [(0, 50)], Adjacency.send, []
+
+    def counted(adjacency, state):
+        senders.append(state.count())
+        return send(adjacency, state)
+
+    monkeypatch.setattr(Adjacency, "send", counted)
+    found = dict(converged_pagerank(graph(spark, edges)).collect())
+    assert found == pytest.approx(PlainGraph(edges).pagerank(300, 0.15))
+    assert senders[-1] == 0
