@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roompulse.llm import lines, queries, tables
-from roompulse.llm.edit_distance import similar
+from roompulse.llm.edit_distance import _distance_of_starts, similar
 from roompulse.llm.simhash import BLOCKS, LANE_BITS, simhash
 from tests.builders import frame
 from tests.compare import assert_distributed, assert_same_rows
@@ -171,3 +171,15 @@ def test_long_lines_of_one_vocabulary_do_not_meet_by_chance(spark, monkeypatch):
     left = lines.dedup_lines(documents(spark, enumerate(texts + copies)), drop_emptied=True)
     assert {row.doc_id for row in left.collect()} == set(range(len(texts)))
     assert sum(crowded) < len(texts)
+
+
+def test_the_starts_of_unrelated_lines_are_enough_to_tell_them_apart(spark):
+    dice = random.Random(8)
+    texts = [prose(dice, 60) for _ in range(40)]
+    pairs = [(text, prose(dice, 60), True) for text in texts]
+    pairs += [(text, prose(dice, 6) + text[cut:], False) for cut, text in enumerate(texts)]
+    bound = _distance_of_starts(F.col("a"), F.col("b"), F.lit(96))
+    table = frame(spark, pairs, "a string, b string, unrelated boolean")
+    found = table.select("unrelated", bound, F.levenshtein("a", "b"))
+    for unrelated, low, exact in found.collect():
+        assert low <= exact and (low > 96) == unrelated
