@@ -8,6 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from roompulse import scratch
 from roompulse.graph import components, cores, distances, suggestions
 from roompulse.graph.adjacency import Adjacency
 from roompulse.graph.embeddings import room_vectors
@@ -15,6 +16,7 @@ from roompulse.graph.pagerank import converged_pagerank, pagerank
 from roompulse.graph.similarity import similar_rooms
 from roompulse.graph.suggestions import suggest_friends
 from roompulse.scratch import LoopState
+from roompulse.storage import first_match
 from tests.brute_force import PlainGraph, roc_area
 from tests.builders import frame, graph
 from tests.compare import assert_same_rows, physical_plan
@@ -216,3 +218,23 @@ def test_vertices_whose_rank_is_final_send_nothing_more(spark, monkeypatch):
     found = dict(converged_pagerank(graph(spark, edges)).collect())
     assert found == pytest.approx(PlainGraph(edges).pagerank(300, 0.15))
     assert senders[-1] == 0
+
+
+def test_betweenness_holds_the_paths_of_one_batch_of_pivots_at_a_time(spark, monkeypatch):
+    edges = ring([1, 2, 3, 4]) + [(4, 5), (5, 6)] + [(7, 8), (8, 9)]
+    write, tables, held = scratch._write, {}, []
+
+    def recorded(rows, path, figures):
+        saved = write(rows, path, figures)
+        if "paths" in rows.columns:
+            tables[path] = {row.pivot for row in saved[0].collect()}
+            kept = (pivots for own, pivots in tables.items() if first_match(spark, own))
+            held.append(len(set().union(*kept)))
+        return saved
+
+    monkeypatch.setattr(scratch, "_write", recorded)
+    monkeypatch.setattr(distances, "_BATCH_MESSAGES", 4 * 2 * len(edges))
+    found = dict(distances.estimated_betweenness(graph(spark, edges)).collect())
+    assert found == pytest.approx(PlainGraph(edges).betweenness())
+    assert max(held) == 4
+    assert not any(first_match(spark, path) for path in tables)
