@@ -3,7 +3,7 @@
 This is iterated random projection (FastRP; Chen et al., 2019). Each room starts with a random
 signature and repeatedly takes in its neighbours' vectors, which factorizes the graph's
 several-hop proximities without forming them. No model is held in one place, and the work is
-linear in the edges.
+linear in the edges. Only one hop's messages are on disk at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roompulse.graph.adjacency import Adjacency
 from roompulse.graph.build import Graph, both_ways
-from roompulse.scratch import LoopState
+from roompulse.scratch import LoopState, freeing_shuffles
 
 
 def room_vectors(graph: Graph, dimensions: int = 64, hops: int = 6, seed: int = 0) -> DataFrame:
@@ -26,7 +26,8 @@ def room_vectors(graph: Graph, dimensions: int = 64, hops: int = 6, seed: int =
     strength = f"pow(count, -0.25) / {length} AS strength"
     loops = graph.vertices().select("id", "id")
 
-    with Adjacency(both_ways(graph.pairs()).union(loops)) as adjacency:
+    edges = both_ways(graph.pairs()).union(loops)
+    with Adjacency(edges) as adjacency, freeing_shuffles(edges.sparkSession):
         circles = adjacency.edges.groupBy(F.col("src").alias("id")).count()
         vectors, loop = circles.selectExpr("id", "count", *signature), LoopState()
         for _ in range(hops):

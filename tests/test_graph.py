@@ -238,3 +238,17 @@ def test_betweenness_holds_the_paths_of_one_batch_of_pivots_at_a_time(spark, mon
     assert found == pytest.approx(PlainGraph(edges).betweenness())
     assert max(held) == 4
     assert not any(first_match(spark, path) for path in tables)
+
+
+def test_embeddings_drop_the_shuffle_files_of_each_hop(spark, monkeypatch):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    session, save, seen = spark.newSession(), LoopState.save, []
+    session.conf.set(setting, "false")
+
+    def recorded(loop, rows, **figures):
+        seen.append(session.conf.get(setting))
+        return save(loop, rows, **figures)
+
+    monkeypatch.setattr(LoopState, "save", recorded)
+    assert room_vectors(graph(session, ring([1, 2, 3])), dimensions=4, hops=2).count() == 3
+    assert seen == ["true", "true"] and session.conf.get(setting) == "false"
