@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from roompulse.plans import clauses, models
 from roompulse.sources import archive
 from tests.brute_force import roc_area
 from tests.builders import frame, friend, history, recrawls, room_docs
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 from tests.odd_archive import odd_tables, write_archive
 
 DAY = 24 * 60
@@ -196,3 +197,12 @@ def test_every_friend_of_a_friend_is_scored_without_held_out_recrawls(salting_sp
 def test_links_are_scored_even_if_nothing_was_recrawled(spark):
     docs = room_docs(spark, [(1, [friend(2)]), (2, [friend(3), friend(1)])])
     assert_same_rows(score_new_links(docs, recrawls(spark, [])), [(1, 3, None, False, 0.5)])
+
+
+def test_beliefs_are_shuffled_as_whole_vectors(spark):
+    edges = frame(spark, [(1, 2, 50), (2, 1, 50)], "src bigint, dst bigint, weight bigint")
+    seeds = frame(spark, [(1, "a"), (2, "a"), (3, "b")], "id bigint, cate string")
+    with Adjacency(edges) as voters:
+        beliefs = _spread(voters, seeds)
+        assert not re.search(r"hashpartitioning\(id#\w+, [a-z_]", physical_plan(beliefs))
+        assert_same_rows(beliefs, [(1, "a", 1_500_000), (2, "a", 1_500_000), (3, "b", 500_000)])
