@@ -91,3 +91,19 @@ def test_a_grid_join_equals_a_plain_join_and_spreads_the_heavy_key(rows):
     assert_same_rows(joined, left.join(right, "key"))
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("size", [2000, 6000])
+def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(skew.SHARD_ROWS_SETTING, "40")
+    session.conf.set("spark.roompulse.taskRows", "400")
+
+    def placed(group):
+        return group.withColumn("task", F.spark_partition_id())
+
+    table = session.range(size).selectExpr("id DIV 5 AS key")
+    loads = skew.by_group_size(table, "key", placed, placed).groupBy("task").count().collect()
+    assert sum(load for _, load in loads) == size
+    assert max(load for _, load in loads) < 800
