@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from roompulse import schemas
 from roompulse.functions.clock import CRAWL_SLOT, MINUTE, duration, period_start
 from roompulse.functions.heat import EXACT, heat_total, reported
+from roompulse.operators.skew import tasks_for
 from roompulse.scratch import cached
 from roompulse.session import shuffle_partitions
 from roompulse.sinks.room_table import FOLD_EVERY, RoomTable
-from roompulse.sinks.tables import EpochLog, PartitionedTable, by_day, by_hour, hash_bucket
+from roompulse.sinks.tables import EpochLog, Layout, PartitionedTable, by_day, by_hour, hash_bucket
 from roompulse.storage import Location
 from roompulse.streaming.runner import MicroBatch, StreamOptions, start_stream
 
@@ -89,7 +90,7 @@ class DistinctObservations(EpochLog):
     def __init__(self, spark: SparkSession, location: Location):
         bucket = F.concat(F.lit("unknown-"), hash_bucket(UNTIMED_BUCKETS, *self.IDENTITY))
         hour = F.when(F.isnull("crawled_at"), bucket).otherwise(by_hour("crawled_at")["hour"])
-        super().__init__(spark, location, self.SCHEMA, {"hour": hour})
+        super().__init__(spark, location, self.SCHEMA, {"hour": hour}, Layout.AS_GIVEN)
         self._earlier = EpochLog(
             spark, location / "_earlier_arrivals/log", self.SCHEMA, {"hour": hour}
         )
@@ -111,14 +112,30 @@ class DistinctObservations(EpochLog):
         joined = rows.alias("own").join(other.alias("other"), is_copy, "left")
         return joined.selectExpr("own.*", "other.arrived_at AS other_arrival")
 
+    def _compared(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The first arrivals among `rows`, with the `other_arrival` of a `stored` copy.
+
+        One shuffle by ranges of crawl time brings copies together and clusters the rows by hour.
+        """
+        both = rows.select(*self.IDENTITY, "arrived_at").unionByName(
+            stored.selectExpr(*self.IDENTITY, "arrived_at AS other_arrival"),
+            allowMissingColumns=True,
+        )
+        tasks = max(tasks_for(both), self._spark.sparkContext.defaultParallelism)
+        ranged = both.repartitionByRange(tasks, *reversed(self.IDENTITY))
+        firsts = (F.min(name).alias(name) for name in ("arrived_at", "other_arrival"))
+        return ranged.groupBy(*self.IDENTITY).agg(*firsts).where("arrived_at IS NOT NULL")
+
     def _add(self, batch: MicroBatch) -> None:
         # Matching crawl times first spares most stored rows the shuffle on all of their columns.
-        untimed = F.when(F.isnull("crawled_at"), F.xxhash64(*self.IDENTITY))
-        moment = F.xxhash64("crawled_at", untimed).alias("moment")
-        with cached(self._first_arrivals(batch.rows)) as first:
-            stored = self.read(first).where(F.col("epoch") < batch.epoch).select("*", moment)
-            likely = stored.join(first.select(moment).distinct(), "moment", "left_semi")
-            with cached(self._with_arrival_in(first, likely)) as compared:
+        untimed = F.isnull("crawled_at")
+        content = (F.when(untimed, F.col(name)).alias(name) for name in self.IDENTITY[:-1])
+        moment = F.xxhash64("crawled_at", F.when(untimed, F.xxhash64(*self.IDENTITY)))
+        with cached(batch.rows.select(*content, "crawled_at").distinct()) as times:
+            stored = self.read(times).where(F.col("epoch") < batch.epoch)
+            moments = times.select(moment.alias("moment"))
+            likely = stored.withColumn("moment", moment).join(moments, "moment", "left_semi")
+            with cached(self._compared(batch.rows, likely)) as compared:
                 self._earlier.append(compared.where("arrived_at < other_arrival"), batch.epoch)
                 self.append(compared.where("other_arrival IS NULL"), batch.epoch)
 

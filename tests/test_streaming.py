@@ -25,7 +25,7 @@ from roompulse.streaming.replay import deliver_lines, deliver_records, halves
 from roompulse.streaming.runner import StreamOptions
 from roompulse.streaming.surges import SurgeAlerts
 from tests.builders import at, friend, heat_lines, history, line, recrawls, room_docs
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 
 class Site:
@@ -365,3 +365,14 @@ def test_halves_cover_the_archive_in_order_of_arrival(spark):
     rows = history(spark, [("a", "x", n, 1, 0, n // 3) for n in range(30)])
     early, late = ([row.hot for row in half.collect()] for half in halves(rows))
     assert (early, late) == (list(range(12)), list(range(12, 30)))
+
+
+def test_new_and_stored_observations_meet_in_one_shuffle(site):
+    known, empty = ("a", "x", 1, 1, 0), (None,) * 5
+    rows = history(site.spark, [(*known, 3), (*known, 2), (*empty, 5), (*empty, 4)])
+    stored = history(site.spark, [(*known, 1), ("a", "x", 2, 1, 0, 1)])
+    compared = DistinctObservations(site.spark, site.out)._compared(rows, stored)
+
+    assert physical_plan(compared).count("Exchange") == 1
+    found = compared.select("hot", "arrived_at", "other_arrival")
+    assert_same_rows(found, [(1, at(2), at(1)), (None, at(4), None)])
