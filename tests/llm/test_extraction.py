@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from roompulse.llm import queries
+from roompulse.llm import extraction, queries, tables
 from roompulse.llm.extraction import extract_main_text, pages_covering, suffix_array
 from roompulse.llm.markup import read_blocks
 from tests.builders import frame
@@ -122,3 +122,20 @@ def test_odd_rows_each_get_a_text(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert extract(spark, []) == []
+
+
+def test_counts_that_cannot_change_a_text_are_not_stored(spark, monkeypatch):
+    dice, sizes = random.Random(5), []
+    plea, own = prose(dice, 12), prose(dice, 20)
+    bodies = [prose(dice, 200) for _ in range(60)]
+    pages = [("//a.example", f"<article><p>{body}<p>{plea}</article>") for body in bodies]
+    pages.append(("//a.example", f"<div>{own}</div><div>{bodies[0]}</div>"))
+
+    def counted(rows):
+        stored = tables.store(rows, size="count(*)")
+        sizes.append(stored.figures["size"])
+        return stored
+
+    monkeypatch.setattr(extraction, "store", counted)
+    assert extract(spark, pages, part_bytes=200_000) == [*bodies, own]
+    assert max(sizes) < 1000
