@@ -14,7 +14,7 @@ from roompulse.llm import extraction, queries, tables
 from roompulse.llm.extraction import extract_main_text, pages_covering, suffix_array
 from roompulse.llm.markup import read_blocks
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm.samples import LONG, edited, prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -139,3 +139,35 @@ def test_counts_that_cannot_change_a_text_are_not_stored(spark, monkeypatch):
     monkeypatch.setattr(extraction, "store", counted)
     assert extract(spark, pages, part_bytes=200_000) == [*bodies, own]
     assert max(sizes) < 1000
+
+
+def templated_pages():
+    """Articles of one host that end alike, some of them twice, and their main texts."""
+    dice = random.Random(6)
+    plea, bodies = prose(dice, 12), [prose(dice, 50) for _ in range(60)]
+    bodies += bodies[:5]
+    return [("//a.example", f"<article><p>{body}<p>{plea}</article>") for body in bodies], bodies
+
+
+def test_parsed_pages_are_shuffled_only_once(spark, monkeypatch):
+    (pages, bodies), plans = templated_pages(), []
+
+    def planned(rows):
+        plans.append(physical_plan(rows))
+        return tables.store(rows)
+
+    monkeypatch.setattr(extraction, "store", planned)
+    found = extract_main_text(
+        frame(spark, [(i, *page) for i, page in enumerate(pages)], PAGES), part_bytes=50_000
+    )
+    plans.append(physical_plan(found))
+    assert len(re.findall(r"hashpartitioning\(part#.*REPARTITION_BY_NUM", "\n".join(plans))) == 1
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|Groups", plans[-1])
+    assert [row.text for row in sorted(found.collect())] == bodies
+
+
+def test_texts_are_the_same_in_passes_and_without_broadcasts(spark, monkeypatch):
+    pages, bodies = templated_pages()
+    monkeypatch.setattr(extraction, "_PASS_BYTES", 1)
+    monkeypatch.setattr(extraction, "_BROADCAST_ENTRIES", 0)
+    assert extract(spark, pages, part_bytes=50_000) == bodies
