@@ -183,3 +183,26 @@ def test_the_starts_of_unrelated_lines_are_enough_to_tell_them_apart(spark):
     found = table.select("unrelated", bound, F.levenshtein("a", "b"))
     for unrelated, low, exact in found.collect():
         assert low <= exact and (low > 96) == unrelated
+
+
+def test_lines_that_only_quote_one_passage_are_told_apart_by_their_ends(spark, monkeypatch):
+    dice = random.Random(9)
+    passage = prose(dice, 40)
+    texts = [f"{passage} {prose(dice, 60)}" for _ in range(20)]
+    refused = F.raise_error("compared word by word").cast("int")
+    monkeypatch.setattr("roompulse.llm.edit_distance._greedy_distance", lambda a, b: refused)
+    docs = documents(spark, enumerate(texts))
+    assert_same_rows(lines.dedup_lines(docs), docs)
+
+
+def test_doubting_a_pair_does_not_change_its_verdict(spark):
+    dice = random.Random(10)
+    texts = [prose(dice, dice.randint(1, 40)).replace("e", "é") for _ in range(300)]
+    pairs = [(t, edited(dice, t, dice.randint(0, t.count(" ") // 2))) for t in texts]
+    pairs += [(t, prose(dice, 2) + t[: -dice.randint(1, 30)]) for t in texts]
+    pairs += [(t, t[dice.randint(1, 30) :] + prose(dice, 2)) for t in texts]
+    table = frame(spark, [(a, b.strip()) for a, b in pairs], "a string, b string")
+    exact = F.expr("5 * levenshtein(a, b) <= greatest(length(a), length(b))")
+    found, wanted = zip(*table.select(similar(F.col("a"), F.col("b"), 0.8, True), exact).collect())
+    assert found == wanted
+    assert 200 < sum(found) < 700
