@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import mmap
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -42,3 +45,17 @@ def test_spanning_links_connect_the_same_vertices(links):
     spanning = list(zip(*arrays.spanning_links(linked)))
     assert len(spanning) < 12
     assert smallest_reachable(range(12), spanning) == smallest_reachable(range(12), links)
+
+
+def test_memory_that_one_chunk_used_is_handed_back_before_the_next():
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    chunks = arrays.text_chunks([pa.record_batch({"text": ["a b"]})] * 2)
+    next(chunks)
+    work = [np.ones(8000) for _ in range(2000)]
+    # The few arrays that stay keep the allocator from shrinking its heap by itself.
+    work = work[49::50]
+    before = resident()
+    next(chunks)
+    assert before - resident() > 64 * 2**20

@@ -5,16 +5,17 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from roompulse.llm import queries
+from roompulse.llm import packing, queries
 from roompulse.llm.corpus import tokenizer_file
 from roompulse.llm.packing import assemble_sequences, pack_best_fit, plan_best_fit, token_pieces
 from tests.builders import frame
 from tests.compare import assert_same_rows
-from tests.llm.samples import ODD, documents, odd_documents
+from tests.llm.samples import ODD, documents, odd_documents, prose
 
 
 def plain_pieces(rows, vocabulary, capacity):
@@ -95,3 +96,13 @@ def test_lengths_that_fit_no_sequence_get_no_slot(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_best_fit(queries.training_pieces(documents(spark, [])), 2048).collect() == []
+
+
+def test_long_words_cannot_overfill_the_cache_of_spellings(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHE_BYTES", 50_000)
+    dice, tokenizer = random.Random(3), Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = packing._WordEncoder(tokenizer)
+    for text in [prose(dice, 200).replace(" ", "/") for _ in range(40)] * 2:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert 0 < encoder._known.nbytes <= 50_000
