@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import pytest
 
 from roompulse.llm import queries
 from roompulse.llm.corpus import labels
-from roompulse.llm.toxicity import score_toxicity
+from roompulse.llm.toxicity import _normalise, _typical_spans, score_toxicity
 from tests.brute_force import roc_area
 from tests.builders import frame
 from tests.llm.samples import LONG, ODD, documents, odd_documents, prose
@@ -90,3 +91,18 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data):
     assert roc_area(judged.score, judged.toxic == 1) > 0.95
     assert judged.predicted[judged.toxic == 1].mean() > 0.85
     assert judged.predicted[judged.toxic == 0].mean() < 0.01
+
+
+def test_finding_the_typical_words_takes_little_more_memory_than_the_sample():
+    dice = random.Random(11)
+    ordinary = _normalise(prose(dice, 50_000))
+    toxic = _normalise(" ".join(insulting(dice, 200) for _ in range(250)))
+    tracemalloc.start()
+    try:
+        spans = _typical_spans(toxic, ordinary, 20.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert {span.strip(b"\0") for span in spans} == {_normalise(w).strip(b"\0") for w in INSULTS}
+    assert len(spans) == 1000
+    assert peak < 10 * (len(toxic) + len(ordinary))
