@@ -206,3 +206,21 @@ def test_doubting_a_pair_does_not_change_its_verdict(spark):
     found, wanted = zip(*table.select(similar(F.col("a"), F.col("b"), 0.8, True), exact).collect())
     assert found == wanted
     assert 200 < sum(found) < 700
+
+
+def test_short_lines_and_those_around_one_quotation_are_compared_at_once(spark, monkeypatch):
+    dice = random.Random(11)
+    passage = prose(dice, 60)
+
+    def quoting(before, after):
+        return f"{prose(dice, before)} {passage} {prose(dice, after)}"
+
+    margins = [(20, 20), (4, 30), (30, 4), (2, 8), (8, 2)]
+    pairs = [(quoting(*margin), quoting(*margin), True) for margin in margins]
+    pairs += [(line := prose(dice, 10), edited(dice, line, n), False) for n in range(1, 6)]
+    refused = F.raise_error("compared word by word").cast("int")
+    monkeypatch.setattr("roompulse.llm.edit_distance._greedy_distance", lambda a, b: refused)
+    table = frame(spark, pairs, "a string, b string, doubtful boolean")
+    found = table.select(similar(F.col("a"), F.col("b"), 0.8, F.col("doubtful"))).collect()
+    assert [row[0] for row in found] == [is_similar(a, b) for a, b, _ in pairs]
+    assert [row[0] for row in found[:5]] == [False, False, False, True, True]
