@@ -5,12 +5,13 @@ from __future__ import annotations
 import html
 import random
 import re
+from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from roompulse.llm import extraction, queries, tables
+from roompulse.llm import extraction, markup, queries, tables
 from roompulse.llm.extraction import extract_main_text, pages_covering, suffix_array
 from roompulse.llm.markup import read_blocks
 from tests.builders import frame
@@ -171,3 +172,37 @@ def test_texts_are_the_same_in_passes_and_without_broadcasts(spark, monkeypatch)
     monkeypatch.setattr(extraction, "_PASS_BYTES", 1)
     monkeypatch.setattr(extraction, "_BROADCAST_ENTRIES", 0)
     assert extract(spark, pages, part_bytes=50_000) == bodies
+
+
+@pytest.mark.parametrize("vocabulary", [2**12, 2**20, 2**40])
+def test_only_tied_suffixes_are_sorted_again(monkeypatch, vocabulary):
+    tokens, sizes, argsort = np.random.default_rng(7).integers(vocabulary, size=900), [], np.argsort
+    tokens[400:430], tokens[-6:] = tokens[:30], tokens[:6]
+
+    def counted(keys):
+        sizes.append(len(keys))
+        return argsort(keys)
+
+    monkeypatch.setattr(np, "argsort", counted)
+    starts, shares = suffix_array(tokens, 8)
+    windows = sorted(tuple(tokens[start : start + 8]) for start in range(len(tokens)))
+    assert [tuple(tokens[start : start + 8]) for start in starts] == windows
+    assert shares.tolist() == [a == b for a, b in zip(windows, [None, *windows])]
+    assert sum(sizes) < 1.5 * len(tokens)
+
+
+def test_plain_tags_skip_the_tolerant_parser_and_read_the_same(monkeypatch):
+    dice = random.Random(8)
+    pieces = re.findall(r"<[^<>]*>|[^<]+", "".join(list(SINGLE_PAGES)[:7]))
+    pieces += ['<div class="ad">', '<p id="" hidden="">', '<a href="/?a&amp;b">', "<P>", "<", '"']
+    pages = ["".join(dice.choices(pieces, k=40)) for _ in range(1000)]
+    with monkeypatch.context() as tolerant:
+        for name in ("_PLAIN_START", "_PLAIN_END"):
+            tolerant.setattr(markup, name, re.compile("(?!)"))
+        wanted = list(map(read_blocks, pages))
+    assert list(map(read_blocks, pages)) == wanted
+
+    monkeypatch.delattr(HTMLParser, "parse_starttag")
+    monkeypatch.delattr(HTMLParser, "parse_endtag")
+    blocks = read_blocks('<div class="ad">buy</div><p>see\xa0<a href="/c" id="d">this</a> </p>')
+    assert [block.text for block in blocks] == ["buy", "see this"]
