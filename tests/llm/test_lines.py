@@ -224,3 +224,28 @@ def test_short_lines_and_those_around_one_quotation_are_compared_at_once(spark,
     found = table.select(similar(F.col("a"), F.col("b"), 0.8, F.col("doubtful"))).collect()
     assert [row[0] for row in found] == [is_similar(a, b) for a, b, _ in pairs]
     assert [row[0] for row in found[:5]] == [False, False, False, True, True]
+
+
+def test_the_pairs_of_lines_around_one_passage_are_compared_without_being_listed(
+    spark, monkeypatch
+):
+    dice, sizes, texts_of = random.Random(12), [], lines._texts
+    passage = prose(dice, 24)
+    originals = [f"{prose(dice, 9)} {passage} {prose(dice, 9)}" for _ in range(120)]
+    copies = [edited(dice, text, 3) for text in originals[:40]]
+
+    def one_leader(table, phrased, sketches):
+        """Leave the copies no way to their originals but through the passage's neighbourhood."""
+        leader = table.where(F.col("text") == originals[-1]).first().id
+        led = table.select(F.lit(leader).alias("leader"), "id", F.lit(False).alias("keyed"))
+        return led.where("id <> leader")
+
+    def counted(table, pairs):
+        sizes.append(pairs.count())
+        return texts_of(table, pairs)
+
+    monkeypatch.setattr(lines, "_candidates", one_leader)
+    monkeypatch.setattr(lines, "_texts", counted)
+    left = lines.dedup_lines(documents(spark, enumerate(originals + copies)), drop_emptied=True)
+    assert {row.doc_id for row in left.collect()} == set(range(len(originals)))
+    assert max(sizes) <= len(originals + copies)
