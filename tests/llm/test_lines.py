@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roompulse.llm import lines, queries, tables
 from roompulse.llm.edit_distance import _distance_of_starts, similar
-from roompulse.llm.simhash import BLOCKS, LANE_BITS, simhash
+from roompulse.llm.simhash import _CLAUSE, BLOCKS, LANE_BITS, LETTER, normalise, simhash
 from tests.builders import frame
 from tests.compare import assert_distributed, assert_same_rows
 from tests.llm import samples
@@ -249,3 +249,14 @@ def test_the_pairs_of_lines_around_one_passage_are_compared_without_being_listed
     left = lines.dedup_lines(documents(spark, enumerate(originals + copies)), drop_emptied=True)
     assert {row.doc_id for row in left.collect()} == set(range(len(originals)))
     assert max(sizes) <= len(originals + copies)
+
+
+def test_normalising_by_clauses_equals_normalising_word_by_word(spark):
+    # The garbled lines are made up for the test.
+    dice = random.Random(13)
+    texts = ["".join(dice.choices("aÉ7长́😀   ,-\t\xa0", k=size % 40)) for size in range(400)]
+    long = prose(dice, 100_000)
+    table = frame(spark, [(text,) for text in (*texts, long, None)], "text string")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(f"{LETTER}+"), 0)
+    assert table.where(~normalise(F.col("text")).eqNullSafe(F.concat_ws(" ", words))).isEmpty()
+    assert table.select(F.max(F.regexp_count("text", F.lit(_CLAUSE)))).first()[0] <= 20
