@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roompulse.llm import queries
 from roompulse.llm.arrays import mix
+from roompulse.llm.blocks import KeyRanges
 from roompulse.llm.language_model import Prior, Sampler, score_texts
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD, corpus_database, documents, odd_documents, words
@@ -29,6 +30,11 @@ def table_distribution(prior, customers, other_tables, base):
     return weights
 
 
+def in_separate_blocks(spark, rows):
+    spread = spark.sparkContext.parallelize(rows, len(rows))
+    return spark.createDataFrame(spread, "doc_id long, text string")
+
+
 @pytest.mark.parametrize("customers", [0, 1, 2, 7, 256, 257, 3000])
 @pytest.mark.parametrize(("other_tables", "base"), [(20, 0.1), (5000, 0.02)])
 def test_table_counts_follow_the_chinese_restaurant(customers, other_tables, base):
@@ -95,6 +101,47 @@ def test_odd_rows_are_each_scored(spark):
     assert all(-math.inf < row.score < 0 for row in rows)
 
 
+def test_a_seed_fixes_the_scores_of_repeated_null_and_empty_rows_across_blocks(spark):
+    # The texts are made up for the test. Some blocks have no repeated pair, and some own none.
+    rows = [
+        (1, "a b a b a b c", -4.946056215097326),
+        (1, "a b a b a b c", -4.946056215097326),
+        (1, "b c a", -3.159592587749901),
+        (None, "c a b", -2.9075103556583763),
+        (2, None, -0.6896509403978666),
+        (3, "", -0.6896509403978666),
+        (4, "a b new c", -4.079022155416223),
+        (5, "once only", -2.7430444724833043),
+        (6, "x " * 300, -8.184382991032217),
+    ]
+    docs = in_separate_blocks(spark, [row[:2] for row in rows])
+    found = score_texts(docs, F.expr("doc_id = 4"), Sampler(burn_in=1, samples=3))
+    assert_same_rows(
+        found.select("doc_id", "n_tokens", "score"),
+        [(doc_id, len(words(text)) + 1, score) for doc_id, text, score in rows],
+    )
+
+
+def test_blocks_send_lone_pairs_once_and_their_other_words_twice(spark, monkeypatch):
+    sent, tallies = spark.sparkContext.accumulator(0), KeyRanges.tallies
+
+    def counting_tallies(ranges, blocks, tally):
+        def counted(data, docs):
+            keys, *amounts = tally(data, docs)
+            sent.add(len(keys))
+            return keys, *amounts
+
+        return tallies(ranges, blocks, counted)
+
+    monkeypatch.setattr(KeyRanges, "tallies", counting_tallies)
+    # Every text has the same words, in an order that shares no pair with another text.
+    size, blocks, sweeps = 101, 8, 2
+    texts = [[f"w{n * step % size}" for n in range(1, size)] for step in range(1, blocks + 1)]
+    docs = in_separate_blocks(spark, list(enumerate(map(" ".join, texts))))
+    assert score_texts(docs, F.lit(False), Sampler(burn_in=0, samples=sweeps)).count() == blocks
+    assert sent.value <= 3 * blocks * size + (sweeps + 1) * size
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a b")]])
 def test_without_training_rows_every_score_is_zero(spark, rows):
     found = score_texts(documents(spark, rows), F.lit(True), Sampler(burn_in=0, samples=1))
