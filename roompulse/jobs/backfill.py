host_leaderboard_backfill: rank ordinary boards after a single shuffle

Symptom: Rebuilding the host boards of 4.46 million observations (0.04 GB) shuffled 387 MB.
Evidence: Every board was spread by host (166 MB), regrouped by heat band (147 MB) and gathered (44 MB) in case it was huge; the cut before the second shuffle removed only 12% of the rows.
Fix: The totals that the backfill already has give each board's size. Boards that fit a task are ranked after one shuffle, with more tasks for more rows. Heavy boards are still spread, at the cost of one more scan if there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 701 -> 705 s, shuffle 3.09 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.86 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 310 -> 403 MB; at 6 GB of input CPU 2363 -> 2344 s, shuffle 17.58 -> 7.31 GB, spill 8.34 -> 0.00 GB, read 4.84 -> 4.87 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 306 -> 604 MB; with hot keys, at 1 GB of input CPU 692 -> 604 s, shuffle 3.15 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.84 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 310 -> 403 MB.

@@ -13,6 +13,7 @@ from roompulse.functions.heat import overflows
 from roompulse.operators.leaderboards import BOARD_SIZE, category_heat, top_categories, top_hosts
 from roompulse.operators.observations import assign_batches
 from roompulse.operators.running_boards import listed_batches
+from roompulse.operators.skew import heaviest, shard_rows
 from roompulse.scratch import cached
 from roompulse.sinks.boards import CATEGORY_TABLE, HOST_TABLE, CategoryBoards, HostBoards
 from roompulse.sinks.tables import PartitionedTable, by_day
@@ -22,6 +23,21 @@ from roompulse.storage import Location
 ARRIVAL_DATE = "arrival_date"
 
 
+def _host_boards(observations: DataFrame, totals: DataFrame, k: int) -> DataFrame:
+    """The `top_hosts` of `observations`. Only boards that their `totals` show heavy are spread."""
+    spark, board = observations.sparkSession, ["batch_ts", "cate"]
+    sizes = totals.select(*board, F.col("observations").alias("count"))
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    # A task runs all steps of the ranking, so it gets half a shard however long the history is.
+    tasks = 2 * total // shard_rows(spark) + spark.sparkContext.defaultParallelism
+    heavy = heaviest(sizes)
+    if heavy is None:
+        return top_hosts(observations, k, tasks)
+    keys = F.broadcast(heavy.select(board))
+    ordinary = top_hosts(observations.join(keys, board, "left_anti"), k, tasks)
+    return ordinary.union(top_hosts(observations.join(keys, board, "left_semi"), k))
+
+
 class Backfill:
     """Writes the snapshots that the live service would have stored under `output`.
 
@@ -86,5 +102,6 @@ class Backfill:
             )
             if categories:
                 self.category_boards.store(batches, top_categories(totals.where(is_usable), k))
-        if hosts:
-            self.host_boards.store(batches, top_hosts(rows.where(is_usable), k))
+            if hosts:
+                boards = _host_boards(rows.where(is_usable), totals.where(is_usable), k)
+                self.host_boards.store(batches, boards)

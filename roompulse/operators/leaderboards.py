@@ -85,13 +85,20 @@ def rank_contenders(contenders: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     return board.select(*_BOARD, "pos", F.col("name").alias("host"), "hot")
 
 
-def top_hosts(observations: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
+def top_hosts(observations: DataFrame, k: int = BOARD_SIZE, tasks: int | None = None) -> DataFrame:
     """Each category's `k` hottest host entries per batch, as `(batch_ts, cate, pos, host, hot)`.
 
     An entry that repeats the host just above it is dropped, so `a 9, a 8, b 7, a 6` becomes
     `a 9, b 7, a 6`.
+
+    Every board is spread over all tasks and gathered again, in case it is huge. If all are known
+    to be small, give a number of `tasks`: one shuffle then deals whole boards to them.
     """
-    return rank_contenders(host_contenders(observations, k), k)
+    if tasks is None:
+        return rank_contenders(host_contenders(observations, k), k)
+    contenders = host_contenders(observations.repartition(tasks, *_BOARD), k)
+    # A board that lies in one task is ranked as a single band, which saves a sort.
+    return rank_contenders(contenders.withColumn("band", F.lit(0)), k)
 
 
 def host_lists(observations: DataFrame, identity: Sequence[str] = ()) -> DataFrame:

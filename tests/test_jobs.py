@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -16,8 +17,9 @@ from roompulse.jobs.rooms import RoomCollection, load_rooms
 from roompulse.sinks.batch_tables import BatchTable
 from roompulse.sinks.room_table import RoomTable
 from roompulse.storage import Location
+from tests import brute_force
 from tests.builders import at, frame, friend, heat_lines, history, line, recrawls, room_docs
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.odd_archive import CATEGORIES
 
 
@@ -60,6 +62,55 @@ def test_a_backfill_quarantines_the_exact_value_of_an_overflowing_total(spark, t
     assert_same_rows(rejected, [("a", "total_overflow: 18000000000000000000")])
 
 
+def backfill_hosts(rows, folder, monkeypatch):
+    """The host entries that a backfill of `rows` stores, and the plan of their documents."""
+    backfill, plans = Backfill(rows.sparkSession, Location(str(folder))), []
+    replace = backfill.host_boards.replace
+
+    def recorded(batches, documents, staging):
+        plans.append(physical_plan(documents))
+        replace(batches, documents, staging)
+
+    monkeypatch.setattr(backfill.host_boards, "replace", recorded)
+    backfill.run(rows, categories=False)
+    return backfill.host_boards.entries().select("cate", "pos", "host", "hot"), plans[0]
+
+
+@pytest.mark.parametrize("boards", [0, 90])
+def test_a_backfill_shuffles_small_boards_once_to_enough_tasks(
+    salting_spark, tmp_path, monkeypatch, boards
+):
+    rows = history(salting_spark, [("a", "x", n, 1, 0, n) for n in range(boards)])
+    entries, plan = backfill_hosts(rows, tmp_path, monkeypatch)
+
+    assert_same_rows(entries, [("a", 1, "x", n) for n in range(boards)])
+    if boards:
+        (tasks,) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+        assert int(tasks) >= 20 and plan.count("Sort [") == 2 and "Broadcast" not in plan
+
+
+def test_a_backfill_spreads_a_heavy_board_and_ranks_odd_rows_on_both_paths(
+    salting_spark, tmp_path, monkeypatch
+):
+    odd = [("a", 9), ("a", 9), ("a", 8), ("", 7), ("a", -6)]
+    boards = {"": odd, "heavy": odd + [("star", 10_000 * n) for n in range(1, 40)]}
+    rows = [(cate, *entry) for cate, entries in boards.items() for entry in entries]
+    rows += [(cate, *entry) for cate in boards for entry in [(None, 8), ("b", None)]]
+    rows += [(None, "a", 1)] * 20
+    timed = history(salting_spark, [(*row, None, None, 0) for row in rows])
+    entries, plan = backfill_hosts(timed, tmp_path, monkeypatch)
+
+    assert_same_rows(
+        entries,
+        [
+            (cate, pos, *entry)
+            for cate, observed in boards.items()
+            for pos, entry in enumerate(brute_force.host_board(observed, 10), 1)
+        ],
+    )
+    assert len(re.findall(r"Exchange hashpartitioning\(.*name#", plan)) == 1
+
+
 def test_batches_can_be_stored_again_in_any_grouping(spark, tmp_path):
     schema, wanted = "batch_ts timestamp_ntz, run int", {}
     table = BatchTable(spark, Location(str(tmp_path)), schema)
