@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roompulse import schemas
-from roompulse.functions.clock import CRAWL_SLOT, MINUTE, duration, period_start
+from roompulse.functions.clock import (
+    CRAWL_SLOT,
+    HOUR,
+    MINUTE,
+    duration,
+    epoch_seconds,
+    period_start,
+)
 from roompulse.functions.heat import EXACT, heat_total, reported
 from roompulse.operators.skew import tasks_for
 from roompulse.scratch import cached
@@ -70,6 +81,15 @@ class CrawlTimeHeat:
             self.totals.update(added, lambda held: self._merged(held.union(added)), batch.staging)
 
 
+def _range_starts(hour_sizes: Mapping[int, int], share: int) -> list[float]:
+    """Where ranges of `share` rows start, in hours, if each hour's rows lie evenly over it."""
+    starts, before = [], 0
+    for hour, size in sorted(hour_sizes.items()):
+        starts += [hour + row / size for row in range(-before % share, size, share)]
+        before += size
+    return starts
+
+
 class DistinctObservations(EpochLog):
     """Every observation once, with its first arrival.
 
@@ -112,30 +132,58 @@ class DistinctObservations(EpochLog):
         joined = rows.alias("own").join(other.alias("other"), is_copy, "left")
         return joined.selectExpr("own.*", "other.arrived_at AS other_arrival")
 
-    def _compared(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    def _crawl_times(self, rows: DataFrame) -> DataFrame:
+        """The `count` of `rows` per crawl time, or per content for those that have none."""
+        untimed = F.isnull("crawled_at")
+        content = (F.when(untimed, F.col(name)).alias(name) for name in self.IDENTITY[:-1])
+        return rows.groupBy(*content, "crawled_at").count()
+
+    def _in_hour_ranges(self, rows: DataFrame, times: DataFrame) -> DataFrame:
+        """Deal `rows`, which `times` count, to tasks by even ranges of hours, and add their `task`.
+
+        `repartitionByRange` would read them once or twice more for a sample. A row's place within
+        its hour follows from its content, so a crowded hour is split and copies still meet.
+        """
+        bucket = hash_bucket(UNTIMED_BUCKETS, *self.IDENTITY).cast("bigint")
+        hour = F.coalesce(F.floor(epoch_seconds(F.col("crawled_at")) / HOUR), bucket)
+        hour_sizes = dict(times.groupBy(hour).sum("count").collect())
+        total = sum(hour_sizes.values())
+        tasks = max(tasks_for(rows, total), self._spark.sparkContext.defaultParallelism)
+        starts = _range_starts(hour_sizes, math.ceil(total / tasks)) or [0]
+
+        ranges = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="at", outputCol="task")
+        placed = rows.withColumn("at", hour + F.pmod(F.hash(*self.IDENTITY), 2**20) / 2**20)
+        dealt = ranges.transform(placed).select(*rows.columns, F.col("task").cast("int"))
+        return dealt.repartitionById(tasks, "task")
+
+    def _compared(
+        self, rows: DataFrame, stored: DataFrame, times: DataFrame | None = None
+    ) -> DataFrame:
         """The first arrivals among `rows`, with the `other_arrival` of a `stored` copy.
 
         One shuffle by ranges of crawl time brings copies together and clusters the rows by hour.
+        Giving the `_crawl_times` of `rows` saves reading them twice.
         """
         both = rows.select(*self.IDENTITY, "arrived_at").unionByName(
             stored.selectExpr(*self.IDENTITY, "arrived_at AS other_arrival"),
             allowMissingColumns=True,
         )
-        tasks = max(tasks_for(both), self._spark.sparkContext.defaultParallelism)
-        ranged = both.repartitionByRange(tasks, *reversed(self.IDENTITY))
+        times = self._crawl_times(rows) if times is None else times
+        stored_times = stored.select(*self.IDENTITY, F.lit(1).alias("count"))
+        ranged = self._in_hour_ranges(both, times.unionByName(stored_times))
         firsts = (F.min(name).alias(name) for name in ("arrived_at", "other_arrival"))
-        return ranged.groupBy(*self.IDENTITY).agg(*firsts).where("arrived_at IS NOT NULL")
+        merged = ranged.groupBy("task", *self.IDENTITY).agg(*firsts).drop("task")
+        return merged.where("arrived_at IS NOT NULL")
 
     def _add(self, batch: MicroBatch) -> None:
         # Matching crawl times first spares most stored rows the shuffle on all of their columns.
         untimed = F.isnull("crawled_at")
-        content = (F.when(untimed, F.col(name)).alias(name) for name in self.IDENTITY[:-1])
         moment = F.xxhash64("crawled_at", F.when(untimed, F.xxhash64(*self.IDENTITY)))
-        with cached(batch.rows.select(*content, "crawled_at").distinct()) as times:
+        with cached(self._crawl_times(batch.rows)) as times:
             stored = self.read(times).where(F.col("epoch") < batch.epoch)
             moments = times.select(moment.alias("moment"))
             likely = stored.withColumn("moment", moment).join(moments, "moment", "left_semi")
-            with cached(self._compared(batch.rows, likely)) as compared:
+            with cached(self._compared(batch.rows, likely, times)) as compared:
                 self._earlier.append(compared.where("arrived_at < other_arrival"), batch.epoch)
                 self.append(compared.where("other_arrival IS NULL"), batch.epoch)
 

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from roompulse import schemas
 from roompulse.jobs.rooms import RoomCollection
+from roompulse.operators.skew import TASK_ROWS_SETTING
 from roompulse.sinks.boards import CategoryBoards, HostBoards
 from roompulse.sinks.tables import Table
 from roompulse.sources import archive
@@ -22,7 +23,7 @@ from roompulse.streaming import leaderboards
 from roompulse.streaming.followers import FollowerCounts
 from roompulse.streaming.observations import CrawlTimeHeat, DistinctObservations, RoomStatus
 from roompulse.streaming.replay import deliver_lines, deliver_records, halves
-from roompulse.streaming.runner import StreamOptions
+from roompulse.streaming.runner import MicroBatch, StreamOptions
 from roompulse.streaming.surges import SurgeAlerts
 from tests.builders import at, friend, heat_lines, history, line, recrawls, room_docs
 from tests.compare import assert_same_rows, physical_plan
@@ -376,3 +377,34 @@ def test_new_and_stored_observations_meet_in_one_shuffle(site):
     assert physical_plan(compared).count("Exchange") == 1
     found = compared.select("hot", "arrived_at", "other_arrival")
     assert_same_rows(found, [(1, at(2), at(1)), (None, at(4), None)])
+
+
+def test_deduplication_reads_a_micro_batch_twice_whatever_it_holds(site):
+    table, read = DistinctObservations(site.spark, site.out), site.spark.sparkContext.accumulator(0)
+    odd = [("a", "x", 1, 1, 0), (None,) * 5, ("", None, -1, 1, -(10**8)), (None, "", -1, 1, None)]
+    new = ("a", "x", 2, 1, 0)
+    deliveries = [[], [(*row, 5) for row in odd * 2], [], [(*row, 3) for row in (*odd[:2], new)]]
+    for epoch, delivered in enumerate(deliveries):
+        rows = history(site.spark, delivered)
+        counted = rows.rdd.map(lambda row: read.add(1) or row).toDF(rows.schema)
+        table._add(MicroBatch(counted, epoch, None))
+
+    assert read.value == 2 * sum(map(len, deliveries))
+    wanted = [(*row, 3) for row in (*odd[:2], new)] + [(*row, 5) for row in odd[2:]]
+    found = table.observations()
+    assert_same_rows(found, history(site.spark, wanted).select(found.columns))
+
+
+def test_a_crowded_crawl_time_is_split_evenly_and_its_copies_still_meet(site):
+    session = site.spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "200")
+    crowd = [("a", "x", hot, 1, 0) for hot in range(3000)]
+    others = [("a", "x", n, 1, 7 * n if n % 4 else None) for n in range(1, 501)]
+    rows = history(session, [(*row, 2) for row in crowd[:500] + others])
+    stored = history(session, [(*row, 1) for row in crowd])
+    compared = DistinctObservations(session, site.out)._compared(rows, stored)
+
+    found = compared.selectExpr("other_arrival", "spark_partition_id() AS task").collect()
+    copies = [row.task for row in found if row.other_arrival]
+    assert (len(found), len(copies)) == (1000, 500)
+    assert len(set(copies)) >= 17 and max(map(copies.count, copies)) < 60
